@@ -35,17 +35,7 @@ def root_mean_square(value: Column) -> Column:
     return F.sqrt(F.avg(value * value))
 
 
-def correlation_from(covariance: Column, spread_x: Column, spread_y: Column) -> Column:
-    """Pearson's correlation from its parts, held within -1 and 1; null if a spread is null or 0."""
-    ratio = F.try_divide(covariance, spread_x * spread_y)
-    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-
-
-def spread(value: Column | str) -> Column:
-    """Aggregate: the sample standard deviation, null unless the values really vary."""
-    return F.when(varies(value), F.stddev_samp(value))
-
-
-def pearson(x: Column | str, y: Column | str) -> Column:
+def pearson(x: str, y: str) -> Column:
     """Aggregate over complete pairs: their correlation, null where a side is constant and ``corr`` fails."""
-    return correlation_from(F.covar_samp(x, y), spread(x), spread(y))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio))

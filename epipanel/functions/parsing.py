@@ -1,11 +1,9 @@
 """Lenient reading of feed text: whatever is not clearly a date or a number becomes null.
 
-Each cast sits behind a pattern because Spark's own casts accept more than the feeds mean (``12d``,
-``0x1p3``, ``Infinity``, a bare year), and because a failing cast costs an exception per row.
+Each cast sits behind a test of the text's shape, because Spark's own casts accept more than the feeds
+mean (``12d``, ``0x1p3``, ``Infinity``, a bare year) and because a failing cast costs an exception per row.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,21 +14,28 @@ _NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+
 
 def parse_day(field: str) -> Column:
     """The first ten characters as a real ``yyyy-MM-dd`` day. Any time or zone after them is ignored."""
-    return F.when(F.col(field).rlike(_DAY), F.substring(field, 1, 10).try_cast("date"))
+    return F.expr(f"if(`{field}` RLIKE r'{_DAY}', try_cast(left(`{field}`, 10) AS date), NULL)")
+
+
+def _number(field: str) -> str:
+    """Nearly all numbers are a few digits with at most a point, which is told far faster than by the pattern."""
+    text = f"`{field}`"
+    value = f"try_cast({text} AS double)"
+    return f"""CASE
+        WHEN {text} >= '0' AND octet_length({text}) < 20 AND btrim({text}, '0123456789') IN ('', '.') THEN {value}
+        WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('Infinity') THEN {value}
+    END"""
 
 
 def parse_number(field: str) -> Column:
     """Finite ASCII decimal text as a double. A sign, fraction, exponent and outer spaces are allowed."""
-    text = F.col(field)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(F.abs(value) < math.inf, value))
+    return F.expr(_number(field))
 
 
 def parse_week_number(field: str) -> Column:
     """A sender's own week number: any spelling of a whole number from 1 to 53."""
-    text = F.col(field)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER), F.when(value.between(1, 53) & (value == F.rint(value)), value)).cast("int")
+    weeks = "sequence(1, 53)"
+    return F.expr(f"try_element_at(map_from_arrays(CAST({weeks} AS array<double>), {weeks}), {_number(field)})")
 
 
 def is_blank(field: str) -> Column:

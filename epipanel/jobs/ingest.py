@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from epipanel.functions.calendar import month_start
 from epipanel.functions.parsing import is_blank
 from epipanel.operators.reshape import stack_labelled
-from epipanel.plans.records import typed_columns
+from epipanel.plans.records import typed_records
 from epipanel.runtime import concurrently
 from epipanel.sources.feeds import FEEDS, Feed
-from epipanel.sources.tables import read_table
+from epipanel.sources.tables import in_several_parts, read_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -35,11 +35,7 @@ def _verdict(feed: Feed) -> Column:
 
 def validate(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed records with a ``verdict`` and ``status``. Quarantined ones keep their text in the struct ``raw``."""
-    typed = raw.select(
-        *(column.alias(name) for name, column in typed_columns(feed).items()),
-        *(name for name in raw.columns if name not in feed.parsed_fields),
-        F.struct(*feed.text_fields).alias("raw"),
-    )
+    typed = typed_records(raw.withColumn("raw", F.struct(*feed.text_fields)), feed)
     failed = F.col("verdict") != ACCEPTED
     return typed.withColumn("verdict", _verdict(feed)).withColumns(
         {"raw": F.when(failed, F.col("raw")), "status": F.when(failed, QUARANTINED).otherwise(ACCEPTED)}
@@ -53,7 +49,8 @@ def ingest_feeds(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """
 
     def ingest(feed: Feed) -> tuple[str, DataFrame]:
-        records, path = validate(read_table(spark, tables, feed.name), feed), f"{output}/{feed.name}"
+        records = validate(in_several_parts(read_table(spark, tables, feed.name)), feed)
+        path = f"{output}/{feed.name}"
         records.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
         stored = spark.read.schema(records.schema).parquet(path)
         return feed.name, stored.select(month_start("received_at").alias("received_month"), "verdict")

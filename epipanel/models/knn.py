@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epipanel.models.training import Scaling, TrainingSet, feature_array
 from epipanel.operators.keys import require_columns
-from epipanel.operators.neighbours import nearest_neighbours
+from epipanel.operators.neighbours import PointSet, nearest_neighbours
 from epipanel.runtime import materialize
 
 DEFAULT_K = 5
@@ -61,13 +61,15 @@ class NeighbourModel:
     k: int
     scaling: Scaling
     points: DataFrame
+    training_rows: int
 
     @property
     def features(self) -> list[str]:
         return list(self.scaling.features)
 
     def _search(self, rows: DataFrame, k: int) -> DataFrame:
-        return nearest_neighbours(_positioned(rows, self.scaling), self.points, _dimensions(self.scaling), k)
+        points = PointSet(self.points, _dimensions(self.scaling), self.training_rows)
+        return nearest_neighbours(_positioned(rows, self.scaling), points, k)
 
     def predict_with_support(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``predicted`` and the number of ``neighbours`` that it is the mean of."""
@@ -84,17 +86,18 @@ class NeighbourModel:
 
     def save(self, path: str) -> dict[str, Any]:
         self.points.write.parquet(path)
-        return {"k": self.k, "scaling": asdict(self.scaling)}
+        return {"k": self.k, "scaling": asdict(self.scaling), "training_rows": self.training_rows}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, document: dict[str, Any]) -> "NeighbourModel":
-        return cls(document["k"], Scaling(**document["scaling"]), spark.read.schema(_POINTS_SCHEMA).parquet(path))
+        points = spark.read.schema(_POINTS_SCHEMA).parquet(path)
+        return cls(document["k"], Scaling(**document["scaling"]), points, document["training_rows"])
 
 
 def fit_knn(training: TrainingSet, k: int = DEFAULT_K) -> NeighbourModel:
     """The model for a given number of neighbours."""
     scaling = training.scaling()
-    return NeighbourModel(k, scaling, _merged(_positioned(training.rows, scaling), training.target))
+    return NeighbourModel(k, scaling, _merged(_positioned(training.rows, scaling), training.target), training.size)
 
 
 def with_folds(training: TrainingSet) -> DataFrame:
@@ -130,14 +133,9 @@ def cross_validate(training: TrainingSet) -> dict[int, float]:
         return {}
     scaling, target = training.scaling(), training.target
     folded = materialize(_positioned(with_folds(training), scaling).select("position", "fold", target))
-    dimensions = _dimensions(scaling)
-    found = nearest_neighbours(
-        folded,
-        _merged(folded, target, "fold"),
-        dimensions,
-        max(CANDIDATE_KS),
-        fold_stretch=_fold_stretch(folded, dimensions),
-    )
+    points = PointSet(_merged(folded, target, "fold"), _dimensions(scaling), training.size)
+    stretch = _fold_stretch(folded, points.dimensions)
+    found = nearest_neighbours(folded, points, max(CANDIDATE_KS), fold_stretch=stretch)
     per_fold = np.array(sorted(found.groupBy("fold").agg(*_rmse_per_k(target)).collect()))
     return dict(zip(CANDIDATE_KS, per_fold[:, 1:].mean(axis=0).tolist(), strict=True))
 
@@ -152,15 +150,16 @@ def fit_tuned_knn(training: TrainingSet) -> NeighbourModel:
     return fit_knn(training, best_k(cross_validate(training)))
 
 
-def nearest_examples(training: TrainingSet, rows: DataFrame, k: int = DEFAULT_K, slack: float = 0.0) -> DataFrame:
+def nearest_examples(training: TrainingSet, rows: DataFrame, k: int, certain: int | None = None) -> DataFrame:
     """Give each row ``neighbours``: its k nearest training rows, with keys, target and ``squared_distance``.
 
     Ties go to the smaller keys. So of training rows with equal features only the first k can be listed,
-    and the others are dropped before the shuffle. See ``nearest_neighbours`` for ``slack``.
+    and the others are dropped before the shuffle. See ``nearest_neighbours`` for ``certain``.
     """
     scaling = training.scaling()
     turn = F.row_number().over(Window.partitionBy("position").orderBy(*training.keys))
     ranked = _positioned(training.rows, scaling).withColumn("turn", turn)
-    points = ranked.where(f"turn <= {k}").select("position", *training.keys, training.target)
-    found = nearest_neighbours(_positioned(rows, scaling), points, _dimensions(scaling), k, slack=slack)
+    examples = ranked.where(f"turn <= {k}").select("position", *training.keys, training.target)
+    points = PointSet(examples, _dimensions(scaling), training.size)
+    found = nearest_neighbours(_positioned(rows, scaling), points, k, certain=certain)
     return found.withColumn("neighbours", F.slice("neighbours", 1, k))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from epipanel.models.linear import LinearModel, fit_linear
 from epipanel.models.training import TrainingSet
+from epipanel.operators.moments import symmetric_matrix
 from epipanel.operators.order_statistics import Distribution
 
 THRESHOLD_IN_MEDIANS = 2
@@ -38,11 +39,6 @@ def _surface(design: DataFrame, terms: list[str], model: LinearModel, target: st
     def sums(factor: str, products: list[str]) -> str:
         return "array(" + ", ".join(f"sum({factor} * {product})" for product in products) + ")"
 
-    def symmetric(upper: list[float]) -> np.ndarray:
-        matrix = np.zeros((len(terms), len(terms)))
-        matrix[np.triu_indices(len(terms))] = upper
-        return matrix + np.triu(matrix, 1).T
-
     c = f"{threshold!r}D"
     pairs = [f"{x} * {y}" for x, y in combinations_with_replacement(terms, 2)]
     residuals = model.predict(design).selectExpr(*terms, f"{target} - predicted AS r")
@@ -52,7 +48,7 @@ def _surface(design: DataFrame, terms: list[str], model: LinearModel, target: st
     [(loss, downhill, inliers, outliers)] = weighted.selectExpr(
         "sum(pull * (r - pull / 2))", sums("pull", terms), sums("inlier", pairs), sums("outlier", pairs)
     ).collect()
-    return _Surface(loss, np.array(downhill), symmetric(inliers), symmetric(outliers))
+    return _Surface(loss, np.array(downhill), *(symmetric_matrix(part, len(terms)) for part in (inliers, outliers)))
 
 
 def fit_huber(training: TrainingSet) -> LinearModel:

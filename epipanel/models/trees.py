@@ -19,14 +19,16 @@ from epipanel.operators.keys import require_columns
 from epipanel.runtime import materialize
 
 TREES = 50
-SPLIT_POINTS = 64
 
 FOREST_DEPTH = 12
 # With at least three rows on either side, no node of five rows or fewer is split.
 FOREST_LEAF_ROWS = 3
 
 BOOSTING_DEPTH = 6
+BOOSTING_BINS = 64
 LEARNING_RATE = 0.3
+# MLlib has no penalty on leaf values. A least leaf size stands in, so that no leaf learns one backlog.
+BOOSTING_LEAF_ROWS = 10
 
 _MIN_TASK_ROWS = 8_000
 _MAX_TASK_ROWS = 500_000
@@ -54,7 +56,6 @@ def _shared_settings(training: TrainingSet) -> dict[str, Any]:
         "featuresCol": _VECTOR,
         "labelCol": training.target,
         "predictionCol": "predicted",
-        "maxBins": SPLIT_POINTS,
         "seed": training.seed,
     }
 
@@ -125,6 +126,8 @@ def fit_boosted(training: TrainingSet) -> BoostedModel:
     booster = GBTRegressor(
         maxIter=TREES,
         maxDepth=BOOSTING_DEPTH,
+        maxBins=BOOSTING_BINS,
+        minInstancesPerNode=BOOSTING_LEAF_ROWS,
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         stepSize=LEARNING_RATE / 2,
         checkpointInterval=4,

@@ -102,8 +102,8 @@ class _Queries(NamedTuple):
         return _Queries(*(part[rows] for part in self))
 
 
-class _Cell:
-    """A cell's points, grouped into small leaves so that a query is compared with few of them."""
+class _Leaves:
+    """Points grouped into small leaves, so that a query is compared with few of them."""
 
     def __init__(self, points: pa.Table) -> None:
         positions = vectors(points["position"])
@@ -152,19 +152,28 @@ class _Cell:
         return np.bincount(rows[near], minlength=len(reach)), reach, points[near], squared[near]
 
 
-def search_cell(queries: pa.Table, points: pa.Table, k: int, fold_stretch: np.ndarray) -> pa.Table:
-    """Add to each query its ``neighbours`` among ``points``, and shrink its ``reach`` to the k-th of them."""
-    counts, reach = np.zeros(len(queries), dtype=int), queries["reach"].to_numpy()
-    found, squared = np.zeros(0, dtype=int), np.zeros(0)
-    if len(queries) and len(points):
-        cell, folds = _Cell(points), queries["fold"].to_numpy()
-        asked = _Queries(vectors(queries["position"]), fold_stretch[folds], folds, reach)
-        chunks = (asked.take(slice(start, start + QUERIES_AT_ONCE)) for start in range(0, len(folds), QUERIES_AT_ONCE))
-        counts, reach, found, squared = map(np.concatenate, zip(*(cell.search(chunk, k) for chunk in chunks)))
-
-    payload = points.drop_columns(["position", "fold", "task"]).take(found)
-    fields = {"level": np.rint(squared * TIE_SCALE), **dict(zip(payload.column_names, payload.columns))}
-    entries = pa.table({**fields, "squared_distance": squared})
-    structs = pa.StructArray.from_arrays([column.combine_chunks() for column in entries.columns], entries.column_names)
-    neighbours = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), structs)
-    return queries.drop_columns("reach").append_column("reach", [reach]).append_column("neighbours", neighbours)
+class Cell:
+    """The points of one cell: their ``position`` and ``fold``, and other columns for neighbours to bring along."""
+
+    def __init__(self, points: pa.Table) -> None:
+        self._payload = points.drop_columns(["position", "fold"]).combine_chunks()
+        self._leaves = _Leaves(points) if len(points) else None
+
+    def search(self, queries: pa.Table, k: int, fold_stretch: np.ndarray) -> pa.Table:
+        """Add to each query its ``neighbours`` within its ``reach``, and shrink that to the k-th of them."""
+        counts, reach = np.zeros(len(queries), dtype=int), queries["reach"].to_numpy()
+        found, squared = np.zeros(0, dtype=int), np.zeros(0)
+        if len(queries) and self._leaves:
+            folds = queries["fold"].to_numpy()
+            asked = _Queries(vectors(queries["position"]), fold_stretch[folds], folds, reach)
+            chunks = (asked.take(slice(at, at + QUERIES_AT_ONCE)) for at in range(0, len(folds), QUERIES_AT_ONCE))
+            answers = (self._leaves.search(chunk, k) for chunk in chunks)
+            counts, reach, found, squared = map(np.concatenate, zip(*answers, strict=True))
+
+        brought = (column.take(found).combine_chunks() for column in self._payload.columns)
+        entries = pa.StructArray.from_arrays(
+            [np.rint(squared * TIE_SCALE), *brought, squared], ["level", *self._payload.column_names, "squared_distance"]
+        )
+        neighbours = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), entries)
+        shrunk = queries.set_column(queries.column_names.index("reach"), "reach", [reach])
+        return shrunk.append_column("neighbours", neighbours)

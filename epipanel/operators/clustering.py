@@ -2,6 +2,7 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
     return gaps.selectExpr(*points.columns, "int(array_position(gaps, array_min(gaps))) - 1 AS nearest", "array_min(gaps) AS gap")
 
 
-def _settle(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np.ndarray, list[Row]]:
+def settle(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np.ndarray, list[Row]]:
     """Move centres to their clusters' means until none moves; the farthest point refills an empty cluster."""
     mean = F.expr("array(" + ", ".join(f"avg(position[{axis}])" for axis in range(centres.shape[1])) + ") AS mean")
     for _ in range(MAX_ROUNDS):
@@ -66,7 +67,8 @@ def kmeans_clusters(points: DataFrame, key: str, k: int, seed: int) -> DataFrame
         return points.select(key, F.lit(1).alias("cluster"), size, F.lit(0.0).alias("distance"))
 
     search = KMeans(featuresCol="position", weightCol="weight", k=k, seed=seed, tol=1e-12, maxIter=MAX_ROUNDS)
-    centres, clusters = _settle(points, key, np.array(search.fit(distinct).clusterCenters()), k)
+    found = search.fit(distinct.withColumn("position", array_to_vector("position")))
+    centres, clusters = settle(points, key, np.array(found.clusterCenters()), k)
     in_order = sorted(cluster.first_key for cluster in clusters)
     nearest = F.col("nearest")
     own_mean = _matrix(np.array([cluster.mean for cluster in clusters]))[nearest]

@@ -1,10 +1,13 @@
 """Joins and checks for keys that may be null, repeated or hot."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.runtime import concurrently, materialize
+
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a null key is a value like any other. The keys come from ``left``."""
@@ -18,9 +21,11 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
     Adaptive execution can split a hot key only on the left of a left join, but on both sides of an
     inner join. So the matches come from an inner join, and the rest from an anti-join with the distinct
-    keys. The hints rule out a broadcast: sizes of generated rows are underestimated when Spark plans.
+    keys. Both sides are read twice and therefore materialized. The hints rule out a broadcast, since Spark
+    underestimates the size of generated rows.
     """
     keys = list(keys)
+    left, right = concurrently(left.sparkSession, [partial(materialize, left), partial(materialize, right)])
     matched = left.join(right.hint("merge"), keys)
     unmatched = left.join(right.select(keys).distinct().hint("merge"), keys, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from epipanel.functions.numeric import correlation_from
+from epipanel.runtime import summary_table
 
 # Second moments hold about 15 digits of a squared length, so shorter residuals are rounding noise.
 DEPENDENT_BELOW = 3e-6
 
+# Centring plain sums loses two digits for every factor of ten between a mean and its deviation.
+MAX_MEAN_IN_DEVIATIONS = 30
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -42,43 +45,65 @@ class Moments:
         return self.covariance + np.outer(self.mean, self.mean)
 
 
-def _moment_aggregates(columns: Sequence[str]) -> list[Column]:
-    def each(template: str) -> str:
-        return "array(" + ", ".join(template.format(name) for name in columns) + ")"
+def symmetric_matrix(upper: Sequence[float], size: int) -> np.ndarray:
+    """The matrix whose upper triangle, diagonal included, is listed row by row."""
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper
+    return matrix + np.triu(matrix, 1).T
+
+
+def _sums(columns: Sequence[str], origin: np.ndarray) -> list[Column]:
+    shifted = [f"({name} - {offset!r}D)" for name, offset in zip(columns, origin.tolist(), strict=True)]
+    arrays = {
+        "lowest": (f"min({name})" for name in columns),
+        "highest": (f"max({name})" for name in columns),
+        "sums": (f"sum({x})" for x in shifted),
+        "products": (f"sum({x} * {y})" for x, y in combinations_with_replacement(shifted, 2)),
+    }
+    return [F.expr("count(*) AS n"), *(F.expr(f"array({', '.join(items)}) AS {name}") for name, items in arrays.items())]
 
-    pairs = ", ".join(f"covar_pop({x}, {y})" for x, y in combinations(columns, 2))
-    return [
-        F.expr("count(*) AS n"),
-        F.expr(each("avg({0})") + " AS mean"),
-        F.expr(each("min({0})") + " AS lowest"),
-        F.expr(each("max({0})") + " AS highest"),
-        F.expr(each("if(min({0}) < max({0}), var_pop({0}), 0D)") + " AS variance"),
-        F.expr(f"array({pairs}) AS pairs"),
-    ]
+
+def _from_sums(sums: Row, columns: Sequence[str], origin: np.ndarray) -> Moments:
+    lowest, highest, offset = np.array(sums.lowest), np.array(sums.highest), np.array(sums.sums) / sums.n
+    covariance = symmetric_matrix(sums.products, len(columns)) / sums.n - np.outer(offset, offset)
+    varied = (lowest < highest) & (np.diag(covariance) > 0)
+    return Moments(tuple(columns), sums.n, origin + offset, lowest, highest, covariance * np.outer(varied, varied))
 
 
 def moments_by(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments of complete ``rows`` per group. One small matrix per group is collected: keep them few."""
-    summaries = {}
-    for group in rows.groupBy(*by).agg(*_moment_aggregates(columns)).where("n > 0").collect():
-        variance = np.array(group.variance)
-        upper = np.zeros((len(columns), len(columns)))
-        upper[np.triu_indices(len(columns), 1)] = group.pairs
-        covariance = (upper + upper.T + np.diag(variance)) * np.outer(variance > 0, variance > 0)
-        ranges = (np.array(group[name]) for name in ("mean", "lowest", "highest"))
-        summaries[tuple(group[name] for name in by)] = Moments(tuple(columns), group.n, *ranges, covariance)
+    """The moments of complete ``rows`` per group. One small matrix per group is collected: keep them few.
+
+    Plain sums of products stay inside generated code, which dozens of ``covar_pop`` do not. They are too
+    coarse for a column that lies far from zero for its spread; such a group is summed again about its means.
+    """
+    summaries, zero = {}, np.zeros(len(columns))
+    for sums in rows.groupBy(*by).agg(*_sums(columns, zero)).where("n > 0").collect():
+        moments = _from_sums(sums, columns, zero)
+        remote = np.abs(moments.mean) > MAX_MEAN_IN_DEVIATIONS * moments.deviation
+        if np.any(remote & (moments.lowest < moments.highest)):
+            group = rows
+            for name in by:
+                group = group.where(F.col(name).eqNullSafe(sums[name]))
+            moments = _from_sums(group.agg(*_sums(columns, moments.mean)).first(), columns, moments.mean)
+        summaries[tuple(sums[name] for name in by)] = moments
     return summaries
 
 
+def _cosines(products: np.ndarray) -> np.ndarray:
+    """Inner products scaled to unit lengths; 0 wherever a column has no length."""
+    lengths = np.sqrt(np.diag(products))
+    scale = np.outer(lengths, lengths)
+    cosines = np.divide(products, scale, out=np.zeros_like(scale), where=scale > 0)
+    np.fill_diagonal(cosines, lengths > 0)
+    return cosines.clip(-1, 1)
+
+
 def residual_shares(products: np.ndarray) -> np.ndarray:
     """Each column's distance from the span of the independent ones before it, relative to its length.
 
     ``products`` holds the columns' inner products. A dependent column gets 0 and does not join the span.
     """
-    lengths = np.sqrt(np.diag(products))
-    scale = np.outer(lengths, lengths)
-    rest = np.divide(products, scale, out=np.zeros_like(scale), where=scale > 0)
-    np.fill_diagonal(rest, lengths > 0)
+    rest = _cosines(products)
     shares = np.zeros(len(rest))
     for column in range(len(rest)):
         pivot = rest[column, column]
@@ -93,12 +118,11 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A row that lacks any of the columns is left out of all pairs. A constant column gives nulls.
     """
-    slots = {pair: slot for slot, pair in enumerate(combinations(range(len(columns)), 2))}
-    cells = ", ".join(
-        f"struct('{x}' AS var1, '{y}' AS var2, {i} AS i, {j} AS j, {slots.get((min(i, j), max(i, j)), -1)} AS slot)"
+    moments = moments_by(rows.dropna(subset=list(columns)), [], columns).get(())
+    n, covariance = (moments.n, moments.covariance) if moments else (0, np.zeros((len(columns), len(columns))))
+    matrix = _cosines(covariance).tolist()
+    cells = [
+        (x, y, n, matrix[i][j] if matrix[i][i] and matrix[j][j] else None)
         for (i, x), (j, y) in product(enumerate(columns), repeat=2)
-    )
-    summary = rows.dropna(subset=list(columns)).agg(*_moment_aggregates(columns))
-    ratio = correlation_from(F.expr("get(pairs, slot)"), F.expr("sqrt(variance[i])"), F.expr("sqrt(variance[j])"))
-    correlation = F.when(F.expr("i = j AND variance[i] > 0"), 1.0).otherwise(ratio).alias("correlation")
-    return summary.selectExpr("*", f"inline(array({cells}))").select("var1", "var2", "n", correlation)
+    ]
+    return summary_table(rows.sparkSession, cells, "var1 string, var2 string, n bigint, correlation double")

@@ -6,12 +6,13 @@ Space is cut into cells that hold about equally many points. Then:
 2. It also visits each other cell whose bounding box lies within that reach; no other can hold a neighbour.
 3. The short lists from the cells are merged per query.
 
-Neither side is broadcast or collected. A task gets a bounded number of points and of queries: a cell
-with too many points is split into shards, and one that too many queries want is copied.
+A task gets a bounded number of points and of queries: a cell with too many points is split into shards,
+and one that too many queries want is copied. Only points that are known to fit a single cell are
+broadcast, which spares the queries their shuffles.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators import cell_search
-from epipanel.operators.cell_search import Boxes, Halving, search_cell, vectors
+from epipanel.operators.cell_search import Boxes, Cell, Halving, vectors
 from epipanel.runtime import concurrently, materialize, materialize_counted, shuffle_partitions, summary_table
 
 cloudpickle.register_pickle_by_value(cell_search)
@@ -40,145 +41,173 @@ SAMPLE_PER_CELL = 256
 _NO_FOLD = -1
 
 
+@dataclass(frozen=True)
+class PointSet:
+    """The side of the join that is searched.
+
+    Attributes:
+        rows: a ``position``, an array of numbers without nulls, and whatever a neighbour should bring along.
+            Rows with equal positions always tie, so merge them beforehand.
+        dimensions: the length of a position.
+        at_most: a number that the rows are known not to exceed.
+    """
+
+    rows: DataFrame
+    dimensions: int
+    at_most: int
+
+
 def nearest_neighbours(
     queries: DataFrame,
-    points: DataFrame,
-    dimensions: int,
+    points: PointSet,
     k: int,
     *,
     fold_stretch: Sequence[Sequence[float]] = (),
-    slack: float = 0.0,
-    cell_points: int = CELL_POINTS,
+    certain: int | None = None,
 ) -> DataFrame:
     """Replace each query's ``position`` by its ``neighbours`` among ``points``, by Euclidean distance.
 
     The list begins with the ``k`` nearest points and all that tie with the k-th; farther ones may follow.
     An entry holds ``level`` (equal for tied distances), the point's own columns and ``squared_distance``,
-    and the list is sorted by these. Merge points with equal positions beforehand, as they always tie.
+    and the list is sorted by these.
 
     Args:
-        queries: rows with a ``position``, an array of ``dimensions`` numbers without nulls.
-        points: rows with a ``position`` and whatever a neighbour should bring along.
-        dimensions: the length of a position.
+        queries: rows with a ``position``.
+        points: where to look.
         k: how many neighbours are wanted.
         fold_stretch: for cross-validation in one pass. Both sides then have a ``fold`` from 0 up. A query
             ignores the points of its own fold, and stretches the axes by that fold's factors.
-        slack: above 0, skip cells that could bring a neighbour nearer by a factor of ``1 + slack`` at most.
-        cell_points: how many points a cell should hold.
+        certain: to visit fewer cells, look beyond the home cell only for this many of the nearest. Those are
+            still exact; the rest of the k are the best that were seen on the way.
     """
-    spark, carried = queries.sparkSession, [name for name in queries.columns if name != "position"]
-    asking = queries.select(
-        F.monotonically_increasing_id().alias("query_id"),
-        F.struct(*carried).alias("row"),
+    asking = queries.selectExpr(
+        f"struct({', '.join(name for name in queries.columns if name != 'position')}) AS row",
         "position",
-        (F.col("fold") if len(fold_stretch) else F.lit(_NO_FOLD)).alias("fold"),
-        F.lit(math.inf).alias("reach"),
+        "fold" if fold_stretch else f"{_NO_FOLD} AS fold",
+        "double('Infinity') AS reach",
     )
-    if not len(fold_stretch):
-        points = points.withColumn("fold", F.lit(0))
-    (asking, query_count), (points, point_count) = concurrently(
-        spark, [partial(materialize_counted, asking), partial(materialize_counted, points)]
+    held = points.rows if fold_stretch else points.rows.selectExpr("*", "0 AS fold")
+    payload = "".join(f"{name} {kind}, " for name, kind in held.dtypes if name not in ("position", "fold"))
+    search = _Search(
+        k,
+        np.array([*fold_stretch, np.ones(points.dimensions)]),
+        f"neighbours array<struct<level double, {payload}squared_distance double>>",
     )
-    search = _Search(k, np.array([*fold_stretch, np.ones(dimensions)]))
-    if point_count <= cell_points:
-        asking, points = (side.withColumn("cell", F.lit(0)) for side in (asking, points))
-        found = search.visit(asking, {0: query_count}, _Cells(points, {0: 1}))
+    if points.at_most <= CELL_POINTS:
+        found = search.by_broadcast(asking, held)
     else:
-        found = _search_cells(search, asking, points, _halve(points, point_count, cell_points), cell_points, slack)
-    return found.select("row.*", F.sort_array("neighbours").alias("neighbours"))
+        found = search.by_cells(asking, held, certain or k)
+    return found.selectExpr("row.*", "sort_array(neighbours) AS neighbours")
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """The points with their ``cell``, and the number of shards of each cell that has any."""
+    """The points with their ``cell``, the shards of each cell that has any, and all bounding boxes."""
 
     points: DataFrame
     shards: dict[int, int]
+    boxes: Boxes
+
+    @classmethod
+    def measure(cls, points: DataFrame, cells: int, dimensions: int) -> "_Cells":
+        points = materialize(points)
+        ends = (F.array(*(end(F.col("position")[axis]) for axis in range(dimensions))) for end in (F.min, F.max))
+        low, high = np.full((cells, dimensions), np.inf), np.full((cells, dimensions), -np.inf)
+        shards = {}
+        for cell, count, lowest, highest in points.groupBy("cell").agg(F.count("*"), *ends).collect():
+            shards[cell], low[cell], high[cell] = math.ceil(count / (CELLS_PER_SHARD * CELL_POINTS)), lowest, highest
+        return cls(points, shards, Boxes(low, high))
+
+
+def _halve(points: DataFrame, count: int) -> Halving:
+    """Choose the cells from a sample. The sample decides only how even they are, never the result."""
+    if count <= CELL_POINTS:
+        return Halving([], [])
+    depth = min(math.ceil(math.log2(count / CELL_POINTS)), MAX_DEPTH)
+    wanted = min(SAMPLE_PER_CELL * 2**depth, MAX_SAMPLE)
+    sample = points.select("position").sample(min(1.0, wanted / count), seed=0).toArrow()
+    return Halving.fit(vectors(sample["position"]), depth)[0]
+
+
+def _count_per_cell(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("cell").count().collect())
 
 
 @dataclass(frozen=True)
 class _Search:
+    """One join's settings. Row ``_NO_FOLD`` of ``fold_stretch``, the last, leaves the axes as they are."""
+
     k: int
     fold_stretch: np.ndarray
-
-    def visit(self, visits: DataFrame, demand: dict[int, int], cells: _Cells) -> DataFrame:
-        """Search each visit's ``cell``, giving one row per shard. ``demand`` counts the visits per cell."""
-        spark = visits.sparkSession
+    neighbours_column: str
+
+    def by_broadcast(self, asking: DataFrame, points: DataFrame) -> DataFrame:
+        spark, k, fold_stretch = asking.sparkSession, self.k, self.fold_stretch
+        cell = spark.sparkContext.broadcast(points.toArrow())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = Cell(cell.value)
+            for batch in batches:
+                yield from held.search(pa.table(batch), k, fold_stretch).to_batches()
+
+        # A search costs far more than reading a row, so an input of few partitions is worth spreading.
+        spread = asking.repartition(shuffle_partitions(spark))
+        return spread.mapInArrow(search, f"{asking.schema.toDDL()}, {self.neighbours_column}")
+
+    def by_cells(self, asking: DataFrame, points: DataFrame, certain: int) -> DataFrame:
+        spark, fold_stretch = asking.sparkSession, self.fold_stretch
+        numbered = asking.withColumn("query_id", F.monotonically_increasing_id())
+        points, count = materialize_counted(points)
+        halving = _halve(points, count)
+
+        @F.arrow_udf("int")
+        def home_cell(position: pa.Array) -> pa.Array:
+            return pa.array(halving.part_of(vectors(position)), pa.int32())
+
+        at_home, placed = (side.withColumn("cell", home_cell("position")) for side in (numbered, points))
+        measure = partial(_Cells.measure, placed, 2 ** len(halving.cuts), fold_stretch.shape[1])
+        at_home, cells = concurrently(spark, [partial(materialize, at_home), measure])
+        first, boxes = materialize(self._visit(at_home, cells)), cells.boxes
+
+        @F.arrow_udf("array<int>")
+        def other_cells(position: pa.Array, fold: pa.Array, reach: pa.Array) -> pa.Array:
+            positions = vectors(position)
+            rows, near = boxes.within(positions, fold_stretch[fold.to_numpy()], reach.to_numpy())
+            away = near != halving.part_of(positions)[rows]
+            offsets = np.searchsorted(rows[away], np.arange(len(positions) + 1))
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), near[away].astype(np.int32))
+
+        reach = F.col("reach")
+        if certain < self.k:
+            reach = F.expr(f"if(size(neighbours) >= {self.k}, neighbours[{certain - 1}].squared_distance, reach)")
+        cell = F.explode(other_cells("position", "fold", reach)).alias("cell")
+        second = self._visit(materialize(first.where("shard = 0").select(*numbered.columns, cell)), cells)
+        merged = first.unionByName(second.where("size(neighbours) > 0")).groupBy("query_id")
+        return merged.agg(F.first("row").alias("row"), F.flatten(F.collect_list("neighbours")).alias("neighbours"))
+
+    def _visit(self, visits: DataFrame, cells: _Cells) -> DataFrame:
+        """Search the ``cell`` of each visit, giving one row per shard of it."""
+        spark, k, fold_stretch = visits.sparkSession, self.k, self.fold_stretch
+        demand = _count_per_cell(visits)
         per_task = np.clip(sum(demand.values()) / shuffle_partitions(spark), MIN_TASK_QUERIES, MAX_TASK_QUERIES)
         layout, tasks = [], 0
         for cell, wanted in sorted(demand.items()):
-            shards, copies = cells.shards.get(cell, 1), max(1, math.ceil(wanted / per_task))
+            shards, copies = cells.shards.get(cell, 1), math.ceil(wanted / per_task)
             layout.append((cell, tasks, shards, copies))
             tasks += shards * copies
         layout = F.broadcast(summary_table(spark, layout, "cell int, first_task int, shards int, copies int"))
 
-        def by_task(rows: DataFrame, shard: str, copy: str, *keep: str) -> DataFrame:
+        def by_task(rows: DataFrame, shard: str, copy: str) -> DataFrame:
             placed = rows.join(layout, "cell").selectExpr("*", f"{shard} AS shard", f"{copy} AS copy")
-            own = [name for name in rows.columns if name != "cell"]
-            placed = placed.selectExpr("first_task + shard * copies + copy AS task", *own, *keep)
-            return placed.repartitionById(max(1, min(tasks, 4 * shuffle_partitions(spark))), "task")
+            # The aliases give the two sides distinct attributes when both stem from one table.
+            own = (f"{name} AS {name}" for name in rows.columns if name != "cell")
+            placed = placed.selectExpr("first_task + shard * copies + copy AS task", "shard", *own)
+            return placed.repartitionById(max(1, min(tasks, 16 * shuffle_partitions(spark))), "task")
+
+        def search(asking: pa.Table, held: pa.Table) -> pa.Table:
+            return Cell(held.drop_columns(["task", "shard"])).search(asking, k, fold_stretch)
 
-        visits = by_task(visits, "explode(sequence(0, shards - 1))", "pmod(hash(query_id), copies)", "shard")
+        visits = by_task(visits, "explode(sequence(0, shards - 1))", "pmod(hash(query_id), copies)")
         points = by_task(cells.points, "pmod(hash(position), shards)", "explode(sequence(0, copies - 1))")
-        payload = "".join(f"{name} {kind}, " for name, kind in points.drop("position", "fold", "task").dtypes)
-        schema = f"{visits.schema.toDDL()}, neighbours array<struct<level double, {payload}squared_distance double>>"
-        k, fold_stretch = self.k, self.fold_stretch
         together = visits.groupBy("task").cogroup(points.groupBy("task"))
-        return together.applyInArrow(lambda asking, held: search_cell(asking, held, k, fold_stretch), schema)
-
-
-def _halve(points: DataFrame, count: int, cell_points: int) -> Halving:
-    """Choose the cells from a sample. The sample decides only how even they are, never the result."""
-    depth = min(math.ceil(math.log2(count / cell_points)), MAX_DEPTH)
-    wanted = min(SAMPLE_PER_CELL * 2**depth, MAX_SAMPLE)
-    sample = points.select("position").sample(min(1.0, wanted / count), seed=0).toArrow()
-    return Halving.fit(vectors(sample["position"]), depth)[0]
-
-
-def _count_per_cell(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("cell").count().collect())
-
-
-def _measure_cells(points: DataFrame, cells: int, dimensions: int, shard_points: int) -> tuple[_Cells, Boxes]:
-    """Count and bound the points that really fell in each cell."""
-    points = materialize(points)
-    ends = (F.array(*(end(F.col("position")[axis]) for axis in range(dimensions))) for end in (F.min, F.max))
-    low, high = np.full((cells, dimensions), np.inf), np.full((cells, dimensions), -np.inf)
-    shards = {}
-    for cell, count, lowest, highest in points.groupBy("cell").agg(F.count("*"), *ends).collect():
-        shards[cell], low[cell], high[cell] = math.ceil(count / shard_points), lowest, highest
-    return _Cells(points, shards), Boxes(low, high)
-
-
-def _search_cells(
-    search: _Search, asking: DataFrame, points: DataFrame, halving: Halving, cell_points: int, slack: float
-) -> DataFrame:
-    spark, fold_stretch = asking.sparkSession, search.fold_stretch
-    cuts = spark.sparkContext.broadcast(halving)
-
-    @F.arrow_udf("int")
-    def home_cell(position: pa.Array) -> pa.Array:
-        return pa.array(cuts.value.part_of(vectors(position)), pa.int32())
-
-    def measure_cells() -> tuple[_Cells, Boxes]:
-        placed = points.withColumn("cell", home_cell("position"))
-        return _measure_cells(placed, 2 ** len(halving.cuts), fold_stretch.shape[1], CELLS_PER_SHARD * cell_points)
-
-    at_home = asking.withColumn("cell", home_cell("position"))
-    (cells, boxes), demand = concurrently(spark, [measure_cells, partial(_count_per_cell, at_home)])
-    first = materialize(search.visit(at_home, demand, cells))
-    bounds = spark.sparkContext.broadcast(boxes)
-
-    @F.arrow_udf("array<int>")
-    def other_cells(position: pa.Array, fold: pa.Array, reach: pa.Array) -> pa.Array:
-        positions = vectors(position)
-        rows, near = bounds.value.within(positions, fold_stretch[fold.to_numpy()], reach.to_numpy() / (1 + slack) ** 2)
-        away = near != cuts.value.part_of(positions)[rows]
-        offsets = np.searchsorted(rows[away], np.arange(len(positions) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), near[away].astype(np.int32))
-
-    cell = F.explode(other_cells("position", "fold", "reach")).alias("cell")
-    visits = materialize(first.where("shard = 0").select(*asking.columns, cell))
-    second = search.visit(visits, _count_per_cell(visits), cells)
-    merged = first.unionByName(second).groupBy("query_id")
-    return merged.agg(F.first("row").alias("row"), F.flatten(F.collect_list("neighbours")).alias("neighbours"))
+        return together.applyInArrow(search, f"{visits.schema.toDDL()}, {self.neighbours_column}")

@@ -168,14 +168,14 @@ def knn_tuning(experiment: Experiment) -> DataFrame:
     return experiment.summary(candidates, "k int, n_train bigint, cv_rmse double, chosen boolean, test_rmse double")
 
 
-def neighbour_lists(experiment: Experiment, k: int = knn.DEFAULT_K, slack: float = 0.0) -> DataFrame:
+def neighbour_lists(experiment: Experiment, k: int = knn.DEFAULT_K, certain: int | None = None) -> DataFrame:
     """For every test row, one row for each of its k nearest training rows; ``predicted`` is their mean."""
 
     def listed(trial: Trial) -> DataFrame:
         target = trial.training.target
         mean = f"aggregate(neighbours, 0D, (total, other) -> total + other.{target}) / size(neighbours)"
         return (
-            knn.nearest_examples(trial.training, trial.test, k, slack)
+            knn.nearest_examples(trial.training, trial.test, k, certain)
             .selectExpr(*KEYS, f"{target} AS actual", f"{mean} AS predicted", "neighbours")
             .selectExpr("*", "posexplode(neighbours) AS (place, other)")
             .selectExpr(

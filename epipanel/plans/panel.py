@@ -31,6 +31,11 @@ def _with_death_rate(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.withColumn("covid_death_rate", per_100k("covid_deaths")).selectExpr(*PANEL_COLUMNS, *extra)
 
 
+def _attach(rows: DataFrame, weekly: DataFrame, keys: list[str]) -> DataFrame:
+    """Weekly totals are as many as the panel's rows, so they are never broadcast, however well a feed compresses."""
+    return rows.join(weekly.hint("merge"), keys, "left")
+
+
 def panel_from_area_weeks(area_weeks: DataFrame) -> DataFrame:
     """Give a weekly file from elsewhere the panel's calendar keys and death rate."""
     return _with_death_rate(area_weeks.withColumns(calendar_keys("week_end")))
@@ -46,7 +51,7 @@ def reported_week_panel(inputs: Inputs, study: Study = DEFAULT_STUDY) -> DataFra
     grid = weekly_grid(panel_area_years(inputs, study), study)
     totals = reported_week_totals(inputs.feeds([CASES, HOSPITAL, VACCINES]))
     deaths = conformed_deaths(inputs.table(DEATHS.name))
-    joined = left_join_many(grid.join(totals, ["state", *PERIOD_KEYS], "left"), deaths, ["state_full", *PERIOD_KEYS])
+    joined = left_join_many(_attach(grid, totals, ["state", *PERIOD_KEYS]), deaths, ["state_full", *PERIOD_KEYS])
     return _with_death_rate(joined.fillna(0.0, subset=["population", *MEASURE_NAMES]))
 
 
@@ -113,7 +118,7 @@ def add_tallies(rows: DataFrame, tallies: DataFrame) -> DataFrame:
             f"area AS {key}", "week_end", "true AS new_matched", *(f"{name} AS new_{name}" for name in kinds)
         )
         sums = {name: _added(name, kind) for name, kind in (kinds | {"matched": "max"}).items()}
-        rows = rows.join(new, [key, "week_end"], "left").withColumns(sums).selectExpr(*rows.columns)
+        rows = _attach(rows, new, [key, "week_end"]).withColumns(sums).selectExpr(*rows.columns)
     return rows
 
 

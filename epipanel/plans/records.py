@@ -17,18 +17,21 @@ RawFeeds = Mapping[Feed, DataFrame]
 PERIOD_KEYS = ["epi_year", "month", "epi_week"]
 
 
-def typed_columns(feed: Feed) -> dict[str, Column]:
-    """The typed form of a feed's fields: ``area``, ``day``, its measures and any ``stated_week``."""
-    columns = {"area": F.col(feed.area_field), "day": parse_day(feed.date_field)}
-    if feed.week_field:
-        columns["stated_week"] = parse_week_number(feed.week_field)
-    return columns | {measure.name: parse_number(measure.field) for measure in feed.measures}
-
-
 def typed_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every record with its text replaced by ``typed_columns``. Other columns pass through."""
-    typed = (column.alias(name) for name, column in typed_columns(feed).items())
-    return raw.select(*typed, *(name for name in raw.columns if name not in feed.parsed_fields))
+    """Every record with ``area``, ``day``, any ``stated_week`` and its measures in place of their text.
+
+    Other columns pass through, and Spark parses only the numbers that a query goes on to use.
+    """
+    # Spark copies an ordinary expression into each filter on it, and joins add several such filters on
+    # the calendar keys. Filters stay above a generator, so this way every date is parsed just once.
+    dated = raw.withColumn("day", F.explode(F.array(parse_day(feed.date_field))))
+    return dated.select(
+        F.col(feed.area_field).alias("area"),
+        "day",
+        *([parse_week_number(feed.week_field).alias("stated_week")] if feed.week_field else []),
+        *(parse_number(measure.field).alias(measure.name) for measure in feed.measures),
+        *(name for name in raw.columns if name not in feed.parsed_fields),
+    )
 
 
 def counted_records(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -38,10 +41,7 @@ def counted_records(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def record_dates(feeds: RawFeeds) -> DataFrame:
     """``feed``, ``area``, ``day`` and ``received_at`` of every record that has a readable date."""
-    dated = {
-        feed.name: raw.select(F.col(feed.area_field).alias("area"), parse_day(feed.date_field).alias("day"), "received_at")
-        for feed, raw in feeds.items()
-    }
+    dated = {feed.name: typed_records(raw, feed).select("area", "day", "received_at") for feed, raw in feeds.items()}
     return stack_labelled(dated, "feed").where("day IS NOT NULL")
 
 

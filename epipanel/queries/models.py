@@ -16,8 +16,8 @@ from epipanel.runtime import scratch_folder
 from epipanel.sources.downloads import land_downloads
 from epipanel.study import DEFAULT_STUDY
 
-# The approximate search skips cells that could not bring a neighbour nearer by more than this share.
-APPROXIMATE_SLACK = 0.25
+# The approximate search makes sure of the nearest four of its five neighbours.
+CERTAIN_NEIGHBOURS = 4
 
 
 def main_experiment(spark: SparkSession, tables: str, *frequencies: str) -> Experiment:
@@ -87,7 +87,7 @@ def knn_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_knn_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each test week predicted from five nearly nearest training weeks, found with fewer cell visits."""
-    return experiments.neighbour_lists(main_experiment(spark, tables, WEEKLY), slack=APPROXIMATE_SLACK).selectExpr(
+    return experiments.neighbour_lists(main_experiment(spark, tables, WEEKLY), certain=CERTAIN_NEIGHBOURS).selectExpr(
         "state",
         "period AS epi_week",
         "position",

@@ -7,6 +7,7 @@ from epipanel.queries.descriptive_sql import AREA_WEEKS_WITH_EXCESS
 from epipanel.queries.features_sql import (
     DATED_WEEKLY_MEANS,
     FEATURES,
+    RESAMPLE_MONTHLY,
     STANDARDIZE_FEATURES,
     TEMPORAL_SPLIT,
     per_capita,
@@ -33,6 +34,15 @@ def _screened_least_squares(splits: str) -> str:
     return screened(splits) + _least_squares("FROM kept", FEATURES)
 
 
+def linear_backtest(test_year: int) -> str:
+    """The monthly linear model's predictions of one year from all earlier ones."""
+    return _screened_least_squares(
+        f"""
+SELECT 'Monthly' AS frequency, if(epi_year < {test_year}, 'train', 'test') AS split, month AS period, *
+FROM ({RESAMPLE_MONTHLY}) WHERE epi_year <= {test_year} AND COLUMNS(*) IS NOT NULL"""
+    )
+
+
 LINEAR_REGRESSION = _screened_least_squares(TEMPORAL_SPLIT)
 
 LINEAR_REGRESSION_ON_FEEDS = _screened_least_squares(split_by_year(per_capita(WEEKLY_PANEL)))

@@ -104,6 +104,8 @@ class StoredTable:
         self._publish(current.after(load, current.partitions, written))
 
     def _touched(self, current: Manifest, changes: DataFrame) -> tuple[DataFrame, Partitions]:
+        if not current.partitions:
+            return changes, {}
         changes, values = materialize_with(changes, F.collect_set(F.col(self.partition_by).cast("string")))
         names = {f"{self.partition_by}={value}" for value in values}
         return changes, {name: writes for name, writes in current.partitions.items() if name in names}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.functions.calendar import week_ending
-from epipanel.plans.records import typed_columns
+from epipanel.functions.parsing import parse_day, parse_number
 from epipanel.sources.feeds import CASES
 from epipanel.sources.stored_table import Load, StoredTable
 from epipanel.streaming.inbox import Inbox, keep_current
@@ -23,11 +23,12 @@ def start_distinct_cases(spark: SparkSession, inbox: Inbox, output: str, interva
     The stored table is the memory of what was seen. A streaming ``dropDuplicates`` would hold it all a
     second time, and would send every copy of a much repeated record to the same task.
     """
-    table, typed = _table(spark, output), typed_columns(CASES)
+    table = _table(spark, output)
+    typed = {"week_end": week_ending(parse_day("start_date")), "cases": parse_number("new_cases")}
+    year = F.coalesce(F.year("week_end"), F.lit(_UNDATED))
 
     def apply(load: Load, batch: DataFrame) -> None:
-        records = batch.distinct().withColumns({"week_end": week_ending(typed["day"]), "cases": typed["cases"]})
-        table.append_new(load, records.withColumn("year", F.coalesce(F.year("week_end"), F.lit(_UNDATED))), CASES.text_fields)
+        table.append_new(load, batch.distinct().withColumns(typed).withColumn("year", year), CASES.text_fields)
 
     return keep_current(table, inbox.stream(spark, CASES.name).select(CASES.text_fields), apply, interval)
 

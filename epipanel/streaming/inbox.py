@@ -15,9 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epipanel.runtime import scratch_folder
 from epipanel.sources import schemas
-from epipanel.sources.downloads import in_several_parts
 from epipanel.sources.stored_table import Load, StoredTable
-from epipanel.sources.tables import nan_to_null, read_table
+from epipanel.sources.tables import in_several_parts, nan_to_null, read_table
 
 REPLAY_BATCHES = 3
 

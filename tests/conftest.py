@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from epipanel import build_session
+from epipanel.runtime import summary_table
 from tests.awkward_tables import write_awkward_tables, write_tables
 
 
@@ -26,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a small DataFrame from a schema and rows."""
+    return lambda schema, rows: summary_table(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

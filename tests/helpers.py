@@ -1,12 +1,13 @@
 """Running DuckDB over a folder of tables, and comparing results regardless of row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.sources.schemas import TABLES
 
@@ -66,3 +67,24 @@ def executed_plan(rows: DataFrame) -> str:
     """Run ``rows`` and give the plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed at some point."""
+
+
+def stop(*_, **__) -> None:
+    raise Stopped("stopped by the test")

@@ -1,22 +1,17 @@
 """Every query with a DuckDB statement gives that statement's columns, types and rows."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-from epipanel import queries
+from epipanel.queries.catalog import all_queries
 from tests.helpers import assert_same, run_sql
 
 
 def _specified_queries():
-    names = {module.name for module in pkgutil.iter_modules(queries.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        code, statements = (importlib.import_module(f"{queries.__name__}.{name}{end}") for end in ("", "_sql"))
-        for label, query in inspect.getmembers(code, inspect.isfunction):
-            if query.__module__ == code.__name__ and hasattr(statements, label.upper()):
-                yield pytest.param(query, getattr(statements, label.upper()), id=label)
+    for name, query in all_queries().items():
+        if statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
