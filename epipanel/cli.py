@@ -100,7 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
         if "study" in parameters:
             for setting in fields(Study):
                 parse = date.fromisoformat if setting.type is date else int
-                command.add_argument(_flag(setting.name), type=parse, default=setting.default, help="default %(default)s")
+                default = setting.default
+                command.add_argument(_flag(setting.name), type=parse, default=default, help=f"default {default}")
     return parser
 
 

@@ -14,16 +14,16 @@ from epipanel.functions.calendar import month_start
 from epipanel.functions.parsing import is_blank
 from epipanel.operators.reshape import stack_labelled
 from epipanel.plans.records import typed_records
-from epipanel.runtime import concurrently
+from epipanel.runtime import concurrently, in_several_parts
 from epipanel.sources.feeds import FEEDS, Feed
-from epipanel.sources.tables import in_several_parts, read_table
+from epipanel.sources.tables import read_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def _verdict(feed: Feed) -> Column:
     """The first fault of a typed record. Absent or negative numbers and unknown areas are no faults."""
-    unreadable = reduce(or_, (F.isnotnull(f"raw.{measure.field}") & F.isnull(measure.name) for measure in feed.measures))
+    unreadable = reduce(or_, (F.isnotnull(f"raw.{each.field}") & F.isnull(each.name) for each in feed.measures))
     return (
         F.when(is_blank("area"), "no_area")
         .when(F.isnull("day"), "bad_date")
@@ -61,10 +61,12 @@ def ingest_feeds(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
 def read_accepted(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
     """A feed's good records, typed."""
-    return spark.read.parquet(f"{output}/{feed.name}").where(F.col("status") == ACCEPTED).drop("raw", "verdict", "status")
+    accepted = spark.read.parquet(f"{output}/{feed.name}").where(F.col("status") == ACCEPTED)
+    return accepted.drop("raw", "verdict", "status")
 
 
 def read_quarantine(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
     """A feed's other records, with their text as it came and their ``verdict``."""
     held = spark.read.parquet(f"{output}/{feed.name}").where(F.col("status") == QUARANTINED)
-    return held.select(*(f"raw.{name}" if name in feed.text_fields else name for name, _ in feed.fields), "received_at", "verdict")
+    as_sent = (f"raw.{name}" if name in feed.text_fields else name for name, _ in feed.fields)
+    return held.select(*as_sent, "received_at", "verdict")

@@ -24,7 +24,9 @@ def _landed_before(day: date) -> Column:
     return F.col("received_at") < F.lit(day).cast("timestamp_ntz")
 
 
-def refresh_panel(spark: SparkSession, tables: str, output: str, until: date, study: Study = DEFAULT_STUDY) -> DataFrame:
+def refresh_panel(
+    spark: SparkSession, tables: str, output: str, until: date, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Merge the records received, and add the weeks ended, between the previous refresh and ``until``.
 
     Only the epi-years that these records fall in are rewritten. A refresh that is already recorded does
@@ -40,7 +42,8 @@ def refresh_panel(spark: SparkSession, tables: str, output: str, until: date, st
         # A record can land before its week has ended. It then waits for the load that adds the week.
         records = records.where(~_landed_before(since) | (week_end >= since))
         new_rows = new_rows.where(week_end >= since)
-    new_rows = with_empty_tallies(new_rows).selectExpr("*", f"{load.sequence} AS inserted_by", "int(NULL) AS updated_by")
+    history = {"inserted_by": F.lit(load.sequence), "updated_by": F.lit(None).cast("int")}
+    new_rows = with_empty_tallies(new_rows).withColumns(history)
 
     def combine(stored: DataFrame, tallies: DataFrame) -> DataFrame:
         merged = add_tallies(stored.unionByName(new_rows), tallies)

@@ -4,7 +4,6 @@ All training rows that tie with the k-th nearest count, so row order never decid
 Training rows with equal features are merged into one weighted point before any search.
 """
 
-import math
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -12,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.models.training import Scaling, TrainingSet, feature_array
+from epipanel.models.training import Scaling, TrainingSet, feature_array, random_piles
 from epipanel.operators.keys import require_columns
 from epipanel.operators.neighbours import PointSet, nearest_neighbours
 from epipanel.runtime import materialize
@@ -21,7 +20,6 @@ DEFAULT_K = 5
 CANDIDATE_KS = (5, 7, 9, 11, 13, 15, 17)
 FOLDS = 5
 
-_ROWS_PER_DEAL = 100_000
 _POINTS_SCHEMA = "position array<double>, weight bigint, total double"
 
 
@@ -103,13 +101,11 @@ def fit_knn(training: TrainingSet, k: int = DEFAULT_K) -> NeighbourModel:
 def with_folds(training: TrainingSet) -> DataFrame:
     """The training rows, each with a ``fold`` that depends only on the keys and the seed.
 
-    Rows are shuffled into piles of bounded size and each pile is dealt out in turn. Unlike a plain hash,
-    that leaves no fold empty or lopsided when there are few rows.
+    Each random pile is dealt out in turn. Unlike a plain hash, that leaves no fold empty or lopsided when
+    there are few rows.
     """
-    draw = F.xxhash64(F.lit(training.seed), *training.keys)
-    pile = F.pmod(draw, F.lit(math.ceil(training.size / _ROWS_PER_DEAL)))
-    turn = F.row_number().over(Window.partitionBy(pile).orderBy(draw, *training.keys))
-    return training.rows.withColumn("fold", ((pile + turn) % FOLDS).cast("int"))
+    pile, shuffled = random_piles(training.keys, training.size, training.seed)
+    return training.rows.withColumn("fold", ((pile + F.row_number().over(shuffled)) % FOLDS).cast("int"))
 
 
 def _fold_stretch(folded: DataFrame, dimensions: int) -> list[list[float]]:

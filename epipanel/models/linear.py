@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.models.training import TrainingSet
@@ -19,15 +19,15 @@ MAX_SQUARED_CORRELATION = 0.999999
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and one slope per feature. Predicting is a plain expression, so it works on streams."""
+    """An intercept and slopes. Predicting is a plain expression, so it works on streams.
 
+    ``features`` are all that the model was given; one that added nothing has no slope.
+    """
+
+    features: list[str]
     intercept: float
     slopes: dict[str, float]
 
-    @property
-    def features(self) -> list[str]:
-        return list(self.slopes)
-
     @property
     def terms(self) -> dict[str, float]:
         """All coefficients by name, ``intercept`` first."""
@@ -58,7 +58,7 @@ def least_squares(moments: Moments, features: Sequence[str], target: str) -> Lin
     correlations = fitted.covariance[:-1, :-1] / np.outer(scale, scale)
     slopes = np.linalg.solve(correlations, fitted.covariance[:-1, -1] / scale) / scale
     intercept = fitted.mean[-1] - slopes @ fitted.mean[:-1]
-    return LinearModel(float(intercept), dict(zip(used, slopes.tolist(), strict=True)))
+    return LinearModel(list(features), float(intercept), dict(zip(used, slopes.tolist(), strict=True)))
 
 
 def fit_linear(training: TrainingSet) -> LinearModel:
@@ -66,6 +66,33 @@ def fit_linear(training: TrainingSet) -> LinearModel:
     return least_squares(training.moments, training.features, training.target)
 
 
+class Estimate(NamedTuple):
+    """One term of a least-squares fit. ``inflation`` is the factor by which overlap widens its variance."""
+
+    term: str
+    coefficient: float
+    standard_error: float | None
+    inflation: float | None
+
+
+def estimates(training: TrainingSet) -> list[Estimate]:
+    """The terms of ``fit_linear`` with their classical standard errors, which treat rows as independent.
+
+    Those are null when there are no more rows than terms.
+    """
+    model = fit_linear(training)
+    used, spare = training.moments.of(list(model.slopes)), training.size - len(model.terms)
+    scale = np.sqrt(np.diag(used.covariance))
+    inverse = np.linalg.inv(used.covariance / np.outer(scale, scale))
+    centre = used.mean / scale
+    leverage = np.array([1 + centre @ inverse @ centre, *np.diag(inverse) / scale**2]) / training.size
+    errors = [None] * len(leverage)
+    if spare > 0:
+        [(squares,)] = model.predict(training.rows).selectExpr(f"sum(pow(predicted - {training.target}, 2))").collect()
+        errors = np.sqrt(leverage * squares / spare).tolist()
+    return list(map(Estimate, model.terms, model.terms.values(), errors, [None, *np.diag(inverse).tolist()]))
+
+
 def with_group_planes(rows: DataFrame, by: Sequence[str], x: str, z: str, target: str, train: str) -> DataFrame:
     """Fit ``target`` to two features within each group, on the rows that meet the SQL condition ``train``.
 
@@ -74,7 +101,7 @@ def with_group_planes(rows: DataFrame, by: Sequence[str], x: str, z: str, target
     Meant for many groups of bounded size, such as the weeks of each area.
     """
 
-    def over_group(aggregate: str, *columns: str):
+    def over_group(aggregate: str, *columns: str) -> Column:
         arguments = ", ".join(f"if({train}, {name}, NULL)" for name in columns)
         return F.expr(f"{aggregate}({arguments})").over(Window.partitionBy(*by))
 

@@ -28,7 +28,8 @@ def save_models(spark: SparkSession, models: Mapping[str, Model], path: str) ->
 
     def save(name: str) -> dict[str, Any]:
         folder, model = f"{fit}/{name}", models[name]
-        return {"name": name, "kind": type(model).__name__, "folder": folder, "document": model.save(f"{path}/{folder}")}
+        document = model.save(f"{path}/{folder}")
+        return {"name": name, "kind": type(model).__name__, "folder": folder, "document": document}
 
     version, _ = releases.newest_version()
     releases.publish_version(version + 1, concurrently(spark, [partial(save, name) for name in models]))

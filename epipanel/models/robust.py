@@ -43,7 +43,10 @@ def _surface(design: DataFrame, terms: list[str], model: LinearModel, target: st
     pairs = [f"{x} * {y}" for x, y in combinations_with_replacement(terms, 2)]
     residuals = model.predict(design).selectExpr(*terms, f"{target} - predicted AS r")
     weighted = residuals.selectExpr(
-        "*", f"greatest(-{c}, least({c}, r)) AS pull", f"if(abs(r) <= {c}, 1D, 0D) AS inlier", f"if(abs(r) <= {c}, 0D, {c} / abs(r)) AS outlier"
+        "*",
+        f"greatest(-{c}, least({c}, r)) AS pull",
+        f"if(abs(r) <= {c}, 1D, 0D) AS inlier",
+        f"if(abs(r) <= {c}, 0D, {c} / abs(r)) AS outlier",
     )
     [(loss, downhill, inliers, outliers)] = weighted.selectExpr(
         "sum(pull * (r - pull / 2))", sums("pull", terms), sums("inlier", pairs), sums("outlier", pairs)
@@ -61,7 +64,7 @@ def fit_huber(training: TrainingSet) -> LinearModel:
         return model
 
     # Steps are found for standardized features, whose curvature matrix is well conditioned.
-    scaling = training.scaling(model.features)
+    scaling = training.scaling(list(model.slopes))
     standard = {f"standard_{name}": column for name, column in scaling.columns().items()}
     design, terms = training.rows.withColumns(standard).selectExpr("*", "1D AS unit"), ["unit", *standard]
 
@@ -69,7 +72,7 @@ def fit_huber(training: TrainingSet) -> LinearModel:
         shift = step[1:] / scaling.deviations
         slopes = (np.array(list(start.slopes.values())) + shift).tolist()
         intercept = start.intercept + step[0] - shift @ scaling.means
-        return LinearModel(float(intercept), dict(zip(start.slopes, slopes, strict=True)))
+        return LinearModel(start.features, float(intercept), dict(zip(start.slopes, slopes, strict=True)))
 
     here, damping = _surface(design, terms, model, target, threshold), 0.01
     for _ in range(MAX_ROUNDS):

@@ -1,16 +1,19 @@
 """Training rows together with everything that is learnt from them before any model is fitted."""
 
+import math
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.operators.moments import Moments, moments_by
 from epipanel.operators.screening import KEPT, near_zero_variance, screening_verdicts
 from epipanel.runtime import concurrently
 
+PILE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -59,6 +62,16 @@ class TrainingSet:
         return Scaling(list(moments.columns), moments.mean.tolist(), moments.deviation.tolist())
 
 
+def random_piles(keys: Sequence[str], rows: int, seed: int) -> tuple[Column, WindowSpec]:
+    """Shuffle about ``rows`` rows into piles of bounded size: a row's pile, and a window over it in random order.
+
+    Both depend only on the keys and the seed, so a recomputed partition gets the same draw.
+    """
+    draw = F.xxhash64(F.lit(seed), *keys)
+    pile = F.pmod(draw, F.lit(max(1, math.ceil(rows / PILE_ROWS))))
+    return pile, Window.partitionBy(pile).orderBy(draw, *keys)
+
+
 class Model(Protocol):
     """A fitted regressor."""
 

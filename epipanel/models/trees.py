@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from epipanel.models.training import TrainingSet, feature_array
 from epipanel.operators.keys import require_columns
-from epipanel.runtime import materialize
+from epipanel.runtime import cores, materialize
 
 TREES = 50
 
@@ -45,8 +45,8 @@ def _examples(training: TrainingSet) -> DataFrame:
 
     Every level of every tree is a Spark job, so small inputs get few tasks and large ones bounded tasks.
     """
-    cores = training.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(training.size / _MIN_TASK_ROWS), cores), math.ceil(training.size / _MAX_TASK_ROWS))
+    worthwhile = min(math.ceil(training.size / _MIN_TASK_ROWS), cores(training.rows.sparkSession))
+    tasks = max(worthwhile, math.ceil(training.size / _MAX_TASK_ROWS))
     in_order = training.rows.repartition(tasks, *training.keys).sortWithinPartitions(*training.keys)
     return materialize(_with_vector(in_order, training.features).select(_VECTOR, training.target))
 

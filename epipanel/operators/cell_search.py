@@ -172,7 +172,8 @@ class Cell:
 
         brought = (column.take(found).combine_chunks() for column in self._payload.columns)
         entries = pa.StructArray.from_arrays(
-            [np.rint(squared * TIE_SCALE), *brought, squared], ["level", *self._payload.column_names, "squared_distance"]
+            [np.rint(squared * TIE_SCALE), *brought, squared],
+            ["level", *self._payload.column_names, "squared_distance"],
         )
         neighbours = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), entries)
         shrunk = queries.set_column(queries.column_names.index("reach"), "reach", [reach])

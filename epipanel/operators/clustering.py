@@ -24,7 +24,8 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
     gaps = points.withColumn("centres", _matrix(centres)).selectExpr(
         *points.columns, f"transform(centres, centre -> {_squared_distance('centre')}) AS gaps"
     )
-    return gaps.selectExpr(*points.columns, "int(array_position(gaps, array_min(gaps))) - 1 AS nearest", "array_min(gaps) AS gap")
+    nearest = "int(array_position(gaps, array_min(gaps))) - 1 AS nearest"
+    return gaps.selectExpr(*points.columns, nearest, "array_min(gaps) AS gap")
 
 
 def settle(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np.ndarray, list[Row]]:

@@ -1,12 +1,15 @@
 """Joins and checks for keys that may be null, repeated or hot."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.runtime import concurrently, materialize
+from epipanel.runtime import cores, materialize, materialize_counted
+
+HOT_KEY_ROWS = 1_000_000
+
+_SAMPLED_PER_HOT_KEY = 200
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,16 +19,27 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def _has_hot_key(rows: DataFrame, keys: Sequence[str], count: int) -> bool:
+    """Whether a key has more rows than one task should. A sample tells; it decides the plan, not the result."""
+    too_many = max(HOT_KEY_ROWS, count / cores(rows.sparkSession))
+    if count < too_many:
+        return False
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLED_PER_HOT_KEY / too_many), seed=0).dropna()
+    return not sample.groupBy(*keys).count().where(f"count >= {_SAMPLED_PER_HOT_KEY}").isEmpty()
+
+
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one key may hold a large share of ``right``.
 
     Adaptive execution can split a hot key only on the left of a left join, but on both sides of an
-    inner join. So the matches come from an inner join, and the rest from an anti-join with the distinct
-    keys. Both sides are read twice and therefore materialized. The hints rule out a broadcast, since Spark
-    underestimates the size of generated rows.
+    inner join. So if there is such a key, the matches come from an inner join and the rest from an
+    anti-join. The hints rule out a broadcast, since Spark underestimates the size of generated rows.
     """
     keys = list(keys)
-    left, right = concurrently(left.sparkSession, [partial(materialize, left), partial(materialize, right)])
+    right, count = materialize_counted(right)
+    if not _has_hot_key(right, keys, count):
+        return left.join(right.hint("merge"), keys, "left")
+    left = materialize(left)
     matched = left.join(right.hint("merge"), keys)
     unmatched = left.join(right.select(keys).distinct().hint("merge"), keys, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

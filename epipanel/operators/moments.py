@@ -60,7 +60,8 @@ def _sums(columns: Sequence[str], origin: np.ndarray) -> list[Column]:
         "sums": (f"sum({x})" for x in shifted),
         "products": (f"sum({x} * {y})" for x, y in combinations_with_replacement(shifted, 2)),
     }
-    return [F.expr("count(*) AS n"), *(F.expr(f"array({', '.join(items)}) AS {name}") for name, items in arrays.items())]
+    listed = (F.expr(f"array({', '.join(items)}) AS {name}") for name, items in arrays.items())
+    return [F.expr("count(*) AS n"), *listed]
 
 
 def _from_sums(sums: Row, columns: Sequence[str], origin: np.ndarray) -> Moments:

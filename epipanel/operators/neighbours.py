@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 
 from epipanel.operators import cell_search
 from epipanel.operators.cell_search import Boxes, Cell, Halving, vectors
-from epipanel.runtime import concurrently, materialize, materialize_counted, shuffle_partitions, summary_table
+from epipanel.runtime import concurrently, cores, in_several_parts, materialize, materialize_counted, summary_table
 
 cloudpickle.register_pickle_by_value(cell_search)
 
 CELL_POINTS = 65_536
 CELLS_PER_SHARD = 16
 MIN_TASK_QUERIES = 2_000
-MAX_TASK_QUERIES = 100_000
+MAX_TASK_QUERIES = 50_000
+MAX_PARTITIONS = 50_000
 
 # Together these bound what is collected and broadcast: the sample, and a few numbers per cell.
 MAX_DEPTH = 17
@@ -150,8 +151,7 @@ class _Search:
             for batch in batches:
                 yield from held.search(pa.table(batch), k, fold_stretch).to_batches()
 
-        # A search costs far more than reading a row, so an input of few partitions is worth spreading.
-        spread = asking.repartition(shuffle_partitions(spark))
+        spread = in_several_parts(asking, cores(spark))
         return spread.mapInArrow(search, f"{asking.schema.toDDL()}, {self.neighbours_column}")
 
     def by_cells(self, asking: DataFrame, points: DataFrame, certain: int) -> DataFrame:
@@ -189,7 +189,7 @@ class _Search:
         """Search the ``cell`` of each visit, giving one row per shard of it."""
         spark, k, fold_stretch = visits.sparkSession, self.k, self.fold_stretch
         demand = _count_per_cell(visits)
-        per_task = np.clip(sum(demand.values()) / shuffle_partitions(spark), MIN_TASK_QUERIES, MAX_TASK_QUERIES)
+        per_task = np.clip(sum(demand.values()) / cores(spark), MIN_TASK_QUERIES, MAX_TASK_QUERIES)
         layout, tasks = [], 0
         for cell, wanted in sorted(demand.items()):
             shards, copies = cells.shards.get(cell, 1), math.ceil(wanted / per_task)
@@ -202,7 +202,7 @@ class _Search:
             # The aliases give the two sides distinct attributes when both stem from one table.
             own = (f"{name} AS {name}" for name in rows.columns if name != "cell")
             placed = placed.selectExpr("first_task + shard * copies + copy AS task", "shard", *own)
-            return placed.repartitionById(max(1, min(tasks, 16 * shuffle_partitions(spark))), "task")
+            return placed.repartitionById(min(max(tasks, 1), MAX_PARTITIONS), "task")
 
         def search(asking: pa.Table, held: pa.Table) -> pa.Table:
             return Cell(held.drop_columns(["task", "shard"])).search(asking, k, fold_stretch)

@@ -14,7 +14,8 @@ def _descent(outwards: str, height: str, stops_at: str) -> Column:
         f"""aggregate(
             {outwards},
             struct({height} AS lowest, false AS passed),
-            (walk, v) -> if(walk.passed, walk, struct(least(walk.lowest, v) AS lowest, v {stops_at} {height} AS passed)),
+            (walk, v) -> if(
+                walk.passed, walk, struct(least(walk.lowest, v) AS lowest, v {stops_at} {height} AS passed)),
             walk -> {height} - if(walk.passed, walk.lowest, 0))"""
     )
 
@@ -41,7 +42,9 @@ def with_waves(
     prominence = F.least(_descent("reverse(_before)", height, ">="), _descent("_after", height, ">"))
     on_slope = F.expr(f"(try_element_at(_before, -1) >= {height} OR try_element_at(_after, 1) > {height}) IS TRUE")
     peaks = sides.withColumn("_peak", ~on_slope & (prominence >= F.col("_top") * min_prominence)).where("_top > 0")
-    counted = peaks.withColumns({"_passed": F.count_if("_peak").over(in_order), "_peaks": F.count_if("_peak").over(whole)})
+    counted = peaks.withColumns(
+        {"_passed": F.count_if("_peak").over(in_order), "_peaks": F.count_if("_peak").over(whole)}
+    )
     trough = F.min(F.struct(height, order)).over(Window.partitionBy(*by, "_passed"))[order]
     wave = F.greatest(F.lit(1), F.least(F.col("_passed") + (F.col(order) > trough).cast("int"), "_peaks"))
     return counted.select(*series.columns, wave.cast("int").alias("wave"))

@@ -174,7 +174,11 @@ def excess_vs_reported(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFr
         .where(F.col("week_end") >= study.outbreak)
         .where("state IS NOT NULL AND excess_deaths IS NOT NULL AND covid_deaths IS NOT NULL")
         .groupBy("state", "epi_year")
-        .agg(F.count("*").alias("weeks"), F.sum("excess_deaths").alias("excess"), F.sum("covid_deaths").alias("reported"))
+        .agg(
+            F.count("*").alias("weeks"),
+            F.sum("excess_deaths").alias("excess"),
+            F.sum("covid_deaths").alias("reported"),
+        )
         .withColumns(
             {
                 "unexplained": F.expr("excess - reported"),

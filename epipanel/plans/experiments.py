@@ -3,44 +3,29 @@
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.calendar import epi_year_start, in_epi_years
-from epipanel.functions.numeric import per_100k
-from epipanel.models import knn
-from epipanel.models.linear import LinearModel, fit_linear, least_squares, with_group_planes
 from epipanel.models.registry import MODELS
-from epipanel.models.robust import fit_huber
 from epipanel.models.training import Fitter, TrainingSet, training_sets
-from epipanel.models.trees import fit_boosted
 from epipanel.operators.metrics import regression_metrics
-from epipanel.operators.moments import moments_by
-from epipanel.operators.reshape import stack
-from epipanel.operators.weeks import lag_name
-from epipanel.plans.descriptive import with_excess_deaths
-from epipanel.plans.features import (
-    FEATURES,
-    FREQUENCIES,
-    MONTHLY,
-    SIGNALS,
-    TARGET,
-    WEEKLY,
-    complete_periods,
-    per_capita_features,
-    resample,
-    temporal_split,
-    weeks_with_lagged_signals,
-)
+from epipanel.operators.reshape import stack_labelled
+from epipanel.plans.features import FEATURES, FREQUENCIES, TARGET, temporal_split
 from epipanel.runtime import concurrently, materialize, summary_table
 from epipanel.study import DEFAULT_STUDY, Study
 
 KEYS = ("state", "period")
-FORECAST_LAGS = (1, 2, 3, 4)
-BACKTEST_YEARS = (2021, 2022, 2023)
+PREDICTION_SCHEMA = "state string, period int, actual double, predicted double"
 
-_PREDICTION = "state string, period int, actual double, predicted double"
+T = TypeVar("T")
+
+
+def for_each_model(spark: SparkSession, models: Mapping[str, T], work: Callable[[T], DataFrame]) -> DataFrame:
+    """Do ``work`` for all models side by side, and stack the results under a column ``model``."""
+    parts = concurrently(spark, [partial(work, model) for model in models.values()])
+    return stack_labelled(dict(zip(models, parts, strict=True)), "model")
 
 
 @dataclass(frozen=True)
@@ -66,13 +51,13 @@ class Experiment:
         splits: complete rows with ``label``, ``split`` ('train' or 'test'), the keys, features and target.
     """
 
-    def __init__(self, splits: DataFrame, label: str, target: str = TARGET, seed: int = DEFAULT_STUDY.seed) -> None:
+    def __init__(self, splits: DataFrame, label: str, seed: int = DEFAULT_STUDY.seed) -> None:
         self.spark, self.label = splits.sparkSession, label
         self.splits = materialize(splits)
-        sets = training_sets(self.splits.where("split = 'train'"), label, KEYS, FEATURES, target, seed)
+        sets = training_sets(self.splits.where("split = 'train'"), label, KEYS, FEATURES, TARGET, seed)
         tests = self.splits.where("split = 'test'")
         self.trials = {
-            key: Trial(training, tests.where(F.col(label) == key).select(*KEYS, *training.features, target))
+            key: Trial(training, tests.where(F.col(label) == key).select(*KEYS, *training.features, TARGET))
             for key, training in sets.items()
         }
 
@@ -86,14 +71,15 @@ class Experiment:
     def _labelled(self, schema: str) -> str:
         return f"{self.label} {dict(self.splits.dtypes)[self.label]}, {schema}"
 
-    def _each(self, work: Callable) -> dict[Hashable, object]:
+    def _each(self, work: Callable[[Trial], T]) -> dict[Hashable, T]:
         results = concurrently(self.spark, [partial(work, trial) for trial in self.trials.values()])
         return dict(zip(self.trials, results, strict=True))
 
     def table(self, work: Callable[[Trial], DataFrame], schema: str) -> DataFrame:
         """Stack the rows that ``work`` makes of each trial, under the label. Empty without any trial."""
-        parts = [rows.select(F.lit(key).alias(self.label), "*") for key, rows in self._each(work).items()]
-        return stack(parts) if parts else summary_table(self.spark, [], self._labelled(schema))
+        if not self.trials:
+            return summary_table(self.spark, [], self._labelled(schema))
+        return stack_labelled(self._each(work), self.label)
 
     def summary(self, work: Callable[[Trial], Iterable[Sequence]], schema: str) -> DataFrame:
         """Like ``table`` where ``work`` returns a few plain rows, such as one per coefficient."""
@@ -102,185 +88,18 @@ class Experiment:
 
     def predictions(self, fit: Fitter) -> DataFrame:
         """One model's prediction of every test row."""
-        return self.table(lambda trial: trial.predictions(fit), _PREDICTION)
+        return self.table(lambda trial: trial.predictions(fit), PREDICTION_SCHEMA)
 
     def all_predictions(self, models: Mapping[str, Fitter] = MODELS) -> DataFrame:
         """Every ``model``'s prediction of every test row, in long form."""
 
         def predict(trial: Trial) -> DataFrame:
-            parts = concurrently(self.spark, [partial(trial.predictions, fit) for fit in models.values()])
-            return stack(rows.selectExpr(f"'{name}' AS model", "*") for name, rows in zip(models, parts, strict=True))
+            return for_each_model(self.spark, models, trial.predictions)
 
-        return self.table(predict, f"model string, {_PREDICTION}")
+        return self.table(predict, f"model string, {PREDICTION_SCHEMA}")
 
     def scores(self, predictions: DataFrame) -> DataFrame:
         """Per trial and model, ``n_train``, ``n_test`` and the error measures of its ``predictions``."""
         sizes = self.summary(lambda trial: [(trial.training.size,)], "n_train bigint")
         scored = regression_metrics(predictions, [self.label, "model"]).join(sizes, self.label)
         return scored.selectExpr(self.label, "model", "n_train", "n AS n_test", "rmse", "mae", "mape", "r2")
-
-
-def screening_report(experiment: Experiment) -> DataFrame:
-    """Each feature's ``verdict``, and the ``position`` of the kept ones among a model's inputs."""
-
-    def verdicts(trial: Trial) -> Iterable[tuple]:
-        positions = {name: at for at, name in enumerate(trial.training.features, start=1)}
-        return [(name, verdict, positions.get(name)) for name, verdict in trial.training.verdicts.items()]
-
-    return experiment.summary(verdicts, "feature string, verdict string, position int")
-
-
-def standardized(experiment: Experiment) -> DataFrame:
-    """All rows with their kept features scaled by the trial's training rows, and the other features null."""
-    columns = {name: F.lit(None).cast("double") for name in FEATURES}
-    for key, trial in experiment.trials.items():
-        in_trial = F.col(experiment.label) == key
-        for name, scaled in trial.training.scaling().columns().items():
-            columns[name] = F.when(in_trial, scaled).otherwise(columns[name])
-    return experiment.splits.withColumns(columns)
-
-
-def knn_predictions(experiment: Experiment, k: int = knn.DEFAULT_K) -> DataFrame:
-    """Nearest-neighbour predictions, each with the number of ``neighbours`` behind it."""
-
-    def predict(trial: Trial) -> DataFrame:
-        predicted = knn.fit_knn(trial.training, k).predict_with_support(trial.test)
-        return predicted.selectExpr(*KEYS, f"{trial.training.target} AS actual", "predicted", "neighbours")
-
-    return experiment.table(predict, f"{_PREDICTION}, neighbours bigint")
-
-
-def knn_tuning(experiment: Experiment) -> DataFrame:
-    """Each candidate k's cross-validated error, which decides, and its test error, which does not."""
-
-    def candidates(trial: Trial) -> Iterable[tuple]:
-        training = trial.training
-        validated, tested = concurrently(
-            experiment.spark,
-            [
-                partial(knn.cross_validate, training),
-                partial(knn.fit_knn(training).rmse_per_k, trial.test, training.target),
-            ],
-        )
-        chosen = knn.best_k(validated)
-        return [(k, training.size, error, k == chosen, tested[k]) for k, error in validated.items()]
-
-    return experiment.summary(candidates, "k int, n_train bigint, cv_rmse double, chosen boolean, test_rmse double")
-
-
-def neighbour_lists(experiment: Experiment, k: int = knn.DEFAULT_K, certain: int | None = None) -> DataFrame:
-    """For every test row, one row for each of its k nearest training rows; ``predicted`` is their mean."""
-
-    def listed(trial: Trial) -> DataFrame:
-        target = trial.training.target
-        mean = f"aggregate(neighbours, 0D, (total, other) -> total + other.{target}) / size(neighbours)"
-        return (
-            knn.nearest_examples(trial.training, trial.test, k, certain)
-            .selectExpr(*KEYS, f"{target} AS actual", f"{mean} AS predicted", "neighbours")
-            .selectExpr("*", "posexplode(neighbours) AS (place, other)")
-            .selectExpr(
-                *KEYS,
-                "actual",
-                "predicted",
-                "place + 1 AS position",
-                "other.state AS neighbour_state",
-                "other.period AS neighbour_period",
-                "sqrt(other.squared_distance) AS distance",
-                f"other.{target} AS neighbour_actual",
-            )
-        )
-
-    neighbour = "position int, neighbour_state string, neighbour_period int, distance double, neighbour_actual double"
-    return experiment.table(listed, f"{_PREDICTION}, {neighbour}")
-
-
-def robust_coefficients(experiment: Experiment) -> DataFrame:
-    """Each term's ``coefficient`` under Huber's loss beside its ``least_squares`` value."""
-
-    def terms(trial: Trial) -> Iterable[tuple]:
-        ordinary = fit_linear(trial.training).terms
-        return [(term, value, ordinary[term]) for term, value in fit_huber(trial.training).terms.items()]
-
-    return experiment.summary(terms, "term string, coefficient double, least_squares double")
-
-
-def boosting_curve(experiment: Experiment) -> DataFrame:
-    """Training and test error after each boosting ``round``; ``best`` marks the lowest test error."""
-
-    def rounds(trial: Trial) -> Iterable[tuple]:
-        n_test = trial.test.count()
-        if n_test == 0:
-            return []
-        model = fit_boosted(trial.training)
-        train, test = concurrently(
-            experiment.spark, [partial(model.rmse_per_round, rows) for rows in (trial.training.rows, trial.test)]
-        )
-        best = test.index(min(test))
-        return [(at + 1, trial.training.size, n_test, train[at], test[at], at == best) for at in range(len(test))]
-
-    schema = "round int, n_train bigint, n_test bigint, train_rmse double, test_rmse double, best boolean"
-    return experiment.summary(rounds, schema)
-
-
-def yearly_backtest(
-    panel: DataFrame,
-    test_years: Sequence[int] = BACKTEST_YEARS,
-    models: Mapping[str, Fitter] = MODELS,
-    study: Study = DEFAULT_STUDY,
-) -> DataFrame:
-    """Monthly models, trained anew on all years before each test year, beside the error of the training mean."""
-    splits = (
-        complete_periods(panel, [MONTHLY])
-        .withColumn("test_year", F.explode(F.lit(list(test_years))))
-        .where("epi_year <= test_year")
-        .withColumn("split", F.expr("if(epi_year < test_year, 'train', 'test')"))
-        .withColumn("period", F.expr("100 * epi_year + period"))
-    )
-    experiment = Experiment(splits, "test_year", seed=study.seed)
-    baseline = "training mean"
-    contenders = {**models, baseline: lambda training: LinearModel(training.target_mean, {})}
-    scores = experiment.scores(experiment.all_predictions(contenders))
-    baseline_rmse = f"max(if(model = '{baseline}', rmse, NULL)) OVER (PARTITION BY test_year) AS baseline_rmse"
-    beside = scores.selectExpr("test_year", "model", "n_train", "n_test", baseline_rmse, "rmse", "mae", "r2")
-    return beside.where(F.col("model") != baseline)
-
-
-def excess_rate_predictions(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """The monthly linear model with excess deaths per 100,000 as its target."""
-    in_train, in_test = (in_epi_years("week_end", year, year) for year in (study.train_year, study.test_year))
-    weeks = with_excess_deaths(panel.where("state IS NOT NULL"), study=study).where(in_train | in_test)
-    features = per_capita_features(weeks.withColumn("excess100k", per_100k("excess_deaths")), "excess100k")
-    months = resample(features, [MONTHLY], "excess100k").dropna()
-    splits = months.withColumn("split", F.expr(f"if(epi_year = {study.train_year}, 'train', 'test')"))
-    predictions = Experiment(splits, "frequency", "excess100k", study.seed).predictions(fit_linear)
-    return predictions.selectExpr("state", "period AS month", "actual", "predicted")
-
-
-def week_ahead_forecast(
-    panel: DataFrame, lags: Sequence[int] = FORECAST_LAGS, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """A linear forecast of the test year's weekly death rates from the signals of earlier weeks alone."""
-    inputs = [lag_name(signal, lag) for signal in SIGNALS for lag in lags]
-    lead_in = F.date_sub(F.lit(epi_year_start(study.train_year)), 7 * max(lags))
-    needed = panel.where((F.col("week_end") >= lead_in) & (F.col("week_end") < epi_year_start(study.test_year + 1)))
-    weeks = weeks_with_lagged_signals(needed, lags).select("state", "epi_year", "epi_week", *inputs, TARGET)
-    weeks = materialize(weeks.dropna())
-    learnt = moments_by(weeks.where(f"epi_year = {study.train_year}"), [], [*inputs, TARGET])
-    if not learnt:
-        return summary_table(panel.sparkSession, [], "state string, epi_week int, actual double, predicted double")
-    forecast = least_squares(learnt[()], inputs, TARGET).predict(weeks.where(f"epi_year = {study.test_year}"))
-    return forecast.selectExpr("state", "epi_week", f"{TARGET} AS actual", "predicted")
-
-
-def fits_by_area(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per area, its own weekly model of the death rate on cases and admissions, with its test error."""
-    fitted = with_group_planes(temporal_split(panel, [WEEKLY], study), ["state"], *SIGNALS, TARGET, "split = 'train'")
-    per_area = fitted.groupBy("state").agg(
-        F.expr("count_if(split = 'train') AS n_train"),
-        F.expr("count_if(split = 'test') AS n_test"),
-        F.first("intercept").alias("intercept"),
-        F.first("x_slope").alias("cases_slope"),
-        F.first("z_slope").alias("hosp_slope"),
-        F.expr(f"sqrt(avg(if(split = 'test', pow(predicted - {TARGET}, 2), NULL))) AS test_rmse"),
-    )
-    return per_area.where("n_train > 0")

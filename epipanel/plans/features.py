@@ -27,15 +27,15 @@ PERIODS = {MONTHLY: "month", WEEKLY: "epi_week"}
 FREQUENCIES = tuple(PERIODS)
 
 
-def per_capita_features(panel: DataFrame, *extra: str) -> DataFrame:
-    """The features and target of every panel row, plus any ``extra`` columns. Unknown coverage counts as 0."""
+def per_capita_features(panel: DataFrame) -> DataFrame:
+    """The features and target of every panel row. Unknown coverage counts as 0."""
     rates = {rate: per_100k(outcome) for outcome, rate in OUTCOMES.items()}
     coverage = {"vacc_pct": F.zeroifnull("series_complete_pct"), "boost_pct": F.zeroifnull("bivalent_booster_pct")}
     keys = ["state", "week_end", "epi_year", "epi_week", "month"]
-    return panel.withColumns(rates | coverage).selectExpr(*keys, *FEATURES, TARGET, *extra)
+    return panel.withColumns(rates | coverage).selectExpr(*keys, *FEATURES, TARGET)
 
 
-def resample(features: DataFrame, frequencies: Iterable[str] = FREQUENCIES, target: str = TARGET) -> DataFrame:
+def resample(features: DataFrame, frequencies: Iterable[str] = FREQUENCIES) -> DataFrame:
     """Per ``frequency``, ``state``, ``epi_year`` and ``period``: the row count ``n`` and every value's mean.
 
     All frequencies come from one scan and one shuffle.
@@ -44,7 +44,7 @@ def resample(features: DataFrame, frequencies: Iterable[str] = FREQUENCIES, targ
     return (
         features.selectExpr("*", f"inline(array({periods}))")
         .groupBy("frequency", "state", "epi_year", "period")
-        .agg(F.count("*").alias("n"), *(F.expr(f"avg({name}) AS {name}") for name in (*FEATURES, target)))
+        .agg(F.count("*").alias("n"), *(F.expr(f"avg({name}) AS {name}") for name in (*FEATURES, TARGET)))
     )
 
 
@@ -59,7 +59,9 @@ def complete_periods(panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES)
     return resample(per_capita_features(panel.where("state IS NOT NULL")), frequencies).drop("n").dropna()
 
 
-def temporal_split(panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES, study: Study = DEFAULT_STUDY) -> DataFrame:
+def temporal_split(
+    panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """The complete periods of the training year and of the test year, told apart by ``split``."""
     in_train, in_test = (in_epi_years("week_end", year, year) for year in (study.train_year, study.test_year))
     split = f"if(epi_year = {study.train_year}, 'train', 'test') AS split"

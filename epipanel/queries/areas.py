@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans import areas
-from epipanel.sources.downloads import through_downloads
+from epipanel.sources.downloads import from_downloads
 from epipanel.sources.tables import Inputs
 
 
 def population_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Each listed area's code and population per year, from the wide census CSV."""
-    return areas.population_by_year(through_downloads(spark, tables, ["population_estimates"]))
+    return from_downloads(spark, tables, ["population_estimates"], areas.population_by_year)
 
 
 def region_members(spark: SparkSession, tables: str) -> DataFrame:
     """Each region's member areas, from the nested region JSON, with long labels shortened."""
-    return areas.region_members(through_downloads(spark, tables, ["region_docs"]))
+    return from_downloads(spark, tables, ["region_docs"], areas.region_members)
 
 
 def population_dimension(spark: SparkSession, tables: str) -> DataFrame:
     """Code, population and region per area and year, from the census CSV and the region JSON."""
-    return areas.population_dimension(through_downloads(spark, tables, ["population_estimates", "region_docs"]))
+    return from_downloads(spark, tables, ["population_estimates", "region_docs"], areas.population_dimension)
 
 
 def population_grid(spark: SparkSession, tables: str) -> DataFrame:

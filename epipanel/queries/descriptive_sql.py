@@ -111,7 +111,8 @@ SELECT r.*, r.deaths_per_case / nullif(p.deaths_per_case, 0) AS vs_previous_year
 FROM ratios r LEFT JOIN ratios p ON p.region_name IS NOT DISTINCT FROM r.region_name AND p.epi_year = r.epi_year - 1"""
 
 EXCESS_VS_REPORTED = f"""
-SELECT *, excess - reported AS unexplained, sum(excess) OVER (PARTITION BY state ORDER BY epi_year) AS cumulative_excess,
+SELECT *, excess - reported AS unexplained,
+       sum(excess) OVER (PARTITION BY state ORDER BY epi_year) AS cumulative_excess,
        rank() OVER (PARTITION BY epi_year ORDER BY excess - reported DESC) AS year_rank
 FROM (
     SELECT state, epi_year, count(*) AS weeks, sum(excess_deaths) AS excess, sum(covid_deaths) AS reported

@@ -1,6 +1,6 @@
 """The reports on the linear and five-neighbour models in DuckDB SQL."""
 
-from epipanel.queries.common_sql import guarded_corr
+from epipanel.queries.common_sql import SPINE, guarded_corr
 from epipanel.queries.models_sql import KNN_REGRESSION, LINEAR_REGRESSION
 
 _WITH_ERRORS = f"""
@@ -65,4 +65,15 @@ EXACT_DENSITY_BY_WEEK = _density(
 MODEL_ERRORS_BY_AREA = f"""{_WITH_ERRORS}
 SELECT *, row_number() OVER (PARTITION BY frequency, state ORDER BY round(rmse, 9), model <> 'LM') = 1 AS better,
        rank() OVER (PARTITION BY frequency, model ORDER BY round(rmse, 9) DESC) AS worst_rank
-FROM (SELECT frequency, model, state, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(e) AS bias FROM errors GROUP BY ALL)"""
+FROM (
+    SELECT frequency, model, state, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(e) AS bias
+    FROM errors GROUP BY ALL)"""
+
+FREQUENCY_COMPARISON = f"""{_WITH_ERRORS},
+averaged AS (
+    SELECT model, state, month AS period, avg(predicted) AS from_weeks
+    FROM errors JOIN ({SPINE}) ON epi_year = 2022 AND epi_week = errors.period
+    WHERE frequency = 'Weekly' GROUP BY ALL)
+SELECT model, count(*) AS n, sqrt(avg(e * e)) AS monthly_fit_rmse,
+       sqrt(avg(pow(from_weeks - actual, 2))) AS weekly_fit_rmse
+FROM errors JOIN averaged USING (model, state, period) WHERE frequency = 'Monthly' GROUP BY model"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.operators import screening
-from epipanel.plans import experiments, features
+from epipanel.plans import diagnostics, features
 from epipanel.plans.experiments import Experiment
 from epipanel.plans.features import FEATURES, MONTHLY, WEEKLY
 from epipanel.plans.panel import read_area_weeks
@@ -53,9 +53,9 @@ def linear_dependencies(spark: SparkSession, tables: str) -> DataFrame:
 
 def screen_features(spark: SparkSession, tables: str) -> DataFrame:
     """The inputs that every model gets: the training features that are neither near-constant nor dependent."""
-    return experiments.screening_report(Experiment.by_frequency(read_area_weeks(spark, tables)))
+    return diagnostics.screening_report(Experiment.by_frequency(read_area_weeks(spark, tables)))
 
 
 def standardize_features(spark: SparkSession, tables: str) -> DataFrame:
     """Training and test rows with the kept features centred and scaled by the training rows."""
-    return experiments.standardized(Experiment.by_frequency(read_area_weeks(spark, tables)))
+    return diagnostics.standardized(Experiment.by_frequency(read_area_weeks(spark, tables)))

@@ -91,7 +91,9 @@ flags AS MATERIALIZED ({_variance_flags("FROM splits WHERE split = 'train'", "fr
 varied AS ({only("flags", "NOT flagged", "0")} WHERE split = 'train'),
 verdicts AS MATERIALIZED (
     SELECT frequency, feature,
-           CASE WHEN flagged THEN 'near_zero_variance' WHEN residual_share = 0 THEN 'dependent' ELSE 'kept' END AS verdict
+           CASE WHEN flagged THEN 'near_zero_variance'
+                WHEN residual_share = 0 THEN 'dependent'
+                ELSE 'kept' END AS verdict
     FROM flags JOIN ({_shares("FROM varied", "frequency")}) USING (frequency, feature)),
 kept AS ({only("verdicts", "verdict = 'kept'", "NULL")})"""
 

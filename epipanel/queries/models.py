@@ -7,13 +7,13 @@ from epipanel.jobs.scoring import score_year, train_models
 from epipanel.jobs.whole_study import run_study
 from epipanel.models.linear import fit_linear
 from epipanel.models.trees import fit_boosted, fit_forest
-from epipanel.plans import experiments
+from epipanel.plans import diagnostics, variations
 from epipanel.plans.experiments import Experiment
 from epipanel.plans.features import FREQUENCIES, MONTHLY, WEEKLY
 from epipanel.plans.panel import read_area_weeks
 from epipanel.queries.panels import export_area_weeks
 from epipanel.runtime import scratch_folder
-from epipanel.sources.downloads import land_downloads
+from epipanel.sources.downloads import landed
 from epipanel.study import DEFAULT_STUDY
 
 # The approximate search makes sure of the nearest four of its five neighbours.
@@ -32,9 +32,8 @@ def compare_models(spark: SparkSession, tables: str) -> DataFrame:
 
 def feeds_to_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Run the whole study, from raw downloads through the panel and its description to the models' scores."""
-    run = scratch_folder(spark, "study")
-    land_downloads(spark, tables, f"{run}/downloads")
-    return run_study(spark, f"{run}/downloads", tables, f"{run}/study")
+    with landed(spark, tables) as downloads:
+        return run_study(spark, downloads, tables, scratch_folder(spark, "study"))
 
 
 def linear_regression(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,39 +41,44 @@ def linear_regression(spark: SparkSession, tables: str) -> DataFrame:
     return main_experiment(spark, tables).predictions(fit_linear)
 
 
+def linear_coefficients(spark: SparkSession, tables: str) -> DataFrame:
+    """What the linear model has learnt: each coefficient, how certain it is, and how much features overlap."""
+    return diagnostics.coefficient_report(main_experiment(spark, tables))
+
+
 def robust_linear_fit(spark: SparkSession, tables: str) -> DataFrame:
     """The linear model's coefficients under a loss that reporting backlogs cannot pull off course."""
-    return experiments.robust_coefficients(main_experiment(spark, tables))
+    return diagnostics.robust_coefficients(main_experiment(spark, tables))
 
 
 def linear_fit_by_area(spark: SparkSession, tables: str) -> DataFrame:
     """One small weekly model per area, to see how the link from cases and admissions to deaths differs."""
-    return experiments.fits_by_area(read_area_weeks(spark, tables))
+    return variations.fits_by_area(read_area_weeks(spark, tables))
 
 
 def lagged_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each area's death rate forecast a week ahead from the cases and admissions of the four weeks before."""
-    return experiments.week_ahead_forecast(read_area_weeks(spark, tables))
+    return variations.week_ahead_forecast(read_area_weeks(spark, tables))
 
 
 def excess_rate_model(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly excess deaths per 100,000, in place of reported ones, predicted from the same features."""
-    return experiments.excess_rate_predictions(read_area_weeks(spark, tables))
+    return variations.excess_rate_predictions(read_area_weeks(spark, tables))
 
 
 def knn_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each test period predicted as the mean of the five most similar training periods, ties included."""
-    return experiments.knn_predictions(main_experiment(spark, tables))
+    return diagnostics.knn_predictions(main_experiment(spark, tables))
 
 
 def knn_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
     """The number of neighbours that five-fold cross-validation picks, and every candidate's errors."""
-    return experiments.knn_tuning(main_experiment(spark, tables))
+    return diagnostics.knn_tuning(main_experiment(spark, tables))
 
 
 def knn_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The five earlier area-months that most resemble each test month, which explain its prediction."""
-    return experiments.neighbour_lists(main_experiment(spark, tables, MONTHLY)).selectExpr(
+    return diagnostics.neighbour_lists(main_experiment(spark, tables, MONTHLY)).selectExpr(
         "state",
         "period AS month",
         "position",
@@ -87,7 +91,7 @@ def knn_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_knn_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Each test week predicted from five nearly nearest training weeks, found with fewer cell visits."""
-    return experiments.neighbour_lists(main_experiment(spark, tables, WEEKLY), certain=CERTAIN_NEIGHBOURS).selectExpr(
+    return diagnostics.neighbour_lists(main_experiment(spark, tables, WEEKLY), certain=CERTAIN_NEIGHBOURS).selectExpr(
         "state",
         "period AS epi_week",
         "position",
@@ -111,12 +115,12 @@ def boosted_trees(spark: SparkSession, tables: str) -> DataFrame:
 
 def boosting_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Training and test error after each boosting round, to see whether 50 rounds overfit."""
-    return experiments.boosting_curve(main_experiment(spark, tables))
+    return diagnostics.boosting_curve(main_experiment(spark, tables))
 
 
 def yearly_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the ranking of the monthly models holds in each year, training on all the years before."""
-    return experiments.yearly_backtest(read_area_weeks(spark, tables))
+    return variations.yearly_backtest(read_area_weeks(spark, tables))
 
 
 def saved_model_scoring(spark: SparkSession, tables: str) -> DataFrame:

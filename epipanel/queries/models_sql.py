@@ -55,7 +55,8 @@ WHERE frequency = 'Monthly'"""
 _LAGS = (1, 2, 3, 4)
 _LAGGED = {f"{signal}_{lag}": f"back{lag}.{signal}" for signal in ("cases100k", "hosp100k") for lag in _LAGS}
 _LAG_JOINS = " ".join(
-    f"JOIN weekly back{lag} ON back{lag}.state = w.state AND back{lag}.week_end = w.week_end - {7 * lag}" for lag in _LAGS
+    f"JOIN weekly back{lag} ON back{lag}.state = w.state AND back{lag}.week_end = w.week_end - {7 * lag}"
+    for lag in _LAGS
 )
 
 LAGGED_REGRESSION = f"""
@@ -69,7 +70,8 @@ SELECT state, period AS epi_week, actual, predicted FROM ({_least_squares("FROM
 
 LINEAR_FIT_BY_AREA = f"""
 WITH weekly AS MATERIALIZED (
-    SELECT split, state, cases100k AS c, hosp100k AS h, deaths100k AS y FROM ({TEMPORAL_SPLIT}) WHERE frequency = 'Weekly'),
+    SELECT split, state, cases100k AS c, hosp100k AS h, deaths100k AS y
+    FROM ({TEMPORAL_SPLIT}) WHERE frequency = 'Weekly'),
 parts AS (
     SELECT state, count(*) AS n_train, avg(c) AS mean_c, avg(h) AS mean_h, avg(y) AS mean_y,
            if(count(*) >= 3 AND pow({guarded_corr("c", "h")}, 2) <= 0.999999, 1 - pow(corr(c, h), 2), NULL) AS apart,

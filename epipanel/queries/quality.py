@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.plans import quality
-from epipanel.sources.downloads import through_downloads
+from epipanel.sources.downloads import from_downloads
 from epipanel.sources.feeds import DEATHS, FEEDS, HOSPITAL
 from epipanel.sources.tables import Inputs, read_table
 
 
 def feed_json_scan(spark: SparkSession, tables: str) -> DataFrame:
     """How fully each text field of the downloaded JSON responses is filled."""
-    return quality.field_profile(through_downloads(spark, tables, [feed.name for feed in FEEDS]).feeds())
+    names = [feed.name for feed in FEEDS]
+    return from_downloads(spark, tables, names, lambda inputs: quality.field_profile(inputs.feeds()))
 
 
 def epi_calendar(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,17 +3,19 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epipanel.sources.folder import Folder
+
 T = TypeVar("T")
 
 
@@ -40,6 +42,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/epipanel/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder for bulky files that are needed only within the block, and removed after it."""
+    path = scratch_folder(spark, label)
+    files, location = Folder(spark, path).locate()
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder.
 
@@ -52,16 +66,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``rows`` and get one small aggregate of them from the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
-
-
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    return materialize_with(rows, F.count("*"))
+    """Materialize ``rows`` and count them."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
@@ -76,9 +84,14 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     return [step.result() for step in running]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: the configured number, and at least one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def in_several_parts(scan: DataFrame, parts: int = 8) -> DataFrame:
+    """Split a small scan of files or of a checkpoint ahead of costly row-wise work. A large one is left alone."""
+    return scan.repartition(parts, *scan.columns) if scan.rdd.getNumPartitions() < parts else scan
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

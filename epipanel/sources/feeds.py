@@ -55,7 +55,8 @@ class Feed:
     @property
     def parsed_fields(self) -> set[str]:
         """The fields that typed records hold in another form."""
-        return {self.area_field, self.date_field, self.week_field, *(measure.field for measure in self.measures)} - {None}
+        keys = {self.area_field, self.date_field, self.week_field} - {None}
+        return keys | {measure.field for measure in self.measures}
 
     @property
     def text_schema(self) -> str:

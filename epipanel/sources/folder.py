@@ -16,25 +16,26 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def _locate(self, name: str = "") -> tuple[JavaObject, JavaObject]:
+    def locate(self, name: str = "") -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system and path of the folder, or of its entry ``name``."""
         location = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def names(self) -> list[str]:
         """The folder's visible entries, sorted."""
-        files, location = self._locate()
+        files, location = self.locate()
         if not files.exists(location):
             return []
         names = (status.getPath().getName() for status in files.listStatus(location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def has(self, name: str) -> bool:
-        files, location = self._locate(name)
+        files, location = self.locate(name)
         return files.exists(location)
 
     def read(self, name: str) -> Any:
         """Parse the JSON document ``name``."""
-        files, location = self._locate(name)
+        files, location = self.locate(name)
         stream = files.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -43,8 +44,8 @@ class Folder:
 
     def publish(self, name: str, document: Any) -> None:
         """Create the JSON document ``name`` whole or not at all. It must not exist yet."""
-        files, location = self._locate(name)
-        _, draft = self._locate(f"_{uuid.uuid4().hex}.draft")
+        files, location = self.locate(name)
+        _, draft = self.locate(f"_{uuid.uuid4().hex}.draft")
         stream = files.create(draft, False)
         try:
             stream.write(json.dumps(document, indent=1).encode())

@@ -17,9 +17,8 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from epipanel.runtime import materialize_with, summary_table
+from epipanel.runtime import materialize, summary_table
 from epipanel.sources.folder import Folder
 from epipanel.sources.schemas import column_names
 
@@ -106,8 +105,8 @@ class StoredTable:
     def _touched(self, current: Manifest, changes: DataFrame) -> tuple[DataFrame, Partitions]:
         if not current.partitions:
             return changes, {}
-        changes, values = materialize_with(changes, F.collect_set(F.col(self.partition_by).cast("string")))
-        names = {f"{self.partition_by}={value}" for value in values}
+        changes = materialize(changes)
+        names = {f"{self.partition_by}={value}" for (value,) in changes.select(self.partition_by).distinct().collect()}
         return changes, {name: writes for name, writes in current.partitions.items() if name in names}
 
     def _scan(self, partitions: Partitions) -> DataFrame:

@@ -21,11 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet"))
 
 
-def in_several_parts(scan: DataFrame, parts: int = 8) -> DataFrame:
-    """Split a scan of very few files ahead of costly row-wise work. A scan of many is left as it is."""
-    return scan.repartition(parts, *scan.columns) if scan.rdd.getNumPartitions() < parts else scan
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The input tables by name, wherever and in whatever format they are kept."""

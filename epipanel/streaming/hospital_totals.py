@@ -23,11 +23,16 @@ def _totals(rows: DataFrame) -> DataFrame:
     return totals.withColumn("year", F.year("week_end"))
 
 
-def start_hospital_totals(spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None) -> StreamingQuery:
+def start_hospital_totals(
+    spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Add each batch of hospital reports to the stored totals of their area and week."""
     table = _table(spark, output)
     reports = typed_records(inbox.stream(spark, HOSPITAL.name), HOSPITAL).select(
-        F.col("area").alias("state"), week_ending("day").alias("week_end"), F.lit(1).alias("records"), *HOSPITAL.measure_names
+        F.col("area").alias("state"),
+        week_ending("day").alias("week_end"),
+        F.lit(1).alias("records"),
+        *HOSPITAL.measure_names,
     )
 
     def apply(load: Load, batch: DataFrame) -> None:

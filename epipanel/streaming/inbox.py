@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from epipanel.runtime import scratch_folder
+from epipanel.runtime import in_several_parts, scratch_folder
 from epipanel.sources import schemas
 from epipanel.sources.stored_table import Load, StoredTable
-from epipanel.sources.tables import in_several_parts, nan_to_null, read_table
+from epipanel.sources.tables import nan_to_null, read_table
 
 REPLAY_BATCHES = 3
 
@@ -58,5 +58,5 @@ def keep_current(
     table: StoredTable, records: DataFrame, apply: Callable[[Load, DataFrame], None], interval: str | None
 ) -> StreamingQuery:
     """Start a stream that hands each batch of ``records`` to ``apply`` as a numbered load of ``table``."""
-    writer = records.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(Load("stream", number), batch))
+    writer = records.writeStream.foreachBatch(lambda batch, number: apply(Load("stream", number), batch))
     return start(writer, table.path, interval)

@@ -23,11 +23,17 @@ def _newest(readings: DataFrame) -> DataFrame:
     return newest.withColumn("bucket", F.pmod(F.hash("state"), F.lit(_BUCKETS)))
 
 
-def start_latest_coverage(spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None) -> StreamingQuery:
+def start_latest_coverage(
+    spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep one row per area: its reading with the latest date, then the latest arrival, then the largest."""
     table = _table(spark, output)
     readings = coverage_readings(inbox.stream(spark, VACCINES.name)).selectExpr(
-        "area AS state", "day AS as_of", "received_at", "series_complete_pct AS vacc_pct", "bivalent_booster_pct AS boost_pct"
+        "area AS state",
+        "day AS as_of",
+        "received_at",
+        "series_complete_pct AS vacc_pct",
+        "bivalent_booster_pct AS boost_pct",
     )
 
     def apply(load: Load, batch: DataFrame) -> None:

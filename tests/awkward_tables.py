@@ -32,7 +32,8 @@ AREAS = {
     "Far Isle": "FAR",
 }
 
-ODD_DATES = [None, "", "unknown", "2021-02-30T00:00:00.000", "2021-3-4", "03/04/2021", " 2021-03-04", "2021", "0000-01-01"]
+DELAYS = [-1, 0, 0, 2, 2, 400, 900]
+ODD_DATES = [None, "", "unknown", "2021-02-30T00:00", "2021-3-4", "03/04/2021", " 2021-03-04", "2021", "0000-01-01"]
 ODD_DATES += ["1970-01-01T00:00:00.000", "2021-03-04", "2021-03-04junk", "2022-01-01T23:59:59-11:00", "2026-01-01"]
 ODD_NUMBERS = [None, "", " ", "1,204", "NaN", "Infinity", "1e999", "<5", "12d", "１２", "0x1p3", "7\n", "\t7", ".", "e3"]
 ODD_NUMBERS += [" 12 ", "120e-1", "+.5", "5.", "-3", "-0", "54", "2.5", "1_0", "0" * 400 + "7"]
@@ -49,7 +50,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def _feed_records(feed: Feed, chance: random.Random) -> list[dict]:
     known = list(AREAS if feed.area_key == "state_full" else [*AREAS.values(), "NEW"])
     areas = [*known, *known, "Heath", "All Areas", "ALL", None, "", "  ", " ald", "birch", "gorse ", "évr"]
-    turning_points = [date(2020, 2, 1), date(2020, 3, 1), date(2021, 1, 1), date(2022, 1, 1), date(2023, 7, 1), date(2024, 1, 1)]
+    turning_points = [date(*month, 1) for month in ((2020, 2), (2020, 3), (2021, 1), (2022, 1), (2023, 7), (2024, 1))]
 
     def or_odd(text: str, odd: list) -> str | None:
         return chance.choice(odd) if chance.random() < 0.12 else text
@@ -64,8 +65,8 @@ def _feed_records(feed: Feed, chance: random.Random) -> list[dict]:
             "mmwr_week": or_odd(str((wednesday.timetuple().tm_yday + 6) // 7), ODD_NUMBERS),
             "site_id": chance.choice([1, 2, 2**40, None]),
             "date_type": chance.choice(["Admin", "Admin", "Admin", "Report", "admin", None]),
-            "footnote": chance.choice([None, None, "", 'said "so"\\\n é😀\x01' * 40]),
-            "received_at": datetime.combine(day + timedelta(chance.choice([-1, 0, 0, 2, 2, 400, 900])), datetime.min.time()),
+            "footnote": chance.choice([None, None, "", 'said "so"\\\n\u2028é😀\x01' * 40]),
+            "received_at": datetime(day.year, day.month, day.day) + timedelta(chance.choice(DELAYS)),
             **{measure.field: or_odd(str(chance.randint(0, 9)), ODD_NUMBERS) for measure in feed.measures},
         }
         records.append(record)

@@ -59,7 +59,7 @@ def assert_rows(result: Result, expected: Iterable[tuple], tolerance: float = 1e
 def assert_same(result: Result, expected: Result, tolerance: float = 1e-7) -> None:
     """The same columns, types and rows."""
     result, expected = _arrow(result), _arrow(expected)
-    assert [(field.name, field.type) for field in result.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (result.schema.names, result.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(result, tuples(expected), tolerance)
 
 

@@ -58,7 +58,8 @@ def test_every_short_text_is_a_number_exactly_if_it_is_a_finite_decimal(table):
 
 
 def test_week_numbers_are_whole_and_in_range(table):
-    cases = [("1", 1), (" 53 ", 53), ("3.00", 3), ("120e-1", 12), ("0", None), ("54", None), ("2.5", None), ("1e30", None)]
+    cases = [("1", 1), (" 53 ", 53), ("3.00", 3), ("120e-1", 12)]
+    cases += [(text, None) for text in ("0", "54", "2.5", "1e30", None)]
     assert_rows(table("text string", [case[:1] for case in cases]).select("text", parse_week_number("text")), cases)
 
 
@@ -76,7 +77,9 @@ def test_a_rate_needs_a_count_and_people(table):
     assert_rows(rows.select(per_100k("deaths")), zip([0.5, None, None, None]))
 
 
-@pytest.mark.parametrize("wrong", [{"first_week": date(2020, 1, 24)}, {"last_week": date(2019, 1, 5)}, {"test_year": 2021}])
+@pytest.mark.parametrize(
+    "wrong", [{"first_week": date(2020, 1, 24)}, {"last_week": date(2019, 1, 5)}, {"test_year": 2021}]
+)
 def test_a_study_rejects_impossible_settings(wrong):
     with pytest.raises(ValueError):
         Study(**wrong)

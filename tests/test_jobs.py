@@ -43,7 +43,9 @@ def test_the_two_panels_differ_in_a_week_that_spans_two_months(spark, tmp_path):
             {"jurisdiction": "ALD", "collection_date": day, "new_covid_19_hospital": count, **landed}
             for day, count in (("2020-01-30", "3"), ("2020-01-31", None), ("2020-02-01", "4"))
         ],
-        death_feed=[{"state": "Alder", "start_date": "2020-01-26", "mmwr_week": "5", "covid_19_deaths": "10", **landed}],
+        death_feed=[
+            {"state": "Alder", "start_date": "2020-01-26", "mmwr_week": "5", "covid_19_deaths": "10", **landed}
+        ],
     )
     inputs, week = Inputs.from_parquet(spark, tables), Study(first_week=date(2020, 2, 1), last_week=date(2020, 2, 1))
     shown = ["month", "new_hosp", "covid_deaths", "covid_death_rate"]
@@ -103,7 +105,8 @@ def test_ingest_stores_each_record_once_and_keeps_the_text_of_bad_ones(spark, aw
 
 
 def test_hospital_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
-    table, raw = hospital_reports.current_reports_table(spark, str(tmp_path)), read_table(spark, awkward, "hospital_feed")
+    table = hospital_reports.current_reports_table(spark, str(tmp_path))
+    raw = read_table(spark, awkward, "hospital_feed")
     late = F.year("received_at") >= 2022
     for name, arrived in (("late", late), ("early", ~late), ("late again", late)):
         hospital_reports.apply_load(table, Load(name), raw.where(arrived))
@@ -113,7 +116,7 @@ def test_hospital_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path
 def test_the_hospital_upsert_goes_on_with_the_unfinished_load(spark, tiny, tmp_path, monkeypatch):
     output, publish = str(tmp_path), Folder.publish_version
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "publish_version", lambda self, n, document: stop() if n == 3 else publish(self, n, document))
+        patch.setattr(Folder, "publish_version", lambda folder, n, text: stop() if n == 3 else publish(folder, n, text))
         hospital_reports.upsert_hospital_reports(spark, tiny, output)
     current = hospital_reports.upsert_hospital_reports(spark, tiny, output)
     assert_same(current, run_sql(tiny, feeds_sql.LATEST_HOSPITAL_REPORTS))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from epipanel.models import trees
 from epipanel.models.knn import CANDIDATE_KS
+from epipanel.models.registry import DETERMINISTIC_MODELS
 from epipanel.operators import neighbours
+from epipanel.plans.diagnostics import permutation_importance
 from epipanel.plans.experiments import Experiment
 from epipanel.plans.panel import read_area_weeks
 from epipanel.queries import (
@@ -78,6 +80,14 @@ def test_neither_test_rows_nor_partitioning_influence_a_fit(spark, tiny, monkeyp
     assert_same(plain.all_predictions().where("period = 1"), other.all_predictions().where("period = 1"))
 
 
+def test_only_the_feature_that_decides_the_target_is_important(spark, awkward):
+    panel = read_area_weeks(spark, awkward).withColumn("covid_deaths", F.col("new_hosp") / 5)
+    scores = permutation_importance(Experiment.by_frequency(panel, ["Weekly"]), DETERMINISTIC_MODELS).toPandas()
+    importance = scores.pivot(index="feature", columns="model", values="importance")
+    assert importance.idxmax().to_dict() == {"KNN5": "hosp100k", "LM": "hosp100k"}
+    np.testing.assert_allclose(importance.LM.drop("hosp100k"), 0, atol=1e-9)
+
+
 def test_boosting_lowers_the_training_error_round_by_round(spark, small, targets):
     curves = models.boosting_curve(spark, small).sort("round").toPandas()
     assert len(curves) == 100
@@ -89,7 +99,8 @@ def test_boosting_lowers_the_training_error_round_by_round(spark, small, targets
 
 def test_the_backtest_trains_on_all_earlier_years(spark, tiny, monkeypatch):
     monkeypatch.setattr(trees, "TREES", 3)
-    scores, months = models.yearly_backtest(spark, tiny).toPandas(), sql_frame(tiny, features_sql.RESAMPLE_MONTHLY).dropna()
+    scores = models.yearly_backtest(spark, tiny).toPandas()
+    months = sql_frame(tiny, features_sql.RESAMPLE_MONTHLY).dropna()
     assert len(scores) == 12
     for row in scores.itertuples():
         train, test = months[months.epi_year < row.test_year], months[months.epi_year == row.test_year]
@@ -199,7 +210,8 @@ def test_waves_cover_the_study_and_account_for_every_death(spark, small):
 @BOTH_FOLDERS
 def test_approximate_quartiles_are_within_a_hundredth_of_their_rank(spark, tables):
     keys = "outcome, region_name, year(week_end - 3)"
-    exact = f"SELECT {keys}, list_sort(list(rate)) FROM ({descriptive_sql.OUTCOME_RATES_LONG}) WHERE rate NOTNULL GROUP BY ALL"
+    present = f"FROM ({descriptive_sql.OUTCOME_RATES_LONG}) WHERE rate IS NOT NULL"
+    exact = f"SELECT {keys}, list_sort(list(rate)) {present} GROUP BY ALL"
     rates = {tuple(key): values for *key, values in (row.values() for row in run_sql(tables, exact).to_pylist())}
     found = descriptive.approx_rate_quartiles(spark, tables).collect()
     assert len(found) == len(rates)
@@ -223,7 +235,8 @@ def test_estimated_coverage_is_within_a_twentieth(spark, tables):
 def test_binned_densities_are_within_a_hundredth_of_the_peak(spark, tables):
     exact = sql_frame(tables, f"{evaluation_sql.EXACT_DENSITY_BY_WEEK} ORDER BY epi_week, point")
     found = evaluation.approx_residual_density(spark, tables).sort("epi_week", "point").toPandas()
-    np.testing.assert_allclose(found[["epi_week", "point", "n", "x"]], exact[["epi_week", "point", "n", "x"]], atol=1e-9)
+    grid = ["epi_week", "point", "n", "x"]
+    np.testing.assert_allclose(found[grid], exact[grid], atol=1e-9)
     peak = exact.groupby("epi_week").density.transform("max")
     np.testing.assert_allclose(found.density / peak, exact.density / peak, atol=0.01)
 
@@ -241,6 +254,7 @@ def test_binned_densities_are_within_a_hundredth_of_the_peak(spark, tables):
         models.approx_knn_regression,
         evaluation.aligned_predictions,
         evaluation.best_model_series,
+        evaluation.feature_importance,
         evaluation.approx_residual_density,
         features.area_wave_clusters,
         descriptive.virulence_by_wave,

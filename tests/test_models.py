@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from epipanel.models import knn, trees
-from epipanel.models.linear import fit_linear, with_group_planes
+from epipanel.models.linear import estimates, fit_linear, with_group_planes
 from epipanel.models.registry import MODELS, load_models, save_models
 from epipanel.models.robust import fit_huber
 from epipanel.models.training import training_sets
@@ -33,10 +33,23 @@ def few_trees(monkeypatch):
 def test_least_squares_leaves_out_what_the_intercept_and_earlier_features_explain(training):
     a, b = np.array([1, 2, 3, 4]), np.array([1, 0, 1, 0])
     rows = training(1 + 2 * a - 3 * b, a=a, flat=[7] * 4, b=b, total=a + b, shifted=a + 1)
-    assert rows.verdicts == {"a": "kept", "flat": "near_zero_variance", "b": "kept", "total": "dependent", "shifted": "kept"}
+    assert list(rows.verdicts.values()) == ["kept", "near_zero_variance", "kept", "dependent", "kept"]
     assert fit_linear(rows).terms == pytest.approx({"intercept": 1, "a": 2, "b": -3})
 
 
+def test_standard_errors_and_inflation_equal_the_textbook_formulas(training):
+    random = np.random.default_rng(11)
+    a, noise, y = random.normal(5, 2, (3, 60))
+    x = np.column_stack([np.ones(60), a, 1000 * (a + noise)])
+    coefficients, [squares], *_ = np.linalg.lstsq(x, y)
+    terms, found, errors, inflation = zip(*estimates(training(y, a=x[:, 1], b=x[:, 2])), strict=True)
+    assert terms == ("intercept", "a", "b")
+    np.testing.assert_allclose(found, coefficients)
+    np.testing.assert_allclose(errors, np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * squares / 57))
+    np.testing.assert_allclose(inflation[1:], 1 / (1 - np.corrcoef(x[:, 1:].T)[0, 1] ** 2))
+    assert estimates(training([4], x=[1])) == [("intercept", 4, None, None)]
+
+
 def test_a_plane_per_group_needs_three_rows_and_two_distinct_features(table):
     groups = {
         "fine": [(0, 0), (1, 0), (0, 1)],
@@ -71,7 +84,8 @@ def test_the_huber_fit_keeps_a_perfect_line(training):
 
 def test_tied_and_repeated_neighbours_all_count(training, table):
     model = knn.fit_knn(training([0, 10, 30, 50, 100], x=[0, 1, 3, 3, 10]), k=1)
-    assert_rows(model.predict_with_support(table("x double", [(2.0,), (2.0,), (9.0,)])), [(2.0, 30.0, 3)] * 2 + [(9.0, 100.0, 1)])
+    predicted = model.predict_with_support(table("x double", [(2.0,), (2.0,), (9.0,)]))
+    assert_rows(predicted, [(2.0, 30.0, 3), (2.0, 30.0, 3), (9.0, 100.0, 1)])
 
 
 @pytest.mark.parametrize("cell_points", [neighbours.CELL_POINTS, 40], ids=["broadcast", "cells"])

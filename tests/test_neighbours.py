@@ -50,7 +50,8 @@ def points():
 def queries(points):
     """A third are copies of one query; others lie on the points, between them or far outside."""
     random = np.random.default_rng(6)
-    return np.vstack([np.full((200, 3), 1.25), points[::6], random.normal(size=(150, 3)), random.normal(50, 90, (50, 3))])
+    between, outside = random.normal(size=(150, 3)), random.normal(50, 90, (50, 3))
+    return np.vstack([np.full((200, 3), 1.25), points[::6], between, outside])
 
 
 @pytest.mark.usefixtures("layout")
@@ -70,7 +71,8 @@ def test_a_fold_searches_the_other_folds_by_its_own_scale(table, points):
     assert len(found) == len(points)
     for row in found:
         others = np.arange(len(points)) % 3 != row.fold
-        assert nearest_listed(row.neighbours, 7) == true_neighbours(points[row.id], points, 7, others, stretch[row.fold])
+        expected = true_neighbours(points[row.id], points, 7, others, stretch[row.fold])
+        assert nearest_listed(row.neighbours, 7) == expected
 
 
 def test_cells_smaller_than_k_are_no_obstacle(table, points, queries, monkeypatch):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.operators.keys import left_join_many
+from epipanel.operators import keys
 from epipanel.plans.descriptive import with_excess_deaths
 from epipanel.plans.panel import whole_week_panel
 from epipanel.queries.catalog import all_queries
@@ -76,9 +76,10 @@ def test_the_baseline_join_splits_a_hot_area(spark, hot_rows):
         assert "skew=true" in executed_plan(with_excess_deaths(weeks))
 
 
-def test_the_death_join_splits_a_hot_key_on_its_right(spark, hot_rows):
-    areas = spark.range(1100).select(F.when(F.col("id") == 0, "hot").otherwise(F.col("id").cast("string")).alias("state"))
+def test_the_death_join_splits_a_hot_key_on_its_right(spark, hot_rows, monkeypatch):
+    monkeypatch.setattr(keys, "HOT_KEY_ROWS", 5_000)
+    areas = spark.range(1100).selectExpr("if(id = 0, 'hot', string(id)) AS state")
     with settings(spark, AS_IF_LARGE):
-        joined = left_join_many(areas, hot_rows, ["state"])
+        joined = keys.left_join_many(areas, hot_rows, ["state"])
         assert "skew=true" in executed_plan(joined)
         assert joined.count() == areas.join(hot_rows, "state", "left").count()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.operators.keys import require_unique
-from epipanel.runtime import concurrently, materialize, scratch_folder, shared_folder
+from epipanel.runtime import concurrently, materialize, scratch_folder, shared_folder, temporary_folder
+from epipanel.sources import json_files
 from epipanel.sources.csv_files import check_panel_header, read_csv, write_csv
 from epipanel.sources.folder import Folder
 from epipanel.sources.json_files import read_json_pages, write_json_pages
@@ -41,12 +42,13 @@ def test_csv_with_another_header_or_a_bad_number_fails(spark, tmp_path, content)
         check_panel_header(spark, str(tmp_path))
 
 
-def test_json_pages_are_bounded_arrays_that_omit_nulls_and_read_back(spark, table, tmp_path):
-    texts = [text for text in [*HARD_TEXTS, ""] if not text or len(text) < 100]
-    rows = table("text string", zip(texts * 3000)).coalesce(1)
-    write_json_pages(rows, str(tmp_path), page_bytes=1000)
+@pytest.mark.parametrize("parts", [1, 3])
+def test_json_pages_are_bounded_arrays_that_omit_nulls_and_read_back(spark, table, tmp_path, monkeypatch, parts):
+    monkeypatch.setattr(json_files, "PAGE_RECORDS", 10)
+    rows = materialize(table("text string", zip([*HARD_TEXTS, ""] * 20)).repartition(parts))
+    write_json_pages(rows, str(tmp_path))
     pages = [json.loads(page.read_text()) for page in tmp_path.glob("part-*")]
-    assert len(pages) > 1 and {} in pages[0]
+    assert max(map(len, pages)) == 10 and sum(page.count({}) for page in pages) == 20
     assert_same(read_json_pages(spark, str(tmp_path), "text string"), rows)
 
 
@@ -118,6 +120,13 @@ def test_checkpoints_and_scratch_space_lie_in_the_configured_folder(spark):
     assert scratch_folder(spark, "run").startswith(configured)
 
 
+def test_a_temporary_folder_goes_even_after_a_failure_and_takes_nothing_else(spark):
+    with temporary_folder(spark, "run") as other:
+        with pytest.raises(Stopped), temporary_folder(spark, "run") as own:
+            stop(Path(own, "page.json").write_text("[]"))
+        assert Path(other).is_dir() and not Path(own).exists()
+
+
 def test_only_a_single_machine_gets_a_temporary_folder():
     def session(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

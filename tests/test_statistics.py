@@ -35,7 +35,8 @@ class TestLoess:
     @staticmethod
     def smooth(table, x, y):
         rows = [("all", EPOCH + timedelta(int(day)), value) for day, value in zip(x, y, strict=True)]
-        return loess(table("series string, date date, y double", rows), ["series"], "date", "y").sort("point").toPandas()
+        curve = loess(table("series string, date date, y double", rows), ["series"], "date", "y")
+        return curve.sort("point").toPandas()
 
     def test_a_quadratic_is_reproduced(self, table):
         x = np.arange(100.0)
@@ -53,7 +54,8 @@ class TestLoess:
             near = distance < bandwidth
             weights = (1 - (distance[near] / bandwidth) ** 3) ** 3
             enough = len(set(x[near])) >= 3
-            expected.append(np.polynomial.Polynomial.fit(x[near], y[near], 2, w=weights**0.5)(day) if enough else np.nan)
+            fit = np.polynomial.Polynomial.fit
+            expected.append(fit(x[near], y[near], 2, w=weights**0.5)(day) if enough else np.nan)
         assert 0 < np.isnan(expected).sum() < 10
         np.testing.assert_allclose(curve.trend, expected, rtol=1e-7)
 
@@ -175,8 +177,9 @@ class TestClusters:
 
     def test_there_are_no_more_clusters_than_distinct_points(self, table):
         rows = table(self.SCHEMA, [("b", [0.0, 1.0]), ("c", [5.0, 5.0]), ("Z", [5.0, 5.0])])
-        assert_rows(clustering.kmeans_clusters(rows, "name", 5, 1), [("Z", 1, 2, 0.0), ("c", 1, 2, 0.0), ("b", 2, 1, 0.0)])
-        assert_rows(clustering.kmeans_clusters(rows.where("name != 'b'"), "name", 5, 1), [("Z", 1, 2, 0.0), ("c", 1, 2, 0.0)])
+        twins = [("Z", 1, 2, 0.0), ("c", 1, 2, 0.0)]
+        assert_rows(clustering.kmeans_clusters(rows, "name", 5, 1), [*twins, ("b", 2, 1, 0.0)])
+        assert_rows(clustering.kmeans_clusters(rows.where("name != 'b'"), "name", 5, 1), twins)
         assert_rows(clustering.kmeans_clusters(rows.limit(0), "name", 5, 1), [])
 
     def test_a_centre_that_attracts_nothing_is_replaced(self, table):

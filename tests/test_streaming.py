@@ -53,7 +53,9 @@ def crash_after_committing(monkeypatch, start) -> None:
     ],
     ids=["hospital totals", "distinct cases", "excess deaths", "latest coverage"],
 )
-def test_a_restarted_stream_neither_loses_nor_doubles(spark, awkward, tmp_path, monkeypatch, feed, start, read, statement):
+def test_a_restarted_stream_neither_loses_nor_doubles(
+    spark, awkward, tmp_path, monkeypatch, feed, start, read, statement
+):
     output = str(tmp_path / "table")
     start(spark, deliver(awkward, feed, tmp_path, 0), output).awaitTermination()
     assert not read(spark, output).isEmpty()
