@@ -2,7 +2,7 @@
 
 MLlib's Huber regression re-estimates the scale while it fits. Here the threshold is fixed beforehand
 from the least-squares residuals, which makes the loss piecewise quadratic: Newton's method then ends
-in a handful of rounds, each of them one aggregate over the training rows.
+in a handful of steps, each of them one aggregate over the training rows.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from epipanel.operators.moments import symmetric_matrix
 from epipanel.operators.order_statistics import Distribution
 
 THRESHOLD_IN_MEDIANS = 2
-MAX_ROUNDS = 200
+MAX_STEPS = 200
 TOLERANCE = 1e-11
 
 
@@ -75,7 +75,7 @@ def fit_huber(training: TrainingSet) -> LinearModel:
         return LinearModel(start.features, float(intercept), dict(zip(start.slopes, slopes, strict=True)))
 
     here, damping = _surface(design, terms, model, target, threshold), 0.01
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_STEPS):
         step = here.step(damping)
         candidate = moved(model, step)
         if np.abs(step).max() <= negligible:
@@ -85,4 +85,4 @@ def fit_huber(training: TrainingSet) -> LinearModel:
             model, here, damping = candidate, there, max(damping / 30, 1e-9)
         else:
             damping = min(damping * 10, 1)
-    raise RuntimeError(f"the Huber fit did not converge in {MAX_ROUNDS} rounds")
+    raise RuntimeError(f"the Huber fit did not converge in {MAX_STEPS} steps")

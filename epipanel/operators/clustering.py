@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epipanel.runtime import materialize, materialize_counted
 
-MAX_ROUNDS = 300
+MAX_ITERATIONS = 300
 
 
 def _squared_distance(centre: str) -> str:
@@ -31,7 +31,7 @@ def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
 def settle(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np.ndarray, list[Row]]:
     """Move centres to their clusters' means until none moves; the farthest point refills an empty cluster."""
     mean = F.expr("array(" + ", ".join(f"avg(position[{axis}])" for axis in range(centres.shape[1])) + ") AS mean")
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_ITERATIONS):
         clusters = sorted(
             _assigned(points, centres)
             .groupBy("nearest")
@@ -51,7 +51,7 @@ def settle(points: DataFrame, key: str, centres: np.ndarray, k: int) -> tuple[np
             return centres, clusters
         else:
             centres = means
-    raise RuntimeError(f"k-means did not settle in {MAX_ROUNDS} rounds")
+    raise RuntimeError(f"k-means did not settle in {MAX_ITERATIONS} iterations")
 
 
 def kmeans_clusters(points: DataFrame, key: str, k: int, seed: int) -> DataFrame:
@@ -67,7 +67,7 @@ def kmeans_clusters(points: DataFrame, key: str, k: int, seed: int) -> DataFrame
         size = F.lit(points.count()).cast("bigint").alias("cluster_size")
         return points.select(key, F.lit(1).alias("cluster"), size, F.lit(0.0).alias("distance"))
 
-    search = KMeans(featuresCol="position", weightCol="weight", k=k, seed=seed, tol=1e-12, maxIter=MAX_ROUNDS)
+    search = KMeans(featuresCol="position", weightCol="weight", k=k, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS)
     found = search.fit(distinct.withColumn("position", array_to_vector("position")))
     centres, clusters = settle(points, key, np.array(found.clusterCenters()), k)
     in_order = sorted(cluster.first_key for cluster in clusters)

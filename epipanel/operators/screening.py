@@ -58,5 +58,5 @@ def screening_verdicts(features: Sequence[str], flagged: Collection[str], moment
     """Each feature's verdict: first the ``flagged`` ones go, then combinations of earlier kept ones."""
     varied = [name for name in features if name not in flagged]
     shares = residual_shares(moments.of(varied).uncentred)
-    judged = {name: KEPT if share > 0 else DEPENDENT for name, share in zip(varied, shares, strict=True)}
-    return {name: judged.get(name, NEAR_ZERO_VARIANCE) for name in features}
+    verdicts = dict.fromkeys(features, NEAR_ZERO_VARIANCE)
+    return verdicts | {name: KEPT if share > 0 else DEPENDENT for name, share in zip(varied, shares, strict=True)}

@@ -16,6 +16,18 @@ from epipanel.study import DEFAULT_STUDY, Study
 FEATURES = ("cases100k", "hosp100k", "vacc_pct", "boost_pct", "icu_hosp", "booster")
 TARGET = "deaths100k"
 
+# The panel columns that these are made from.
+PANEL_INPUTS = (
+    "state",
+    "week_end",
+    "population",
+    *OUTCOMES,
+    "series_complete_pct",
+    "bivalent_booster_pct",
+    "icu_hosp",
+    "booster",
+)
+
 # The rates that rise before deaths do.
 SIGNALS = ("cases100k", "hosp100k")
 MAX_LAG_WEEKS = 8

@@ -51,5 +51,5 @@ def approx_feed_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_reporting_delay(spark: SparkSession, tables: str) -> DataFrame:
-    """How late each feed's records arrive, to judge when a week's figures are complete."""
+    """How late each feed's records arrive, to tell when a week's figures are complete."""
     return quality.reporting_delay(Inputs.from_parquet(spark, tables).feeds())

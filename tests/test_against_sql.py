@@ -1,21 +1,37 @@
 """Every query with a DuckDB statement gives that statement's columns, types and rows."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from epipanel.queries.catalog import all_queries
 from tests.helpers import assert_same, run_sql
 
+QUERIES = all_queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
-def _specified_queries():
-    for name, query in all_queries().items():
-        if statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
-            yield pytest.param(query, statement, id=name)
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the queries of all selected tests. One alone would leave most cores idle on such small tables."""
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+
+        def start(name, folder):
+            tables = request.getfixturevalue(folder)
+            return pool.submit(lambda: QUERIES[name](spark, tables).toArrow())
+
+        yield {(case["name"], case["folder"]): start(**case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["small", "awkward", "empty"])
-@pytest.mark.parametrize(("query", "statement"), list(_specified_queries()))
-def test_query_equals_its_statement(spark, request, query, statement, folder):
-    tables = request.getfixturevalue(folder)
-    assert_same(query(spark, tables), run_sql(tables, statement))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_equals_its_statement(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
+    assert_same(results[name, folder].result(), expected)

@@ -15,7 +15,7 @@ from epipanel.jobs.compare import compare_models
 from epipanel.jobs.describe import describe_panel
 from epipanel.jobs.ingest import ingest_feeds, read_accepted, read_quarantine
 from epipanel.jobs.refresh import read_refreshed_panel, refresh_panel, refreshed_table
-from epipanel.jobs.scoring import score_months
+from epipanel.jobs.scoring import score_months, score_year
 from epipanel.models import trees
 from epipanel.models.registry import DETERMINISTIC_MODELS
 from epipanel.plans.features import MONTHLY, model_table
@@ -172,6 +172,9 @@ def test_a_stopped_study_resumes_at_its_first_unfinished_stage(spark, tiny, tmp_
         whole_study.run_study(spark, downloads, tiny, output, Study(test_year=2023))
 
 
-def test_scoring_rejects_a_table_without_a_feature(spark, tiny):
+def test_scoring_rejects_a_table_without_a_feature(spark, tiny, tmp_path):
+    read_table(spark, tiny, "area_weeks").drop("icu_hosp").write.parquet(str(tmp_path / "area_weeks.parquet"))
+    with pytest.raises(ValueError, match="icu_hosp"):
+        score_year(spark, str(tmp_path), str(tmp_path / "models"), str(tmp_path / "scores"), 2023)
     with pytest.raises(ValueError, match="hosp100k"):
         score_months(model_table(read_area_weeks(spark, tiny), MONTHLY).drop("hosp100k"), {})

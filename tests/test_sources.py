@@ -45,7 +45,7 @@ def test_csv_with_another_header_or_a_bad_number_fails(spark, tmp_path, content)
 @pytest.mark.parametrize("parts", [1, 3])
 def test_json_pages_are_bounded_arrays_that_omit_nulls_and_read_back(spark, table, tmp_path, monkeypatch, parts):
     monkeypatch.setattr(json_files, "PAGE_RECORDS", 10)
-    rows = materialize(table("text string", zip([*HARD_TEXTS, ""] * 20)).repartition(parts))
+    rows = table("text string", zip([*HARD_TEXTS, ""] * 20)).repartition(parts)
     write_json_pages(rows, str(tmp_path))
     pages = [json.loads(page.read_text()) for page in tmp_path.glob("part-*")]
     assert max(map(len, pages)) == 10 and sum(page.count({}) for page in pages) == 20
