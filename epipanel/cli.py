@@ -35,8 +35,8 @@ from epipanel.study import Study
 
 
 def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataFrame:
-    """Write the result of one of the ready-made queries as Parquet."""
-    return write_report(all_queries()[name](spark, tables), output)
+    """Write the result of one of the ready-made queries as the Parquet table ``<output>/<name>``."""
+    return write_report(all_queries()[name](spark, tables), f"{output}/{name}")
 
 
 def _feed_inboxes(folder: str) -> dict[str, Inbox]:

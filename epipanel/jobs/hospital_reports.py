@@ -1,20 +1,18 @@
 """A current table of hospital reports: one row per site and day, however often it was restated."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import quarter_start
-from epipanel.functions.parsing import parse_day
 from epipanel.plans.records import typed_records
-from epipanel.runtime import concurrently
+from epipanel.runtime import in_several_parts
 from epipanel.sources.feeds import HOSPITAL
 from epipanel.sources.reports import write_report
 from epipanel.sources.stored_table import Load, StoredTable
 from epipanel.sources.tables import read_table
 
 KEY = ["jurisdiction", "site_id", "day"]
+UNKEYED = "unkeyed"
 
 _SCHEMA = (
     "jurisdiction string, site_id bigint, day date, new_hosp double, total_hosp double, icu_hosp double, "
@@ -36,31 +34,43 @@ def _latest(reports: DataFrame) -> DataFrame:
     return winners.select("quarter", *KEY, "winner.*", "first_received_at")
 
 
-def apply_load(table: StoredTable, load: Load, raw: DataFrame) -> None:
-    """Upsert the raw records that have a full key. Loads may come in any order."""
-    reports = typed_records(raw, HOSPITAL).withColumnRenamed("area", "jurisdiction").dropna(subset=KEY)
-    reports = reports.withColumns({"first_received_at": F.col("received_at"), "quarter": quarter_start("day")})
-    table.merge(load, reports, lambda stored, new: _latest(stored.unionByName(new)))
+def labelled_reports(raw: DataFrame) -> DataFrame:
+    """Typed reports, each with its ``load``: the year of its arrival, or ``unkeyed``.
+
+    An unkeyed one keeps its date as it was sent, for whoever comes to repair it.
+    """
+    typed = typed_records(raw.withColumn("date_text", F.col(HOSPITAL.date_field)), HOSPITAL)
+    unkeyed = F.isnull("jurisdiction") | F.isnull("site_id") | F.isnull("day")
+    return typed.withColumnRenamed("area", "jurisdiction").withColumns(
+        {
+            "load": F.when(unkeyed, UNKEYED).otherwise(F.year("received_at").cast("string")),
+            "date_text": F.when(unkeyed, F.col("date_text")),
+        }
+    )
+
+
+def apply_load(table: StoredTable, load: Load, reports: DataFrame) -> None:
+    """Upsert typed reports that have a full key. Loads may come in any order."""
+    changes = reports.select(
+        *KEY,
+        *HOSPITAL.measure_names,
+        "received_at",
+        F.col("received_at").alias("first_received_at"),
+        quarter_start("day").alias("quarter"),
+    )
+    table.merge(load, changes, lambda stored, new: _latest(stored.unionByName(new)))
 
 
 def upsert_hospital_reports(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Apply the hospital feed to ``<output>/current`` in one load per year of arrival, and return that table.
 
-    Records without a full key are set aside in ``<output>/unkeyed``. A run skips the years that are
-    already applied, unless they have gained records since, so after a stop it goes on where it was.
+    One pass divides the feed into ``<output>/loads``, where records without a full key stay set aside. A
+    run skips the years that are already applied, unless they have gained records since, so after a stop
+    it goes on with the unfinished one.
     """
-    table, raw = current_reports_table(spark, output), read_table(spark, tables, HOSPITAL.name)
-    unkeyed = raw.where(F.isnull("jurisdiction") | F.isnull("site_id") | F.isnull(parse_day(HOSPITAL.date_field)))
-
-    def apply_years() -> None:
-        for year, records in _records_per_year(raw):
-            start, end = (f"make_timestamp_ntz({first}, 1, 1, 0, 0, 0)" for first in (year, year + 1))
-            arrived = raw.where(f"received_at >= {start} AND received_at < {end}")
-            apply_load(table, Load(f"received_in_{year}", records), arrived)
-
-    concurrently(spark, [apply_years, lambda: write_report(unkeyed, f"{output}/unkeyed")])
+    reports = labelled_reports(in_several_parts(read_table(spark, tables, HOSPITAL.name)))
+    loads = write_report(reports, f"{output}/loads", partition_by=["load"]).where(F.col("load") != UNKEYED)
+    table = current_reports_table(spark, output)
+    for year, records in sorted(loads.groupBy("load").count().collect()):
+        apply_load(table, Load(f"received_in_{year}", records), loads.where(F.col("load") == year))
     return table.read().drop("quarter")
-
-
-def _records_per_year(raw: DataFrame) -> Sequence[tuple[int, int]]:
-    return sorted(raw.groupBy(F.year("received_at")).count().collect())

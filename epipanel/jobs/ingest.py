@@ -16,6 +16,7 @@ from epipanel.operators.reshape import stack_labelled
 from epipanel.plans.records import typed_records
 from epipanel.runtime import concurrently, in_several_parts
 from epipanel.sources.feeds import FEEDS, Feed
+from epipanel.sources.reports import write_report
 from epipanel.sources.tables import read_table
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -50,9 +51,7 @@ def ingest_feeds(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
     def ingest(feed: Feed) -> tuple[str, DataFrame]:
         records = validate(in_several_parts(read_table(spark, tables, feed.name)), feed)
-        path = f"{output}/{feed.name}"
-        records.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(path)
-        stored = spark.read.schema(records.schema).parquet(path)
+        stored = write_report(records, f"{output}/{feed.name}", partition_by=["status"])
         return feed.name, stored.select(month_start("received_at").alias("received_month"), "verdict")
 
     verdicts = stack_labelled(dict(concurrently(spark, [partial(ingest, feed) for feed in FEEDS])), "feed")

@@ -5,8 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.operators.reshape import stack
 from epipanel.plans.areas import whole_week_grid
 from epipanel.plans.panel import TALLY_SCHEMA, add_tallies, contributions, panel_from_tallies, tally, with_empty_tallies
+from epipanel.runtime import materialize
+from epipanel.sources.reports import write_report
 from epipanel.sources.stored_table import Load, StoredTable
 from epipanel.sources.tables import Inputs
 from epipanel.study import DEFAULT_STUDY, Study
@@ -29,27 +32,32 @@ def refresh_panel(
 ) -> DataFrame:
     """Merge the records received, and add the weeks ended, between the previous refresh and ``until``.
 
-    Only the epi-years that these records fall in are rewritten. A refresh that is already recorded does
-    nothing, and one that stops half way leaves the previous table, so it is always safe to run again.
+    Only those records are parsed, and only the epi-years that they fall in are rewritten. A refresh that is
+    already recorded does nothing, and one that stops half way leaves the previous table, so it is always
+    safe to run again. Stored weeks keep their areas: other areas or another study take a new ``output``.
     """
-    table, inputs = refreshed_table(spark, output), Inputs.from_parquet(spark, tables)
-    load = Load(_SOURCE, int(until.strftime(_LOAD_FORMAT)))
-    week_end = F.col("week_end")
-    records = contributions(inputs.feeds()).where(_landed_before(until) & (week_end < until))
+    table, load = refreshed_table(spark, output), Load(_SOURCE, int(until.strftime(_LOAD_FORMAT)))
+    manifest = table.manifest()
+    if manifest.includes(load):
+        return read_refreshed_panel(spark, output)
+
+    inputs, week_end = Inputs.from_parquet(spark, tables), F.col("week_end")
+    records = contributions(inputs.feeds()).where(_landed_before(until))
     new_rows = whole_week_grid(inputs, study).where(week_end < until)
-    if previous := table.manifest().loads.get(_SOURCE):
+    if previous := manifest.loads.get(_SOURCE):
         since = datetime.strptime(str(previous), _LOAD_FORMAT).date()
-        # A record can land before its week has ended. It then waits for the load that adds the week.
-        records = records.where(~_landed_before(since) | (week_end >= since))
+        records = stack([records.where(~_landed_before(since)), spark.read.parquet(f"{output}/waiting/{previous}")])
         new_rows = new_rows.where(week_end >= since)
     history = {"inserted_by": F.lit(load.sequence), "updated_by": F.lit(None).cast("int")}
-    new_rows = with_empty_tallies(new_rows).withColumns(history)
 
-    def combine(stored: DataFrame, tallies: DataFrame) -> DataFrame:
-        merged = add_tallies(stored.unionByName(new_rows), tallies)
+    def combine(stored: DataFrame, due: DataFrame) -> DataFrame:
+        merged = add_tallies(stored.unionByName(with_empty_tallies(new_rows).withColumns(history)), due)
         return merged.withColumn("updated_by", F.expr(f"if(matched, {load.sequence}, updated_by)"))
 
-    table.merge(load, tally(records), combine)
+    # A record can land before its week has ended. Its tally then waits for the load that adds the week.
+    tallies = materialize(tally(records))
+    write_report(tallies.where(week_end >= until), f"{output}/waiting/{load.sequence}")
+    table.merge(load, tallies.where(week_end < until), combine)
     return read_refreshed_panel(spark, output)
 
 

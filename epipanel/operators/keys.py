@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.runtime import cores, materialize, materialize_counted
+from epipanel.runtime import materialize, materialize_counted
 
+# A key is hot if it has both this many rows and this share of all.
 HOT_KEY_ROWS = 1_000_000
+HOT_KEY_SHARE = 0.002
 
 _SAMPLED_PER_HOT_KEY = 200
 
@@ -21,7 +23,7 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def _has_hot_key(rows: DataFrame, keys: Sequence[str], count: int) -> bool:
     """Whether a key has more rows than one task should. A sample tells; it decides the plan, not the result."""
-    too_many = max(HOT_KEY_ROWS, count / cores(rows.sparkSession))
+    too_many = max(HOT_KEY_ROWS, count * HOT_KEY_SHARE)
     if count < too_many:
         return False
     sample = rows.select(*keys).sample(min(1.0, _SAMPLED_PER_HOT_KEY / too_many), seed=0).dropna()

@@ -127,4 +127,4 @@ def saved_model_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the four monthly models, then load them and score the year after the test year."""
     run = scratch_folder(spark, "saved-models")
     train_models(spark, tables, f"{run}/models")
-    return score_year(spark, tables, f"{run}/models", f"{run}/predictions", DEFAULT_STUDY.test_year + 1)
+    return score_year(spark, tables, f"{run}/models", run, DEFAULT_STUDY.test_year + 1)

@@ -21,9 +21,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as a folder of headed CSV files, replacing an earlier export."""
-    rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, lineSep="\n", **_DIALECT).csv(path)
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``rows`` as a folder of headed CSV files."""
+    rows.write.mode(mode).options(maxRecordsPerFile=ROWS_PER_FILE, lineSep="\n", **_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -38,10 +38,10 @@ def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:
-    """Export a panel. Null, NaN and empty text are all written as ``NA``."""
+    """Export a panel in place of an earlier export. Null, NaN and empty text are all written as ``NA``."""
     rows = nan_to_null(panel.select(schemas.PANEL_COLUMNS))
     text = {name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"}
-    write_csv(rows.withColumns(text), path)
+    write_csv(rows.withColumns(text), path, "overwrite")
 
 
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:

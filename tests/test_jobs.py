@@ -1,11 +1,14 @@
 """The batch jobs: what they write, and how they behave when they are rerun or stopped."""
 
 import json
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from epipanel import Study
@@ -54,18 +57,27 @@ def test_the_two_panels_differ_in_a_week_that_spans_two_months(spark, tmp_path):
 
 
 def test_a_build_replaces_the_export_unless_a_download_is_broken(spark, tiny, tmp_path):
-    downloads, export = str(tmp_path / "downloads"), str(tmp_path / "panel")
+    downloads, output = str(tmp_path / "downloads"), str(tmp_path)
     land_downloads(spark, tiny, downloads)
     for feed in FEEDS:
         pages = list(Path(downloads, feed.name).glob("part-*"))
         assert len(pages) > 1 and isinstance(json.loads(pages[0].read_text()), list)
-    build_panel(spark, downloads, tiny, export, Study(last_week=date(2020, 2, 1)))
-    build_panel(spark, downloads, tiny, export)
+    build_panel(spark, downloads, tiny, output, Study(last_week=date(2020, 2, 1)))
+    build_panel(spark, downloads, tiny, output)
 
     Path(downloads, DEATHS.name, "cut-off.json").write_text('[{"state": "Al')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        build_panel(spark, downloads, tiny, export)
-    assert_same(read_panel_csv(spark, export), run_sql(tiny, panels_sql.WEEKLY_PANEL))
+        build_panel(spark, downloads, tiny, output)
+    assert_same(read_panel_csv(spark, f"{output}/panel"), run_sql(tiny, panels_sql.WEEKLY_PANEL))
+
+
+def test_landing_never_replaces_a_download(spark, tiny, tmp_path):
+    page = tmp_path / "region_docs" / "regions.json"
+    page.parent.mkdir()
+    page.write_text("[]")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        land_downloads(spark, tiny, str(tmp_path), ["region_docs"])
+    assert page.exists()
 
 
 def test_the_whole_week_panel_is_stored_by_year_and_replaced_by_a_rerun(spark, tiny, tmp_path):
@@ -91,6 +103,17 @@ def test_refreshes_add_up_to_a_full_build_despite_stops_and_repeats(spark, awkwa
     assert refreshed_table(spark, output).manifest().version == 3
 
 
+def test_a_refresh_needs_none_of_the_records_that_landed_before_the_previous_one(spark, awkward, tmp_path):
+    output, pruned, midweek = str(tmp_path / "panel"), tmp_path / "tables", datetime(2020, 12, 30)
+    shutil.copytree(awkward, pruned)
+    for feed in FEEDS:
+        later = pq.read_table(pruned / f"{feed.name}.parquet", filters=[("received_at", ">=", midweek)])
+        pq.write_table(later, pruned / f"{feed.name}.parquet")
+    refresh_panel(spark, awkward, output, midweek.date())
+    refreshed = refresh_panel(spark, str(pruned), output, date.max)
+    assert_same(refreshed.drop("change"), run_sql(awkward, panels_sql.WEEKLY_PANEL_WHOLE_WEEKS))
+
+
 def test_ingest_stores_each_record_once_and_keeps_the_text_of_bad_ones(spark, awkward, tmp_path):
     output = str(tmp_path)
     for _ in range(2):
@@ -106,10 +129,10 @@ def test_ingest_stores_each_record_once_and_keeps_the_text_of_bad_ones(spark, aw
 
 def test_hospital_loads_may_come_in_any_order_and_twice(spark, awkward, tmp_path):
     table = hospital_reports.current_reports_table(spark, str(tmp_path))
-    raw = read_table(spark, awkward, "hospital_feed")
+    reports = hospital_reports.labelled_reports(read_table(spark, awkward, "hospital_feed")).where("load != 'unkeyed'")
     late = F.year("received_at") >= 2022
     for name, arrived in (("late", late), ("early", ~late), ("late again", late)):
-        hospital_reports.apply_load(table, Load(name), raw.where(arrived))
+        hospital_reports.apply_load(table, Load(name), reports.where(arrived))
     assert_same(table.read().drop(table.partition_by), run_sql(awkward, feeds_sql.LATEST_HOSPITAL_REPORTS))
 
 
@@ -123,7 +146,7 @@ def test_the_hospital_upsert_goes_on_with_the_unfinished_load(spark, tiny, tmp_p
     manifest = hospital_reports.current_reports_table(spark, output).manifest()
     assert manifest.version == len(manifest.loads) > 3
     unkeyed = f"FROM ({feeds_sql.TYPED_HOSPITAL}) WHERE area ISNULL OR site_id ISNULL OR day ISNULL"
-    assert spark.read.parquet(f"{output}/unkeyed").count() == len(run_sql(tiny, unkeyed)) > 0
+    assert spark.read.parquet(f"{output}/loads/load=unkeyed").count() == len(run_sql(tiny, unkeyed)) > 0
 
 
 def test_describing_again_replaces_the_reports(spark, tiny, tmp_path):

@@ -22,10 +22,9 @@ HARD_TEXTS = ['a,"b"', " padded ", "two\nlines", "cr\rlf\r\n", "back\\slash\\",
 
 def test_csv_keeps_hard_text_and_every_digit(spark, table, tmp_path):
     rows = table("text string, value double", [(text, 0.1 + 10.0**at) for at, text in enumerate(HARD_TEXTS)])
-    write_csv(rows, str(tmp_path))
-    assert sorted(map(repr, read_csv(spark, str(tmp_path), "text string, value double").collect())) == sorted(
-        map(repr, rows.collect())
-    )
+    write_csv(rows, str(tmp_path / "export"))
+    read_back = read_csv(spark, str(tmp_path / "export"), "text string, value double")
+    assert read_back.sort("value").collect() == rows.collect()
 
 
 def test_csv_from_other_tools_may_have_windows_line_ends_and_blank_numbers(spark, tmp_path):
@@ -46,10 +45,11 @@ def test_csv_with_another_header_or_a_bad_number_fails(spark, tmp_path, content)
 def test_json_pages_are_bounded_arrays_that_omit_nulls_and_read_back(spark, table, tmp_path, monkeypatch, parts):
     monkeypatch.setattr(json_files, "PAGE_RECORDS", 10)
     rows = table("text string", zip([*HARD_TEXTS, ""] * 20)).repartition(parts)
-    write_json_pages(rows, str(tmp_path))
-    pages = [json.loads(page.read_text()) for page in tmp_path.glob("part-*")]
+    folder = tmp_path / "pages"
+    write_json_pages(rows, str(folder))
+    pages = [json.loads(page.read_text()) for page in folder.glob("part-*")]
     assert max(map(len, pages)) == 10 and sum(page.count({}) for page in pages) == 20
-    assert_same(read_json_pages(spark, str(tmp_path), "text string"), rows)
+    assert_same(read_json_pages(spark, str(folder), "text string"), rows)
 
 
 def test_a_truncated_json_page_fails_the_read(spark, tmp_path):
