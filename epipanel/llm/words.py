@@ -34,6 +34,11 @@ class Words:
         """A hash of the first ``size`` bytes, at most seven, of each word."""
         return mix((self.heads & _FIRST_BYTES[size]) | np.uint64(size << 56))
 
+    def distinct(self) -> "Words":
+        """Only the first occurrence of each word in its text."""
+        firsts = np.sort(np.unique(self.hashes + owners(self.bounds).view(np.uint64), return_index=True)[1])
+        return Words(self.hashes[firsts], self.lengths[firsts], self.heads[firsts], np.searchsorted(firsts, self.bounds))
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """Words as separated by ASCII white space, with A to Z in lower case."""
@@ -88,22 +93,26 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first ``lengths`` bytes, eight at most, from each start as one number. Seven spare bytes must end ``data``."""
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    return at_every_byte[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+
+
 def _split(texts: pa.Array, translation: bytes) -> Words:
     spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
     data, offsets = column_values(spaced, np.uint8)
-    padded = b"".join((b" ", data.tobytes().translate(translation), b" " * 7))
-    inside = np.frombuffer(padded, np.uint8) != _SPACE
+    padded = np.frombuffer(b"".join((b" ", data.tobytes().translate(translation), b" " * 7)), np.uint8)
+    inside = padded != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
-    # Words are read eight bytes at a time, through a view that has a 64-bit number at every byte.
-    eights = np.ndarray(len(data), "<u8", padded, offset=1, strides=1)
-    heads = eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+    heads = eight_bytes(padded[1:], starts, lengths)
     hashes = mix(heads) + lengths.view(np.uint64) * ODD
     if len(long := np.flatnonzero(lengths > 8)):
         further = (lengths[long] - 1) // 8
         skipped = 8 * ranges(1, further)
         left = np.repeat(lengths[long], further) - skipped
-        parts = eights[np.repeat(starts[long], further) + skipped] & _FIRST_BYTES[np.minimum(left, 8)]
+        parts = eight_bytes(padded[1:], np.repeat(starts[long], further) + skipped, left)
         hashes[long] += np.add.reduceat(mix(parts + skipped.view(np.uint64) * ODD), bounds_of(further)[:-1])
     return Words(mix(hashes), lengths, heads, np.searchsorted(starts, offsets))
