@@ -33,6 +33,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def log_odds(probability: float) -> float:
+    return float(np.log(probability / (1 - probability)))
+
+
 def negative_risk(positive_margins: np.ndarray, unlabelled_margins: np.ndarray, prior: float) -> float:
     """The unbiased estimate of the logistic loss on negatives, weighted by their share."""
     return np.logaddexp(0, unlabelled_margins).mean() - prior * np.logaddexp(0, positive_margins).mean()
@@ -48,10 +52,11 @@ def fit_non_negative_pu(
 ) -> np.ndarray:
     """Weights and, last, the intercept, found by Adam on the logistic loss, whose scores are probabilities.
 
-    Weights are kept at 0 or above and cost their ``penalties``, so that only features with real evidence get any.
+    Weights are kept at 0 or above and cost their ``penalties``, so that only features with real evidence get any. An
+    example without features is then no likelier positive than any other, which caps the intercept at the prior.
     """
     width = len(penalties)
-    weights = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    weights = np.append(np.zeros(width), log_odds(prior))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
         on_positives, on_unlabelled = positives.margins(weights), unlabelled.margins(weights)
@@ -66,5 +71,5 @@ def fit_non_negative_pu(
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         weights -= step_size * (1 - step / steps) * direction
-        weights[:-1] = np.maximum(weights[:-1], 0)
+        weights[:-1], weights[-1] = np.maximum(weights[:-1], 0), min(weights[-1], log_odds(prior))
     return weights

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.corpus import bounded_sample, hashed_texts, texts
-from epipanel.llm.pu_learning import Examples, fit_non_negative_pu, sigmoid
+from epipanel.llm.pu_learning import Examples, fit_non_negative_pu, log_odds, sigmoid
 from epipanel.llm.words import Words, bounds_of, folded_words, owners
 from epipanel.llm.workers import Columns, binary_column, column_values, map_batch_stream, map_batches
 from epipanel.runtime import materialize
@@ -22,6 +22,8 @@ BUCKETS = 1 << 22
 PREFIX_BYTES = (5, 7)
 # A long text is as toxic as its worst stretch of this many words, so that clean padding hides nothing.
 STRETCH_WORDS = 600
+# Different words with one beginning are separate evidence for it, but no single text may supply more than this many.
+MAX_WITNESSES = 4
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def train_toxicity_model(
     sample = _sample(docs, toxic, bounds)
     buckets, evidence = _enriched_buckets(sample, bounds)
     if not len(buckets):
-        return ToxicityModel(buckets, np.zeros(0), float(np.log(prior / (1 - prior))))
+        return ToxicityModel(buckets, np.zeros(0), log_odds(prior))
 
     rows = _feature_rows(sample, buckets).toArrow().sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
     positives, unlabelled = _examples(rows.filter(rows["toxic"])), _examples(rows.filter(rows["unlabelled"]))
@@ -114,13 +116,14 @@ def _enriched_buckets(sample: DataFrame, bounds: TrainingBounds) -> tuple[np.nda
     """The buckets that toxic texts have at least twice as often as expected, with the evidence for each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders = {kind: np.zeros(BUCKETS, np.int32) for kind in ("toxic", "unlabelled")}
+        witnesses = {kind: np.zeros(BUCKETS, np.int32) for kind in ("toxic", "unlabelled")}
         for batch in batches:
-            rows, buckets, _ = _bucket_counts(folded_words(batch["text"]))
-            for kind, counts in holders.items():
-                np.add.at(counts, buckets[batch[kind].to_numpy(zero_copy_only=False)[rows]], np.int32(1))
-        seen = np.flatnonzero(holders["toxic"] | holders["unlabelled"])
-        yield {"bucket": seen, **{kind: counts[seen] for kind, counts in holders.items()}}
+            rows, buckets, words = _bucket_counts(folded_words(batch["text"]).distinct())
+            for kind, counts in witnesses.items():
+                of_kind = batch[kind].to_numpy(zero_copy_only=False)[rows]
+                np.add.at(counts, buckets[of_kind], np.minimum(words[of_kind], MAX_WITNESSES).astype(np.int32))
+        seen = np.flatnonzero(witnesses["toxic"] | witnesses["unlabelled"])
+        yield {"bucket": seen, **{kind: counts[seen] for kind, counts in witnesses.items()}}
 
     totals = [F.sum("toxic").alias("toxic"), F.sum("unlabelled").alias("unlabelled")]
     counts = materialize(
