@@ -29,6 +29,10 @@ class PassageRules:
     gap_cost: float = 0.05
     max_gap_edits: int = 12
 
+    def __post_init__(self):
+        if self.min_words < self.seed_words + self.window - 1:
+            raise ValueError("a passage must be long enough to be sure of a seed")
+
 
 class Match(NamedTuple):
     """Words of the text and of the source that correspond one to one. They run from one seed's start past another's."""
@@ -69,7 +73,7 @@ def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray,
     """The passages of ``text`` that the rows of ``anchors``, places of a seed in both sequences, show to be copied."""
     passages, seen = [], np.zeros(len(text), bool)
     for chain in collinear_chains(_matches(text, source, anchors, rules), rules):
-        if all(seen[match.start : match.start + match.length].all() for match in chain):
+        if all(seen[max(start - rules.min_words, 0) : start + length + rules.min_words].all() for start, _, length in chain):
             continue
         for core in _align_chain(text, source, chain, rules):
             found = _extend(text, source, core, rules)
@@ -80,6 +84,18 @@ def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray,
     return passages
 
 
+def unexplained_starts(seeds: np.ndarray, passages: list[list[int]], rules: PassageRules) -> np.ndarray:
+    """Where the runs of ``min_words`` start that have one of the ``seeds`` in each window and touch no passage."""
+    has_seed, explained = np.zeros((2, seeds.max() + 2 * rules.min_words), bool)
+    has_seed[seeds] = True
+    for start, end in passages:
+        explained[start:end] = True
+    bare_windows = ~_any_ahead(has_seed, rules.window)
+    seeded = ~_any_ahead(bare_windows, rules.min_words - rules.seed_words - rules.window + 2)
+    untouched = ~_any_ahead(explained, rules.min_words)
+    return np.flatnonzero(seeded[: len(untouched)] & untouched)
+
+
 def collinear_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[Match]]:
     """Split the matches into chains that ascend in both sequences, the highest-scoring chain first.
 
@@ -221,6 +237,11 @@ def _reach(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> tuple[i
     return best
 
 
+def _any_ahead(flags: np.ndarray, width: int) -> np.ndarray:
+    running = np.append(0, np.cumsum(flags))
+    return running[width:] > running[:-width]
+
+
 def _common_run(one: np.ndarray, other: np.ndarray) -> int:
     length, done = min(len(one), len(other)), 0
     while done < length:

@@ -4,8 +4,9 @@ Each occurrence of a seed is joined to the first document that has it, and not t
 documents thus gives a million pairs, all with the copy that is to stay. The anchors of a pair are chained and aligned
 on the stretch of words that they span; whole texts are never shuffled.
 
-The price is one blind spot: a passage is not seen if every one of its seeds occurs first in some other document that
-has too little of the passage to count as a copy.
+That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where seeds
+that were seen before lie densely but no passage was found, every run of a passage's length becomes a seed for a second
+pass. Outside the passages that are reported, no two documents then have that many consecutive words in common.
 """
 
 import re
@@ -15,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.chaining import Alignment, PassageRules, aligned_passages, winnow
-from epipanel.llm.corpus import hashed_texts, join_decisions, split_by_id, texts, with_new_text, working_tables
-from epipanel.llm.words import WORD_PATTERN, owners, shingles, spaced_words
-from epipanel.llm.workers import Columns, binary_column, map_batches
+from epipanel.llm.chaining import Alignment, PassageRules, aligned_passages, unexplained_starts, winnow
+from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, texts, with_new_text, working_tables
+from epipanel.llm.words import WORD_PATTERN, bounds_of, owners, shingles, spaced_words, window_hashes
+from epipanel.llm.workers import Columns, binary_column, column_values, map_batches
 from epipanel.runtime import materialize
 
 # Alignment compares words by half of their hash, which halves what is shuffled.
 _WORD = np.dtype("<u4")
+_SEEDS = "doc_id long, seed long, at int, first_at int"
 _PASSAGES = (
     "doc_id long, text_hash long, start_word long, end_word long,"
     " source_doc_id long, source_start_word long, source_end_word long, edits long, identity double"
@@ -41,33 +43,16 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     docs = docs.filter(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession, "repeated-passages") as store:
-        seeds = map_batches(texts(docs), lambda batch: _seeds(batch, rules), "doc_id long, seed long, at int, first_at int")
-        holders = seeds.groupBy("seed").agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.min_by("first_at", "doc_id").alias("source_at"),
-            F.max("doc_id").alias("last_doc_id"),
-        )
-        shared = store(holders.filter("source_doc_id != last_doc_id").drop("last_doc_id"))
-        pairs = store(
-            seeds.hint("merge")
-            .join(shared, "seed")
-            .filter("doc_id != source_doc_id")
-            .groupBy("doc_id", "source_doc_id")
-            .agg(F.collect_set(F.struct("at", "source_at")).alias("anchors"))
-            .select("doc_id", "source_doc_id", "anchors.at", "anchors.source_at")
-        )
-
+        pairs = _pairs(map_batches(texts(docs), lambda batch: _winnowed_seeds(batch, rules), _SEEDS), store)
         paired = pairs.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
         involved, _ = split_by_id(hashed_texts(docs), paired)
         words = store(map_batches(involved, _word_hashes, "doc_id long, text_hash long, words binary"))
-        sources = words.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
-        stretches = (
-            pairs.join(words, "doc_id")
-            .withColumns(_stretch("", rules))
-            .join(sources, "source_doc_id")
-            .withColumns(_stretch("source_", rules))
-        )
-        return materialize(map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES).distinct())
+        found = store(_passages(pairs, words, rules))
+        hidden = _passages(_pairs(store(_long_seeds(pairs, found, words, rules)), store), words, rules)
+        # A seed that the first copy happens not to select leads to the second. Only the first is named.
+        place, origin = found.columns[:4], found.columns[4:]
+        firsts = found.union(hidden).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
+        return materialize(firsts.select(*place, "origin.*"))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -96,13 +81,69 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return others.union(changed).union(join_decisions(affected, cuts, "left_anti").select("row.*"))
 
 
-def _seeds(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
+def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
+    """Per document and source, the places ``at`` of the seeds that several documents have and ``source_at`` the first."""
+    holders = seeds.groupBy("seed").agg(
+        F.min("doc_id").alias("source_doc_id"),
+        F.min_by("first_at", "doc_id").alias("source_at"),
+        F.max("doc_id").alias("last_doc_id"),
+    )
+    shared = store(holders.filter("source_doc_id != last_doc_id").drop("last_doc_id"))
+    return store(
+        seeds.hint("merge")
+        .join(shared, "seed")
+        .filter("doc_id != source_doc_id OR at != source_at")
+        .groupBy("doc_id", "source_doc_id")
+        .agg(F.collect_set(F.struct("at", "source_at")).alias("anchors"))
+        .select("doc_id", "source_doc_id", "anchors.at", "anchors.source_at")
+    )
+
+
+def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+    sources = words.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
+    stretches = (
+        pairs.filter("doc_id != source_doc_id")
+        .join(words, "doc_id")
+        .withColumns(_stretch("", rules))
+        .join(sources, "source_doc_id")
+        .withColumns(_stretch("source_", rules))
+    )
+    return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
+
+
+def _long_seeds(pairs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+    """A seed for each run of a passage's length that could repeat, to judge by its seeds, but touches no passage."""
+
+    def locate(batch: pa.RecordBatch) -> Columns:
+        starts = [unexplained_starts(np.array(row["at"]), row["spans"] or [], rules) for row in batch.to_pylist()]
+        return {"doc_id": batch["doc_id"], "starts": starts}
+
+    def seed(batch: pa.RecordBatch) -> Columns:
+        hashes, bounds = column_values(batch["words"], _WORD)
+        rows = owners(bounds_of(batch["starts"].value_lengths().to_numpy()))
+        starts = batch["starts"].flatten().to_numpy()
+        fits = bounds[rows] + starts + rules.min_words <= bounds[rows + 1]
+        runs = window_hashes(hashes.astype(np.uint64), rules.min_words)
+        return _seed_rows(batch["doc_id"], rows[fits], runs[(bounds[rows] + starts)[fits]], starts[fits])
+
+    seen_before = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
+    suspects = map_batches(seen_before.join(spans, "doc_id", "left"), locate, "doc_id long, starts array<long>")
+    return map_batches(suspects.filter(F.size("starts") > 0).join(words, "doc_id"), seed, _SEEDS)
+
+
+def _winnowed_seeds(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
     hashes, bounds = shingles(spaced_words(batch["text"]), rules.seed_words)
     chosen = winnow(hashes, bounds, rules.window)
     rows = owners(np.searchsorted(chosen, bounds))
-    seeds, places = hashes[chosen].view(np.int64), (chosen - bounds[rows]).astype(np.int32)
+    return _seed_rows(batch["doc_id"], rows, hashes[chosen], chosen - bounds[rows])
+
+
+def _seed_rows(doc_ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> Columns:
+    """Each seed with its place, and the first place at which its row has it."""
+    seeds, places = hashes.view(np.int64), places.astype(np.int32)
     _, firsts, alike = np.unique(seeds + rows, return_index=True, return_inverse=True)
-    return {"doc_id": batch["doc_id"].take(rows), "seed": seeds, "at": places, "first_at": places[firsts[alike]]}
+    return {"doc_id": doc_ids.take(rows), "seed": seeds, "at": places, "first_at": places[firsts[alike]]}
 
 
 def _word_hashes(batch: pa.RecordBatch) -> Columns:
