@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from epipanel.llm.corpus import texts
 from epipanel.llm.vocabulary_files import read_vocabulary
-from epipanel.llm.word_cache import ENCODING_BATCH_BYTES, TOKEN_ID, WordCache, ids_column, ids_type
+from epipanel.llm.word_cache import TOKEN_ID, Encoded, WordCache, flatten_ids, ids_column, ids_type
 from epipanel.llm.words import bounds_of
 from epipanel.llm.workers import Columns, binary_column, column_values, map_batches
 
@@ -48,7 +48,7 @@ class ByteVocabulary:
             raise ValueError(f"the ranks in {name} do not count up from 0")
         return cls(tuple(by_rank[rank] for rank in range(len(lines))))
 
-    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, batch: pa.Array) -> Encoded:
         """The ids of a batch of texts end to end, and the bounds of each text's ids."""
         return self._cache.encode(batch)
 
@@ -60,7 +60,11 @@ class ByteVocabulary:
     @functools.cached_property
     def _cache(self) -> WordCache:
         encode_piece, split = BacktrackingEncoder(self.tokens).encode, regex.compile(SPLIT_PATTERN).findall
-        return WordCache(lambda words: [[i for piece in split(word) for i in encode_piece(piece)] for word in words])
+
+        def encode_words(words: pa.Array) -> Encoded:
+            return flatten_ids([[i for piece in split(word) for i in encode_piece(piece)] for word in words.to_pylist()])
+
+        return WordCache(encode_words)
 
     @functools.cached_property
     def _token_column(self) -> pa.Array:
@@ -148,8 +152,7 @@ def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool =
         ids, bounds = shared.value.encode(batch["text"])
         return {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "token_ids": ids_column(ids, bounds, packed)}
 
-    schema = f"doc_id long, n_tokens long, token_ids {ids_type(packed)}"
-    return map_batches(texts(docs), encode, schema, ENCODING_BATCH_BYTES)
+    return map_batches(texts(docs), encode, f"doc_id long, n_tokens long, token_ids {ids_type(packed)}")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

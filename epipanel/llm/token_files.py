@@ -16,14 +16,17 @@ A folder of token files holds:
 """
 
 import functools
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
+from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 import zstandard
 from pyspark import TaskContext
@@ -32,14 +35,15 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.corpus import texts
 from epipanel.llm.vocabulary_files import read_vocabulary
-from epipanel.llm.word_cache import ENCODING_BATCH_BYTES, TOKEN_ID, WordCache, flatten_ids, ids_column, ids_type
+from epipanel.llm.word_cache import TOKEN_ID, Encoded, WordCache, flatten_ids, ids_column, ids_type, safe_cuts
 from epipanel.llm.words import bounds_of
-from epipanel.llm.workers import Columns, map_batch_stream
+from epipanel.llm.workers import Columns, binary_column, column_values, map_batch_stream
 from epipanel.runtime import summary_table
 from epipanel.sources.folder import Folder
 
 BLOCK_IDS = 1 << 16
 CHUNK_BLOCKS = 4
+_WORDS_PER_CALL = 64
 _FORMAT = "zstandard-byte-planes-1"
 _CHUNK_COLUMNS = (
     "shard int, chunk int, first_doc_id long, last_doc_id long, n_docs int, start_in_shard long, n_ids long,"
@@ -56,7 +60,7 @@ _CONTAINER = {
 
 
 class Tokenizer(Protocol):
-    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, batch: pa.Array) -> Encoded:
         """The ids of a batch of texts end to end, and the bounds of each text's ids."""
 
 
@@ -75,14 +79,28 @@ class JsonTokenizer:
     def from_file(cls, name: str, folder: str | None = None, by_words: bool = True) -> "JsonTokenizer":
         return cls(read_vocabulary(name, folder), by_words)
 
-    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._cache.encode(batch) if self.by_words else flatten_ids(self._encode_each(batch.to_pylist()))
-
-    def _encode_each(self, pieces: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._library.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode(self, batch: pa.Array) -> Encoded:
+        if self.by_words:
+            return self._cache.encode(batch)
+        encodings = self._library.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
+        return flatten_ids([encoding.ids for encoding in encodings])
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        """Words are strung together where that is safe, as the library's cost per text is as high as that per word."""
+        data, bounds = column_values(words, np.uint8)
+        firsts = np.flatnonzero(~safe_cuts(data)[bounds[:-1]] | (np.arange(len(words)) % _WORDS_PER_CALL == 0))
+        strings = binary_column(data, np.append(bounds[firsts], len(data))).cast(pa.large_string())
+        encodings = self._library.encode_batch(strings.to_pylist(), add_special_tokens=False)
+        ids, string_bounds = flatten_ids([encoding.ids for encoding in encodings])
+        spans = chain.from_iterable(encoding.offsets for encoding in encodings)
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy())
+        token_starts = np.fromiter(map(itemgetter(0), spans), np.int64, len(ids))
+        return ids, np.searchsorted(token_starts + np.repeat(word_starts[firsts], np.diff(string_bounds)), word_starts)
 
     @functools.cached_property
     def _library(self) -> tokenizers.Tokenizer:
+        # Spark has a task on every core already, and the library's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         library = tokenizers.Tokenizer.from_buffer(self.definition)
         library.no_truncation()
         library.no_padding()
@@ -90,7 +108,7 @@ class JsonTokenizer:
 
     @functools.cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_each)
+        return WordCache(self._encode_words)
 
     def __reduce__(self):
         return JsonTokenizer, (self.definition, self.by_words)
@@ -122,7 +140,7 @@ def write_token_files(
                 place["start_in_shard"] += chunk["n_ids"]
 
     ordered = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    chunks = map_batch_stream(ordered, write_shard, _CHUNK_COLUMNS, ENCODING_BATCH_BYTES)
+    chunks = map_batch_stream(ordered, write_shard, _CHUNK_COLUMNS)
     chunks.write.options(**_CONTAINER).parquet(f"{path}/chunks")
 
     headers = _chunks(spark, path).drop("doc_ids", "doc_lengths", "planes")

@@ -1,61 +1,91 @@
 """Tokenizing each distinct word once, since most words of a corpus have been seen before."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain, islice, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from epipanel.llm.words import bounds_of
+from epipanel.llm.words import ODD, bounds_of, eight_bytes, ranges
 from epipanel.llm.workers import binary_column, column_values
 
 TOKEN_ID = np.dtype("<u4")
-# The more text a batch has, the fewer of its words need a dictionary lookup of their own.
-ENCODING_BATCH_BYTES = 4 << 20
-CACHED_WORDS = 690_000
-_LONGEST_CACHED_WORD = 32
+# Token ids end to end, and the bounds of each text's ids.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# A slot takes 32 bytes: a word of up to 23 bytes, its length, and the place and number of its ids.
+CACHE_SLOTS = 3_000_000
+_LONGEST_WORD = 23
+_IDS_PER_SLOT = 4
 
 
 class WordCache:
-    """Encodes texts through ``encode_words``, which is asked only for pieces that are not remembered.
+    """Encodes texts through ``encode_words``, which is asked only for the pieces that are not remembered.
 
-    Texts are cut before a space that touches a visible ASCII character, and between an ASCII letter and a full stop
-    or comma. The tokenizer must never join anything across such a place, which holds for the usual split patterns of
-    byte-level and word-level BPE.
+    Texts are cut at their ``safe_cuts``. The pieces are looked up in a table of fixed size, all at once and by their very
+    bytes. Each hash has two slots, which hold the two words with it that were used last.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]], size: int = CACHED_WORDS):
+    def __init__(self, encode_words: Callable[[pa.Array], Encoded], slots: int = CACHE_SLOTS):
         self._encode_words = encode_words
-        self._size = size
-        self._known: dict[bytes, bytes] = {}
+        self._recent, self._older = np.zeros((2, (slots + 1) // 2, 4), np.uint64)
+        self._capacity = _IDS_PER_SLOT * slots
+        self._ids, self._used = np.zeros(self._capacity, TOKEN_ID), 0
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text's ids."""
+    def encode(self, texts: pa.Array) -> Encoded:
         data, text_bounds = column_values(texts, np.uint8)
-        cuts = _cuts(data, text_bounds)
-        words = binary_column(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, word_bounds = column_values(encoded.take(words.indices), TOKEN_ID)
-        return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        ids, bounds = flatten_ids(self._encode_words([words[place].decode() for place in missing]))
-        if len(self._known) + len(missing) > self._size:
-            # Frequent words turn up early, so the oldest entries are the ones worth keeping.
-            for word in list(islice(reversed(self._known), len(missing))):
-                del self._known[word]
-        packed = ids.tobytes()
-        for place, (start, end) in zip(missing, pairwise((bounds * TOKEN_ID.itemsize).tolist()), strict=True):
-            encoded[place] = packed[start:end]
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._known[words[place]] = encoded[place]
-        return encoded
-
-
-def flatten_ids(sequences: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of ids end to end, and the bounds of each."""
+        cut = safe_cuts(data)
+        cut[text_bounds] = True
+        cuts = np.flatnonzero(cut)
+        if self._used >= self._capacity:
+            self._recent[:] = self._older[:] = self._used = 0
+
+        keys = _keys(data, cuts)
+        hashes = ((keys[0] * ODD + keys[1]) * ODD + keys[2]) * ODD
+        slots = ((hashes >> np.uint64(32)) * np.uint64(len(self._recent)) >> np.uint64(32)).view(np.int64)
+        entries, absent = _look_up(self._recent, slots, keys)
+        entries[absent], unknown = _look_up(self._older, slots[absent], keys[:, absent])
+        if len(unknown):
+            entries[absent[unknown]] = self._learn(binary_column(data, cuts).take(absent[unknown]))
+        fitting = absent[cuts[absent + 1] - cuts[absent] <= _LONGEST_WORD]
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        self._older[taken] = self._recent.take(taken, axis=0)
+        self._recent[taken] = np.column_stack((*keys[:, fitting[firsts]], entries[fitting[firsts]]))
+
+        starts, counts = entries.view(np.int64) >> 32, entries.view(np.int64) & 0xFFFFFFFF
+        return self._ids[ranges(starts, counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode the words and keep their ids. Gives each word's place among these above the number of its ids."""
+        distinct = words.dictionary_encode()
+        ids, bounds = self._encode_words(distinct.dictionary.cast(pa.large_string()))
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._ids):
+            self._ids = np.resize(self._ids, self._used)
+        self._ids[start : self._used] = ids
+        return ((start + bounds[:-1]) << 32 | np.diff(bounds))[distinct.indices.to_numpy()]
+
+
+def safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in some UTF-8, its end included, whether the text can be encoded in two parts there.
+
+    That is so before a space that touches a visible character, and between a letter and a full stop or comma, as far as
+    a byte or two can tell. The usual split patterns of byte-level and word-level BPE never join anything across these.
+    """
+    visible = (data > 0x20) & (data < 0x7F)
+    # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
+    starts_visible = visible | ((data > 0xC2) & (data - np.uint8(0xE1) > 2))
+    ends_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    # C3 starts the letters of Latin-1, and the signs for times and divided by.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    here = data[1:-1]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-2] = (here == ord(" ")) & (visible[:-2] | starts_visible[2:])
+    cut[1:-2] |= ((here == ord(".")) | (here == ord(","))) & ends_letter[:-2]
+    return cut
+
+
+def flatten_ids(sequences: Sequence[Sequence[int]]) -> Encoded:
     bounds = bounds_of(np.fromiter(map(len, sequences), np.int64, len(sequences)))
     return np.fromiter(chain.from_iterable(sequences), TOKEN_ID, bounds[-1]), bounds
 
@@ -72,12 +102,19 @@ def ids_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.astype(np.int32))
 
 
-def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    visible = (data > 0x20) & (data < 0x7F)
-    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-    here = data[1:-1]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-2] = (here == ord(" ")) & (visible[:-2] | visible[2:])
-    cut[1:-2] |= ((here == ord(".")) | (here == ord(","))) & letter[:-2]
-    cut[text_bounds] = True
-    return np.flatnonzero(cut)
+def _look_up(table: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entry in each slot, and the places at which that is the entry of another word."""
+    *stored, entries = table.take(slots, axis=0).T
+    return entries, np.flatnonzero((stored[0] != keys[0]) | (stored[1] != keys[1]) | (stored[2] != keys[2]))
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Three numbers for each piece that spell its bytes and its length. Those of a longer piece match nothing stored."""
+    padded, starts, lengths = np.append(data, np.zeros(7, np.uint8)), cuts[:-1], np.diff(cuts)
+    keys = np.zeros((3, len(starts)), np.uint64)
+    keys[0] = eight_bytes(padded, starts, lengths)
+    for part in (1, 2):
+        longer = np.flatnonzero(lengths > 8 * part)
+        keys[part, longer] = eight_bytes(padded, starts[longer] + 8 * part, lengths[longer] - 8 * part)
+    keys[2] = keys[2] << np.uint64(8) | np.minimum(lengths, _LONGEST_WORD + 1).view(np.uint64)
+    return keys
