@@ -48,7 +48,7 @@ class LogFrequencyFilter:
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
-    """The words of a shard for distinct ``keys``. It is sized by what it holds, so its error rate is always the same."""
+    """The words of a shard for distinct ``keys``. It is sized by its content, which fixes its error rate."""
     levels = level_of(counts)
     words = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):

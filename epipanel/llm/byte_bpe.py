@@ -62,7 +62,8 @@ class ByteVocabulary:
         encode_piece, split = BacktrackingEncoder(self.tokens).encode, regex.compile(SPLIT_PATTERN).findall
 
         def encode_words(words: pa.Array) -> Encoded:
-            return flatten_ids([[i for piece in split(word) for i in encode_piece(piece)] for word in words.to_pylist()])
+            split_words = map(split, words.to_pylist())
+            return flatten_ids([[rank for piece in pieces for rank in encode_piece(piece)] for pieces in split_words])
 
         return WordCache(encode_words)
 

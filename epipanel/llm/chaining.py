@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 
 # An alignment is carried past a difference of up to so many words, if at least so many agree right after it.
 _MAX_SKIP, _RESYNC_WORDS = 4, 3
-_SKIPS = sorted(((a, b) for a in range(_MAX_SKIP + 1) for b in range(_MAX_SKIP + 1) if a or b), key=lambda s: (max(s), s))
+_SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=max)[1:]
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray,
     """The passages of ``text`` that the rows of ``anchors``, places of a seed in both sequences, show to be copied."""
     passages, seen = [], np.zeros(len(text), bool)
     for chain in collinear_chains(_matches(text, source, anchors, rules), rules):
-        if all(seen[max(start - rules.min_words, 0) : start + length + rules.min_words].all() for start, _, length in chain):
+        around = (slice(max(at - rules.min_words, 0), at + length + rules.min_words) for at, _, length in chain)
+        if all(seen[words].all() for words in around):
             continue
         for core in _align_chain(text, source, chain, rules):
             found = _extend(text, source, core, rules)
@@ -192,7 +193,8 @@ def _align_chain(text: np.ndarray, source: np.ndarray, chain: list[Match], rules
     so_far = None
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
-        own = Alignment(start, end, source_start, source_end, int((text[start:end] != source[source_start:source_end]).sum()))
+        replaced = int((text[start:end] != source[source_start:source_end]).sum())
+        own = Alignment(start, end, source_start, source_end, replaced)
         if so_far:
             gaps = text[so_far.end : start].tolist(), source[so_far.source_end : source_start].tolist()
             gap_edits = edit_distance(*gaps, rules.max_gap_edits)

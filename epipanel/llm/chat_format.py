@@ -134,7 +134,7 @@ def unescape(content: Column, template: ChatTemplate = ChatTemplate()) -> Column
 def _render_until_identical(role: Column, text: Column, template: ChatTemplate) -> Column:
     """The first rendering of a turn, from plain to fully escaped, that parses back into that turn."""
     escapes = template.escapes
-    conflicts = [(conflict, escapes[conflict[0]] + conflict[1:]) for conflict in (*escapes.values(), *template.controls)]
+    conflicts = [(string, escapes[string[0]] + string[1:]) for string in (*escapes.values(), *template.controls)]
     source = F.array(F.struct(role.alias("role"), text.alias("text")))
 
     def if_identical(turn: Column) -> Column:

@@ -59,7 +59,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text end to end, and their bounds. Fewer words than ``size`` are one shingle."""
+    """The distinct shingle hashes of each text end to end, and their bounds. A shorter text is one shingle."""
     words = spaced_words(texts)
     windows, sets = window_hashes(words.hashes, size), []
     for start, end in pairwise(words.bounds.tolist()):
@@ -94,7 +94,8 @@ def spanning_links(
     """Links among some texts that connect the same texts as all their links would. There are fewer than texts.
 
     Texts with equal ``labels`` are known to be connected. Each of the first ``n_first`` texts is compared with the
-    later ones that it is not yet connected to: by the distance of the signatures, and if that is near, on the full sets.
+    later ones that it is not yet connected to: by the distance of the signatures, and if that is near, on the full
+    sets.
     """
     sizes, bits, labels = np.diff(sets[1]), _bit_sets(*sets), labels.copy()
     needed = Fraction(str(similarity.threshold)).limit_denominator(10**9)

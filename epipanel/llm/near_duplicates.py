@@ -204,7 +204,8 @@ class _Linker:
         scattered = map_batches(sets.select("node", "shingles"), scatter, "part long, shingles binary, holders binary")
         own = map_groups(scattered, ["part"], count_own, "node long, own long")
         totals = own.groupBy("node").agg(F.sum("own").alias("own")).join(self.sets.select("node", "n_shingles"), "node")
-        return totals.filter(F.col("own") > F.ceil((1 - self.similarity.threshold) * F.col("n_shingles"))).select("node")
+        allowed = F.ceil((1 - self.similarity.threshold) * F.col("n_shingles"))
+        return totals.filter(F.col("own") > allowed).select("node")
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Within each tile, compare the nodes that lead with all others of another label."""

@@ -2,8 +2,8 @@
 
 Unlabelled examples are a mixture with a share ``prior`` of positives. The loss on negatives is therefore the loss of
 calling all unlabelled examples negative, less ``prior`` times that of calling the positives negative. A model that
-memorises the positives can push this estimate below zero, so it is clipped there, and such a step climbs back up instead
-of descending (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+memorises the positives can push this estimate below zero, so it is clipped there, and such a step climbs back up
+instead of descending (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 """
 
 from dataclasses import dataclass

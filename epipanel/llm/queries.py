@@ -90,7 +90,7 @@ def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Each conversation formatted, with digests of the turns and of the text under the loss mask as read back from it."""
+    """Each conversation formatted, with digests of its turns and of its text under the loss mask, as read back."""
     recovered, trained = parse_turns(F.col("formatted")), loss_text(F.col("formatted"), F.col("loss_spans"))
     read_back = format_conversations(turns).select(
         "conv_id", recovered.alias("turns"), trained.alias("trained"), F.length("formatted").alias("formatted_chars")

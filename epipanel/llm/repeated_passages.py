@@ -4,9 +4,9 @@ Each occurrence of a seed is joined to the first document that has it, and not t
 documents thus gives a million pairs, all with the copy that is to stay. The anchors of a pair are chained and aligned
 on the stretch of words that they span; whole texts are never shuffled.
 
-That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where seeds
-that were seen before lie densely but no passage was found, every run of a passage's length becomes a seed for a second
-pass. Outside the passages that are reported, no two documents then have that many consecutive words in common.
+That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where
+seeds that were seen before lie densely but no passage was found, every run of a passage's length becomes a seed for a
+second pass. Outside the passages that are reported, no two documents then have that many consecutive words in common.
 """
 
 import re
@@ -34,8 +34,8 @@ _PASSAGES = (
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """One row for each passage that a document shares with one of a smaller id, its source.
 
-    The passage has the words from ``start_word`` up to ``end_word``, counted from 0, of the row with that ``doc_id`` and
-    ``text_hash``. ``edits`` words differ from those between ``source_start_word`` and ``source_end_word`` of
+    The passage has the words from ``start_word`` up to ``end_word``, counted from 0, of the row with that ``doc_id``
+    and ``text_hash``. ``edits`` words differ from those between ``source_start_word`` and ``source_end_word`` of
     ``source_doc_id``, which leaves the share ``identity``. Passages with different sources may overlap.
 
     Words are separated by ASCII white space, with A to Z in lower case. Repeats within a document, or between rows of
@@ -56,10 +56,10 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """All rows of ``docs`` with the passages of ``find_repeated_passages`` cut out, so that only their first copy stays.
+    """All rows of ``docs`` with the passages of ``find_repeated_passages`` cut out. Their first copies stay.
 
-    A word goes with the white space after it, and a document that is all copy is left empty. ``n_chars`` is counted anew
-    for a row that changes.
+    A word goes with the white space after it, and a document that is all copy is left empty. ``n_chars`` is counted
+    anew for a row that changes.
     """
     passages = find_repeated_passages(docs, rules)
     cuts = passages.groupBy("doc_id", "text_hash").agg(F.collect_list(F.array("start_word", "end_word")).alias("cuts"))
@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
 
 def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
-    """Per document and source, the places ``at`` of the seeds that several documents have and ``source_at`` the first."""
+    """Per document and source, where shared seeds occur again (``at``) and where they occur first (``source_at``)."""
     holders = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_doc_id"),
         F.min_by("first_at", "doc_id").alias("source_at"),

@@ -21,7 +21,7 @@ PROGRAM_WORDS = (
     " response result secret server service session set settings static string system test text token type update"
     " user util value view write your"
 ).split()
-_PATHS = ("", "web", "crawl/page.html", "src/app/main.py", ".env", "deploy/settings.yml", "tests/test_api.py", "docs/a.md")
+_PATHS = ("", "web", "page.html", "src/app/main.py", ".env", "deploy/settings.yml", "tests/test_api.py", "docs/a.md")
 _SECRET_NAMES = ("password", "PASSWORD", "db_passwd", "secret", "client_secret", "token", "TOKEN", "api_key", "apiKey")
 _HARMLESS_NAMES = ("commit", "revision", "sha256", "md5", "checksum", "digest", "ETag", "request_id", "uuid", "order")
 _ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " = '")
@@ -36,7 +36,7 @@ def starter_model(docs: DataFrame) -> SecretModel:
 
 
 def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 6000, seed: int = 0) -> DataFrame:
-    """``size`` rows of ``path``, ``before``, ``candidate``, ``after`` and ``is_secret``, with prose made of ``words``."""
+    """``size`` rows of ``path``, ``before``, ``candidate``, ``after`` and ``is_secret``, set among ``words``."""
     draw = _Draws(seed)
     prose, code = F.col("prose"), _list(PROGRAM_WORDS)
     secret_name = F.concat(draw.one(_list(_SECRET_NAMES)), draw.one(_list(_ASSIGNMENTS)))
@@ -56,7 +56,7 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         return F.array_join(draw.several(choices, least, most), between)
 
     web_token = F.concat_ws(".", *(prefixed([start], draw.text(_ALPHANUMERIC, 20, 60)) for start in ("eyJ", "eyJ", "")))
-    key_block = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", draw.text(_ALPHANUMERIC, 64, 400))
+    pem = "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"
     uuid = F.concat_ws("-", *(draw.text(_HEX, length, length) for length in (8, 4, 4, 4, 12)))
     service_prefixes = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza")
     secrets = (
@@ -64,7 +64,7 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         (nothing, prefixed(["AKIA", "ASIA"], draw.text(string.ascii_uppercase + "234567", 16, 16))),
         (maybe(secret_name), prefixed(service_prefixes, draw.text(_ALPHANUMERIC, 20, 48))),
         (maybe(F.lit("Bearer ")), web_token),
-        (nothing, key_block),
+        (nothing, F.format_string(pem, draw.text(_ALPHANUMERIC, 64, 400))),
         (secret_name, any_case(draw.text(_HEX, 12, 31))),
         (secret_name, any_case(draw.text(_HEX, 32, 64))),
         (secret_name, draw.text(_ALPHANUMERIC + "+/", 16, 64)),
@@ -89,13 +89,12 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         (maybe(F.lit("https://host.")), F.concat_ws("/", joined(code, 2, 5, "/"), draw.text(_ALPHANUMERIC, 0, 12))),
     )
 
-    kinds = [(*kind, True) for kind in secrets] + [(*kind, False) for kind in false_alarms]
-    example = F.coalesce(
-        *(
-            F.when(F.col("id") % len(kinds) == number, F.struct(lead.alias("lead"), value.alias("candidate"), F.lit(label).alias("is_secret")))
-            for number, (lead, value, label) in enumerate(kinds)
-        )
-    )
+    kinds = [
+        F.struct(lead.alias("lead"), value.alias("candidate"), F.lit(is_secret).alias("is_secret"))
+        for is_secret, listed in ((True, secrets), (False, false_alarms))
+        for lead, value in listed
+    ]
+    example = F.coalesce(*(F.when(F.col("id") % len(kinds) == number, kind) for number, kind in enumerate(kinds)))
     rows = spark.range(size, numPartitions=1).withColumn("prose", _list(words or PROGRAM_WORDS))
     closing = F.when(F.col("lead").contains("://"), "@db/").otherwise(F.regexp_extract("lead", "[\"']$", 0))
     return rows.select("*", F.inline(F.array(example))).select(

@@ -64,7 +64,7 @@ def train_secret_model(
     """
     words = tuple(sorted({word for word in dictionary if re.fullmatch("[a-z]{3,8}", word)}))
     parts = [text_of(name).alias(name) for name in ("path", "before", "candidate", "after")]
-    labelled = findings.filter(F.col("is_secret").isNotNull()).select(*parts, F.col("is_secret").cast("int").alias("label"))
+    labelled = findings.select(*parts, F.col("is_secret").cast("int").alias("label")).dropna()
     # The sample is one ordered partition, so the seed fixes the forest on any cluster.
     sample = bounded_sample(labelled, max_findings, seed)
     features = _features(*map(F.col, ("path", "before", "candidate", "after")), words)
@@ -78,10 +78,10 @@ def train_secret_model(
 def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source", all_candidates: bool = False) -> DataFrame:
     """One row per secret, or with ``all_candidates`` per candidate, with the forest's ``probability`` that it is one.
 
-    It has the characters from ``start`` up to ``end``, counted from 0, of the row with that ``doc_id`` and ``text_hash``.
-    ``candidate`` is its text, so the result is itself sensitive; ``before`` and ``after`` are its surroundings. The
-    column ``path`` says where a document came from, and null counts as empty there and in the text. Null ids stay
-    null, and rows with the same id, path and text are reported once.
+    It has the characters from ``start`` up to ``end``, counted from 0, of the row with that ``doc_id`` and
+    ``text_hash``. ``candidate`` is its text, so the result is itself sensitive; ``before`` and ``after`` are its
+    surroundings. The column ``path`` says where a document came from, and null counts as empty there and in the text.
+    Null ids stay null, and rows with the same id, path and text are reported once.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_of(path).alias("path"), text_of().alias("text"))
     row_key = ["doc_id", "path", "text_hash"]
@@ -99,7 +99,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source", all_
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", mark: str = "<SECRET>") -> DataFrame:
-    """Every row of ``docs`` with each secret replaced by ``mark`` and ``n_chars`` counted anew. Null text stays null."""
+    """Every row with each secret replaced by ``mark`` and with ``n_chars`` counted anew. A null text stays null."""
 
     def redacted(scan: Column) -> Column:
         def with_candidate(gap: Column, found: Column) -> Column:
@@ -114,7 +114,7 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
 
 
 def _scan(path: Column, text: Column, model: SecretModel) -> Column:
-    """The ``candidates`` of a text with their probabilities, and the ``gaps`` of text before, between and after them."""
+    """The ``candidates`` of a text with their probabilities, and the ``gaps`` before, between and after them."""
     # The trees have thousands of nodes and are parsed as one string, in which the lambda's argument needs a known name.
     votes = F.expr(f"features -> ({' + '.join(model.trees)}) / {len(model.trees)}")
 
@@ -133,7 +133,8 @@ def _scan(path: Column, text: Column, model: SecretModel) -> Column:
             )
 
         candidates = F.regexp_extract_all(F.when(F.size(gaps) > 1, text).otherwise(""), F.lit(_CANDIDATE), 0)
-        return F.struct(gaps.alias("gaps"), F.transform(F.transform(candidates, in_context), judged).alias("candidates"))
+        verdicts = F.transform(F.transform(candidates, in_context), judged)
+        return F.struct(gaps.alias("gaps"), verdicts.alias("candidates"))
 
     return let(F.split(text, _CANDIDATE), with_candidates)
 

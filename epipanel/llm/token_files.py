@@ -134,7 +134,8 @@ def write_token_files(
             firsts = np.flatnonzero(np.diff(bounds[:-1] // (block_ids * CHUNK_BLOCKS), prepend=-1))
             for first, end in pairwise([*firsts, batch.num_rows]):
                 doc_ids, lengths = batch["doc_id"][first:end].to_pylist(), np.diff(bounds[first : end + 1])
-                chunk = _pack(doc_ids, lengths, ids[bounds[first] : bounds[end]], block_ids, compressor)
+                own = ids[bounds[first] : bounds[end]]
+                chunk = _chunk(doc_ids, lengths, own, to_planes(own, block_ids, compressor))
                 yield {name: [value] for name, value in (place | chunk).items()}
                 place["chunk"] += 1
                 place["start_in_shard"] += chunk["n_ids"]
@@ -205,10 +206,7 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.stack(by_byte, axis=1).view(TOKEN_ID).ravel()
 
 
-def _pack(
-    doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray, block_ids: int, compressor: zstandard.ZstdCompressor
-) -> dict:
-    planes = to_planes(ids, block_ids, compressor)
+def _chunk(doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray, planes: list[bytes]) -> dict:
     return {
         "first_doc_id": doc_ids[0],
         "last_doc_id": doc_ids[-1],

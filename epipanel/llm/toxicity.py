@@ -66,7 +66,7 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame, toxic: DataFrame, prior: float, bounds: TrainingBounds = TrainingBounds()
 ) -> ToxicityModel:
-    """Learn from ``docs``, of which those with a ``doc_id`` in ``toxic`` are confirmed and the share ``prior`` is toxic.
+    """Learn from ``docs``. The share ``prior`` is toxic, and those with a ``doc_id`` in ``toxic`` are confirmed.
 
     All of ``docs`` serve as unlabelled text. Repeated rows count once, and rows without an id not at all. With no toxic
     example, or no feature that tells them apart, every text gets the prior as its score.

@@ -22,8 +22,8 @@ _IDS_PER_SLOT = 4
 class WordCache:
     """Encodes texts through ``encode_words``, which is asked only for the pieces that are not remembered.
 
-    Texts are cut at their ``safe_cuts``. The pieces are looked up in a table of fixed size, all at once and by their very
-    bytes. Each hash has two slots, which hold the two words with it that were used last.
+    Texts are cut at their ``safe_cuts``. The pieces are looked up in a table of fixed size, all at once and by their
+    very bytes. Each hash has two slots, which hold the two words with it that were used last.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], Encoded], slots: int = CACHE_SLOTS):
@@ -109,7 +109,7 @@ def _look_up(table: np.ndarray, slots: np.ndarray, keys: np.ndarray) -> tuple[np
 
 
 def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Three numbers for each piece that spell its bytes and its length. Those of a longer piece match nothing stored."""
+    """Three numbers that spell each piece's bytes and length. Those of too long a piece match nothing stored."""
     padded, starts, lengths = np.append(data, np.zeros(7, np.uint8)), cuts[:-1], np.diff(cuts)
     keys = np.zeros((3, len(starts)), np.uint64)
     keys[0] = eight_bytes(padded, starts, lengths)

@@ -36,8 +36,8 @@ class Words:
 
     def distinct(self) -> "Words":
         """Only the first occurrence of each word in its text."""
-        firsts = np.sort(np.unique(self.hashes + owners(self.bounds).view(np.uint64), return_index=True)[1])
-        return Words(self.hashes[firsts], self.lengths[firsts], self.heads[firsts], np.searchsorted(firsts, self.bounds))
+        kept = np.sort(np.unique(self.hashes + owners(self.bounds).view(np.uint64), return_index=True)[1])
+        return Words(self.hashes[kept], self.lengths[kept], self.heads[kept], np.searchsorted(kept, self.bounds))
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -94,7 +94,7 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
 
 
 def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The first ``lengths`` bytes, eight at most, from each start as one number. Seven spare bytes must end ``data``."""
+    """Up to eight of the ``lengths`` bytes from each start, as one number. Seven spare bytes must end ``data``."""
     at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     return at_every_byte[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
 
