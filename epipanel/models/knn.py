@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.numeric import varies
 from epipanel.models.training import Scaling, TrainingSet, feature_array, random_piles
 from epipanel.operators.keys import require_columns
 from epipanel.operators.neighbours import PointSet, nearest_neighbours
@@ -67,7 +68,7 @@ class NeighbourModel:
 
     def _search(self, rows: DataFrame, k: int) -> DataFrame:
         points = PointSet(self.points, _dimensions(self.scaling), self.training_rows)
-        return nearest_neighbours(_positioned(rows, self.scaling), points, k)
+        return nearest_neighbours(_positioned(rows, self.scaling), points, k, sum_ties=True)
 
     def predict_with_support(self, rows: DataFrame) -> DataFrame:
         """``rows`` with ``predicted`` and the number of ``neighbours`` that it is the mean of."""
@@ -113,10 +114,10 @@ def _fold_stretch(folded: DataFrame, dimensions: int) -> list[list[float]]:
 
     A feature that is constant there gets 0 and drops out. Centring does not change a distance.
     """
-    axes = (f"position[{axis}]" for axis in range(dimensions))
-    factors = ", ".join(f"if(min({x}) < max({x}), 1 / stddev_samp({x}), 0D)" for x in axes)
+    axes = (F.col("position")[axis] for axis in range(dimensions))
+    factors = F.array(*(F.when(varies(x), 1 / F.stddev_samp(x)).otherwise(0.0) for x in axes))
     others = folded.selectExpr("position", f"explode(array_remove(sequence(0, {FOLDS - 1}), fold)) AS held_out")
-    return [stretch for _, stretch in sorted(others.groupBy("held_out").agg(F.expr(f"array({factors})")).collect())]
+    return [stretch for _, stretch in sorted(others.groupBy("held_out").agg(factors).collect())]
 
 
 def cross_validate(training: TrainingSet) -> dict[int, float]:
@@ -131,7 +132,7 @@ def cross_validate(training: TrainingSet) -> dict[int, float]:
     folded = materialize(_positioned(with_folds(training), scaling).select("position", "fold", target))
     points = PointSet(_merged(folded, target, "fold"), _dimensions(scaling), training.size)
     stretch = _fold_stretch(folded, points.dimensions)
-    found = nearest_neighbours(folded, points, max(CANDIDATE_KS), fold_stretch=stretch)
+    found = nearest_neighbours(folded, points, max(CANDIDATE_KS), sum_ties=True, fold_stretch=stretch)
     per_fold = np.array(sorted(found.groupBy("fold").agg(*_rmse_per_k(target)).collect()))
     return dict(zip(CANDIDATE_KS, per_fold[:, 1:].mean(axis=0).tolist(), strict=True))
 

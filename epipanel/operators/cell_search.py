@@ -4,6 +4,7 @@ This module is sent to the workers by value, so it imports nothing else from the
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 LEAF_POINTS = 32
 FIRST_LOOK_LEAVES = 8
 QUERIES_AT_ONCE = 256
+LEAF_VISITS_AT_ONCE = 65_536
 
 # Squared distances that agree to nine decimals are tied.
 TIE_SCALE = 1e9
@@ -87,6 +89,10 @@ class Boxes:
         return rows, parts
 
 
+def _level(squared: np.ndarray) -> np.ndarray:
+    return np.rint(squared * TIE_SCALE)
+
+
 def _with_ties(squared: np.ndarray) -> np.ndarray:
     """Widen squared distances just enough to take in everything that ties with them."""
     return squared * (1 + 1e-12) + 1 / TIE_SCALE
@@ -102,6 +108,15 @@ class _Queries(NamedTuple):
         return _Queries(*(part[rows] for part in self))
 
 
+class _Found(NamedTuple):
+    """The new reach of some queries, and their pairs with points in order of query, distance and point."""
+
+    reach: np.ndarray
+    rows: np.ndarray
+    points: np.ndarray
+    squared: np.ndarray
+
+
 class _Leaves:
     """Points grouped into small leaves, so that a query is compared with few of them."""
 
@@ -135,46 +150,65 @@ class _Leaves:
         squared = self._distances(queries.take(np.repeat(np.arange(count), width)), leaves.ravel())
         return _with_ties(np.partition(squared.reshape(count, -1), k - 1, axis=1)[:, k - 1])
 
-    def search(self, queries: _Queries, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per query its number of neighbours and new reach; then all those points and squared distances."""
+    def search(self, queries: _Queries, k: int) -> Iterator[_Found]:
+        """The k nearest points of each query and all that tie with the k-th, for as many queries at a time as fit."""
         reach = np.minimum(queries.reach, self._first_look(queries, k))
         rows, leaves = self.boxes.within(queries.positions, queries.stretch, reach)
+        if len(rows) > LEAF_VISITS_AT_ONCE and len(reach) > 1:
+            for half in np.array_split(np.arange(len(reach)), 2):
+                yield from self.search(queries.take(half), k)
+            return
         squared = self._distances(queries.take(rows), leaves)
         pair, slot = np.nonzero((squared <= reach[rows, None]) & (squared < np.inf))
-        order = np.lexsort((squared[pair, slot], rows[pair]))
-        pair, slot = pair[order], slot[order]
         rows, points, squared = rows[pair], self.members[leaves[pair], slot], squared[pair, slot]
+        order = np.lexsort((points, _level(squared), rows))
+        rows, points, squared = rows[order], points[order], squared[order]
 
         found = np.bincount(rows, minlength=len(reach))
-        enough = found >= k
-        reach[enough] = _with_ties(squared[(np.cumsum(found) - found)[enough] + k - 1])
-        near = squared <= reach[rows]
-        return np.bincount(rows[near], minlength=len(reach)), reach, points[near], squared[near]
+        kth = np.full(len(reach), np.inf)
+        kth[found >= k] = squared[(np.cumsum(found) - found)[found >= k] + k - 1]
+        near = _level(squared) <= _level(kth)[rows]
+        yield _Found(np.where(found >= k, _with_ties(kth), reach), rows[near], points[near], squared[near])
 
 
 class Cell:
-    """The points of one cell: their ``position`` and ``fold``, and other columns for neighbours to bring along."""
+    """The points of one cell: their ``position`` and ``fold``, and other columns for neighbours to bring along.
 
-    def __init__(self, points: pa.Table) -> None:
-        self._payload = points.drop_columns(["position", "fold"]).combine_chunks()
+    With ``sum_ties``, the points at one distance become one neighbour that brings the sums of those columns. Otherwise
+    ties go to the points that sort first by them. Either way a query gets at most k neighbours.
+    """
+
+    def __init__(self, points: pa.Table, sum_ties: bool) -> None:
+        brought = [name for name in points.column_names if name not in ("position", "fold")]
+        points = points.sort_by([(name, "ascending") for name in brought])
+        self._payload, self._sum_ties = points.select(brought).combine_chunks(), sum_ties
         self._leaves = _Leaves(points) if len(points) else None
 
     def search(self, queries: pa.Table, k: int, fold_stretch: np.ndarray) -> pa.Table:
         """Add to each query its ``neighbours`` within its ``reach``, and shrink that to the k-th of them."""
-        counts, reach = np.zeros(len(queries), dtype=int), queries["reach"].to_numpy()
-        found, squared = np.zeros(0, dtype=int), np.zeros(0)
+        reach, nothing = queries["reach"].to_numpy(), np.zeros(0, dtype=int)
+        answers = [_Found(reach, nothing, nothing, np.zeros(0))]
         if len(queries) and self._leaves:
             folds = queries["fold"].to_numpy()
             asked = _Queries(vectors(queries["position"]), fold_stretch[folds], folds, reach)
             chunks = (asked.take(slice(at, at + QUERIES_AT_ONCE)) for at in range(0, len(folds), QUERIES_AT_ONCE))
-            answers = (self._leaves.search(chunk, k) for chunk in chunks)
-            counts, reach, found, squared = map(np.concatenate, zip(*answers, strict=True))
-
-        brought = (column.take(found).combine_chunks() for column in self._payload.columns)
-        entries = pa.StructArray.from_arrays(
-            [np.rint(squared * TIE_SCALE), *brought, squared],
-            ["level", *self._payload.column_names, "squared_distance"],
-        )
-        neighbours = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), entries)
-        shrunk = queries.set_column(queries.column_names.index("reach"), "reach", [reach])
-        return shrunk.append_column("neighbours", neighbours)
+            answers = (found for chunk in chunks for found in self._leaves.search(chunk, k))
+        reaches, lists = zip(*((found.reach, self._neighbours(found, k)) for found in answers), strict=True)
+        shrunk = queries.set_column(queries.column_names.index("reach"), "reach", [np.concatenate(reaches)])
+        return shrunk.append_column("neighbours", pa.concat_arrays(lists))
+
+    def _neighbours(self, found: _Found, k: int) -> pa.ListArray:
+        rows, levels = found.rows, _level(found.squared)
+        if self._sum_ties:
+            listed = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(levels, prepend=-1) != 0))
+            brought = [
+                pa.array(np.add.reduceat(column.to_numpy()[found.points], listed), column.type)
+                for column in self._payload.columns
+            ]
+        else:
+            listed = np.flatnonzero(np.arange(len(rows)) - np.searchsorted(rows, rows) < k)
+            brought = [column.take(found.points[listed]).combine_chunks() for column in self._payload.columns]
+        names = ["level", *self._payload.column_names, "squared_distance"]
+        entries = pa.StructArray.from_arrays([levels[listed], *brought, found.squared[listed]], names)
+        offsets = np.searchsorted(rows[listed], np.arange(len(found.reach) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)

@@ -7,8 +7,9 @@ Space is cut into cells that hold about equally many points. Then:
 3. The short lists from the cells are merged per query.
 
 A task gets a bounded number of points and of queries: a cell with too many points is split into shards,
-and one that too many queries want is copied. Only points that are known to fit a single cell are
-broadcast, which spares the queries their shuffles.
+and one that too many queries want is copied. A cell answers a query with at most k entries, however many
+points tie. Only points that are known to fit a single cell are broadcast, which spares the queries their
+shuffles and changes no result.
 """
 
 import math
@@ -29,6 +30,8 @@ from epipanel.runtime import concurrently, cores, in_several_parts, materialize,
 cloudpickle.register_pickle_by_value(cell_search)
 
 CELL_POINTS = 65_536
+# The approximate search saves visits to other cells, so it uses small ones, whatever the number of points.
+APPROXIMATE_CELL_POINTS = 2_048
 CELLS_PER_SHARD = 16
 MIN_TASK_QUERIES = 2_000
 MAX_TASK_QUERIES = 50_000
@@ -48,7 +51,7 @@ class PointSet:
 
     Attributes:
         rows: a ``position``, an array of numbers without nulls, and whatever a neighbour should bring along.
-            Rows with equal positions always tie, so merge them beforehand.
+            Rows with equal positions always tie, so it saves time to merge them beforehand.
         dimensions: the length of a position.
         at_most: a number that the rows are known not to exceed.
     """
@@ -63,19 +66,22 @@ def nearest_neighbours(
     points: PointSet,
     k: int,
     *,
+    sum_ties: bool = False,
     fold_stretch: Sequence[Sequence[float]] = (),
     certain: int | None = None,
 ) -> DataFrame:
     """Replace each query's ``position`` by its ``neighbours`` among ``points``, by Euclidean distance.
 
-    The list begins with the ``k`` nearest points and all that tie with the k-th; farther ones may follow.
-    An entry holds ``level`` (equal for tied distances), the point's own columns and ``squared_distance``,
-    and the list is sorted by these.
+    The list begins with the ``k`` nearest points; farther ones may follow. An entry holds ``level`` (equal for
+    tied distances), the point's own columns and ``squared_distance``. The list is sorted, and ties are broken,
+    by these.
 
     Args:
         queries: rows with a ``position``.
         points: where to look.
         k: how many neighbours are wanted.
+        sum_ties: take in all points that tie with the k-th. Those of one cell and level become one entry, which
+            holds the sums of their columns.
         fold_stretch: for cross-validation in one pass. Both sides then have a ``fold`` from 0 up. A query
             ignores the points of its own fold, and stretches the axes by that fold's factors.
         certain: to visit fewer cells, look beyond the home cell only for this many of the nearest. Those are
@@ -91,13 +97,16 @@ def nearest_neighbours(
     payload = "".join(f"{name} {kind}, " for name, kind in held.dtypes if name not in ("position", "fold"))
     search = _Search(
         k,
+        sum_ties,
         np.array([*fold_stretch, np.ones(points.dimensions)]),
         f"neighbours array<struct<level double, {payload}squared_distance double>>",
     )
-    if points.at_most <= CELL_POINTS:
+    if certain:
+        found = search.by_cells(asking, held, certain, APPROXIMATE_CELL_POINTS)
+    elif points.at_most <= CELL_POINTS:
         found = search.by_broadcast(asking, held)
     else:
-        found = search.by_cells(asking, held, certain or k)
+        found = search.by_cells(asking, held, k, CELL_POINTS)
     return found.selectExpr("row.*", "sort_array(neighbours) AS neighbours")
 
 
@@ -120,11 +129,11 @@ class _Cells:
         return cls(points, shards, Boxes(low, high))
 
 
-def _halve(points: DataFrame, count: int) -> Halving:
+def _halve(points: DataFrame, count: int, cell_points: int) -> Halving:
     """Choose the cells from a sample. The sample decides only how even they are, never the result."""
-    if count <= CELL_POINTS:
+    if count <= cell_points:
         return Halving([], [])
-    depth = min(math.ceil(math.log2(count / CELL_POINTS)), MAX_DEPTH)
+    depth = min(math.ceil(math.log2(count / cell_points)), MAX_DEPTH)
     wanted = min(SAMPLE_PER_CELL * 2**depth, MAX_SAMPLE)
     sample = points.select("position").sample(min(1.0, wanted / count), seed=0).toArrow()
     return Halving.fit(vectors(sample["position"]), depth)[0]
@@ -139,26 +148,27 @@ class _Search:
     """One join's settings. Row ``_NO_FOLD`` of ``fold_stretch``, the last, leaves the axes as they are."""
 
     k: int
+    sum_ties: bool
     fold_stretch: np.ndarray
     neighbours_column: str
 
     def by_broadcast(self, asking: DataFrame, points: DataFrame) -> DataFrame:
-        spark, k, fold_stretch = asking.sparkSession, self.k, self.fold_stretch
+        spark, k, sum_ties, fold_stretch = asking.sparkSession, self.k, self.sum_ties, self.fold_stretch
         cell = spark.sparkContext.broadcast(points.toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = Cell(cell.value)
+            held = Cell(cell.value, sum_ties)
             for batch in batches:
                 yield from held.search(pa.table(batch), k, fold_stretch).to_batches()
 
         spread = in_several_parts(asking, cores(spark))
         return spread.mapInArrow(search, f"{asking.schema.toDDL()}, {self.neighbours_column}")
 
-    def by_cells(self, asking: DataFrame, points: DataFrame, certain: int) -> DataFrame:
+    def by_cells(self, asking: DataFrame, points: DataFrame, certain: int, cell_points: int) -> DataFrame:
         spark, fold_stretch = asking.sparkSession, self.fold_stretch
         numbered = asking.withColumn("query_id", F.monotonically_increasing_id())
         points, count = materialize_counted(points)
-        halving = _halve(points, count)
+        halving = _halve(points, count, cell_points)
 
         @F.arrow_udf("int")
         def home_cell(position: pa.Array) -> pa.Array:
@@ -187,7 +197,7 @@ class _Search:
 
     def _visit(self, visits: DataFrame, cells: _Cells) -> DataFrame:
         """Search the ``cell`` of each visit, giving one row per shard of it."""
-        spark, k, fold_stretch = visits.sparkSession, self.k, self.fold_stretch
+        spark, k, sum_ties, fold_stretch = visits.sparkSession, self.k, self.sum_ties, self.fold_stretch
         demand = _count_per_cell(visits)
         per_task = np.clip(sum(demand.values()) / cores(spark), MIN_TASK_QUERIES, MAX_TASK_QUERIES)
         layout, tasks = [], 0
@@ -205,7 +215,7 @@ class _Search:
             return placed.repartitionById(min(max(tasks, 1), MAX_PARTITIONS), "task")
 
         def search(asking: pa.Table, held: pa.Table) -> pa.Table:
-            return Cell(held.drop_columns(["task", "shard"])).search(asking, k, fold_stretch)
+            return Cell(held.drop_columns(["task", "shard"]), sum_ties).search(asking, k, fold_stretch)
 
         visits = by_task(visits, "explode(sequence(0, shards - 1))", "pmod(hash(query_id), copies)")
         points = by_task(cells.points, "pmod(hash(position), shards)", "explode(sequence(0, copies - 1))")

@@ -11,22 +11,26 @@ from epipanel.operators import neighbours
 from epipanel.operators.cell_search import Cell
 from epipanel.operators.neighbours import PointSet, nearest_neighbours
 
-SCHEMA = "id int, position array<double>, fold int"
+SCHEMA = "id bigint, weight bigint, position array<double>, fold int"
 
 
-def true_neighbours(query, points, k, allowed=True, stretch=1.0) -> set[int]:
-    levels = np.where(allowed, np.rint((((points - query) * stretch) ** 2).sum(axis=1) * 1e9), np.inf)
-    return set(np.flatnonzero((levels <= np.sort(levels)[:k][-1]) & (levels < np.inf)).tolist())
+def true_levels(query, points, allowed=True, stretch=1.0) -> np.ndarray:
+    return np.where(allowed, np.rint((((points - query) * stretch) ** 2).sum(axis=1) * 1e9), np.inf)
 
 
-def nearest_listed(entries, k) -> set[int]:
-    cutoff = sorted(entry["level"] for entry in entries)[:k][-1]
-    assert len({entry["id"] for entry in entries}) == len(entries)
-    return {entry["id"] for entry in entries if entry["level"] <= cutoff}
+def true_sums(levels, k) -> tuple[int, int]:
+    """How many points are among the k nearest or tie with the k-th, and the sum of their ids."""
+    near = np.flatnonzero((levels <= np.sort(levels)[:k][-1]) & (levels < np.inf))
+    return len(near), near.sum()
+
+
+def listed_sums(entries, k) -> tuple[int, int]:
+    cutoff = np.repeat([entry["level"] for entry in entries], [entry["weight"] for entry in entries])[:k][-1]
+    return tuple(sum(entry[name] for entry in entries if entry["level"] <= cutoff) for name in ("weight", "id"))
 
 
 def as_rows(table, positions):
-    return table(SCHEMA, [(at, position, at % 3) for at, position in enumerate(positions.tolist())])
+    return table(SCHEMA, [(at, 1, position, at % 3) for at, position in enumerate(positions.tolist())])
 
 
 @pytest.fixture(params=["broadcast", "cells", "sharded cells"])
@@ -57,22 +61,39 @@ def queries(points):
 @pytest.mark.usefixtures("layout")
 def test_finds_the_nearest_and_all_that_tie(table, points, queries):
     held = PointSet(as_rows(table, points).drop("fold"), 3, len(points))
-    found = nearest_neighbours(as_rows(table, queries).drop("fold"), held, 5).collect()
+    found = nearest_neighbours(as_rows(table, queries).drop("fold"), held, 5, sum_ties=True).collect()
     assert sorted(row.id for row in found) == list(range(len(queries)))
     for row in found:
-        assert nearest_listed(row.neighbours, 5) == true_neighbours(queries[row.id], points, 5)
+        assert listed_sums(row.neighbours, 5) == true_sums(true_levels(queries[row.id], points), 5)
         assert row.neighbours == sorted(row.neighbours)
 
 
+@pytest.mark.usefixtures("layout")
+def test_a_listing_gives_ties_to_the_smaller_id(table, points, queries):
+    held = PointSet(as_rows(table, points).drop("fold"), 3, len(points))
+    for row in nearest_neighbours(as_rows(table, queries).drop("fold"), held, 5).collect():
+        expected = np.argsort(true_levels(queries[row.id], points), kind="stable")[:5]
+        assert [entry.id for entry in row.neighbours[:5]] == expected.tolist()
+
+
+@pytest.mark.parametrize("sum_ties", [True, False])
+def test_thousands_of_nearly_equal_points_make_short_lists(table, sum_ties):
+    points = 1 + np.random.default_rng(7).normal(0, 1e-8, (20_000, 3))
+    rows = as_rows(table, points).drop("fold")
+    found = nearest_neighbours(rows.where("id < 300"), PointSet(rows, 3, len(points)), 5, sum_ties=sum_ties).collect()
+    expected = [(sum(range(20_000)), 20_000)] if sum_ties else [(at, 1) for at in range(5)]
+    assert [[(entry.id, entry.weight) for entry in row.neighbours] for row in found] == [expected] * 300
+
+
 @pytest.mark.usefixtures("layout")
 def test_a_fold_searches_the_other_folds_by_its_own_scale(table, points):
     rows, stretch = as_rows(table, points), [[1.0, 1.0, 1.0], [5.0, 0.2, 1.0], [1.0, 0.0, 2.0]]
-    found = nearest_neighbours(rows, PointSet(rows, 3, len(points)), 7, fold_stretch=stretch).collect()
+    found = nearest_neighbours(rows, PointSet(rows, 3, len(points)), 7, sum_ties=True, fold_stretch=stretch).collect()
     assert len(found) == len(points)
     for row in found:
         others = np.arange(len(points)) % 3 != row.fold
-        expected = true_neighbours(points[row.id], points, 7, others, stretch[row.fold])
-        assert nearest_listed(row.neighbours, 7) == expected
+        levels = true_levels(points[row.id], points, others, stretch[row.fold])
+        assert listed_sums(row.neighbours, 7) == true_sums(levels, 7)
 
 
 def test_cells_smaller_than_k_are_no_obstacle(table, points, queries, monkeypatch):
@@ -91,7 +112,7 @@ def test_either_side_may_be_empty(table, points):
 
 
 def test_the_approximate_search_has_its_certain_neighbours_and_misses_few_others(table, points, queries, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_POINTS", 100)
+    monkeypatch.setattr(neighbours, "APPROXIMATE_CELL_POINTS", 100)
     held, hits = PointSet(as_rows(table, points).drop("fold"), 3, len(points)), []
     for row in nearest_neighbours(as_rows(table, queries[200:]).drop("fold"), held, 5, certain=4).collect():
         true = np.sort(((points - queries[200 + row.id]) ** 2).sum(axis=1))
@@ -107,7 +128,11 @@ def test_a_cell_search_is_exact_on_any_small_lattice(data, dimensions, count, k)
     coordinates = st.integers(-4, 4).map(lambda step: step / 3)
     points = data.draw(arrays(float, (count, dimensions), elements=coordinates))
     query = data.draw(arrays(float, dimensions, elements=coordinates))
-    cell = Cell(pa.table({"position": list(points), "fold": [0] * count, "id": range(count)}))
-    asked = pa.table({"position": [query], "fold": [-1], "reach": [np.inf]})
-    [entries] = cell.search(asked, k, np.ones((1, dimensions)))["neighbours"].to_pylist()
-    assert nearest_listed(entries, k) == true_neighbours(query, points, k)
+    held = pa.table({"position": list(points), "fold": [0] * count, "id": range(count), "weight": [1] * count})
+    asked, levels = pa.table({"position": [query], "fold": [-1], "reach": [np.inf]}), true_levels(query, points)
+    summed, listed = (
+        Cell(held, sum_ties).search(asked, k, np.ones((1, dimensions)))["neighbours"][0].as_py()
+        for sum_ties in (True, False)
+    )
+    assert len(summed) <= k and listed_sums(summed, k) == true_sums(levels, k)
+    assert [entry["id"] for entry in listed] == np.argsort(levels, kind="stable")[:k].tolist()
