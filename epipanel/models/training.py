@@ -1,8 +1,10 @@
 """Training rows together with everything that is learnt from them before any model is fitted."""
 
 import math
+import threading
 from collections.abc import Callable, Hashable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,10 +12,13 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.moments import Moments, moments_by
 from epipanel.operators.screening import KEPT, near_zero_variance, screening_verdicts
-from epipanel.runtime import concurrently
+from epipanel.runtime import concurrently, materialize
 
 PILE_ROWS = 100_000
 
+# Rows in fixed order come in parts of about the smaller size until there are so many, and then of up to the larger.
+MIN_PART_ROWS, MAX_PART_ROWS, SMALL_PARTS = 8_000, 500_000, 8
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -42,6 +47,7 @@ class TrainingSet:
     verdicts: dict[str, str]
     moments: Moments
     seed: int
+    _ordering: threading.Lock = field(default_factory=threading.Lock, compare=False, repr=False)
 
     @property
     def features(self) -> list[str]:
@@ -61,6 +67,21 @@ class TrainingSet:
         moments = self.moments.of(self.features if features is None else features)
         return Scaling(list(moments.columns), moments.mean.tolist(), moments.deviation.tolist())
 
+    def in_fixed_order(self) -> DataFrame:
+        """The kept features and the target, in partitions and an order that depend on the rows alone.
+
+        MLlib draws per partition, so this is what lets a seed fix a fit on any cluster. Fits that run side by side
+        share one copy.
+        """
+        with self._ordering:
+            return self._ordered
+
+    @cached_property
+    def _ordered(self) -> DataFrame:
+        parts = max(min(math.ceil(self.size / MIN_PART_ROWS), SMALL_PARTS), math.ceil(self.size / MAX_PART_ROWS))
+        in_order = self.rows.repartition(parts, *self.keys).sortWithinPartitions(*self.keys)
+        return materialize(in_order.select(*self.features, self.target))
+
 
 def random_piles(keys: Sequence[str], rows: int, seed: int) -> tuple[Column, WindowSpec]:
     """Shuffle about ``rows`` rows into piles of bounded size: a row's pile, and a window over it in random order.

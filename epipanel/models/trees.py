@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from epipanel.models.training import TrainingSet, feature_array
 from epipanel.operators.keys import require_columns
-from epipanel.runtime import cores, materialize
 
 TREES = 50
 
-FOREST_DEPTH = 12
+# The most that MLlib allows, which leaves it to the leaf size to end the growth.
+FOREST_DEPTH = 30
+# Splits are chosen among so many quantiles of a feature. With too few, small nodes have none left to be split at.
+FOREST_BINS = 128
 # With at least three rows on either side, no node of five rows or fewer is split.
 FOREST_LEAF_ROWS = 3
 
@@ -30,8 +32,6 @@ LEARNING_RATE = 0.3
 # MLlib has no penalty on leaf values. A least leaf size stands in, so that no leaf learns one backlog.
 BOOSTING_LEAF_ROWS = 10
 
-_MIN_TASK_ROWS = 8_000
-_MAX_TASK_ROWS = 500_000
 _VECTOR = "_features"
 
 
@@ -41,14 +41,7 @@ def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _examples(training: TrainingSet) -> DataFrame:
-    """The training rows in a fixed order, so that a seed fixes the fit.
-
-    Every level of every tree is a Spark job, so small inputs get few tasks and large ones bounded tasks.
-    """
-    worthwhile = min(math.ceil(training.size / _MIN_TASK_ROWS), cores(training.rows.sparkSession))
-    tasks = max(worthwhile, math.ceil(training.size / _MAX_TASK_ROWS))
-    in_order = training.rows.repartition(tasks, *training.keys).sortWithinPartitions(*training.keys)
-    return materialize(_with_vector(in_order, training.features).select(_VECTOR, training.target))
+    return _with_vector(training.in_fixed_order(), training.features)
 
 
 def _shared_settings(training: TrainingSet) -> dict[str, Any]:
@@ -107,12 +100,17 @@ class BoostedModel:
         return cls(trees=GBTRegressionModel.read().session(spark).load(path), **document)
 
 
-def fit_forest(training: TrainingSet) -> ForestModel:
-    """Deep trees on bootstrap samples, each split choosing among a third of the features (Breiman 2001)."""
+def fit_forest(training: TrainingSet, max_depth: int = FOREST_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS) -> ForestModel:
+    """Deep trees on bootstrap samples, each split choosing among a third of the features (Breiman 2001).
+
+    MLlib holds a forest in the memory of one machine, and by default it grows in step with the training rows. For many
+    millions of them, raise ``leaf_rows`` or lower ``max_depth``.
+    """
     forest = RandomForestRegressor(
         numTrees=TREES,
-        maxDepth=FOREST_DEPTH,
-        minInstancesPerNode=FOREST_LEAF_ROWS,
+        maxDepth=max_depth,
+        maxBins=FOREST_BINS,
+        minInstancesPerNode=leaf_rows,
         # MLlib's own "onethird" rounds up.
         featureSubsetStrategy=str(max(len(training.features) // 3, 1)),
         **_shared_settings(training),
