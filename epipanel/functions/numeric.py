@@ -1,6 +1,6 @@
 """Rates, rounding and aggregates that give null, not an error, where they are undefined."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 RATE_BASE = 100_000
@@ -8,6 +8,9 @@ RATE_BASE = 100_000
 # Values that agree to nine decimals count as equal: the rest is noise from the order of summation.
 COMPARISON_SCALE = 1e9
 
+# Values that differ by less than this share of their size are one value, rounded in different ways.
+ROUNDING_NOISE = 1e-13
+
 
 def per_100k(count: Column | str, population: Column | str = "population") -> Column:
     """A count per 100,000 people; null if either is null or nobody lives there."""
@@ -25,9 +28,15 @@ def comparable(value: Column) -> Column:
     return F.rint(value * COMPARISON_SCALE) / COMPARISON_SCALE
 
 
-def varies(value: Column | str) -> Column:
-    """Aggregate: whether there are two different values. A variance can be above 0 by rounding alone."""
-    return F.min(value) < F.max(value)
+def varies(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: whether the values differ by more than rounding. A variance can be above 0 by rounding alone."""
+    low, high = (end(value) if over is None else end(value).over(over) for end in (F.min, F.max))
+    return high - low > ROUNDING_NOISE * F.greatest(F.abs(low), F.abs(high))
+
+
+def exact_mean(name: str) -> Column:
+    """Aggregate: a column's mean under its own name. Unlike ``avg``, it gives equal values back to the last bit."""
+    return F.expr(f"if(min({name}) = max({name}), min({name}), avg({name})) AS {name}")
 
 
 def root_mean_square(value: Column) -> Column:

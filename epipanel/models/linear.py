@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.numeric import varies
 from epipanel.models.training import TrainingSet
 from epipanel.operators.keys import require_columns
 from epipanel.operators.moments import Moments, residual_shares
@@ -105,7 +106,9 @@ def with_group_planes(rows: DataFrame, by: Sequence[str], x: str, z: str, target
         arguments = ", ".join(f"if({train}, {name}, NULL)" for name in columns)
         return F.expr(f"{aggregate}({arguments})").over(Window.partitionBy(*by))
 
+    x_varies, z_varies = (varies(F.expr(f"if({train}, {name}, NULL)"), Window.partitionBy(*by)) for name in (x, z))
     moments = {
+        "_varied": x_varies & z_varies,
         "_n": over_group("count", target),
         "_mean_x": over_group("avg", x),
         "_mean_z": over_group("avg", z),
@@ -116,7 +119,7 @@ def with_group_planes(rows: DataFrame, by: Sequence[str], x: str, z: str, target
         "_xy": over_group("covar_pop", x, target),
         "_zy": over_group("covar_pop", z, target),
     }
-    solvable = f"_n >= 3 AND _xx * _zz > 0 AND _xz * _xz <= {MAX_SQUARED_CORRELATION}D * _xx * _zz"
+    solvable = f"_n >= 3 AND _varied AND _xx * _zz > 0 AND _xz * _xz <= {MAX_SQUARED_CORRELATION}D * _xx * _zz"
     return (
         rows.withColumns(moments)
         .selectExpr("*", f"if({solvable}, _xx * _zz - _xz * _xz, NULL) AS _volume")

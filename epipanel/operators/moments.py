@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from epipanel.functions.numeric import ROUNDING_NOISE
 from epipanel.runtime import summary_table
 
 # Second moments hold about 15 digits of a squared length, so shorter residuals are rounding noise.
@@ -67,7 +68,7 @@ def _sums(columns: Sequence[str], origin: np.ndarray) -> list[Column]:
 def _from_sums(sums: Row, columns: Sequence[str], origin: np.ndarray) -> Moments:
     lowest, highest, offset = np.array(sums.lowest), np.array(sums.highest), np.array(sums.sums) / sums.n
     covariance = symmetric_matrix(sums.products, len(columns)) / sums.n - np.outer(offset, offset)
-    varied = (lowest < highest) & (np.diag(covariance) > 0)
+    varied = (highest - lowest > ROUNDING_NOISE * np.maximum(abs(lowest), abs(highest))) & (np.diag(covariance) > 0)
     return Moments(tuple(columns), sums.n, origin + offset, lowest, highest, covariance * np.outer(varied, varied))
 
 
