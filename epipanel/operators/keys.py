@@ -33,18 +33,24 @@ def _has_hot_key(rows: DataFrame, keys: Sequence[str], count: int) -> bool:
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which one key may hold a large share of ``right``.
 
-    Adaptive execution can split a hot key only on the left of a left join, but on both sides of an
-    inner join. So if there is such a key, the matches come from an inner join and the rest from an
-    anti-join. The hints rule out a broadcast, since Spark underestimates the size of generated rows.
+    Only if there is such a key does it pay for ``splittable_left_join``. The hints rule out a broadcast,
+    since Spark underestimates the size of generated rows.
     """
     keys = list(keys)
     right, count = materialize_counted(right)
     if not _has_hot_key(right, keys, count):
         return left.join(right.hint("merge"), keys, "left")
-    left = materialize(left)
-    matched = left.join(right.hint("merge"), keys)
-    unmatched = left.join(right.select(keys).distinct().hint("merge"), keys, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    return splittable_left_join(materialize(left).hint("merge"), right, keys)
+
+
+def splittable_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which a key may be hot on either side. It reads both sides twice.
+
+    Adaptive execution can split a hot key only on the left of a left join, but on both sides of an
+    inner join. So the matches come from an inner join and the rest from an anti-join.
+    """
+    unmatched = left.join(right.select(*keys).distinct(), list(keys), "left_anti")
+    return left.join(right, list(keys)).unionByName(unmatched, allowMissingColumns=True)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epipanel.operators import keys
+from epipanel.plans.areas import area_years, whole_week_years
 from epipanel.plans.descriptive import with_excess_deaths
 from epipanel.plans.panel import whole_week_panel
 from epipanel.queries.catalog import all_queries
@@ -19,6 +20,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.shuffle.partitions": "32",
 }
@@ -83,3 +85,22 @@ def test_the_death_join_splits_a_hot_key_on_its_right(spark, hot_rows, monkeypat
         joined = keys.left_join_many(areas, hot_rows, ["state"])
         assert "skew=true" in executed_plan(joined)
         assert joined.count() == areas.join(hot_rows, "state", "left").count()
+
+
+@pytest.mark.parametrize("hot_table", ["region_docs", "population_estimates"])
+def test_the_dimension_splits_a_name_that_is_a_third_of_either_table(spark, empty, hot_table):
+    plain = spark.range(0, 6000, numPartitions=8).selectExpr("string(id) AS name", "rand(1) AS noise")
+    hot = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 = 0, '0', string(id)) AS name", "rand(2) AS noise")
+    members, census = (hot if name == hot_table else plain for name in ("region_docs", "population_estimates"))
+    given = {
+        "region_docs": members.selectExpr("'1' AS region", "string(noise) AS region_name", "array(name) AS states"),
+        "population_estimates": census.selectExpr("name", "noise AS popestimate2020", "noise AS popestimate2021"),
+        "area_codes": spark.range(9000).selectExpr("string(id) AS name", "hex(id) AS code"),
+    }
+    inputs = Inputs(lambda name: given.get(name) or Inputs.from_parquet(spark, empty).table(name))
+    with settings(spark, AS_IF_LARGE):
+        years = area_years(inputs)
+        plan = executed_plan(years)
+        assert re.search(r"skew=true\) \[state_full.*Inner", plan) and not re.search(r"\[state_full.*LeftOuter", plan)
+        assert years.where("state_full = '0'").count() == 2 * 3000 + 2
+        assert whole_week_years(inputs).count() == 4 * members.select("name").distinct().count()
