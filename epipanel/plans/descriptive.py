@@ -6,15 +6,17 @@ Every function takes a panel, built from the feeds or adopted with ``panel_from_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.calendar import epi_year, midweek, month_start, week_ending
+from epipanel.functions.calendar import epi_year, midweek, month_start
 from epipanel.functions.numeric import per_100k
+from epipanel.operators.backlogs import spread_backlogs
 from epipanel.operators.baseline import seasonal_baseline, with_excess
 from epipanel.operators.keys import join_matching_nulls
-from epipanel.operators.loess import loess
+from epipanel.operators.loess import loess, loess_at_dates
 from epipanel.operators.moments import correlation_matrix
 from epipanel.operators.order_statistics import QUARTILES, with_descending_rank
 from epipanel.operators.waves import with_waves
 from epipanel.operators.weeks import explode_weeks
+from epipanel.runtime import materialize
 from epipanel.study import DEFAULT_STUDY, Study
 
 # Each outcome's count in the panel, and the name of its rate per 100,000 people.
@@ -34,6 +36,9 @@ CORRELATED = (
 # An approximate quartile is off by at most one in this many ranks.
 QUARTILE_ACCURACY = 500
 
+# Waves are found on trends that take in fifteen weeks to either side.
+WAVE_REACH_DAYS = 110
+
 
 def outcome_rates(panel: DataFrame) -> DataFrame:
     """Three rows per panel row: each ``outcome`` with its ``number`` and its ``rate`` per 100,000."""
@@ -41,6 +46,13 @@ def outcome_rates(panel: DataFrame) -> DataFrame:
     return long.withColumn("rate", per_100k("number")).drop("population")
 
 
+def without_backlogs(panel: DataFrame) -> DataFrame:
+    """Per area, week and outcome the largest count ``reported``, and as ``adjusted`` for a reporting ``backlog``."""
+    weekly = panel.groupBy("state_full", "week_end").agg(*(F.max(name).alias(name) for name in OUTCOMES))
+    long = weekly.unpivot(["state_full", "week_end"], list(OUTCOMES), "outcome", "reported")
+    return spread_backlogs(long, ["state_full", "outcome"], "reported")
+
+
 def outcome_trends(panel: DataFrame) -> DataFrame:
     """The smoothed rate of each outcome and region, pooling the region's areas without weights."""
     return loess(outcome_rates(panel), ["outcome", "region_name"], "week_end", "rate")
@@ -70,29 +82,26 @@ def rate_quartiles(panel: DataFrame) -> DataFrame:
     return summary.selectExpr(*keys, "n", "lowest", *quartiles, "highest")
 
 
-def waves(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def waves(panel: DataFrame) -> DataFrame:
     """Each region's weeks divided into consecutive waves, with when and how high each outcome peaked.
 
     The three smoothed rates are each scaled to their own maximum and averaged into one intensity, so a
-    wave counts whether it shows most in cases, in admissions or in deaths.
+    wave counts whether it shows most in cases, in admissions or in deaths. The waves run without a gap from
+    the region's first week to its last. A region too short or too quiet to have a peak is a single wave.
     """
-    weeks = (study.last_week - study.first_week).days // 7 + 1
-    trends = loess(outcome_rates(panel), ["region_name", "outcome"], "week_end", "rate", points=max(weeks, 2))
-    levels = trends.where("trend IS NOT NULL").select(
-        "region_name",
-        "outcome",
-        week_ending(F.expr("date_from_unix_date(int(rint(day)) - 3)")).alias("week_end"),
-        F.expr("greatest(trend, 0D) AS rate"),
-    )
+    trends = loess_at_dates(outcome_rates(panel), ["region_name", "outcome"], "week_end", "rate", WAVE_REACH_DAYS)
     top = F.max("rate").over(Window.partitionBy("region_name", "outcome"))
-    weekly = (
-        levels.withColumn("share", F.coalesce(F.try_divide("rate", top), F.lit(0.0)))
+    weekly = materialize(
+        trends.withColumn("rate", F.expr("if(trend < 0, 0D, trend)"))
+        .withColumn("share", F.when(F.col("rate") == 0, 0.0).otherwise(F.try_divide("rate", top)))
         .groupBy("region_name", "week_end")
         .agg(
-            F.avg("share").alias("intensity"),
+            F.zeroifnull(F.avg("share")).alias("intensity"),
             *(F.expr(f"avg(if(outcome = '{outcome}', rate, NULL)) AS {rate}") for outcome, rate in OUTCOMES.items()),
         )
     )
+    numbers = with_waves(weekly, ["region_name"], "week_end", "intensity").select("region_name", "week_end", "wave")
+    numbered = join_matching_nulls(weekly, numbers, ["region_name", "week_end"], "left").fillna({"wave": 1})
 
     def peak_week(height: str) -> Column:
         return F.expr(f"min(if({height} IS NULL, NULL, struct(-{height}, week_end))).week_end")
@@ -102,18 +111,16 @@ def waves(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         for outcome, rate in OUTCOMES.items()
         for column in (peak_week(rate).alias(f"{outcome}_peak_week"), F.max(rate).alias(f"peak_{rate}"))
     ]
-    return (
-        with_waves(weekly, ["region_name"], "week_end", "intensity")
-        .groupBy("region_name", "wave")
-        .agg(
-            F.min("week_end").alias("start_week"),
-            peak_week("intensity").alias("peak_week"),
-            F.max("week_end").alias("end_week"),
-            F.expr("int(datediff(max(week_end), min(week_end)) / 7) + 1 AS weeks"),
-            F.max("intensity").alias("peak_intensity"),
-            *peaks,
-        )
+    spans = numbered.groupBy("region_name", "wave").agg(
+        F.min("week_end").alias("start_week"),
+        peak_week("intensity").alias("peak_week"),
+        F.max("week_end").alias("end_week"),
+        F.max("intensity").alias("peak_intensity"),
+        *peaks,
     )
+    next_start = F.lead("start_week").over(Window.partitionBy("region_name").orderBy("wave"))
+    closed = spans.withColumn("end_week", F.coalesce(F.date_sub(next_start, 7), "end_week"))
+    return closed.withColumn("weeks", F.expr("int(datediff(end_week, start_week) / 7) + 1"))
 
 
 def _outcome_totals(rows: DataFrame, *by: str) -> DataFrame:
@@ -138,10 +145,10 @@ def virulence_by_year(panel: DataFrame) -> DataFrame:
     return _with_virulence(_outcome_totals(panel, "region_name", "epi_year"), "epi_year", "vs_previous_year")
 
 
-def virulence_by_wave(panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def virulence_by_wave(panel: DataFrame) -> DataFrame:
     """The same per wave. A wave keeps its deaths with its cases, which New Year parts every winter."""
     keys = ["region_name", "wave", "start_week", "end_week"]
-    wave_weeks = explode_weeks(waves(panel, study).select(keys), F.col("start_week"), F.col("end_week"))
+    wave_weeks = explode_weeks(waves(panel).select(keys), F.col("start_week"), F.col("end_week"))
     weekly = _outcome_totals(panel, "region_name", "week_end")
     totals = _outcome_totals(join_matching_nulls(weekly, wave_weeks, ["region_name", "week_end"]), *keys)
     return _with_virulence(totals, "wave", "vs_previous_wave")

@@ -127,3 +127,23 @@ SELECT ['region_month', 'region', 'month', 'all'][grouping(region_name, month_st
 FROM (SELECT *, date_trunc('month', week_end - 3)::DATE AS month_start FROM ({KEYED_AREA_WEEKS}))
 WHERE population > 0 AND cases + new_hosp + covid_deaths IS NOT NULL
 GROUP BY CUBE (region_name, month_start) HAVING count(*) > 0"""
+
+BACKLOG_REPAIR = """
+WITH weeks AS (
+    SELECT state_full, week_end, outcome, max(number) FILTER (NOT isnan(number)) AS reported
+    FROM (
+        SELECT state_full, week_end, unnest(['cases', 'new_hosp', 'covid_deaths']) AS outcome,
+               unnest([cases, new_hosp, covid_deaths]) AS number
+        FROM area_weeks)
+    GROUP BY ALL),
+counted AS (
+    SELECT *, count(*) FILTER (reported = 0) OVER (PARTITION BY state_full, outcome ORDER BY week_end) AS zeros
+    FROM weeks),
+backlogs AS (
+    SELECT state_full, outcome, b.week_end AS before, c.week_end AS closing, c.zeros - b.zeros AS k, c.reported AS total
+    FROM counted b JOIN counted c USING (state_full, outcome)
+    WHERE k >= 1 AND closing - before = 7 * (k + 1) AND b.reported >= 10 AND total > b.reported * (1 + k / 2))
+SELECT w.*, coalesce(total / (k + 1), reported) AS adjusted, k IS NOT NULL AS backlog
+FROM weeks w
+LEFT JOIN backlogs b
+    ON b.state_full = w.state_full AND b.outcome = w.outcome AND w.week_end > b.before AND w.week_end <= b.closing"""
