@@ -1,5 +1,7 @@
 """Headed CSV: the census download, and the panel hand-off between jobs."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,23 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return nan_to_null(reader.csv(path))
 
 
+def _header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the wide census file. Every row has a name, so one that reads as missing is the text itself."""
-    return read_csv(spark, path, schemas.POPULATION_ESTIMATES).fillna({"name": MISSING})
+    """Read the ``name`` and every ``popestimate<year>`` of a census file, in whatever case and among whatever columns.
+
+    Every row has a name, so one that reads as missing is the text itself.
+    """
+    header = _header(spark, path)
+    names = [column for column in header if column.lower() == "name"]
+    years = [column for column in header if re.fullmatch(rf"{schemas.ESTIMATE_PREFIX}\d{{4}}", column.lower())]
+    if not names or not years:
+        raise ValueError(f"{path} is not a census file: it needs a name and yearly estimates, but has {header}")
+    schema = ", ".join(f"`{column}` {'double' if column in years else 'string'}" for column in header)
+    wanted = (F.col(column).alias(column.lower()) for column in (*names, *years))
+    return read_csv(spark, path, schema).select(*wanted).fillna({"name": MISSING})
 
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:
@@ -51,6 +67,6 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def check_panel_header(spark: SparkSession, path: str) -> None:
     """Fail before any long job starts if the export at ``path`` does not have the panel's columns."""
-    found = spark.read.options(**_DIALECT).csv(path).columns
+    found = _header(spark, path)
     if found != schemas.PANEL_COLUMNS:
         raise ValueError(f"{path} is not a panel export: expected columns {schemas.PANEL_COLUMNS}, found {found}")
