@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import quarter_start
 from epipanel.plans.records import typed_records
-from epipanel.runtime import in_several_parts
+from epipanel.runtime import in_several_parts, temporary_folder
 from epipanel.sources.feeds import HOSPITAL
 from epipanel.sources.reports import write_report
-from epipanel.sources.stored_table import Load, StoredTable
+from epipanel.sources.stored_table import Load, StoredTable, content_mark
 from epipanel.sources.tables import read_table
 
 KEY = ["jurisdiction", "site_id", "day"]
@@ -22,7 +22,7 @@ _SCHEMA = (
 
 def current_reports_table(spark: SparkSession, output: str) -> StoredTable:
     """The table that ``upsert_hospital_reports`` keeps under ``output``."""
-    return StoredTable(spark, f"{output}/current", _SCHEMA, "quarter")
+    return StoredTable(spark, f"{output}/current", _SCHEMA, "quarter", _latest)
 
 
 def _latest(reports: DataFrame) -> DataFrame:
@@ -58,19 +58,24 @@ def apply_load(table: StoredTable, load: Load, reports: DataFrame) -> None:
         F.col("received_at").alias("first_received_at"),
         quarter_start("day").alias("quarter"),
     )
-    table.merge(load, changes, lambda stored, new: _latest(stored.unionByName(new)))
+    table.merge(load, changes)
 
 
 def upsert_hospital_reports(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Apply the hospital feed to ``<output>/current`` in one load per year of arrival, and return that table.
 
-    One pass divides the feed into ``<output>/loads``, where records without a full key stay set aside. A
-    run skips the years that are already applied, unless they have gained records since, so after a stop
-    it goes on with the unfinished one.
+    A load is known by its content. One that equals the last of its year is skipped, so after a stop the job goes on
+    with the unfinished one. Any other is applied, which does no harm if its records are there already. Records without
+    a full key are set aside in ``<output>/unkeyed``, in a folder for each different delivery.
     """
-    reports = labelled_reports(in_several_parts(read_table(spark, tables, HOSPITAL.name)))
-    loads = write_report(reports, f"{output}/loads", partition_by=["load"]).where(F.col("load") != UNKEYED)
     table = current_reports_table(spark, output)
-    for year, records in sorted(loads.groupBy("load").count().collect()):
-        apply_load(table, Load(f"received_in_{year}", records), loads.where(F.col("load") == year))
+    reports = labelled_reports(in_several_parts(read_table(spark, tables, HOSPITAL.name)))
+    with temporary_folder(spark, "hospital-loads") as divided:
+        loads = write_report(reports, f"{divided}/loads", partition_by=["load"])
+        for name, mark in sorted(loads.groupBy("load").agg(content_mark(loads)).collect()):
+            rows = loads.where(F.col("load") == name).drop("load")
+            if name == UNKEYED:
+                write_report(rows, f"{output}/{UNKEYED}/delivery={mark}")
+            else:
+                apply_load(table, Load(f"received_in_{name}", mark), rows)
     return table.read().drop("quarter")

@@ -6,21 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.reshape import stack
-from epipanel.plans.areas import whole_week_grid
-from epipanel.plans.panel import TALLY_SCHEMA, add_tallies, contributions, panel_from_tallies, tally, with_empty_tallies
-from epipanel.runtime import materialize
-from epipanel.sources.reports import write_report
+from epipanel.plans.areas import whole_week_grid, whole_week_years
+from epipanel.plans.panel import TALLY_SCHEMA, combine_tallies, contributions, panel_changes, panel_from_tallies
 from epipanel.sources.stored_table import Load, StoredTable
 from epipanel.sources.tables import Inputs
 from epipanel.study import DEFAULT_STUDY, Study
 
+REFRESHED_SCHEMA = f"{TALLY_SCHEMA}, inserted_by int, updated_by int"
+
 _SOURCE = "received_before"
 _LOAD_FORMAT = "%Y%m%d"
 
 
 def refreshed_table(spark: SparkSession, path: str) -> StoredTable:
     """The panel's tallies, each row with the loads that inserted it and that last brought it records."""
-    return StoredTable(spark, path, f"{TALLY_SCHEMA}, inserted_by int, updated_by int", "epi_year")
+    return StoredTable(spark, path, REFRESHED_SCHEMA, "epi_year", combine_tallies)
 
 
 def _landed_before(day: date) -> Column:
@@ -32,32 +32,24 @@ def refresh_panel(
 ) -> DataFrame:
     """Merge the records received, and add the weeks ended, between the previous refresh and ``until``.
 
-    Only those records are parsed, and only the epi-years that they fall in are rewritten. A refresh that is
+    Only those records are parsed, and only their area-weeks and the new ones are written. A refresh that is
     already recorded does nothing, and one that stops half way leaves the previous table, so it is always
     safe to run again. Stored weeks keep their areas: other areas or another study take a new ``output``.
     """
     table, load = refreshed_table(spark, output), Load(_SOURCE, int(until.strftime(_LOAD_FORMAT)))
-    manifest = table.manifest()
-    if manifest.includes(load):
+    previous = table.manifest().loads.get(_SOURCE, 0)
+    if load.mark <= previous:
         return read_refreshed_panel(spark, output)
 
     inputs, week_end = Inputs.from_parquet(spark, tables), F.col("week_end")
-    records = contributions(inputs.feeds()).where(_landed_before(until))
+    records = contributions(inputs.feeds(), study).where(_landed_before(until))
     new_rows = whole_week_grid(inputs, study).where(week_end < until)
-    if previous := manifest.loads.get(_SOURCE):
+    if previous:
         since = datetime.strptime(str(previous), _LOAD_FORMAT).date()
-        records = stack([records.where(~_landed_before(since)), spark.read.parquet(f"{output}/waiting/{previous}")])
-        new_rows = new_rows.where(week_end >= since)
-    history = {"inserted_by": F.lit(load.sequence), "updated_by": F.lit(None).cast("int")}
-
-    def combine(stored: DataFrame, due: DataFrame) -> DataFrame:
-        merged = add_tallies(stored.unionByName(with_empty_tallies(new_rows).withColumns(history)), due)
-        return merged.withColumn("updated_by", F.expr(f"if(matched, {load.sequence}, updated_by)"))
-
-    # A record can land before its week has ended. Its tally then waits for the load that adds the week.
-    tallies = materialize(tally(records))
-    write_report(tallies.where(week_end >= until), f"{output}/waiting/{load.sequence}")
-    table.merge(load, tallies.where(week_end < until), combine)
+        records, new_rows = records.where(~_landed_before(since)), new_rows.where(week_end >= since)
+    changes = panel_changes(records, whole_week_years(inputs, study), study)
+    mark = F.lit(load.mark)
+    table.merge(load, stack([new_rows.withColumn("inserted_by", mark), changes.withColumn("updated_by", mark)]))
     return read_refreshed_panel(spark, output)
 
 

@@ -1,7 +1,8 @@
 """The models under comparison, and a folder in which fitted ones are kept for later runs."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
@@ -22,26 +23,48 @@ DETERMINISTIC_MODELS: Mapping[str, Fitter] = {"LM": fit_linear, "KNN5": fit_knn}
 _KINDS = {kind.__name__: kind for kind in (LinearModel, NeighbourModel, ForestModel, BoostedModel)}
 
 
-def save_models(spark: SparkSession, models: Mapping[str, Model], path: str) -> None:
-    """Save ``models`` as the newest release at ``path``. Until all are written, the previous one stays."""
+@dataclass(frozen=True)
+class Release:
+    """Fitted models by name, and what they were trained on: ``n_train`` rows of one ``frequency``.
+
+    ``features`` are all that were offered, and so all that a row must have to be scored; a model may use fewer.
+    """
+
+    models: Mapping[str, Model]
+    frequency: str
+    target: str
+    features: tuple[str, ...]
+    n_train: int
+
+
+def save_models(spark: SparkSession, release: Release, path: str) -> None:
+    """Save ``release`` as the newest at ``path``. Until all its models are written, the previous one stays."""
     releases, fit = Folder(spark, f"{path}/releases"), f"fits/{uuid.uuid4().hex}"
 
     def save(name: str) -> dict[str, Any]:
-        folder, model = f"{fit}/{name}", models[name]
+        folder, model = f"{fit}/{name}", release.models[name]
         document = model.save(f"{path}/{folder}")
         return {"name": name, "kind": type(model).__name__, "folder": folder, "document": document}
 
     version, _ = releases.newest_version()
-    releases.publish_version(version + 1, concurrently(spark, [partial(save, name) for name in models]))
+    saved = concurrently(spark, [partial(save, name) for name in release.models])
+    releases.publish_version(version + 1, vars(release) | {"models": saved})
+
 
+def load_models(spark: SparkSession, path: str, frequency: str, names: Collection[str] | None = None) -> Release:
+    """The newest release at ``path``, with all its models or only those in ``names``.
 
-def load_models(spark: SparkSession, path: str) -> dict[str, Model]:
-    """The models of the newest release at ``path``, by name."""
-    _, release = Folder(spark, f"{path}/releases").newest_version()
-    if release is None:
+    It must have been trained at ``frequency``: a weekly model would score months without complaint, but wrongly.
+    """
+    _, saved = Folder(spark, f"{path}/releases").newest_version()
+    if saved is None:
         raise FileNotFoundError(f"no models have been saved at {path}")
+    if saved["frequency"] != frequency:
+        raise ValueError(f"the models at {path} are {saved['frequency']}, but {frequency} ones are needed")
 
     def load(entry: dict[str, Any]) -> tuple[str, Model]:
         return entry["name"], _KINDS[entry["kind"]].load(spark, f"{path}/{entry['folder']}", entry["document"])
 
-    return dict(concurrently(spark, [partial(load, entry) for entry in release]))
+    wanted = [entry for entry in saved["models"] if names is None or entry["name"] in names]
+    models = dict(concurrently(spark, [partial(load, entry) for entry in wanted]))
+    return Release(models, frequency, saved["target"], tuple(saved["features"]), saved["n_train"])

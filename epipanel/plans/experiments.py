@@ -12,7 +12,7 @@ from epipanel.models.registry import MODELS
 from epipanel.models.training import Fitter, TrainingSet, training_sets
 from epipanel.operators.metrics import regression_metrics
 from epipanel.operators.reshape import stack_labelled
-from epipanel.plans.features import FEATURES, FREQUENCIES, TARGET, temporal_split
+from epipanel.plans.features import DEATH_RATE, FREQUENCIES, Variables, temporal_split
 from epipanel.runtime import concurrently, materialize, summary_table
 from epipanel.study import DEFAULT_STUDY, Study
 
@@ -51,22 +51,28 @@ class Experiment:
         splits: complete rows with ``label``, ``split`` ('train' or 'test'), the keys, features and target.
     """
 
-    def __init__(self, splits: DataFrame, label: str, seed: int = DEFAULT_STUDY.seed) -> None:
+    def __init__(
+        self, splits: DataFrame, label: str, seed: int = DEFAULT_STUDY.seed, variables: Variables = DEATH_RATE
+    ) -> None:
         self.spark, self.label = splits.sparkSession, label
         self.splits = materialize(splits)
-        sets = training_sets(self.splits.where("split = 'train'"), label, KEYS, FEATURES, TARGET, seed)
-        tests = self.splits.where("split = 'test'")
+        trains, tests = self.splits.where("split = 'train'"), self.splits.where("split = 'test'")
+        sets = training_sets(trains, label, KEYS, variables.features, variables.target, seed)
         self.trials = {
-            key: Trial(training, tests.where(F.col(label) == key).select(*KEYS, *training.features, TARGET))
+            key: Trial(training, tests.where(F.col(label) == key).select(*KEYS, *training.features, training.target))
             for key, training in sets.items()
         }
 
     @classmethod
     def by_frequency(
-        cls, panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES, study: Study = DEFAULT_STUDY
+        cls,
+        panel: DataFrame,
+        frequencies: Iterable[str] = FREQUENCIES,
+        study: Study = DEFAULT_STUDY,
+        variables: Variables = DEATH_RATE,
     ) -> "Experiment":
         """The study's main experiment: per frequency, learn from the training year and test on the next."""
-        return cls(temporal_split(panel, frequencies, study), "frequency", seed=study.seed)
+        return cls(temporal_split(panel, frequencies, study, variables), "frequency", study.seed, variables)
 
     def _labelled(self, schema: str) -> str:
         return f"{self.label} {dict(self.splits.dtypes)[self.label]}, {schema}"

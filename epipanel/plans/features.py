@@ -1,32 +1,34 @@
 """From a panel to model tables: per-capita features, monthly and weekly means, and the split by year."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.calendar import in_epi_years
-from epipanel.functions.numeric import pearson, per_100k
+from epipanel.functions.numeric import exact_mean, pearson, per_100k
 from epipanel.operators.clustering import kmeans_clusters
 from epipanel.operators.weeks import lag_name, with_lags
-from epipanel.plans.descriptive import OUTCOMES
+from epipanel.plans.descriptive import OUTCOMES, with_excess_deaths
+from epipanel.sources.feeds import MEASURE_NAMES
 from epipanel.study import DEFAULT_STUDY, Study
 
 # The model inputs in the order in which screening considers them, and what they are to predict.
 FEATURES = ("cases100k", "hosp100k", "vacc_pct", "boost_pct", "icu_hosp", "booster")
 TARGET = "deaths100k"
 
-# The panel columns that these are made from.
-PANEL_INPUTS = (
-    "state",
-    "week_end",
-    "population",
-    *OUTCOMES,
-    "series_complete_pct",
-    "bivalent_booster_pct",
-    "icu_hosp",
-    "booster",
-)
+# What a model can use besides the panel's own measures: these counts per 100,000 people, and these coverages.
+RATES = {
+    **{rate: count for count, rate in OUTCOMES.items()},
+    "beds100k": "total_hosp",
+    "icu100k": "icu_hosp",
+    "ward100k": "total_hosp - icu_hosp",
+    "all_deaths100k": "total_deaths",
+    "excess100k": "excess_deaths",
+}
+COVERAGES = {"vacc_pct": "series_complete_pct", "boost_pct": "bivalent_booster_pct"}
+VARIABLE_NAMES = (*RATES, *COVERAGES, *MEASURE_NAMES, "population")
 
 # The rates that rise before deaths do.
 SIGNALS = ("cases100k", "hosp100k")
@@ -38,13 +40,43 @@ MONTHLY, WEEKLY = "Monthly", "Weekly"
 PERIODS = {MONTHLY: "month", WEEKLY: "epi_week"}
 FREQUENCIES = tuple(PERIODS)
 
+_ROW_KEYS = ("state", "week_end", "epi_year", "epi_week", "month")
 
-def per_capita_features(panel: DataFrame) -> DataFrame:
-    """The features and target of every panel row. Unknown coverage counts as 0."""
-    rates = {rate: per_100k(outcome) for outcome, rate in OUTCOMES.items()}
-    coverage = {"vacc_pct": F.zeroifnull("series_complete_pct"), "boost_pct": F.zeroifnull("bivalent_booster_pct")}
-    keys = ["state", "week_end", "epi_year", "epi_week", "month"]
-    return panel.withColumns(rates | coverage).selectExpr(*keys, *FEATURES, TARGET)
+
+@dataclass(frozen=True)
+class Variables:
+    """What is predicted, and from what. Of features that depend on each other, screening keeps the earlier."""
+
+    target: str = TARGET
+    features: Sequence[str] = FEATURES
+
+    def __post_init__(self) -> None:
+        if unknown := [name for name in self.names if name not in VARIABLE_NAMES]:
+            raise ValueError(f"unknown variable(s) {', '.join(unknown)}; choose from {', '.join(VARIABLE_NAMES)}")
+        if not self.features or len(set(self.names)) < len(self.names):
+            raise ValueError("there must be at least one feature, each named once and none of them the target")
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (*self.features, self.target)
+
+    def with_sources(self, panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+        """The whole panel with its excess deaths if they are needed. They depend on weeks long before any model's."""
+        return with_excess_deaths(panel, study=study) if "excess100k" in self.names else panel
+
+
+DEATH_RATE = Variables()
+
+
+def _variable(name: str) -> Column:
+    if name in RATES:
+        return per_100k(F.expr(RATES[name])).alias(name)
+    return F.zeroifnull(COVERAGES[name]).alias(name) if name in COVERAGES else F.col(name)
+
+
+def per_capita_features(panel: DataFrame, variables: Variables = DEATH_RATE, extra: Sequence[str] = ()) -> DataFrame:
+    """The features and target of every panel row, and any ``extra`` columns. Unknown coverage counts as 0."""
+    return panel.select(*_ROW_KEYS, *map(_variable, variables.names), *extra)
 
 
 def resample(features: DataFrame, frequencies: Iterable[str] = FREQUENCIES) -> DataFrame:
@@ -56,29 +88,34 @@ def resample(features: DataFrame, frequencies: Iterable[str] = FREQUENCIES) -> D
     return (
         features.selectExpr("*", f"inline(array({periods}))")
         .groupBy("frequency", "state", "epi_year", "period")
-        .agg(F.count("*").alias("n"), *(F.expr(f"avg({name}) AS {name}") for name in (*FEATURES, TARGET)))
+        .agg(F.count("*").alias("n"), *(exact_mean(name) for name in features.columns if name not in _ROW_KEYS))
     )
 
 
-def model_table(panel: DataFrame, frequency: str) -> DataFrame:
+def model_table(panel: DataFrame, frequency: str, variables: Variables = DEATH_RATE) -> DataFrame:
     """One frequency's means, with the period under its own name."""
-    means = resample(per_capita_features(panel), [frequency])
+    means = resample(per_capita_features(panel, variables), [frequency])
     return means.drop("frequency").withColumnRenamed("period", PERIODS[frequency])
 
 
-def complete_periods(panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES) -> DataFrame:
+def complete_periods(
+    panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES, variables: Variables = DEATH_RATE
+) -> DataFrame:
     """The resampled rows that have a state, every feature and the target."""
-    return resample(per_capita_features(panel.where("state IS NOT NULL")), frequencies).drop("n").dropna()
+    return resample(per_capita_features(panel.where("state IS NOT NULL"), variables), frequencies).drop("n").dropna()
 
 
 def temporal_split(
-    panel: DataFrame, frequencies: Iterable[str] = FREQUENCIES, study: Study = DEFAULT_STUDY
+    panel: DataFrame,
+    frequencies: Iterable[str] = FREQUENCIES,
+    study: Study = DEFAULT_STUDY,
+    variables: Variables = DEATH_RATE,
 ) -> DataFrame:
     """The complete periods of the training year and of the test year, told apart by ``split``."""
     in_train, in_test = (in_epi_years("week_end", year, year) for year in (study.train_year, study.test_year))
     split = f"if(epi_year = {study.train_year}, 'train', 'test') AS split"
-    periods = complete_periods(panel.where(in_train | in_test), frequencies)
-    return periods.selectExpr("frequency", split, "state", "period", *FEATURES, TARGET)
+    periods = complete_periods(variables.with_sources(panel, study).where(in_train | in_test), frequencies, variables)
+    return periods.selectExpr("frequency", split, "state", "period", *variables.names)
 
 
 def weeks_with_lagged_signals(panel: DataFrame, lags: Sequence[int]) -> DataFrame:
@@ -86,7 +123,7 @@ def weeks_with_lagged_signals(panel: DataFrame, lags: Sequence[int]) -> DataFram
     weekly = (
         per_capita_features(panel.where("state IS NOT NULL"))
         .groupBy("state", "week_end", "epi_year", "epi_week")
-        .agg(*(F.avg(name).alias(name) for name in (*SIGNALS, TARGET)))
+        .agg(*(exact_mean(name) for name in (*SIGNALS, TARGET)))
     )
     return with_lags(weekly, ["state"], SIGNALS, lags)
 

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from epipanel.functions.calendar import calendar_keys, epi_year, week_ending
 from epipanel.functions.numeric import per_100k
@@ -50,7 +51,7 @@ def reported_week_panel(inputs: Inputs, study: Study = DEFAULT_STUDY) -> DataFra
     """The grid with the four feeds attached by area, epi-year, epi-week and month; gaps become 0."""
     grid = weekly_grid(panel_area_years(inputs, study), study)
     totals = reported_week_totals(inputs.feeds([CASES, HOSPITAL, VACCINES]))
-    deaths = conformed_deaths(inputs.table(DEATHS.name))
+    deaths = conformed_deaths(inputs.table(DEATHS.name), study=study)
     joined = left_join_many(_attach(grid, totals, ["state", *PERIOD_KEYS]), deaths, ["state_full", *PERIOD_KEYS])
     return _with_death_rate(joined.fillna(0.0, subset=["population", *MEASURE_NAMES]))
 
@@ -68,20 +69,21 @@ def _tally_kinds(measures: Iterable[Measure]) -> dict[str, str]:
 TALLIES = _tally_kinds(MEASURES)
 TALLY_SCHEMA = ", ".join([GRID, *(f"{name} double" for name in TALLIES)])
 
+_AREA_KEYS = ["state_full", "state"]
 _TALLIES_BY_AREA_KEY = {
     key: _tally_kinds(measure for feed in FEEDS if feed.area_key == key for measure in feed.measures)
-    for key in ("state_full", "state")
+    for key in _AREA_KEYS
 }
 _MEANS = [measure.name for measure in MEASURES if measure.combine == "mean"]
 
 
-def contributions(feeds: RawFeeds) -> DataFrame:
+def contributions(feeds: RawFeeds, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The counted records of all feeds in one table, each with the ``week_end`` of its date.
 
     ``area_key`` says which panel column a record's ``area`` is to match.
     """
     records = stack(
-        counted_records(raw, feed).select(
+        counted_records(raw, feed, study).select(
             F.lit(feed.area_key).alias("area_key"),
             "area",
             week_ending("day").alias("week_end"),
@@ -93,10 +95,29 @@ def contributions(feeds: RawFeeds) -> DataFrame:
     return records.withColumns({f"{name}_readings": F.isnotnull(name).cast("double") for name in _MEANS})
 
 
-def tally(records: DataFrame) -> DataFrame:
-    """Reduce ``contributions`` to one row of tallies per area key, area and week, with the week's ``epi_year``."""
+def tally(records: DataFrame, *by: str) -> DataFrame:
+    """Reduce ``contributions`` to one row of tallies per area key, area, week and any further columns ``by``."""
     totals = (F.expr(f"{kind}({name}) AS {name}") for name, kind in TALLIES.items())
-    return records.groupBy("area_key", "area", "week_end").agg(*totals).withColumn("epi_year", epi_year("week_end"))
+    return records.groupBy("area_key", "area", "week_end", *by).agg(*totals)
+
+
+def panel_changes(records: DataFrame, years: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """What ``contributions`` add to a stored panel: tallies under its key, to be merged by ``combine_tallies``.
+
+    ``years`` gives each area's code per epi-year. The panel itself is not needed, so this costs what the records do.
+    """
+    tallies = tally(records.where(F.col("week_end").between(study.first_week, study.last_week)))
+    areas = years.selectExpr("*", "state_full AS name").unpivot(["name", "epi_year"], _AREA_KEYS, "area_key", "area")
+    placed = tallies.withColumn("epi_year", epi_year("week_end")).join(areas, ["area_key", "area", "epi_year"])
+    keyed = placed.selectExpr("epi_year", "name AS state_full", "week_end", *TALLIES)
+    return keyed.to(StructType.fromDDL(TALLY_SCHEMA))
+
+
+def combine_tallies(rows: DataFrame) -> DataFrame:
+    """One row per area and week from its grid row, which alone has the other columns, and any ``panel_changes``."""
+    key = ["epi_year", *PANEL_KEY]
+    others = (F.expr(f"{TALLIES.get(name, 'max')}({name}) AS {name}") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*others)
 
 
 def with_empty_tallies(grid: DataFrame) -> DataFrame:
@@ -110,25 +131,28 @@ def _added(name: str, kind: str) -> Column:
     return F.expr(f"coalesce({name} + new_{name}, {name}, new_{name})")
 
 
-def add_tallies(rows: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add ``tallies`` to those of the panel ``rows`` they match. ``matched`` marks the rows that got any."""
-    rows = rows.withColumn("matched", F.lit(False))
+def add_tallies(rows: DataFrame, tallies: DataFrame, *by: str) -> DataFrame:
+    """Add ``tallies`` to those of the panel ``rows`` that they match in area, week and any further columns ``by``."""
     for key, kinds in _TALLIES_BY_AREA_KEY.items():
         new = tallies.where(F.col("area_key") == key).selectExpr(
-            f"area AS {key}", "week_end", "true AS new_matched", *(f"{name} AS new_{name}" for name in kinds)
+            f"area AS {key}", "week_end", *by, *(f"{name} AS new_{name}" for name in kinds)
         )
-        sums = {name: _added(name, kind) for name, kind in (kinds | {"matched": "max"}).items()}
-        rows = _attach(rows, new, [key, "week_end"]).withColumns(sums).selectExpr(*rows.columns)
+        sums = {name: _added(name, kind) for name, kind in kinds.items()}
+        rows = _attach(rows, new, [key, "week_end", *by]).withColumns(sums).selectExpr(*rows.columns)
     return rows
 
 
 def panel_from_tallies(rows: DataFrame, *extra: str) -> DataFrame:
-    """Turn tallies into panel measures, 0 where nothing was reported, and keep any ``extra`` columns."""
-    means = rows.withColumns({name: F.try_divide(name, f"{name}_readings") for name in _MEANS})
+    """Turn tallies into panel measures, 0 where nothing was reported, and keep any ``extra`` columns.
+
+    A record can land before its week is part of a stored panel. Its tally stays hidden until then.
+    """
+    laid_out = rows.where("epi_week IS NOT NULL")
+    means = laid_out.withColumns({name: F.try_divide(name, f"{name}_readings") for name in _MEANS})
     return _with_death_rate(means.fillna(0.0, subset=MEASURE_NAMES), *extra)
 
 
 def whole_week_panel(inputs: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """One row per area and week, with every dated record counted in the week that holds its date."""
     empty = with_empty_tallies(whole_week_grid(inputs, study))
-    return panel_from_tallies(add_tallies(empty, tally(contributions(inputs.feeds()))))
+    return panel_from_tallies(add_tallies(empty, tally(contributions(inputs.feeds(), study))))

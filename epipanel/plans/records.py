@@ -34,9 +34,10 @@ def typed_records(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def counted_records(raw: DataFrame, feed: Feed) -> DataFrame:
+def counted_records(raw: DataFrame, feed: Feed, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The typed records that are meant for the panel."""
-    return typed_records(raw, feed).where(feed.counted)
+    records = typed_records(raw, feed).where(feed.counted)
+    return records.where(F.col("area") != study.national_total) if feed.has_national_total else records
 
 
 def record_dates(feeds: RawFeeds) -> DataFrame:
@@ -70,9 +71,9 @@ def reported_week_totals(feeds: RawFeeds) -> DataFrame:
     return records.groupBy(F.col("area").alias("state"), *PERIOD_KEYS).agg(*values)
 
 
-def conformed_deaths(raw: DataFrame, *extra: str) -> DataFrame:
+def conformed_deaths(raw: DataFrame, *extra: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The death records of single areas, typed and keyed but not aggregated, plus any ``extra`` columns."""
-    records = with_reported_period(counted_records(raw, DEATHS), DEATHS)
+    records = with_reported_period(counted_records(raw, DEATHS, study), DEATHS)
     return records.select(F.col("area").alias("state_full"), *PERIOD_KEYS, *DEATHS.measure_names, *extra)
 
 

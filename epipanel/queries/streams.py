@@ -1,18 +1,16 @@
 """Backfills: each replays archived tables through a streaming job and returns the table that it leaves."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.jobs.scoring import train_models
 from epipanel.models.linear import fit_linear
 from epipanel.plans.features import WEEKLY
-from epipanel.runtime import concurrently, scratch_folder
+from epipanel.runtime import scratch_folder
 from epipanel.sources.feeds import CASES, DEATHS, FEEDS, HOSPITAL, VACCINES
 from epipanel.streaming.distinct_cases import read_distinct_cases, start_distinct_cases
 from epipanel.streaming.excess_deaths import read_excess_deaths, start_excess_deaths
 from epipanel.streaming.hospital_totals import read_hospital_totals, start_hospital_totals
-from epipanel.streaming.inbox import Inbox
+from epipanel.streaming.inbox import replayed
 from epipanel.streaming.latest_coverage import read_latest_coverage, start_latest_coverage
 from epipanel.streaming.live_panel import read_live_panel, start_live_panel
 from epipanel.streaming.model_scoring import MODEL, read_scored_weeks, start_model_scoring
@@ -21,43 +19,47 @@ from epipanel.streaming.model_scoring import MODEL, read_scored_weeks, start_mod
 def stream_weekly_hospital(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly hospital totals per area, accumulated batch by batch."""
     output = scratch_folder(spark, "hospital-totals")
-    start_hospital_totals(spark, Inbox.replaying(spark, tables, HOSPITAL.name), output).awaitTermination()
+    with replayed(spark, tables, HOSPITAL.name) as [inbox]:
+        start_hospital_totals(spark, inbox, output).awaitTermination()
     return read_hospital_totals(spark, output)
 
 
 def stream_distinct_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Each case record once, however many batches deliver it."""
     output = scratch_folder(spark, "distinct-cases")
-    start_distinct_cases(spark, Inbox.replaying(spark, tables, CASES.name), output).awaitTermination()
+    with replayed(spark, tables, CASES.name) as [inbox]:
+        start_distinct_cases(spark, inbox, output).awaitTermination()
     return read_distinct_cases(spark, output)
 
 
 def stream_excess_deaths(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly excess deaths per area, from the latest revision of every count."""
     output = scratch_folder(spark, "excess-deaths")
-    start_excess_deaths(spark, Inbox.replaying(spark, tables, DEATHS.name), output).awaitTermination()
+    with replayed(spark, tables, DEATHS.name) as [inbox]:
+        start_excess_deaths(spark, inbox, output).awaitTermination()
     return read_excess_deaths(spark, output)
 
 
 def stream_latest_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Each area's newest vaccination coverage, whatever the order of arrival."""
     output = scratch_folder(spark, "latest-coverage")
-    start_latest_coverage(spark, Inbox.replaying(spark, tables, VACCINES.name), output).awaitTermination()
+    with replayed(spark, tables, VACCINES.name) as [inbox]:
+        start_latest_coverage(spark, inbox, output).awaitTermination()
     return read_latest_coverage(spark, output)
 
 
 def stream_panel_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The whole-week panel, filled from the four feeds batch by batch."""
     output, names = scratch_folder(spark, "live-panel"), [feed.name for feed in FEEDS]
-    inboxes = concurrently(spark, [partial(Inbox.replaying, spark, tables, name) for name in names])
-    start_live_panel(spark, dict(zip(names, inboxes)), tables, output).awaitTermination()
+    with replayed(spark, tables, *names) as inboxes:
+        start_live_panel(spark, dict(zip(names, inboxes)), tables, output).awaitTermination()
     return read_live_panel(spark, output)
 
 
 def stream_model_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Every panel week from the test year on, scored on arrival by the saved weekly linear model."""
     run = scratch_folder(spark, "model-scoring")
-    if train_models(spark, tables, f"{run}/models", frequency=WEEKLY, models={MODEL: fit_linear}):
-        inbox = Inbox.replaying(spark, tables, "area_weeks")
-        start_model_scoring(spark, inbox, f"{run}/models", f"{run}/scores").awaitTermination()
+    if train_models(spark, tables, f"{run}/models", frequency=WEEKLY, models={MODEL: fit_linear}).models:
+        with replayed(spark, tables, "area_weeks") as [inbox]:
+            start_model_scoring(spark, inbox, f"{run}/models", f"{run}/scores").awaitTermination()
     return read_scored_weeks(spark, f"{run}/scores")

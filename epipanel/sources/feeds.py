@@ -6,8 +6,6 @@ Everything that reads, validates, aggregates or streams a feed works from these
 from dataclasses import dataclass
 from typing import Literal
 
-NATIONAL_TOTAL = "All Areas"
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -30,6 +28,7 @@ class Feed:
         area_key: the panel column that the area matches: the code or the full name.
         week_field: the sender's own epi-week number, where there is one.
         counted: SQL condition on typed records that are meant for the panel.
+        has_national_total: whether the whole country is listed under a name that could pass for an area's.
     """
 
     name: str
@@ -39,6 +38,7 @@ class Feed:
     area_key: Literal["state", "state_full"] = "state"
     week_field: str | None = None
     counted: str = "true"
+    has_national_total: bool = False
 
     @property
     def area_field(self) -> str:
@@ -103,7 +103,7 @@ DEATHS = Feed(
     measures=(Measure("covid_deaths", "covid_19_deaths", "max"), Measure("total_deaths", "total_deaths", "max")),
     area_key="state_full",
     week_field="mmwr_week",
-    counted=f"area != '{NATIONAL_TOTAL}'",
+    has_national_total=True,
 )
 
 VACCINES = Feed(

@@ -33,6 +33,11 @@ class Folder:
         files, location = self.locate(name)
         return files.exists(location)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        files, location = self.locate()
+        return files.getContentSummary(location).getLength()
+
     def read(self, name: str) -> Any:
         """Parse the JSON document ``name``."""
         files, location = self.locate(name)

@@ -1,76 +1,90 @@
 """A partitioned Parquet table that loads are merged into, safely across stops and reruns.
 
-Plain Parquet cannot be updated in place, and overwriting it leaves a broken table if the job stops.
-So a load writes the partitions it touches to a new folder, and then publishes a small manifest that
-lists the current folders and the loads applied so far::
+Plain Parquet cannot be updated in place, and overwriting it leaves a broken table if the job stops. So a load writes
+just its own rows to a new folder, and then publishes a small manifest that lists the current folders and the loads
+applied so far::
 
     <table>/data/write=<id>/<partition column>=<value>/*.parquet
     <table>/manifests/<version>.json
 
-Readers see a table before or after a load, never in between, and a load that comes again is skipped.
-Nothing is deleted. A table has one writer at a time.
+Rows of one key from several loads are combined on reading, and on disk once a partition has too many folders. Readers
+see a table before or after a load, never in between, and a load that comes again is skipped. Nothing is deleted. A
+table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epipanel.runtime import materialize, summary_table
+from epipanel.runtime import summary_table
 from epipanel.sources.folder import Folder
 from epipanel.sources.schemas import column_names
 
-# For each partition folder's name, the writes that hold a part of it.
+MAX_FOLDERS_PER_PARTITION = 8
+
+# For each partition folder's name, the writes that hold a part of it, oldest first.
 Partitions = dict[str, list[str]]
 
 
 class Load(NamedTuple):
-    """Names one delivery. The loads of one source, such as a stream's batches, come in rising sequence."""
+    """Names one delivery. Its ``mark``, such as a batch number, tells it from the one before it of the same source."""
 
     source: str
-    sequence: int = 0
+    mark: int = 0
+
+
+def content_mark(rows: DataFrame) -> Column:
+    """Aggregate: a mark that depends on all values of the rows but not on their order."""
+    return F.xxhash64(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38, 0)")))
 
 
 @dataclass
 class Manifest:
-    """One version of a table: its partitions, and the last load of each source."""
+    """One version of a table: its schema, its partitions, and the mark of the last load of each source."""
 
     version: int = 0
+    schema: str = ""
     partitions: Partitions = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
-    def includes(self, load: Load) -> bool:
-        return load.source in self.loads and self.loads[load.source] >= load.sequence
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "Manifest":
+        """The current version of the table at ``path``; version 0 if there is none."""
+        _, document = Folder(spark, f"{path}/manifests").newest_version()
+        return cls(**document or {})
 
-    def after(self, load: Load, kept: Partitions, written: Partitions) -> "Manifest":
-        """The next version, in which ``load`` has added the ``written`` folders to the ``kept`` ones."""
-        grown = {name: kept.get(name, []) + writes for name, writes in written.items()}
-        return Manifest(self.version + 1, kept | grown, self.loads | {load.source: load.sequence})
+    def includes(self, load: Load) -> bool:
+        return self.loads.get(load.source) == load.mark
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``. ``partition_by`` is a never-null integer or date column with few values."""
+    """The table at ``path``. ``partition_by`` is a never-null integer or date column with few values.
+
+    ``combine`` reduces rows to one per key, a key lying in one partition. It must give the same result however the rows
+    are grouped into steps, as sums and maxima do. A table that is only ever replaced needs none.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: str
-
-    @property
-    def _manifests(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/manifests")
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def manifest(self) -> Manifest:
         """The current version; version 0 is the table before its first load."""
-        _, document = self._manifests.newest_version()
-        return Manifest(**document or {})
+        return Manifest.of(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The current rows. Later loads do not change the DataFrame."""
-        return self._scan(self.manifest().partitions)
+        """The current rows. Later loads do not change the DataFrame. A partition of one folder is read as it is."""
+        partitions = self.manifest().partitions
+        split = {name: writes for name, writes in partitions.items() if len(writes) > 1}
+        whole = self._scan({name: writes for name, writes in partitions.items() if name not in split})
+        return whole.unionByName(self.combine(self._scan(split))) if split else whole
 
     def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Make ``rows`` the whole table. If ``check`` raises on the written files, nothing is published."""
@@ -78,36 +92,34 @@ class StoredTable:
         written = self._write(rows)
         if check:
             check(self._scan(written))
-        self._publish(Manifest(version + 1, written))
+        self._publish(Manifest(version + 1, self.schema, written))
 
-    def merge(self, load: Load, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
-
-        Other partitions are neither read nor rewritten; any rows that ``combine`` makes for them are added.
-        """
+    def merge(self, load: Load, changes: DataFrame) -> None:
+        """Combine ``changes`` with the stored rows. Short of a compaction, only the changes are read and written."""
         current = self.manifest()
         if current.includes(load):
             return
-        changes, touched = self._touched(current, changes)
-        kept = {name: writes for name, writes in current.partitions.items() if name not in touched}
-        self._publish(current.after(load, kept, self._write(combine(self._scan(touched), changes))))
-
-    def append_new(self, load: Load, rows: DataFrame, keys: Iterable[str]) -> None:
-        """Add those of the distinct ``rows`` whose keys are not stored yet. Null keys equal each other."""
-        current = self.manifest()
-        if current.includes(load):
-            return
-        rows, touched = self._touched(current, rows)
-        seen = self._scan(touched)
-        written = self._write(rows.join(seen, [rows[key].eqNullSafe(seen[key]) for key in keys], "left_anti"))
-        self._publish(current.after(load, current.partitions, written))
-
-    def _touched(self, current: Manifest, changes: DataFrame) -> tuple[DataFrame, Partitions]:
-        if not current.partitions:
-            return changes, {}
-        changes = materialize(changes)
-        names = {f"{self.partition_by}={value}" for (value,) in changes.select(self.partition_by).distinct().collect()}
-        return changes, {name: writes for name, writes in current.partitions.items() if name in names}
+        partitions = self._compacted(_with_writes(current.partitions, self._write(self.combine(changes))))
+        self._publish(Manifest(current.version + 1, self.schema, partitions, current.loads | {load.source: load.mark}))
+
+    def _compacted(self, partitions: Partitions) -> Partitions:
+        due = {
+            name: self._newest_of_a_size(name, writes)
+            for name, writes in partitions.items()
+            if len(writes) > MAX_FOLDERS_PER_PARTITION
+        }
+        if not due:
+            return partitions
+        older = partitions | {name: partitions[name][: -len(writes)] for name, writes in due.items()}
+        return _with_writes(older, self._write(self.combine(self._scan(due))))
+
+    def _newest_of_a_size(self, name: str, writes: list[str]) -> list[str]:
+        """The newest folders, back to one that dwarfs them. So small loads do not keep rewriting a large table."""
+        sizes = [Folder(self.spark, f"{self.path}/data/{write}/{name}").size() for write in writes]
+        first = len(writes) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return writes[first:]
 
     def _scan(self, partitions: Partitions) -> DataFrame:
         folders = [f"{self.path}/data/{write}/{name}" for name, writes in partitions.items() for write in writes]
@@ -123,4 +135,8 @@ class StoredTable:
         return {name: [write] for name in folder.names()}
 
     def _publish(self, manifest: Manifest) -> None:
-        self._manifests.publish_version(manifest.version, asdict(manifest))
+        Folder(self.spark, f"{self.path}/manifests").publish_version(manifest.version, asdict(manifest))
+
+
+def _with_writes(partitions: Partitions, written: Partitions) -> Partitions:
+    return partitions | {name: partitions.get(name, []) + writes for name, writes in written.items()}

@@ -7,30 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from epipanel.functions.calendar import week_ending
 from epipanel.functions.parsing import parse_day, parse_number
 from epipanel.sources.feeds import CASES
-from epipanel.sources.stored_table import Load, StoredTable
+from epipanel.sources.stored_table import StoredTable
 from epipanel.streaming.inbox import Inbox, keep_current
 
 _UNDATED = 0
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, f"{CASES.text_schema}, week_end date, cases double, year int", "year")
+    schema = f"{CASES.text_schema}, week_end date, cases double, year int"
+    return StoredTable(spark, path, schema, "year", lambda records: records.distinct())
 
 
 def start_distinct_cases(spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each case record the first time that its raw text is seen.
+    """Append the case records to a table that holds each once, however often its raw text arrives.
 
     The stored table is the memory of what was seen. A streaming ``dropDuplicates`` would hold it all a
     second time, and would send every copy of a much repeated record to the same task.
     """
-    table = _table(spark, output)
     typed = {"week_end": week_ending(parse_day("start_date")), "cases": parse_number("new_cases")}
     year = F.coalesce(F.year("week_end"), F.lit(_UNDATED))
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        table.append_new(load, batch.distinct().withColumns(typed).withColumn("year", year), CASES.text_fields)
-
-    return keep_current(table, inbox.stream(spark, CASES.name).select(CASES.text_fields), apply, interval)
+    records = inbox.stream(spark, CASES.name).select(CASES.text_fields)
+    return keep_current(_table(spark, output), records.withColumns(typed).withColumn("year", year), interval)
 
 
 def read_distinct_cases(spark: SparkSession, output: str) -> DataFrame:

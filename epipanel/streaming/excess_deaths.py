@@ -9,7 +9,7 @@ from epipanel.operators.keys import greatest_per_key
 from epipanel.plans.descriptive import with_excess_deaths
 from epipanel.plans.records import counted_records
 from epipanel.sources.feeds import DEATHS
-from epipanel.sources.stored_table import Load, StoredTable
+from epipanel.sources.stored_table import StoredTable
 from epipanel.streaming.inbox import Inbox, keep_current
 from epipanel.study import DEFAULT_STUDY, Study
 
@@ -17,7 +17,7 @@ _SCHEMA = "state_full string, week_end date, received_at timestamp_ntz, total_de
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, _SCHEMA, "year")
+    return StoredTable(spark, path, _SCHEMA, "year", _latest)
 
 
 def _latest(counts: DataFrame) -> DataFrame:
@@ -29,16 +29,11 @@ def start_excess_deaths(
     spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None, study: Study = DEFAULT_STUDY
 ) -> StreamingQuery:
     """Upsert the most recently received death count of each area and study week."""
-    table = _table(spark, output)
-    counts = counted_records(inbox.stream(spark, DEATHS.name), DEATHS).select(
+    counts = counted_records(inbox.stream(spark, DEATHS.name), DEATHS, study).select(
         F.col("area").alias("state_full"), week_ending("day").alias("week_end"), "received_at", "total_deaths"
     )
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        usable = batch.where(F.isnotnull("total_deaths") & F.col("week_end").between(study.first_week, study.last_week))
-        table.merge(load, _latest(usable), lambda stored, new: _latest(stored.unionByName(new)))
-
-    return keep_current(table, counts, apply, interval)
+    usable = F.isnotnull("total_deaths") & F.col("week_end").between(study.first_week, study.last_week)
+    return keep_current(_table(spark, output), counts, interval, lambda batch: batch.where(usable))
 
 
 def read_excess_deaths(spark: SparkSession, output: str, study: Study = DEFAULT_STUDY) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from epipanel.functions.calendar import week_ending
 from epipanel.plans.records import typed_records, weekly_value
 from epipanel.sources.feeds import HOSPITAL
-from epipanel.sources.stored_table import Load, StoredTable
+from epipanel.sources.stored_table import StoredTable
 from epipanel.streaming.inbox import Inbox, keep_current
 
 _SCHEMA = "state string, week_end date, records bigint, new_hosp double, total_hosp double, icu_hosp double, year int"
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, _SCHEMA, "year")
+    return StoredTable(spark, path, _SCHEMA, "year", _totals)
 
 
 def _totals(rows: DataFrame) -> DataFrame:
@@ -27,19 +27,13 @@ def start_hospital_totals(
     spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch of hospital reports to the stored totals of their area and week."""
-    table = _table(spark, output)
     reports = typed_records(inbox.stream(spark, HOSPITAL.name), HOSPITAL).select(
         F.col("area").alias("state"),
         week_ending("day").alias("week_end"),
         F.lit(1).alias("records"),
         *HOSPITAL.measure_names,
     )
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        changes = _totals(batch.dropna(subset=["state", "week_end"]))
-        table.merge(load, changes, lambda stored, new: _totals(stored.unionByName(new)))
-
-    return keep_current(table, reports, apply, interval)
+    return keep_current(_table(spark, output), reports.dropna(subset=["state", "week_end"]), interval)
 
 
 def read_hospital_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -1,25 +1,30 @@
 """Folders that Parquet files arrive in, and streams that apply each batch to a stored table.
 
 Records come months late and none may be dropped, so no watermark could ever expire state. The jobs
-therefore keep their state in the stored table itself, where it lies on shared storage in partitions,
-and a batch reads only those that it touches. Batch numbers are committed with the data, so a batch
-that is replayed after a failure is skipped.
+therefore keep their state in the stored table itself, to which a batch adds just its own reduced rows.
+The stream's id and the batch number are committed with the data, so a batch that is replayed after a
+failure is skipped, and a stream that has lost its checkpoint is refused.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from epipanel.runtime import in_several_parts, scratch_folder
+from epipanel.runtime import concurrently, in_several_parts, temporary_folder
 from epipanel.sources import schemas
+from epipanel.sources.folder import Folder
 from epipanel.sources.stored_table import Load, StoredTable
 from epipanel.sources.tables import nan_to_null, read_table
 
 REPLAY_BATCHES = 3
 
+_STREAM = "stream"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -34,15 +39,29 @@ class Inbox:
         # A late file may keep its old modification time, and by default Spark skips those after a week.
         return nan_to_null(reader.option("maxFileAge", "36500d").parquet(self.path))
 
-    @classmethod
-    def replaying(cls, spark: SparkSession, tables: str, table: str, batches: int = REPLAY_BATCHES) -> "Inbox":
-        """An archived table as several batches, for a backfill. Only one with too few files is copied."""
-        archive = read_table(spark, tables, table)
+
+@contextmanager
+def replayed(spark: SparkSession, tables: str, *names: str, batches: int = REPLAY_BATCHES) -> Iterator[list[Inbox]]:
+    """Archived tables as inboxes of several batches, for a backfill.
+
+    Only a table with too few files is copied, and the copy lasts for the block.
+    """
+
+    def inbox(name: str, copies: str) -> Inbox:
+        folder, archive = tables, read_table(spark, tables, name)
         if len(archive.inputFiles()) < batches:
-            tables = scratch_folder(spark, "replay")
-            in_several_parts(archive, 3 * batches).write.parquet(f"{tables}/{table}.parquet")
-            archive = read_table(spark, tables, table)
-        return cls(f"{tables}/{table}.parquet", max(1, math.ceil(len(archive.inputFiles()) / batches)))
+            in_several_parts(archive, 3 * batches).write.parquet(f"{copies}/{name}.parquet")
+            folder, archive = copies, read_table(spark, copies, name)
+        return Inbox(f"{folder}/{name}.parquet", max(1, math.ceil(len(archive.inputFiles()) / batches)))
+
+    with temporary_folder(spark, "replay") as copies:
+        yield concurrently(spark, [partial(inbox, name, copies) for name in names])
+
+
+def checkpoint_id(spark: SparkSession, output: str) -> str | None:
+    """The id of the stream whose checkpoint lies in ``output``. A new checkpoint has a new id."""
+    checkpoint = Folder(spark, f"{output}/checkpoint")
+    return checkpoint.read("metadata")["id"] if checkpoint.has("metadata") else None
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -55,8 +74,28 @@ def start(writer: DataStreamWriter, output: str, interval: str | None) -> Stream
 
 
 def keep_current(
-    table: StoredTable, records: DataFrame, apply: Callable[[Load, DataFrame], None], interval: str | None
+    table: StoredTable,
+    records: DataFrame,
+    interval: str | None,
+    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch of ``records`` to ``apply`` as a numbered load of ``table``."""
-    writer = records.writeStream.foreachBatch(lambda batch, number: apply(Load("stream", number), batch))
-    return start(writer, table.path, interval)
+    """Start a stream that merges the ``changes`` of each batch of ``records`` into ``table``.
+
+    It fails if the checkpoint is not the one that the table was filled by, or an older state of it. Batch numbers would
+    then stand for other records than before, and some would be lost or counted twice.
+    """
+
+    def own_source() -> str:
+        source = f"{_STREAM} {checkpoint_id(table.spark, table.path)}"
+        if any(other.startswith(_STREAM) and other != source for other in table.manifest().loads):
+            raise ValueError(f"{table.path} was filled by a stream with another checkpoint; restore it or start anew")
+        return source
+
+    def apply(batch: DataFrame, number: int) -> None:
+        load = Load(own_source(), number)
+        if number < table.manifest().loads.get(load.source, 0):
+            raise ValueError(f"the checkpoint in {table.path} is older than the table")
+        table.merge(load, changes(batch))
+
+    own_source()
+    return start(records.writeStream.foreachBatch(apply), table.path, interval)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epipanel.operators.keys import greatest_per_key
 from epipanel.plans.records import coverage_readings
 from epipanel.sources.feeds import VACCINES
-from epipanel.sources.stored_table import Load, StoredTable
+from epipanel.sources.stored_table import StoredTable
 from epipanel.streaming.inbox import Inbox, keep_current
 
 _SCHEMA = "state string, as_of date, received_at timestamp_ntz, vacc_pct double, boost_pct double, bucket int"
@@ -15,7 +15,7 @@ _BUCKETS = 4
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, _SCHEMA, "bucket")
+    return StoredTable(spark, path, _SCHEMA, "bucket", _newest)
 
 
 def _newest(readings: DataFrame) -> DataFrame:
@@ -27,7 +27,6 @@ def start_latest_coverage(
     spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per area: its reading with the latest date, then the latest arrival, then the largest."""
-    table = _table(spark, output)
     readings = coverage_readings(inbox.stream(spark, VACCINES.name)).selectExpr(
         "area AS state",
         "day AS as_of",
@@ -35,11 +34,7 @@ def start_latest_coverage(
         "series_complete_pct AS vacc_pct",
         "bivalent_booster_pct AS boost_pct",
     )
-
-    def apply(load: Load, batch: DataFrame) -> None:
-        table.merge(load, _newest(batch), lambda stored, new: _newest(stored.unionByName(new)))
-
-    return keep_current(table, readings, apply, interval)
+    return keep_current(_table(spark, output), readings, interval)
 
 
 def read_latest_coverage(spark: SparkSession, output: str) -> DataFrame:

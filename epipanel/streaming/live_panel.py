@@ -5,8 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from epipanel.plans.areas import whole_week_grid
-from epipanel.plans.panel import TALLY_SCHEMA, add_tallies, contributions, panel_from_tallies, tally, with_empty_tallies
+from epipanel.plans.areas import whole_week_grid, whole_week_years
+from epipanel.plans.panel import (
+    TALLY_SCHEMA,
+    combine_tallies,
+    contributions,
+    panel_changes,
+    panel_from_tallies,
+    with_empty_tallies,
+)
+from epipanel.runtime import materialize
 from epipanel.sources.feeds import FEEDS
 from epipanel.sources.stored_table import StoredTable
 from epipanel.sources.tables import Inputs
@@ -15,7 +23,7 @@ from epipanel.study import DEFAULT_STUDY, Study
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, TALLY_SCHEMA, "epi_year")
+    return StoredTable(spark, path, TALLY_SCHEMA, "epi_year", combine_tallies)
 
 
 def start_live_panel(
@@ -31,11 +39,12 @@ def start_live_panel(
     ``inboxes`` has one entry per feed name. The feeds form one stream, so the table has a single writer.
     It stores tallies, not means, so it does not matter how a week's records are spread over batches.
     """
-    table = _table(spark, output)
+    table, inputs = _table(spark, output), Inputs.from_parquet(spark, tables)
     if table.manifest().version == 0:
-        table.replace(with_empty_tallies(whole_week_grid(Inputs.from_parquet(spark, tables), study)))
-    records = contributions({feed: inboxes[feed.name].stream(spark, feed.name) for feed in FEEDS})
-    return keep_current(table, records, lambda load, batch: table.merge(load, tally(batch), add_tallies), interval)
+        table.replace(with_empty_tallies(whole_week_grid(inputs, study)))
+    years = materialize(whole_week_years(inputs, study))
+    records = contributions({feed: inboxes[feed.name].stream(spark, feed.name) for feed in FEEDS}, study)
+    return keep_current(table, records, interval, lambda batch: panel_changes(batch, years, study))
 
 
 def read_live_panel(spark: SparkSession, output: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.functions.calendar import epi_year_start
 from epipanel.models.registry import load_models
-from epipanel.plans.features import TARGET, per_capita_features
+from epipanel.plans.features import WEEKLY, Variables, per_capita_features
 from epipanel.plans.panel import panel_from_area_weeks
 from epipanel.runtime import summary_table
 from epipanel.sources.folder import Folder
-from epipanel.streaming.inbox import Inbox, start
+from epipanel.streaming.inbox import Inbox, checkpoint_id, start
 from epipanel.study import DEFAULT_STUDY, Study
 
 MODEL = "LM"
@@ -28,13 +28,17 @@ def start_model_scoring(
 ) -> StreamingQuery:
     """Append a prediction and residual for every arriving week from the test year on.
 
-    Scoring needs no state and no shuffle, and the file sink's own log makes each row count once.
+    Scoring needs no state and no shuffle, and the file sink's own log makes each row count once. Models that were
+    not trained on weeks are refused, and so are predictions whose checkpoint is lost.
     """
-    model = load_models(spark, saved_models)[MODEL]
+    if Folder(spark, output).has("predictions") and checkpoint_id(spark, output) is None:
+        raise ValueError(f"{output} was filled by a stream with another checkpoint; restore it or start anew")
+    release = load_models(spark, saved_models, WEEKLY, [MODEL])
+    model, target = release.models[MODEL], release.target
     weeks = inbox.stream(spark, "area_weeks").where(F.col("week_end") >= epi_year_start(study.test_year))
-    scorable = per_capita_features(panel_from_area_weeks(weeks)).dropna(subset=["state", *model.features])
-    scored = model.predict(scorable).selectExpr(
-        "state", "week_end", f"{TARGET} AS actual", "predicted", f"predicted - {TARGET} AS residual"
+    features = per_capita_features(panel_from_area_weeks(weeks), Variables(target, release.features))
+    scored = model.predict(features.dropna(subset=["state", *model.features])).selectExpr(
+        "state", "week_end", f"{target} AS actual", "predicted", f"predicted - {target} AS residual"
     )
     return start(scored.writeStream.format("parquet").option("path", f"{output}/predictions"), output, interval)
 

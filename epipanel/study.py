@@ -1,4 +1,4 @@
-"""The dates, years and seed that define a study."""
+"""The dates, years, labels and seed that define a study."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +17,7 @@ class Study:
         train_year: the epi-year that models learn from.
         test_year: the later epi-year that they are scored on.
         seed: fixes folds, bootstrap samples and cluster starts.
+        national_total: the name under which the death feed lists the whole country, which is no area.
     """
 
     first_week: date = date(2020, 1, 25)
@@ -25,6 +26,7 @@ class Study:
     train_year: int = 2021
     test_year: int = 2022
     seed: int = 20200125
+    national_total: str = "All Areas"
 
     def __post_init__(self) -> None:
         if self.first_week.weekday() != _SATURDAY or self.last_week.weekday() != _SATURDAY:

@@ -1,11 +1,15 @@
 """The regressors on small training sets, against closed forms and brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 
 from epipanel.models import knn, trees
 from epipanel.models.linear import estimates, fit_linear, with_group_planes
-from epipanel.models.registry import MODELS, load_models, save_models
+from epipanel.models.registry import MODELS, Release, load_models, save_models
 from epipanel.models.robust import fit_huber
 from epipanel.models.training import training_sets
 from epipanel.operators import neighbours
@@ -128,12 +132,38 @@ def test_loaded_models_predict_as_before_and_reject_missing_features(spark, trai
     rows = training(a * b + a, a=a, b=b)
     fitted = {name: fit(rows) for name, fit in MODELS.items()}
     with pytest.raises(FileNotFoundError):
-        load_models(spark, str(tmp_path))
-    save_models(spark, {"superseded": fitted["LM"]}, str(tmp_path))
-    save_models(spark, fitted, str(tmp_path))
-    loaded = load_models(spark, str(tmp_path))
+        load_models(spark, str(tmp_path), "Weekly")
+    for models in ({"superseded": fitted["LM"]}, fitted):
+        save_models(spark, Release(models, "Weekly", "y", ("a", "b"), rows.size), str(tmp_path))
+    loaded = load_models(spark, str(tmp_path), "Weekly").models
     assert list(loaded) == list(MODELS)
     for name, model in loaded.items():
         assert_same(model.predict(rows.rows), fitted[name].predict(rows.rows), tolerance=1e-13)
         with pytest.raises(ValueError, match="lacks the column"):
             model.predict(rows.rows.drop("b"))
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_a_forest_grows_down_to_small_leaves_and_predicts_the_mean_of_its_trees(training):
+    a, b, c, noise = np.random.default_rng(12).normal(size=(4, 20_000))
+    rows = training(a * b + c + noise, a=a, b=b, c=c)
+    forest = trees.fit_forest(rows)
+    grown = forest.trees.trees
+    assert all(tree.depth > 12 and rows.size / (tree.numNodes // 2 + 1) < 12 for tree in grown)
+    for row in forest.predict(rows.rows.where("id < 5")).collect():
+        assert row.predicted == pytest.approx(np.mean([tree.predict(Vectors.dense(row[2:5])) for tree in grown]))
+    assert max(tree.depth for tree in trees.fit_forest(rows, max_depth=4).trees.trees) == 4
+
+
+@pytest.mark.usefixtures("few_trees")
+@pytest.mark.parametrize("fit", [trees.fit_forest, trees.fit_boosted])
+def test_a_fit_over_several_partitions_is_the_same_on_any_cluster(training, monkeypatch, fit):
+    monkeypatch.setattr("epipanel.models.training.MIN_PART_ROWS", 100)
+    a, b = np.random.default_rng(13).integers(0, 50, (2, 400))
+    rows, predictions = training(a * b, a=a, b=b), []
+    for cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        dealt = replace(rows, rows=rows.rows.repartition(cores))
+        predictions.append(fit(dealt).predict(rows.rows).toArrow())
+        assert dealt.in_fixed_order().rdd.getNumPartitions() == 4
+    assert_same(*predictions)

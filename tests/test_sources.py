@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from epipanel.operators.keys import require_unique
 from epipanel.runtime import concurrently, materialize, scratch_folder, shared_folder, temporary_folder
 from epipanel.sources import json_files
-from epipanel.sources.csv_files import check_panel_header, read_csv, write_csv
+from epipanel.sources.csv_files import check_panel_header, read_csv, read_population_csv, write_csv
 from epipanel.sources.folder import Folder
 from epipanel.sources.json_files import read_json_pages, write_json_pages
-from epipanel.sources.stored_table import Load, StoredTable
+from epipanel.sources.stored_table import MAX_FOLDERS_PER_PARTITION, Load, StoredTable, content_mark
 from tests.helpers import Stopped, assert_rows, assert_same, stop
 
 # Made up for the test: text that naive quoting or trimming would damage.
@@ -41,6 +41,16 @@ def test_csv_with_another_header_or_a_bad_number_fails(spark, tmp_path, content)
         check_panel_header(spark, str(tmp_path))
 
 
+def test_a_census_file_may_have_any_other_columns_and_years(spark, tmp_path):
+    header = "SUMLEV,POPESTIMATE2025,NAME,POPESTIMATE042020,RATE (%),POPESTIMATE2019"
+    (tmp_path / "census.csv").write_text(f'{header}\n040,12,"Alder, East",7,X,\n')
+    estimates = read_population_csv(spark, str(tmp_path / "census.csv"))
+    assert estimates.first().asDict() == {"name": "Alder, East", "popestimate2025": 12, "popestimate2019": None}
+    (tmp_path / "other.csv").write_text("NAME,AREA\nAlder,3\n")
+    with pytest.raises(ValueError, match="not a census file"):
+        read_population_csv(spark, str(tmp_path / "other.csv"))
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_json_pages_are_bounded_arrays_that_omit_nulls_and_read_back(spark, table, tmp_path, monkeypatch, parts):
     monkeypatch.setattr(json_files, "PAGE_RECORDS", 10)
@@ -64,18 +74,18 @@ class TestStoredTable:
 
     @pytest.fixture
     def stored(self, spark, table, tmp_path):
-        stored = StoredTable(spark, str(tmp_path), self.SCHEMA, "year")
+        stored = StoredTable(spark, str(tmp_path), self.SCHEMA, "year", self.add)
         stored.replace(table(self.SCHEMA, [("a", 1, 2020), ("a", 2, 2021)]))
         return stored
 
     @staticmethod
-    def add(old, new):
-        return old.unionByName(new).groupBy("key", "year").agg(F.sum("amount").alias("amount"))
+    def add(rows):
+        return rows.groupBy("key", "year").agg(F.sum("amount").alias("amount"))
 
-    def test_a_load_rewrites_only_its_partitions_and_counts_once(self, stored, table):
+    def test_a_load_touches_only_its_partitions_and_counts_once(self, stored, table):
         before, snapshot = stored.manifest().partitions, stored.read()
         for _ in range(2):
-            stored.merge(Load("late"), table(self.SCHEMA, [("a", 5, 2021), ("b", 7, 2022)]), self.add)
+            stored.merge(Load("late"), table(self.SCHEMA, [("a", 5, 2021), ("b", 7, 2022)]))
         assert_rows(stored.read(), [("a", 1, 2020), ("a", 7, 2021), ("b", 7, 2022)])
         assert stored.manifest().partitions["year=2020"] == before["year=2020"]
         assert_rows(snapshot, [("a", 1, 2020), ("a", 2, 2021)])
@@ -84,13 +94,13 @@ class TestStoredTable:
         changes = table(self.SCHEMA, [("a", 5, 2021)])
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(Folder, "publish", stop)
-            stored.merge(Load("late"), changes, self.add)
+            stored.merge(Load("late"), changes)
         assert_rows(stored.read(), [("a", 1, 2020), ("a", 2, 2021)])
-        stored.merge(Load("late"), changes, self.add)
+        stored.merge(Load("late"), changes)
         assert_rows(stored.read(), [("a", 1, 2020), ("a", 7, 2021)])
 
     def test_an_empty_load_is_recorded(self, stored, table):
-        stored.merge(Load("stream", 4), table(self.SCHEMA, []), self.add)
+        stored.merge(Load("stream", 4), table(self.SCHEMA, []))
         assert stored.manifest().loads == {"stream": 4} and stored.read().count() == 2
 
     def test_rows_that_fail_the_check_are_not_published(self, stored, table):
@@ -98,10 +108,28 @@ class TestStoredTable:
             stored.replace(table(self.SCHEMA, [("b", 1, 2020)] * 2), lambda rows: require_unique(rows, ["key"]))
         assert stored.read().count() == 2
 
-    def test_appending_skips_stored_keys_even_null_ones(self, stored, table):
+    def test_rows_combine_even_under_a_null_key(self, stored, table):
         for batch in range(2):
-            stored.append_new(Load("stream", batch), table(self.SCHEMA, [("a", 9, 2020), (None, batch, 2020)]), ["key"])
-        assert_rows(stored.read(), [("a", 1, 2020), ("a", 2, 2021), (None, 0, 2020)])
+            stored.merge(Load("stream", batch), table(self.SCHEMA, [("a", 9, 2020), (None, 4, 2020)]))
+        assert_rows(stored.read(), [("a", 19, 2020), ("a", 2, 2021), (None, 8, 2020)])
+
+    def test_small_loads_write_few_rows_and_leave_few_folders(self, spark, stored, table):
+        stored.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS amount", "2020 AS year"))
+        loads = 2 * MAX_FOLDERS_PER_PARTITION
+        for batch in range(loads):
+            stored.merge(Load("stream", batch), table(self.SCHEMA, [("0", 1, 2020)]))
+            assert len(stored.manifest().partitions["year=2020"]) <= MAX_FOLDERS_PER_PARTITION
+        assert spark.read.parquet(f"{stored.path}/data").count() <= 20_002 + 2 * loads
+        assert_rows(stored.read().where("key = '0'"), [("0", loads, 2020)])
+        assert stored.read().count() == 20_000
+
+
+def test_a_content_mark_ignores_order_but_notices_a_moved_value(table):
+    def mark(rows):
+        given = table("a int, b int", rows)
+        return given.select(content_mark(given)).first()[0]
+
+    assert mark([(1, None), (2, 3)]) == mark([(2, 3), (1, None)]) != mark([(None, 1), (2, 3)])
 
 
 def test_of_two_writers_of_one_version_the_later_fails(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Streams reach the batch result whatever the arrival order, and across restarts and replayed batches."""
 
 import os
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from epipanel.sources.folder import Folder
 from epipanel.streaming.distinct_cases import read_distinct_cases, start_distinct_cases
 from epipanel.streaming.excess_deaths import read_excess_deaths, start_excess_deaths
 from epipanel.streaming.hospital_totals import read_hospital_totals, start_hospital_totals
-from epipanel.streaming.inbox import Inbox
+from epipanel.streaming.inbox import Inbox, replayed
 from epipanel.streaming.latest_coverage import read_latest_coverage, start_latest_coverage
 from epipanel.streaming.live_panel import read_live_panel, start_live_panel
 from epipanel.streaming.model_scoring import MODEL, read_scored_weeks, start_model_scoring
@@ -88,8 +89,35 @@ def test_scoring_resumes_with_the_saved_model(spark, awkward, tmp_path):
 
 
 def test_a_replay_comes_in_several_batches_and_copies_only_a_single_file(spark, tiny, tmp_path):
-    stream = start_latest_coverage(spark, Inbox.replaying(spark, tiny, "vaccine_feed"), str(tmp_path / "table"))
-    stream.awaitTermination()
-    assert len(stream.recentProgress) == 3
+    with replayed(spark, tiny, "vaccine_feed") as [copy]:
+        stream = start_latest_coverage(spark, copy, str(tmp_path / "table"))
+        stream.awaitTermination()
+    assert len(stream.recentProgress) == 3 and not Path(copy.path).exists()
     archive = deliver(tiny, "vaccine_feed", tmp_path, 0, 1, 2)
-    assert Inbox.replaying(spark, str(tmp_path), "vaccine_feed") == archive
+    with replayed(spark, str(tmp_path), "vaccine_feed") as inboxes:
+        assert inboxes == [archive]
+    assert Path(archive.path).exists()
+
+
+def test_a_stream_is_refused_without_its_own_current_checkpoint(spark, awkward, tmp_path):
+    output, lost, foreign, stale = (tmp_path / name for name in ("table", "lost", "foreign", "stale"))
+    inbox = deliver(awkward, "vaccine_feed", tmp_path, 0)
+    for folder in (output, tmp_path / "other"):
+        start_latest_coverage(spark, inbox, str(folder)).awaitTermination()
+    shutil.copytree(output / "checkpoint", stale / "checkpoint")
+    shutil.copytree(tmp_path / "other" / "checkpoint", foreign / "checkpoint")
+    start_latest_coverage(spark, deliver(awkward, "vaccine_feed", tmp_path, 1, 2), str(output)).awaitTermination()
+    for folder, problem in ((lost, "another checkpoint"), (foreign, "another checkpoint"), (stale, "older than")):
+        shutil.copytree(output, folder, ignore=shutil.ignore_patterns("checkpoint"), dirs_exist_ok=True)
+        with pytest.raises(Exception, match=problem):
+            start_latest_coverage(spark, inbox, str(folder)).awaitTermination()
+
+
+def test_scoring_refuses_monthly_models_and_predictions_without_a_checkpoint(spark, awkward, tmp_path):
+    saved, inbox = str(tmp_path / "models"), deliver(awkward, "area_weeks", tmp_path, 0)
+    train_models(spark, awkward, saved, models={MODEL: fit_linear})
+    with pytest.raises(ValueError, match="are Monthly"):
+        start_model_scoring(spark, inbox, saved, str(tmp_path / "scores"))
+    (tmp_path / "scores" / "predictions").mkdir(parents=True)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start_model_scoring(spark, inbox, saved, str(tmp_path / "scores"))
