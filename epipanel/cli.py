@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.jobs.build import build_panel, store_whole_week_panel
-from epipanel.jobs.compare import compare_models
+from epipanel.jobs.census import load_census_release
+from epipanel.jobs.compare import compare_models, study_target
 from epipanel.jobs.describe import describe_panel
 from epipanel.jobs.hospital_reports import upsert_hospital_reports
 from epipanel.jobs.ingest import ingest_feeds
 from epipanel.jobs.refresh import refresh_panel
+from epipanel.jobs.replay import WAIT_DAYS, replay_test_year
 from epipanel.jobs.scoring import score_year, train_models
-from epipanel.jobs.whole_study import run_study
-from epipanel.plans.features import FREQUENCIES, MONTHLY
+from epipanel.jobs.whole_study import run_stored_study, run_study
+from epipanel.plans.features import FEATURES, FREQUENCIES, MONTHLY, TARGET, VARIABLE_NAMES
 from epipanel.queries.catalog import all_queries
 from epipanel.session import build_session
 from epipanel.sources.downloads import land_downloads
@@ -48,7 +50,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "build-panel": build_panel,
     "describe-panel": describe_panel,
     "compare-models": compare_models,
+    "study-target": study_target,
     "run-study": run_study,
+    "run-stored-study": run_stored_study,
+    "replay-test-year": replay_test_year,
+    "load-census": load_census_release,
     "store-panel": store_whole_week_panel,
     "refresh-panel": refresh_panel,
     "ingest-feeds": ingest_feeds,
@@ -70,14 +76,19 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "tables": {"required": True, "help": "folder of <table>.parquet inputs"},
     "downloads": {"required": True, "help": "folder with the census CSV, the region JSON and the feed JSON"},
     "lookups": {"required": True, "help": "folder with the code, label and exclusion tables"},
-    "panel_csv": {"required": True, "help": "a panel export"},
+    "panel": {"required": True, "help": "a panel export, a stored panel, or a folder with area_weeks.parquet"},
+    "census_csv": {"required": True, "help": "a census file as published, or a folder of its parts"},
+    "release": {"required": True, "type": int, "help": "its year; the estimates of a later release win"},
     "saved_models": {"required": True, "help": "the output of train-models"},
     "inbox": {"required": True, "type": Inbox, "help": "folder that Parquet files arrive in"},
     "inboxes": {"required": True, "type": _feed_inboxes, "help": "folder with one inbox per feed"},
     "output": {"required": True, "help": "where the job writes"},
     "until": {"required": True, "type": date.fromisoformat, "help": "take in what came before this day"},
     "epi_year": {"required": True, "type": int, "help": "the epi-year to score"},
-    "frequency": {"choices": FREQUENCIES, "default": MONTHLY, "help": "the model table to train on"},
+    "frequency": {"choices": FREQUENCIES, "default": MONTHLY, "help": "whether the models work on months or on weeks"},
+    "target": {"choices": VARIABLE_NAMES, "default": TARGET, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "features": {"choices": VARIABLE_NAMES, "default": FEATURES, "nargs": "+", "metavar": "NAME", "help": "likewise"},
+    "wait_days": {"type": int, "default": WAIT_DAYS, "nargs": "+", "help": "the days after a week to estimate it at"},
     "interval": {"help": "keep running and look for files this often, such as '10 minutes'"},
 }
 
@@ -99,7 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(_flag(parameter), **_OPTIONS[parameter])
         if "study" in parameters:
             for setting in fields(Study):
-                parse = date.fromisoformat if setting.type is date else int
+                parse = date.fromisoformat if setting.type is date else setting.type
                 default = setting.default
                 command.add_argument(_flag(setting.name), type=parse, default=default, help=f"default {default}")
     return parser

@@ -6,7 +6,7 @@ from epipanel.jobs import describe
 from epipanel.operators.reshape import stack_labelled
 from epipanel.plans import descriptive
 from epipanel.plans.panel import read_area_weeks
-from epipanel.queries.panels import export_area_weeks
+from epipanel.queries.panels import exported_area_weeks
 from epipanel.runtime import scratch_folder
 
 # What fills subject, detail, day and value when the reports are stacked.
@@ -21,7 +21,8 @@ _REPORT_LINES = {
 
 def describe_panel(spark: SparkSession, tables: str) -> DataFrame:
     """Run the descriptive job on the exported panel, and stack its five reports in one long table."""
-    reports = describe.describe_panel(spark, export_area_weeks(spark, tables), scratch_folder(spark, "description"))
+    with exported_area_weeks(spark, tables) as export:
+        reports = describe.describe_panel(spark, export, scratch_folder(spark, "description"))
     lines = {
         name: reports[name].selectExpr(
             f"{subject} AS subject", f"string({detail}) AS detail", f"double({day}) AS day", f"{value} AS value"
@@ -94,3 +95,8 @@ def area_mean_death_rate(spark: SparkSession, tables: str) -> DataFrame:
 def regional_monthly_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Population-weighted rates by region and month, with totals over regions and months."""
     return descriptive.regional_monthly_rates(read_area_weeks(spark, tables))
+
+
+def backlog_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Every area's weekly outcomes, with a count that closes a run of unreported weeks spread back over them."""
+    return descriptive.without_backlogs(read_area_weeks(spark, tables))

@@ -1,24 +1,34 @@
 """Models of the death rate, trained on one year and tested on a later one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.jobs import compare
+from epipanel.jobs.replay import replay_test_year
 from epipanel.jobs.scoring import score_year, train_models
-from epipanel.jobs.whole_study import run_study
+from epipanel.jobs.whole_study import run_stored_study, run_study
 from epipanel.models.linear import fit_linear
 from epipanel.models.trees import fit_boosted, fit_forest
+from epipanel.operators.reshape import stack_labelled
 from epipanel.plans import diagnostics, variations
 from epipanel.plans.experiments import Experiment
 from epipanel.plans.features import FREQUENCIES, MONTHLY, WEEKLY
 from epipanel.plans.panel import read_area_weeks
-from epipanel.queries.panels import export_area_weeks
-from epipanel.runtime import scratch_folder
+from epipanel.queries.panels import exported_area_weeks
+from epipanel.runtime import concurrently, scratch_folder
 from epipanel.sources.downloads import landed
 from epipanel.study import DEFAULT_STUDY
 
 # The approximate search makes sure of the nearest four of its five neighbours.
 CERTAIN_NEIGHBOURS = 4
 
+# Further questions put to the panel, each as a target, its features and a frequency.
+SETUPS = {
+    "admissions": ("hosp100k", ("cases100k", "vacc_pct", "boost_pct", "booster"), MONTHLY),
+    "beds": ("deaths100k", ("beds100k", "icu100k", "ward100k", "hosp100k"), WEEKLY),
+}
+
 
 def main_experiment(spark: SparkSession, tables: str, *frequencies: str) -> Experiment:
     """The training and test year of ``area_weeks``, at the given frequencies or else at both."""
@@ -27,7 +37,8 @@ def main_experiment(spark: SparkSession, tables: str, *frequencies: str) -> Expe
 
 def compare_models(spark: SparkSession, tables: str) -> DataFrame:
     """Run the model comparison on the exported panel: four regressors at two frequencies, with their scores."""
-    return compare.compare_models(spark, export_area_weeks(spark, tables), scratch_folder(spark, "models"))["metrics"]
+    with exported_area_weeks(spark, tables) as export:
+        return compare.compare_models(spark, export, scratch_folder(spark, "models"))["metrics"]
 
 
 def feeds_to_model_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,3 +139,26 @@ def saved_model_scoring(spark: SparkSession, tables: str) -> DataFrame:
     run = scratch_folder(spark, "saved-models")
     train_models(spark, tables, f"{run}/models")
     return score_year(spark, tables, f"{run}/models", run, DEFAULT_STUDY.test_year + 1)
+
+
+def stored_panel_study(spark: SparkSession, tables: str) -> DataFrame:
+    """Store and describe the whole-week panel, save models of it, and score them on the two years after training."""
+    return run_stored_study(spark, tables, scratch_folder(spark, "stored-study"))
+
+
+def configured_model_study(spark: SparkSession, tables: str) -> DataFrame:
+    """The four models compared at predicting admissions from cases and vaccination, and deaths from bed use."""
+    study = partial(compare.study_target, spark, tables, scratch_folder(spark, "targets"))
+    reports = concurrently(spark, [partial(study, *setup) for setup in SETUPS.values()])
+    metrics = stack_labelled({name: report["metrics"] for name, report in zip(SETUPS, reports, strict=True)}, "setup")
+    return metrics.select("setup", "model", "kept", "n_train", "n_test", "rmse", "mae", "r2")
+
+
+def point_in_time_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Each test week's death rate as it would have been estimated one, two and four weeks after the week ended."""
+    return replay_test_year(spark, tables, scratch_folder(spark, "replay"))["predictions"]
+
+
+def partial_pooling_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The test year as predicted by slopes that all areas share and a level of each area's own."""
+    return variations.pooled_predictions(main_experiment(spark, tables))

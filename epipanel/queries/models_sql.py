@@ -15,7 +15,7 @@ from epipanel.queries.features_sql import (
     split_by_year,
     swept,
 )
-from epipanel.queries.panels_sql import WEEKLY_PANEL
+from epipanel.queries.panels_sql import WEEKLY_PANEL, whole_week_panel
 
 
 def _least_squares(splits: str, inputs: Sequence[str]) -> str:
@@ -47,6 +47,26 @@ LINEAR_REGRESSION = _screened_least_squares(TEMPORAL_SPLIT)
 
 LINEAR_REGRESSION_ON_FEEDS = _screened_least_squares(split_by_year(per_capita(WEEKLY_PANEL)))
 
+_AS_OF_FITTING = f"FROM ({whole_week_panel("received_at < TIMESTAMP '2022-01-16'")}) WHERE epi_year = 2021"
+_AS_OF_EACH_WAIT = " UNION ALL ".join(
+    f"SELECT *, {wait} AS wait_days FROM ({whole_week_panel(f'received_at::DATE <= week_end + {wait}')})"
+    for wait in (7, 14, 28)
+)
+# A replayed row goes through the fit under its area's name, with its wait and its week packed into the period.
+_REPLAYED = f"""
+SELECT * REPLACE (state_full AS state, 100 * (week_end - DATE '2022-01-01') + wait_days AS epi_week)
+FROM ({_AS_OF_EACH_WAIT}) WHERE epi_year = 2022 AND state IS NOT NULL AND population <> 0"""
+_REPLAY_SPLITS = f"""
+FROM ({split_by_year(per_capita(_AS_OF_FITTING))}) WHERE frequency = 'Weekly'
+UNION ALL SELECT 'Weekly', 'test', state, epi_week, {", ".join(FEATURES)}, deaths100k FROM ({per_capita(_REPLAYED)})"""
+
+POINT_IN_TIME_REPLAY = f"""
+SELECT p.state AS state_full, r.week_end, (p.period % 100)::INT AS wait_days, r.cases100k, r.hosp100k, p.predicted,
+       complete.covid_death_rate AS actual
+FROM ({_screened_least_squares(_REPLAY_SPLITS)}) p
+JOIN ({per_capita(_REPLAYED)}) r ON r.state = p.state AND r.epi_week = p.period
+JOIN ({whole_week_panel()}) complete ON complete.state_full = p.state AND complete.week_end = r.week_end"""
+
 EXCESS_RATE_MODEL = f"""
 SELECT state, period AS month, actual, predicted
 FROM ({_screened_least_squares(split_by_year(per_capita(AREA_WEEKS_WITH_EXCESS, "excess_deaths")))})

@@ -30,20 +30,23 @@ FROM (
     LEFT JOIN ({WEEKLY_VACCINATION}) USING (state, epi_year, month, epi_week)
     LEFT JOIN ({CONFORM_DEATHS}) USING (state_full, epi_year, month, epi_week))"""
 
-WEEKLY_PANEL_WHOLE_WEEKS = f"""
+
+def whole_week_panel(landed: str = "true") -> str:
+    """The panel with one row per area and week, from the records that meet the condition ``landed``."""
+    return f"""
 WITH one_row AS (
     SELECT * FROM ({PANEL_GRID})
     QUALIFY row_number() OVER (
         PARTITION BY state_full, week_end
         ORDER BY population DESC NULLS LAST, region NULLS LAST, region_name NULLS LAST) = 1),
-case_weeks AS (SELECT area AS state, week_end, sum(cases) AS cases FROM ({TYPED_CASES}) GROUP BY ALL),
-hospital_weeks AS (SELECT area AS state, week_end, {HOSPITAL_SUMS} FROM ({TYPED_HOSPITAL}) GROUP BY ALL),
+case_weeks AS (SELECT area AS state, week_end, sum(cases) AS cases FROM ({TYPED_CASES}) WHERE {landed} GROUP BY ALL),
+hospital_weeks AS (SELECT area AS state, week_end, {HOSPITAL_SUMS} FROM ({TYPED_HOSPITAL}) WHERE {landed} GROUP BY ALL),
 vaccine_weeks AS (
     SELECT area AS state, week_end, {VACCINE_SUMS_AND_MEANS}
-    FROM ({TYPED_VACCINES}) WHERE date_type = 'Admin' GROUP BY ALL),
+    FROM ({TYPED_VACCINES}) WHERE date_type = 'Admin' AND {landed} GROUP BY ALL),
 death_weeks AS (
     SELECT area AS state_full, week_end, max(covid_deaths) AS covid_deaths, max(total_deaths) AS total_deaths
-    FROM ({TYPED_DEATHS}) WHERE area <> 'All Areas' GROUP BY ALL)
+    FROM ({TYPED_DEATHS}) WHERE area <> 'All Areas' AND {landed} GROUP BY ALL)
 SELECT *, {rate("covid_deaths")} AS covid_death_rate
 FROM (
     SELECT week_end, epi_year, epi_week, month(week_end - 3)::INT AS month, state_full, state, population,
@@ -54,6 +57,9 @@ FROM (
     LEFT JOIN vaccine_weeks USING (state, week_end)
     LEFT JOIN death_weeks USING (state_full, week_end))"""
 
+
+WEEKLY_PANEL_WHOLE_WEEKS = whole_week_panel()
+
 PANEL_INCREMENTAL_REFRESH = f"""
 WITH coded AS (
     SELECT area, week_end, received_at FROM ({TYPED_CASES})

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from epipanel import Study
 from epipanel.jobs import hospital_reports, whole_study
 from epipanel.jobs.build import build_panel, store_whole_week_panel
+from epipanel.jobs.census import load_census_release
 from epipanel.jobs.compare import compare_models
 from epipanel.jobs.describe import describe_panel
 from epipanel.jobs.ingest import ingest_feeds, read_accepted, read_quarantine
+from epipanel.jobs.panels import open_panel
 from epipanel.jobs.refresh import read_refreshed_panel, refresh_panel, refreshed_table
-from epipanel.jobs.scoring import score_months, score_year
+from epipanel.jobs.scoring import score_periods, score_year, train_models
 from epipanel.models import trees
-from epipanel.models.registry import DETERMINISTIC_MODELS
-from epipanel.plans.features import MONTHLY, model_table
+from epipanel.models.registry import DETERMINISTIC_MODELS, Release
+from epipanel.plans.features import FEATURES, MONTHLY, TARGET, WEEKLY, model_table
 from epipanel.plans.panel import read_area_weeks, reported_week_panel, whole_week_panel
 from epipanel.queries import evaluation_sql, feeds_sql, models_sql, panels_sql
-from epipanel.queries.panels import export_area_weeks
-from epipanel.sources.csv_files import read_panel_csv
+from epipanel.queries.panels import exported_area_weeks
+from epipanel.sources.csv_files import read_panel_csv, write_panel_csv
 from epipanel.sources.downloads import land_downloads
 from epipanel.sources.feeds import DEATHS, FEEDS
 from epipanel.sources.folder import Folder
@@ -35,6 +37,12 @@ from tests.awkward_tables import write_tables
 from tests.helpers import Stopped, assert_rows, assert_same, run_sql, sql_frame, stop
 
 
+@pytest.fixture(scope="module")
+def export(spark, tiny):
+    with exported_area_weeks(spark, tiny) as path:
+        yield path
+
+
 def test_the_two_panels_differ_in_a_week_that_spans_two_months(spark, tmp_path):
     landed = {"received_at": datetime(2020, 2, 3)}
     tables = write_tables(
@@ -146,11 +154,10 @@ def test_the_hospital_upsert_goes_on_with_the_unfinished_load(spark, tiny, tmp_p
     manifest = hospital_reports.current_reports_table(spark, output).manifest()
     assert manifest.version == len(manifest.loads) > 3
     unkeyed = f"FROM ({feeds_sql.TYPED_HOSPITAL}) WHERE area ISNULL OR site_id ISNULL OR day ISNULL"
-    assert spark.read.parquet(f"{output}/loads/load=unkeyed").count() == len(run_sql(tiny, unkeyed)) > 0
+    assert spark.read.parquet(f"{output}/unkeyed").count() == len(run_sql(tiny, unkeyed)) > 0
 
 
-def test_describing_again_replaces_the_reports(spark, tiny, tmp_path):
-    export = export_area_weeks(spark, tiny)
+def test_describing_again_replaces_the_reports(spark, export, tmp_path):
     first = {name: rows.toArrow() for name, rows in describe_panel(spark, export, str(tmp_path)).items()}
     describe_panel(spark, export, str(tmp_path))
     assert len(first) == 5
@@ -158,8 +165,8 @@ def test_describing_again_replaces_the_reports(spark, tiny, tmp_path):
         assert_same(spark.read.parquet(str(tmp_path / name)), rows)
 
 
-def test_the_comparison_takes_any_models_and_writes_their_reports(spark, tiny, tmp_path):
-    reports = compare_models(spark, export_area_weeks(spark, tiny), str(tmp_path), models=DETERMINISTIC_MODELS)
+def test_the_comparison_takes_any_models_and_writes_their_reports(spark, tiny, export, tmp_path):
+    reports = compare_models(spark, export, str(tmp_path), models=DETERMINISTIC_MODELS)
     assert {folder.name for folder in tmp_path.iterdir()} == set(reports)
     whole_year = f"SELECT frequency, model, n AS n_test, rmse, mae, mape, r2 FROM ({evaluation_sql.REGRESSION_METRICS})"
     assert_same(reports["metrics"].drop("n_train"), run_sql(tiny, f"{whole_year} WHERE period = 0"))
@@ -199,5 +206,59 @@ def test_scoring_rejects_a_table_without_a_feature(spark, tiny, tmp_path):
     read_table(spark, tiny, "area_weeks").drop("icu_hosp").write.parquet(str(tmp_path / "area_weeks.parquet"))
     with pytest.raises(ValueError, match="icu_hosp"):
         score_year(spark, str(tmp_path), str(tmp_path / "models"), str(tmp_path / "scores"), 2023)
+    months = model_table(read_area_weeks(spark, tiny), MONTHLY)
     with pytest.raises(ValueError, match="hosp100k"):
-        score_months(model_table(read_area_weeks(spark, tiny), MONTHLY).drop("hosp100k"), {})
+        score_periods(months.drop("hosp100k"), Release({}, MONTHLY, TARGET, FEATURES, 0))
+
+
+def test_saved_models_score_only_at_their_own_frequency(spark, tiny, tmp_path):
+    saved, scores = str(tmp_path / "models"), str(tmp_path / "scores")
+    train_models(spark, tiny, saved, frequency=WEEKLY, models={"LM": DETERMINISTIC_MODELS["LM"]})
+    with pytest.raises(ValueError, match="are Weekly"):
+        score_year(spark, tiny, saved, scores, 2022)
+    weekly = f"FROM ({models_sql.LINEAR_REGRESSION}) WHERE frequency = 'Weekly'"
+    expected = run_sql(tiny, f"SELECT 'LM' AS model, state, period AS epi_week, actual, predicted {weekly}")
+    assert_same(score_year(spark, tiny, saved, scores, 2022, WEEKLY), expected)
+
+
+def test_deliveries_of_any_size_give_the_same_hospital_reports_in_any_order(spark, tmp_path):
+    def delivery(name, *reports):
+        (tmp_path / name).mkdir()
+        columns = ("site_id", "new_covid_19_hospital", "received_at", "jurisdiction", "collection_date")
+        rows = [(site, count, datetime(2021, 3, day), "ALD", "2021-03-01") for site, count, day in reports]
+        return write_tables(tmp_path / name, hospital_feed=[dict(zip(columns, row, strict=True)) for row in rows])
+
+    first = delivery("first", (1, "1", 2), (2, "2", 2), (3, "3", 2), (None, "9", 2))
+    smaller = delivery("smaller", (1, "10", 3), (4, "4", 3), (None, "8", 3))
+    as_large = delivery("as-large", (2, "20", 4), (5, "5", 4), (6, "6", 4))
+    for name, order in (("forwards", (first, smaller, as_large, first)), ("back", (as_large, smaller, smaller, first))):
+        for tables in order:
+            current = hospital_reports.upsert_hospital_reports(spark, tables, str(tmp_path / name))
+        assert_rows(current.select("site_id", "new_hosp"), enumerate([10.0, 20.0, 3.0, 4.0, 5.0, 6.0], start=1))
+        assert_rows(spark.read.parquet(str(tmp_path / name / "unkeyed")).select("new_hosp"), [(8.0,), (9.0,)])
+
+
+def test_the_newest_census_release_wins_in_any_order(spark, tmp_path):
+    lookups = write_tables(tmp_path, area_codes=[{"name": "Alder", "code": "ALD"}])
+    (tmp_path / "2021.csv").write_text("NAME,POPESTIMATE2020,POPESTIMATE2021\nAlder,50,60\nAlder,55,\nNation,900,950\n")
+    (tmp_path / "2022.csv").write_text("POPESTIMATE2022,BIRTHS,POPESTIMATE2021,NAME\n,3,58,Alder\n")
+    expected = [("Alder", "ALD", *row) for row in ((2020, 2021, 55.0), (2021, 2022, 58.0), (2022, 2022, None))]
+    for order in ((2021, 2022), (2022, 2021, 2022)):
+        for year in order:
+            table = load_census_release(spark, f"{tmp_path}/{year}.csv", year, lookups, f"{tmp_path}/from-{order[0]}")
+        assert_rows(table, expected)
+
+
+def test_a_panel_opens_alike_however_it_is_kept(spark, tiny, tmp_path):
+    stored = store_whole_week_panel(spark, tiny, str(tmp_path / "stored"))
+    write_panel_csv(stored, str(tmp_path / "exported"))
+    for until in (date(2022, 1, 1), date.max):
+        refresh_panel(spark, tiny, str(tmp_path / "refreshed"), until)
+    for name in ("stored", "exported", "refreshed"):
+        assert_same(open_panel(spark, str(tmp_path / name)), stored)
+
+
+def test_the_national_total_is_whatever_the_study_calls_it(spark, awkward):
+    panel = whole_week_panel(Inputs.from_parquet(spark, awkward), Study(national_total="Alder"))
+    deaths = dict(panel.groupBy("state_full").sum("total_deaths").collect())
+    assert deaths["Alder"] == 0 and deaths["Gorse"] > 0

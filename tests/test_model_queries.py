@@ -1,6 +1,7 @@
 """Queries without one fixed result: checked by their laws, by held-out accuracy and by allowed error."""
 
 import math
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,8 @@ from epipanel.queries import (
     quality,
     quality_sql,
 )
-from tests.helpers import assert_same, run_sql, sql_frame
+from tests.awkward_tables import write_tables
+from tests.helpers import assert_rows, assert_same, run_sql, sql_frame
 
 BOTH_FOLDERS = pytest.mark.parametrize("tables", ["small", "awkward"], indirect=True)
 
@@ -71,7 +73,39 @@ def test_each_candidate_k_reports_its_exact_test_error(spark, awkward):
             assert tuning[frequency, k] == pytest.approx(rms(rows.predicted - rows.actual))
 
 
-def test_neither_test_rows_nor_partitioning_influence_a_fit(spark, tiny, monkeypatch):
+def test_cross_validation_is_close_to_leaving_one_out(spark, small):
+    tuning = models.knn_cross_validation(spark, small).toPandas().set_index(["frequency", "k"]).cv_rmse
+    train = sql_frame(small, features_sql.STANDARDIZE_FEATURES).query("split == 'train'")
+    for frequency, rows in train.groupby("frequency"):
+        y, columns = rows.deaths100k.to_numpy(), rows[list(features_sql.FEATURES)].dropna(axis=1).to_numpy().T
+        distances = sum((x[:, None] - x) ** 2 for x in columns).round(9) + np.diag([np.inf] * len(y))
+        ordered = np.sort(distances)
+        for k in CANDIDATE_KS:
+            near = distances <= ordered[:, k - 1, None]
+            assert tuning[frequency, k] == pytest.approx(rms(near @ y / near.sum(axis=1) - y), rel=0.15)
+
+
+def test_the_reported_coefficients_are_those_of_least_squares(spark, small):
+    train = sql_frame(small, features_sql.TEMPORAL_SPLIT).query("split == 'train'").assign(intercept=1.0)
+    terms = models.linear_coefficients(spark, small).toPandas()
+    for frequency, rows in train.groupby("frequency"):
+        own = terms[terms.frequency == frequency]
+        np.testing.assert_allclose(own.coefficient, np.linalg.lstsq(rows[own.term], rows.deaths100k)[0], rtol=1e-7)
+        assert len(own) > 3 and (own.standard_error > 0).all()
+
+
+def test_the_comparison_and_the_importances_describe_the_same_fits(spark, tiny, monkeypatch):
+    monkeypatch.setattr(trees, "TREES", 3)
+    scores = models.compare_models(spark, tiny).toPandas().set_index(["frequency", "model"])
+    importance = evaluation.feature_importance(spark, tiny).toPandas()
+    assert len(scores) == 8 and importance.model.nunique() == 4
+    for frequency, rows in sql_frame(tiny, models_sql.LINEAR_REGRESSION).groupby("frequency"):
+        assert scores.rmse[frequency, "LM"] == pytest.approx(rms(rows.predicted - rows.actual))
+    np.testing.assert_allclose(importance.rmse, scores.rmse["Monthly"][importance.model])
+    assert (importance.groupby("model").importance.max() > 0).all()
+
+
+def test_neither_test_rows_nor_row_order_influence_a_fit(spark, tiny, monkeypatch):
     monkeypatch.setattr(trees, "TREES", 3)
     panel = read_area_weeks(spark, tiny)
     later = "epi_year = 2022 AND month > 1"
@@ -162,7 +196,7 @@ def test_the_robust_coefficients_leave_no_slope_in_the_loss(spark, tables):
 
 @BOTH_FOLDERS
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, tables, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_POINTS", 200)
+    monkeypatch.setattr(neighbours, "APPROXIMATE_CELL_POINTS", 200)
     listed = models.approx_knn_regression(spark, tables).sort("position").toPandas()
     scaled = sql_frame(tables, features_sql.STANDARDIZE_FEATURES).query("frequency == 'Weekly'")
     train, test = (scaled[scaled.split == split].set_index(["state", "period"]) for split in ("train", "test"))
@@ -191,12 +225,12 @@ def test_wave_clusters_are_settled_and_numbered_by_their_first_area(spark, table
 
 
 @BOTH_FOLDERS
-def test_waves_follow_each_other_without_overlap_and_hold_their_peaks(spark, tables):
+def test_waves_follow_each_other_without_gap_or_overlap_and_hold_their_peaks(spark, tables):
     waves = descriptive.wave_periods(spark, tables).sort("wave").toPandas()
     assert len(waves) and ((waves.start_week <= waves.peak_week) & (waves.peak_week <= waves.end_week)).all()
     for _, region in waves.groupby("region_name", dropna=False):
         assert list(region.wave) == list(range(1, len(region) + 1))
-        assert (region.start_week.to_numpy()[1:] > region.end_week.to_numpy()[:-1]).all()
+        assert (region.start_week.to_numpy()[1:] - region.end_week.to_numpy()[:-1] == timedelta(7)).all()
 
 
 def test_waves_cover_the_study_and_account_for_every_death(spark, small):
@@ -207,6 +241,38 @@ def test_waves_cover_the_study_and_account_for_every_death(spark, small):
     assert by_wave.size().between(3, 10).all()
 
 
+def test_waves_follow_the_weeks_that_a_region_has(spark, tmp_path):
+    def weeks(region, numbers, height=1000):
+        for week in numbers:
+            counts = dict.fromkeys(["cases", "new_hosp", "covid_deaths"], round(height * math.sin(week / 16.4) ** 2))
+            week_end = date(2020, 1, 25) + timedelta(7 * week)
+            yield {"week_end": week_end, "region_name": region, "population": 1e6, **counts}
+
+    rows = [*weeks("long", range(412)), *weeks("stray", range(206)), *weeks("stray", [-2612], height=1e7)]
+    rows += [*weeks("gappy", [*range(45), *range(58, 103)]), *weeks("short", [20, 21]), *weeks("quiet", range(30), 0)]
+    waves = descriptive.virulence_by_wave(spark, write_tables(tmp_path, area_weeks=rows)).sort("wave").toPandas()
+    assert waves.region_name.value_counts().to_dict() == {"long": 8, "stray": 4, "gappy": 2, "short": 1, "quiet": 1}
+    for name, region in waves.groupby("region_name"):
+        assert (region.start_week.to_numpy()[1:] - region.end_week.to_numpy()[:-1] == timedelta(7)).all()
+        total = sum(row["cases"] for row in rows if row["region_name"] == name)
+        assert list(region[["cases", "new_hosp", "covid_deaths"]].sum()) == [total] * 3
+
+
+def test_the_mean_of_repeated_equal_weeks_is_not_taken_for_variation(spark, tmp_path):
+    area = {"state_full": "Alder", "state": "ALD", "population": 1e6, "cases": 7, "icu_hosp": 0, "booster": 0}
+    rows = [
+        {**area, "week_end": first + timedelta(7 * week), "new_hosp": week**2 % 11, "covid_deaths": deaths or week % 6}
+        for first, deaths in ((date(2021, 2, 6), None), (date(2022, 2, 5), 7))
+        for week in (*range(20), 4, 4)
+    ]
+    tables = write_tables(tmp_path, area_weeks=rows)
+    assert_rows(models.linear_fit_by_area(spark, tables), [("ALD", 20, 20, None, None, None, None)])
+    constant_side = features.lagged_correlation(spark, tables).where("epi_year = 2022 OR signal = 'cases100k'")
+    assert_rows(constant_side.select("correlation", "best"), [(None, False)] * 27)
+    assert_rows(evaluation.regression_metrics(spark, tables).select("r2").distinct(), [(None,)])
+    assert_rows(evaluation.fit_summary(spark, tables).select("r2_corr"), [(None,)] * 2)
+
+
 @BOTH_FOLDERS
 def test_approximate_quartiles_are_within_a_hundredth_of_their_rank(spark, tables):
     keys = "outcome, region_name, year(week_end - 3)"
@@ -247,6 +313,9 @@ def test_binned_densities_are_within_a_hundredth_of_the_peak(spark, tables):
         models.compare_models,
         models.feeds_to_model_scores,
         models.saved_model_scoring,
+        models.stored_panel_study,
+        models.configured_model_study,
+        models.partial_pooling_model,
         models.yearly_backtest,
         models.boosting_curve,
         models.robust_linear_fit,
