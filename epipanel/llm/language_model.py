@@ -32,9 +32,13 @@ from epipanel.runtime import materialize
 END_MARK = np.uint64(1)
 # Text per shard and n-gram order. It makes for about a million keys in the task that builds a shard.
 SHARD_TEXT_BYTES = 8 << 20
+SHARDS_PER_TASK = 4
 BROADCAST_BYTES = 256 << 20
-# At most this many exact word counts are broadcast. Rarer words get theirs by a join.
-BROADCAST_WORDS = 1 << 21
+# The exact count of a word is broadcast if at least one token in so many is that word, and no more words can be that
+# frequent. Rarer ones, which cannot be hot keys, get theirs by a join.
+BROADCAST_WORDS = 1 << 23
+_COUNTED = "shard int, is_word boolean, keys binary, counts binary"
+_SHARDS = "shard long, bits binary, words array<long>, counts array<long>"
 _SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare_words array<long>"
 
 
@@ -77,10 +81,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10)
         words, counts = _totals(parts.filter(parts["is_word"]))
         return {"shard": parts["shard"][:1], "bits": [bits.tobytes()], "words": [words.view(np.int64)], "counts": [counts]}
 
-    counted = map_batch_stream(corpus, count, "shard long, is_word boolean, keys binary, counts binary", 4 * BATCH_BYTES)
-    shards = materialize(
-        map_groups(counted, ["shard"], build, "shard long, bits binary, words array<long>, counts array<long>")
-    )
+    counted = map_batch_stream(corpus, count, _COUNTED, 4 * BATCH_BYTES)
+    dealt = counted.repartitionById(math.ceil(n_shards / SHARDS_PER_TASK), "shard")
+    shards = materialize(map_groups(dealt, ["shard"], build, _SHARDS))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, more: total + more)
     size, total, distinct = shards.select(F.sum(F.length("bits")), F.sum(tokens), F.sum(F.size("words"))).first()
     return NgramModel(shards, n_shards, size or 0, order, total or 0, distinct or 0)
@@ -102,7 +105,7 @@ def score_documents(
     context, corpus = docs.sparkSession.sparkContext, texts(docs)
     vocabulary = model.shards.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
     total = model.train_tokens + model.distinct_tokens + 1
-    scorer = context.broadcast(_Scorer(model.order, history_weight, total, *_frequent_words(vocabulary)))
+    scorer = context.broadcast(_Scorer(model.order, history_weight, total, *_frequent_words(vocabulary, total)))
     if model.filter_bytes <= broadcast_bytes:
         bloom = context.broadcast(_whole_filter(model))
         scored = map_batches(corpus, lambda batch: scorer.value.score(batch, bloom.value.levels), _SCORED)
@@ -233,12 +236,9 @@ def _whole_filter(model: NgramModel) -> LogFrequencyFilter:
     return LogFrequencyFilter(words, bounds)
 
 
-def _frequent_words(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes and the counts of the words of the highest levels, ``BROADCAST_WORDS`` at most."""
-    level = F.floor(F.log2("count"))
-    sizes = dict(vocabulary.groupBy(level).count().collect())
-    fitting = [low for low in sizes if sum(size for at, size in sizes.items() if at >= low) <= BROADCAST_WORDS]
-    frequent = vocabulary.filter(level >= min(fitting, default=64)).toArrow()
+def _frequent_words(vocabulary: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words to broadcast, and their counts."""
+    frequent = vocabulary.filter(F.col("count") >= tokens / BROADCAST_WORDS).toArrow()
     words = frequent["word"].to_numpy().view(np.uint64)
     by_hash = np.argsort(words)
     return words[by_hash], frequent["count"].to_numpy()[by_hash]
