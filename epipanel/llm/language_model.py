@@ -77,9 +77,9 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10)
                 }
 
     def build(parts: pa.Table) -> Columns:
-        bits = build_shard(*_totals(parts), bits_per_entry)
+        bits = build_shard(*_totals(parts), bits_per_entry).tobytes()
         words, counts = _totals(parts.filter(parts["is_word"]))
-        return {"shard": parts["shard"][:1], "bits": [bits.tobytes()], "words": [words.view(np.int64)], "counts": [counts]}
+        return {"shard": parts["shard"][:1], "bits": [bits], "words": [words.view(np.int64)], "counts": [counts]}
 
     counted = map_batch_stream(corpus, count, _COUNTED, 4 * BATCH_BYTES)
     dealt = counted.repartitionById(math.ceil(n_shards / SHARDS_PER_TASK), "shard")

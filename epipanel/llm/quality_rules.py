@@ -153,13 +153,15 @@ def _repeat_words(words: Column) -> Column:
     whose hash repeats are then compared by their words, so the count is exact.
     """
 
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
     def coded(start: Column) -> Column:
-        window_hash = F.xxhash64(words[start], words[start + 1], words[start + 2])
-        return F.shiftleft(window_hash, _POSITION_BITS).bitwiseOR(start.cast("long"))
+        return F.shiftleft(F.xxhash64(*window(start)), _POSITION_BITS).bitwiseOR(start.cast("long"))
 
     def spelled(code: Column) -> Column:
         start = code.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     codes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), coded)
     suspects = _with_equals(codes, lambda code: F.shiftright(code, _POSITION_BITS))
