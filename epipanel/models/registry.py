@@ -8,10 +8,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from epipanel.models.forest import ForestModel, fit_forest
 from epipanel.models.knn import NeighbourModel, fit_knn, fit_tuned_knn
 from epipanel.models.linear import LinearModel, fit_linear
 from epipanel.models.training import Fitter, Model
-from epipanel.models.trees import BoostedModel, ForestModel, fit_boosted, fit_forest
+from epipanel.models.trees import BoostedModel, fit_boosted
 from epipanel.runtime import concurrently
 from epipanel.sources.folder import Folder
 

@@ -1,37 +1,27 @@
-"""Random forests and gradient-boosted trees, grown by MLlib."""
+"""Gradient-boosted trees, grown by MLlib."""
 
 import math
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epipanel.models.training import TrainingSet, feature_array
 from epipanel.operators.keys import require_columns
+from epipanel.runtime import materialize
 
 TREES = 50
 
-# The most that MLlib allows, which leaves it to the leaf size to end the growth.
-FOREST_DEPTH = 30
-# Splits are chosen among so many quantiles of a feature. With too few, small nodes have none left to be split at.
-FOREST_BINS = 128
-# With at least three rows on either side, no node of five rows or fewer is split.
-FOREST_LEAF_ROWS = 3
-
 BOOSTING_DEPTH = 6
 BOOSTING_BINS = 64
 LEARNING_RATE = 0.3
 # MLlib has no penalty on leaf values. A least leaf size stands in, so that no leaf learns one backlog.
 BOOSTING_LEAF_ROWS = 10
 
+# Training rows come in parts of about the smaller size until there are so many, and then of up to the larger.
+MIN_PART_ROWS, MAX_PART_ROWS, SMALL_PARTS = 8_000, 500_000, 8
 _VECTOR = "_features"
 
 
@@ -41,39 +31,13 @@ def _with_vector(rows: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _examples(training: TrainingSet) -> DataFrame:
-    return _with_vector(training.in_fixed_order(), training.features)
-
-
-def _shared_settings(training: TrainingSet) -> dict[str, Any]:
-    return {
-        "featuresCol": _VECTOR,
-        "labelCol": training.target,
-        "predictionCol": "predicted",
-        "seed": training.seed,
-    }
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """A fitted forest and the range of the targets that it learnt from."""
-
-    features: list[str]
-    trees: RandomForestRegressionModel
-    lowest: float
-    highest: float
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        # With very few rows a bootstrap sample can be empty, and MLlib lets that tree vote 0.
-        in_range = F.greatest(F.lit(self.lowest), F.least(F.lit(self.highest), "predicted"))
-        return self.trees.transform(_with_vector(rows, self.features)).withColumn("predicted", in_range).drop(_VECTOR)
+    """The training rows in partitions and an order that depend on them alone, so that a seed fixes the fit.
 
-    def save(self, path: str) -> dict[str, Any]:
-        self.trees.save(path)
-        return {"features": self.features, "lowest": self.lowest, "highest": self.highest}
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, document: dict[str, Any]) -> "ForestModel":
-        return cls(trees=RandomForestRegressionModel.read().session(spark).load(path), **document)
+    Every level of every tree is a Spark job, so small inputs get few tasks and large ones bounded tasks.
+    """
+    parts = max(min(math.ceil(training.size / MIN_PART_ROWS), SMALL_PARTS), math.ceil(training.size / MAX_PART_ROWS))
+    in_order = training.rows.repartition(parts, *training.keys).sortWithinPartitions(*training.keys)
+    return materialize(_with_vector(in_order, training.features).select(_VECTOR, training.target))
 
 
 @dataclass(frozen=True)
@@ -100,25 +64,6 @@ class BoostedModel:
         return cls(trees=GBTRegressionModel.read().session(spark).load(path), **document)
 
 
-def fit_forest(training: TrainingSet, max_depth: int = FOREST_DEPTH, leaf_rows: int = FOREST_LEAF_ROWS) -> ForestModel:
-    """Deep trees on bootstrap samples, each split choosing among a third of the features (Breiman 2001).
-
-    MLlib holds a forest in the memory of one machine, and by default it grows in step with the training rows. For many
-    millions of them, raise ``leaf_rows`` or lower ``max_depth``.
-    """
-    forest = RandomForestRegressor(
-        numTrees=TREES,
-        maxDepth=max_depth,
-        maxBins=FOREST_BINS,
-        minInstancesPerNode=leaf_rows,
-        # MLlib's own "onethird" rounds up.
-        featureSubsetStrategy=str(max(len(training.features) // 3, 1)),
-        **_shared_settings(training),
-    )
-    target = training.moments.of([training.target])
-    return ForestModel(training.features, forest.fit(_examples(training)), target.lowest.item(), target.highest.item())
-
-
 def fit_boosted(training: TrainingSet) -> BoostedModel:
     """Shallow trees, each fitted to what the earlier ones left unexplained (Friedman 2001)."""
     booster = GBTRegressor(
@@ -129,6 +74,9 @@ def fit_boosted(training: TrainingSet) -> BoostedModel:
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         stepSize=LEARNING_RATE / 2,
         checkpointInterval=4,
-        **_shared_settings(training),
+        featuresCol=_VECTOR,
+        labelCol=training.target,
+        predictionCol="predicted",
+        seed=training.seed,
     )
     return BoostedModel(training.features, booster.fit(_examples(training)))

@@ -8,8 +8,9 @@ from epipanel.jobs import compare
 from epipanel.jobs.replay import replay_test_year
 from epipanel.jobs.scoring import score_year, train_models
 from epipanel.jobs.whole_study import run_stored_study, run_study
+from epipanel.models.forest import fit_forest
 from epipanel.models.linear import fit_linear
-from epipanel.models.trees import fit_boosted, fit_forest
+from epipanel.models.trees import fit_boosted
 from epipanel.operators.reshape import stack_labelled
 from epipanel.plans import diagnostics, variations
 from epipanel.plans.experiments import Experiment

@@ -1,18 +1,19 @@
 """The regressors on small training sets, against closed forms and brute force."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.linalg import Vectors
 
-from epipanel.models import knn, trees
+from epipanel.models import forest, knn, trees
 from epipanel.models.linear import estimates, fit_linear, with_group_planes
 from epipanel.models.registry import MODELS, Release, load_models, save_models
 from epipanel.models.robust import fit_huber
 from epipanel.models.training import training_sets
 from epipanel.operators import neighbours
+from epipanel.operators.tree_growth import Limits, grow
 from tests.helpers import assert_rows, assert_same
 
 
@@ -143,27 +144,59 @@ def test_loaded_models_predict_as_before_and_reject_missing_features(spark, trai
             model.predict(rows.rows.drop("b"))
 
 
-@pytest.mark.usefixtures("few_trees")
-def test_a_forest_grows_down_to_small_leaves_and_predicts_the_mean_of_its_trees(training):
-    a, b, c, noise = np.random.default_rng(12).normal(size=(4, 20_000))
-    rows = training(a * b + c + noise, a=a, b=b, c=c)
-    forest = trees.fit_forest(rows)
-    grown = forest.trees.trees
-    assert all(tree.depth > 12 and rows.size / (tree.numNodes // 2 + 1) < 12 for tree in grown)
-    for row in forest.predict(rows.rows.where("id < 5")).collect():
-        assert row.predicted == pytest.approx(np.mean([tree.predict(Vectors.dense(row[2:5])) for tree in grown]))
-    assert max(tree.depth for tree in trees.fit_forest(rows, max_depth=4).trees.trees) == 4
+def test_a_subtree_equals_splitting_each_node_at_its_best_place():
+    random = np.random.default_rng(11)
+    x, y, weights = random.integers(0, 30, (300, 3)) / 7, random.normal(size=300), random.integers(1, 4, 300)
+    expected = np.zeros(len(y))
+
+    def squares(rows):
+        return weights[rows] @ (y[rows] - np.average(y[rows], weights=weights[rows])) ** 2
+
+    def split(rows):
+        expected[rows] = np.average(y[rows], weights=weights[rows])
+        options = [(rows[column <= cut], rows[column > cut]) for column in x[rows].T for cut in np.unique(column)[:-1]]
+        if weights[rows].sum() > 5 and options:
+            for half in min(options, key=lambda halves: sum(map(squares, halves))):
+                split(half)
+
+    split(np.arange(len(y)))
+    subtree = grow(x, y, weights, Limits(tries=3, smallest=5, deepest=np.inf), random)
+    np.testing.assert_allclose(subtree.mean[subtree.descend(x)[0]], expected)
+
+
+@pytest.mark.parametrize("task_rows", [forest.GROWING_ROWS, 1500], ids=["one layer", "several layers"])
+def test_a_forest_grows_down_to_small_leaves_and_predicts_the_mean_of_its_trees(training, monkeypatch, task_rows):
+    monkeypatch.setattr(forest, "GROWING_ROWS", task_rows)
+    monkeypatch.setattr(forest, "DESCENDING_ROWS", task_rows)
+    random = np.random.default_rng(12)
+    a, b, c = random.normal(size=(3, 20_000))
+    x, y = np.column_stack([a, b, c]), a * b + c
+    rows, new = (training(y[part], a=a[part], b=b[part], c=c[part]) for part in np.s_[:-500, -500:])
+    model = forest.fit_forest(rows, trees=6)
+    [(leaves,)] = model.subtrees.where("final").selectExpr("sum(size(mean) DIV 2 + 1)").collect()
+    assert (model.layers > 1) == (task_rows < rows.size) and 2 < 6 * rows.size / leaves <= 5
+
+    predicted = model.predict(new.rows).sort("a").toPandas()
+    values = model.tree_values(new.rows.selectExpr("array(a, b, c) AS position")).sort("position").toPandas()
+    np.testing.assert_allclose(predicted.predicted, values.predicted.to_numpy().reshape(500, 6).mean(axis=1))
+
+    samples = random.integers(0, rows.size, (6, rows.size))
+    whole_trees = [grow(x[drawn], y[drawn], np.ones(rows.size), Limits(1, 5, np.inf), random) for drawn in samples]
+    in_one_piece = np.mean([tree.mean[tree.descend(x[-500:])[0]] for tree in whole_trees], axis=0)
+    assert (predicted.predicted - predicted.y).std() < 1.25 * (in_one_piece - y[-500:]).std()
+
+    shallow = forest.fit_forest(rows, trees=1, max_depth=3)
+    assert 2**2 < shallow.predict(rows.rows).select("predicted").distinct().count() <= 2**3
 
 
 @pytest.mark.usefixtures("few_trees")
-@pytest.mark.parametrize("fit", [trees.fit_forest, trees.fit_boosted])
-def test_a_fit_over_several_partitions_is_the_same_on_any_cluster(training, monkeypatch, fit):
-    monkeypatch.setattr("epipanel.models.training.MIN_PART_ROWS", 100)
+@pytest.mark.parametrize("fit", [partial(forest.fit_forest, trees=3), trees.fit_boosted], ids=["forest", "boosting"])
+def test_a_fit_over_several_tasks_is_the_same_on_any_cluster(training, monkeypatch, fit):
+    monkeypatch.setattr(trees, "MIN_PART_ROWS", 100)
+    monkeypatch.setattr(forest, "GROWING_ROWS", 100)
     a, b = np.random.default_rng(13).integers(0, 50, (2, 400))
     rows, predictions = training(a * b, a=a, b=b), []
     for cores in (2, 7):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        dealt = replace(rows, rows=rows.rows.repartition(cores))
-        predictions.append(fit(dealt).predict(rows.rows).toArrow())
-        assert dealt.in_fixed_order().rdd.getNumPartitions() == 4
+        predictions.append(fit(replace(rows, rows=rows.rows.repartition(cores))).predict(rows.rows).toArrow())
     assert_same(*predictions)
