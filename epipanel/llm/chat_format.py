@@ -105,7 +105,10 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     any_control = _any_of(template.controls)
     announce, says, end_other = template.other_role
     openings = _any_of([opening for _, opening, _ in template.roles])
-    grammar = rf"(?s)(?:({openings})|{re.escape(announce)}(.*?)({any_control}|\z))(.*?)({any_control}|\z)"
+    # Only the characters that a control string can start with need a look ahead, and nothing is ever backtracked.
+    free_text = f"(?:[^{re.escape(''.join(template.escapes))}]++|(?!{any_control}).)*+"
+    up_to_control = rf"({free_text})({any_control}|\z)"
+    grammar = f"(?s)(?:({openings})|{re.escape(announce)}{up_to_control}){up_to_control}"
 
     def read(turn: Column) -> Column:
         opening, name, after_name, content, closing = (F.regexp_extract(turn, grammar, group) for group in range(1, 6))

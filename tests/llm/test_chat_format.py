@@ -55,7 +55,7 @@ def test_digests_of_odd_turns(table):
         (1, 0, None, None),
         (1, 1, "assistant", "a tie"),
         (1, 1, "assistant", "a tie"),
-        (1, 1, "assistant", "long " * 200_000 + "&"),
+        (1, 1, "assistant", "long [x] " * 200_000 + "&"),
         (1, 2, "assistant", "#91; is no escape across turns"),
         (1, None, "tool", ""),
     ]
