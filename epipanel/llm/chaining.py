@@ -82,7 +82,7 @@ def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray,
             if is_new and found.end - found.start >= rules.min_words and found.identity >= rules.min_identity:
                 passages.append(found)
                 seen[found.start : found.end] = True
-    return passages
+    return _fewest_covering(passages)
 
 
 def unexplained_starts(seeds: np.ndarray, passages: list[list[int]], rules: PassageRules) -> np.ndarray:
@@ -174,6 +174,17 @@ class _PrefixMaxima:
         return best
 
 
+def _fewest_covering(passages: list[Alignment]) -> list[Alignment]:
+    """Drop the passages that others cover. Periodic text aligns with its source at every shift."""
+    kept: list[Alignment] = []
+    for passage in sorted(passages, key=lambda one: (one.start, -one.end)):
+        if not kept or passage.end > kept[-1].end:
+            if len(kept) > 1 and passage.start <= kept[-2].end:
+                kept.pop()
+            kept.append(passage)
+    return kept
+
+
 def _matches(text: np.ndarray, source: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> list[Match]:
     """Merge anchors that follow each other on one diagonal as closely as they do in identical text."""
     anchors = anchors[(anchors[:, 0] < len(text)) & (anchors[:, 1] < len(source))]

@@ -48,7 +48,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         involved, _ = split_by_id(hashed_texts(docs), paired)
         words = store(map_batches(involved, _word_hashes, "doc_id long, text_hash long, words binary"))
         found = store(_passages(pairs, words, rules))
-        hidden = _passages(_pairs(store(_long_seeds(pairs, found, words, rules)), store), words, rules)
+        suspects = store(_unexplained_runs(pairs, found, rules))
+        hidden = _passages(_pairs(store(_long_seeds(suspects, words, rules)), store), words, rules)
         # A seed that the first copy happens not to select leads to the second. Only the first is named.
         place, origin = found.columns[:4], found.columns[4:]
         firsts = found.union(hidden).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
@@ -100,10 +101,11 @@ def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
 
 
 def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
-    sources = words.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
+    pairs = pairs.filter("doc_id != source_doc_id")
+    copies, sources = (split_by_id(words, pairs.selectExpr(f"{side}doc_id AS doc_id"))[0] for side in ("", "source_"))
+    sources = sources.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
     stretches = (
-        pairs.filter("doc_id != source_doc_id")
-        .join(words, "doc_id")
+        pairs.join(copies, "doc_id")
         .withColumns(_stretch("", rules))
         .join(sources, "source_doc_id")
         .withColumns(_stretch("source_", rules))
@@ -111,25 +113,29 @@ def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFr
     return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
 
 
-def _long_seeds(pairs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
-    """A seed for each run of a passage's length that could repeat, to judge by its seeds, but touches no passage."""
+def _unexplained_runs(pairs: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``starts`` of the runs of a passage's length that could repeat, to judge by their seeds, but touch none."""
 
     def locate(batch: pa.RecordBatch) -> Columns:
         starts = [unexplained_starts(np.array(row["at"]), row["spans"] or [], rules) for row in batch.to_pylist()]
         return {"doc_id": batch["doc_id"], "starts": starts}
 
+    seen_before = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
+    runs = map_batches(seen_before.join(spans, "doc_id", "left"), locate, "doc_id long, starts array<long>")
+    return runs.filter(F.size("starts") > 0)
+
+
+def _long_seeds(runs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
     def seed(batch: pa.RecordBatch) -> Columns:
         hashes, bounds = column_values(batch["words"], _WORD)
         rows = owners(bounds_of(batch["starts"].value_lengths().to_numpy()))
         starts = batch["starts"].flatten().to_numpy()
         fits = bounds[rows] + starts + rules.min_words <= bounds[rows + 1]
-        runs = window_hashes(hashes.astype(np.uint64), rules.min_words)
-        return _seed_rows(batch["doc_id"], rows[fits], runs[(bounds[rows] + starts)[fits]], starts[fits])
+        seeds = window_hashes(hashes.astype(np.uint64), rules.min_words)[(bounds[rows] + starts)[fits]]
+        return _seed_rows(batch["doc_id"], rows[fits], seeds, starts[fits])
 
-    seen_before = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
-    suspects = map_batches(seen_before.join(spans, "doc_id", "left"), locate, "doc_id long, starts array<long>")
-    return map_batches(suspects.filter(F.size("starts") > 0).join(words, "doc_id"), seed, _SEEDS)
+    return map_batches(runs.join(split_by_id(words, runs)[0], "doc_id"), seed, _SEEDS)
 
 
 def _winnowed_seeds(batch: pa.RecordBatch, rules: PassageRules) -> Columns:

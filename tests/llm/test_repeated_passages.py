@@ -103,6 +103,11 @@ def test_a_copy_of_a_periodic_text_goes_whole(documents):
     assert [row.text for row in cut.filter("doc_id > 1").collect()] == ["", ""]
 
 
+def test_a_long_run_of_one_word_is_reported_in_few_pieces(documents):
+    found = find_repeated_passages(documents([["la"] * 60, ["la"] * 200]))
+    assert_rows(found.select("start_word", "end_word"), [(0, 60), (60, 120), (120, 180), (140, 200)])
+
+
 def test_the_query_covers_every_verbatim_repeat_and_no_other_document(spark, small):
     holders = defaultdict(list)
     for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in stored_texts(small).items()):
