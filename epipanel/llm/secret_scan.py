@@ -28,7 +28,7 @@ _TEST_PATHS, _SETTINGS_PATHS = "test|example|sample|fixture|mock|docs?/", r"\.en
 
 # A candidate is a private key in PEM form, any long run of the characters of keys, the value that is assigned to a
 # name like "password", or the password in a URL.
-_CANDIDATE = "|".join(
+_CANDIDATE_FORMS = "|".join(
     (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}+-----END [A-Z ]{0,20}PRIVATE KEY-----",
         rf"""(?<=[=:]|[=:][ "']|[=:] ["'])(?<=(?i:{_SECRET_WORDS})["']? ?[=:] ?["']?)[!#-&(-+\--:<-~]{{6,}}+""",
@@ -36,6 +36,8 @@ _CANDIDATE = "|".join(
         r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}(?![!-~])|(?!=)|={1,2}(?=[\"',;]))",
     )
 )
+# No candidate starts within a word. Saying so first spares most characters all the other tests.
+_CANDIDATE = f"(?<![A-Za-z0-9])(?:{_CANDIDATE_FORMS})"
 
 
 @dataclass(frozen=True)
