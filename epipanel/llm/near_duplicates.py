@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.components import component_labels, relabel
 from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, working_tables
-from epipanel.llm.minhash import Similarity, chunk_keys, shingle_sets, signatures, spanning_links
+from epipanel.llm.minhash import CHUNK_SYMBOLS, Similarity, chunk_keys, shingle_sets, signatures, spanning_links
 from epipanel.llm.words import bounds_of, mix, owners
 from epipanel.llm.workers import Columns, binary_column, column_values, map_batches, map_groups
 from epipanel.runtime import materialize
 
 # A tile has one or two blocks of about this many shingles. A small set counts as a thousandth of a block.
 BLOCK_SHINGLES = 1 << 19
+TASK_KEYS = 1 << 20
 _SIGNED = "doc_id long, text_hash long, n_shingles long, digest_low long, digest_high long, signature array<long>"
 _DIGEST = ["digest_low", "digest_high"]
 
@@ -52,7 +53,7 @@ def near_duplicate_groups(
         first_copy = F.min(F.struct(F.col("doc_id").alias("node"), "text_hash", "signature")).alias("first")
         nodes = store(signed.filter("n_shingles > 0").groupBy(*_DIGEST).agg(first_copy).select(*_DIGEST, "first.*"))
 
-        members = _homes(nodes, store)
+        members = _homes(nodes, similarity, store)
         sets = store(_shingle_sets(corpus, nodes, members, similarity))
         labels = _Linker(sets, similarity, block_shingles, store).labels(members)
 
@@ -96,9 +97,12 @@ def _sign(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     }
 
 
-def _homes(nodes: DataFrame, store: Store) -> DataFrame:
+def _homes(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Pairs of ``home`` and ``node`` such that all nodes with a common key have a common home."""
-    keys = nodes.select("node", F.posexplode("signature")).select(
+    # The signatures are spread out first because they are about to multiply.
+    tasks = nodes.count() * similarity.chunks * CHUNK_SYMBOLS // TASK_KEYS + 1
+    spread = nodes.select("node", "signature").repartition(tasks, "node")
+    keys = spread.select("node", F.posexplode("signature")).select(
         "node", F.explode(chunk_keys(F.col("col"), F.col("pos"))).alias("key")
     )
     ends = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
