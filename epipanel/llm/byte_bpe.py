@@ -22,11 +22,12 @@ from epipanel.llm.corpus import texts
 from epipanel.llm.vocabulary_files import read_vocabulary
 from epipanel.llm.word_cache import TOKEN_ID, Encoded, WordCache, flatten_ids, ids_column, ids_type
 from epipanel.llm.words import bounds_of
-from epipanel.llm.workers import Columns, binary_column, column_values, map_batches
+from epipanel.llm.workers import BATCH_BYTES, Columns, binary_column, column_values, map_batches
 
 # The split pattern of the GPT-2 family of vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 1 << 18
+# Together these take some tens of MB in each worker.
+REMEMBERED_PAIRS, REMEMBERED_WORDS = 1 << 16, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class ByteVocabulary:
             split_words = map(split, words.to_pylist())
             return flatten_ids([[rank for piece in pieces for rank in encode_piece(piece)] for pieces in split_words])
 
-        return WordCache(encode_words)
+        return WordCache(encode_words, REMEMBERED_WORDS)
 
     @functools.cached_property
     def _token_column(self) -> pa.Array:
@@ -141,19 +142,24 @@ class BacktrackingEncoder:
         return False
 
 
-def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: ByteVocabulary, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """One row per row of ``docs``, repeated or not: ``doc_id``, ``n_tokens`` and ``token_ids``. Nothing is shuffled.
 
     The ids are those that merging by rank gives. There are no special tokens, so their names are ordinary text. A null
     or empty text has no ids. ``packed`` gives the ids as little-endian unsigned 32-bit integers instead of an array.
+    ``round_trip`` adds ``decoded`` as ``decode_documents`` would, but without a second worker for every task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
         ids, bounds = shared.value.encode(batch["text"])
-        return {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "token_ids": ids_column(ids, bounds, packed)}
+        columns = {"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "token_ids": ids_column(ids, bounds, packed)}
+        return columns | {"decoded": shared.value.decode(ids, bounds)} if round_trip else columns
 
-    return map_batches(texts(docs), encode, f"doc_id long, n_tokens long, token_ids {ids_type(packed)}")
+    schema = f"doc_id long, n_tokens long, token_ids {ids_type(packed)}" + (", decoded binary" if round_trip else "")
+    return map_batches(texts(docs), encode, schema, BATCH_BYTES // 2)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
+from epipanel.llm.byte_bpe import ByteVocabulary, encode_documents
 from epipanel.llm.chat_format import format_conversations, loss_text, parse_turns
 from epipanel.llm.decontamination import find_benchmark_matches
 from epipanel.llm.language_model import score_documents, train_ngram_model
@@ -80,8 +80,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded and decoded again, with digests by which another tokenizer's output can be compared."""
     vocabulary = ByteVocabulary.from_file(BYTE_VOCABULARY)
-    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary, packed=True)
-    return decode_documents(encoded, vocabulary).select(
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary, packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

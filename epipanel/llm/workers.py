@@ -1,7 +1,10 @@
 """Running NumPy code on the executors, a bounded batch of rows at a time."""
 
+import ctypes
 import functools
+import gc
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -46,6 +49,7 @@ def map_batch_stream(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(piece for batch in batches for piece in _pieces(batch, batch_bytes)):
             yield from _table(columns, result).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -97,6 +101,14 @@ def _pieces(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would go on holding its peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
     """Make this package importable on the executors, and keep batches of long texts small unless told otherwise."""
     _ship_package(spark.sparkContext)
