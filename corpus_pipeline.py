@@ -7,7 +7,7 @@ last return the columns of ``documents``; any other column is dropped. An empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
+from epipanel.llm.byte_bpe import ByteVocabulary, encode_documents
 from epipanel.llm.decontamination import drop_contaminated
 from epipanel.llm.near_duplicates import drop_near_duplicates
 from epipanel.llm.quality_rules import apply_quality_rules
@@ -41,9 +41,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for a null or empty text, and a digest of the bytes that they decode to."""
-    vocabulary = ByteVocabulary.from_file(BYTE_VOCABULARY)
-    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
-    return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_documents(docs, ByteVocabulary.from_file(BYTE_VOCABULARY), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
