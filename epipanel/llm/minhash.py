@@ -33,6 +33,11 @@ class Similarity:
         if not 0.5 <= self.threshold < 1:
             raise ValueError("the threshold must be at least 0.5 and below 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that rounding never decides a pair."""
+        return Fraction(str(self.threshold)).limit_denominator(10**9)
+
     @functools.cached_property
     def chunks(self) -> int:
         """Enough chunks that such a pair is all but sure to differ by at most one symbol in some chunk."""
@@ -98,8 +103,7 @@ def spanning_links(
     sets.
     """
     sizes, bits, labels = np.diff(sets[1]), _bit_sets(*sets), labels.copy()
-    needed = Fraction(str(similarity.threshold)).limit_denominator(10**9)
-    links = []
+    needed, links = similarity.exact_threshold, []
     for one in range(n_first):
         others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
         if not len(others):

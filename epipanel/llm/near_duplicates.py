@@ -6,9 +6,9 @@
 3. The nodes of each key are sent to a common *home*. Overlapping keys mostly get the same one, so a set of shingles
    travels once or twice, and pairs are never listed.
 4. A home is cut into *tiles* of bounded size, in which links are confirmed on the full sets.
-5. In a home of several tiles, nodes outside its largest component are compared with all the others, so no link that
-   matters is lost. A group of mutually similar copies needs none of this and takes linear time, and so do documents
-   that merely share a passage.
+5. In a home of several tiles, nodes outside its largest component are compared with all that they could be linked
+   with, so no link that matters is lost. A group of mutually similar copies needs none of this and takes linear time.
+   So do documents that share a passage or a template and differ in words of their own.
 """
 
 import math
@@ -31,6 +31,9 @@ BLOCK_SHINGLES = 1 << 19
 TASK_KEYS = 1 << 20
 _SIGNED = "doc_id long, text_hash long, n_shingles long, digest_low long, digest_high long, signature array<long>"
 _DIGEST = ["digest_low", "digest_high"]
+# A node's kind has a bit for being in its home's largest component, and one for being distinctive. Two nodes with a
+# common bit need no comparison: they are connected already, or they cannot be linked.
+_IN_LARGEST, _DISTINCTIVE, _KINDS = 1, 2, 4
 
 
 def near_duplicate_groups(
@@ -164,27 +167,41 @@ class _Linker:
         return component_labels(late_links.union(labels.select("node", "label")), self.store)
 
     def _remaining_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each *stray*, a node outside its home's largest component, meets every node of that home."""
-        members = self.store(members.join(self._loners(members), "node", "left_anti"))
-        components = members.groupBy("home", "label").agg(F.sum(self._weight()).alias("weight"))
-        layout = components.groupBy("home").agg(
-            F.max(F.struct("weight", "label"))["label"].alias("main"),
-            F.ceil(F.max("weight") / self.block_shingles).alias("main_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / self.block_shingles).alias("stray_blocks"),
-        )
-        stray, strays, draw = F.col("label") != F.col("main"), F.col("stray_blocks"), F.xxhash64("node")
-        block = F.when(stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, "main_blocks"))
-        last_partner = F.when(stray, strays + F.col("main_blocks")).otherwise(strays) - 1
+        """Tiles in which every two nodes of a home meet, unless their kinds show that there is no need."""
+        members, kind = self.store(self._with_kinds(members)), F.col("kind")
+        counts = F.array(*(self._blocks(among=kind == one) for one in range(_KINDS)))
+        layout = self.store(members.groupBy("home").agg(counts.alias("counts")))
+        # The blocks of all kinds share one numbering, in which the remainder is the kind.
+        block = F.pmod(F.xxhash64("node"), F.col("counts")[kind]) * _KINDS + kind
+        other, partners = F.col("other_kind"), F.col("partners")
         return (
-            members.join(self.store(layout.filter("stray_blocks > 0")), "home")
-            .withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+            members.join(layout, "home")
+            .select("*", block.alias("block"), F.posexplode("counts").alias("other_kind", "partners"))
+            .filter((kind.bitwiseAND(other) == 0) & (partners > 0))
+            .withColumn("partner", F.explode(F.sequence(other, partners * _KINDS - 1, F.lit(_KINDS))))
             .withColumn("tile", F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")))
             .select("home", "tile", "node", "label", (F.col("block") <= F.col("partner")).alias("leads"))
         )
 
-    def _loners(self, members: DataFrame) -> DataFrame:
-        """The members that have too many shingles all to themselves to be linked with any other."""
+    def _with_kinds(self, members: DataFrame) -> DataFrame:
+        """The members that share enough shingles to have a link at all, each with its ``kind``.
+
+        At a threshold ``t``, linked sets have ``2t / (1 + t)`` of their mean size in common. A node is *distinctive*
+        if less than that share of its shingles occurs in any other member, so no two such nodes are linked.
+        """
+        part, whole = self.similarity.exact_threshold.as_integer_ratio()
+        size = F.col("n_shingles")
+        shared = size - F.coalesce("own", F.lit(0))
+        members = members.join(self._own_shingles(members), "node", "left")
+        members = self.store(members.filter(whole * shared >= part * size))
+        components = members.groupBy("home", "label").agg(F.sum(self._weight()).alias("weight"))
+        largest = components.groupBy("home").agg(F.max(F.struct("weight", "label"))["label"].alias("largest"))
+        in_largest, distinctive = F.col("label") == F.col("largest"), (whole + part) * shared < 2 * part * size
+        kind = _IN_LARGEST * in_largest.cast("int") + _DISTINCTIVE * distinctive.cast("int")
+        return members.join(self.store(largest), "home").select("home", "node", "label", size, kind.alias("kind"))
+
+    def _own_shingles(self, members: DataFrame) -> DataFrame:
+        """For each member that has any, the number of its shingles that are its ``own``: no other member has them."""
         sets = self.sets.join(members.select("node"), "node", "left_semi")
         parts = math.ceil(members.select(F.sum("n_shingles")).first()[0] / self.block_shingles)
 
@@ -207,9 +224,7 @@ class _Linker:
 
         scattered = map_batches(sets.select("node", "shingles"), scatter, "part long, shingles binary, holders binary")
         own = map_groups(scattered, ["part"], count_own, "node long, own long")
-        totals = own.groupBy("node").agg(F.sum("own").alias("own")).join(self.sets.select("node", "n_shingles"), "node")
-        allowed = F.ceil((1 - self.similarity.threshold) * F.col("n_shingles"))
-        return totals.filter(F.col("own") > allowed).select("node")
+        return own.groupBy("node").agg(F.sum("own").alias("own"))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Within each tile, compare the nodes that lead with all others of another label."""
@@ -228,5 +243,6 @@ class _Linker:
     def _weight(self) -> Column:
         return F.greatest("n_shingles", F.lit(self.block_shingles // 1000))
 
-    def _blocks(self) -> Column:
-        return F.ceil(F.sum(self._weight()) / self.block_shingles)
+    def _blocks(self, among: Column | bool = True) -> Column:
+        """Aggregate: how many blocks the members fill, or those ``among`` them that meet a condition."""
+        return F.ceil(F.sum(self._weight() * F.lit(among).cast("int")) / self.block_shingles)

@@ -60,6 +60,21 @@ def test_groups_equal_those_of_all_pairs(documents, families, similarity, block_
     assert_rows(groups.select("doc_id", "n_shingles", "component_id", "kept"), all_pairs_groups(families, similarity))
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(documents, monkeypatch):
+    """No two pages are linked, but each is linked with the bare template, which only few meet in their first tiles."""
+    template, placed, find_links = prose("template", 100), [], near_duplicates._Linker._links
+
+    def counting(linker, tiles):
+        placed.append(tiles.groupBy("home").agg(F.count("*") / F.count_distinct("node")).collect())
+        return find_links(linker, tiles)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_links", counting)
+    texts, similarity = [*(template + prose(at, 10 + at % 12) for at in range(400)), template], Similarity(0.85, 3)
+    groups = near_duplicate_groups(documents(texts), similarity, block_shingles=1000)
+    assert_rows(groups.select("doc_id", "n_shingles", "component_id", "kept"), all_pairs_groups(texts, similarity))
+    assert 0 < max(tiles_per_node for _, tiles_per_node in placed[1]) < 2
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(documents):
     texts = [words[:length] for at in range(200) for words in [prose(at, 102)] for length in (102, 87 - at % 2)]
     groups = near_duplicate_groups(documents(texts), Similarity(0.85, 3))
