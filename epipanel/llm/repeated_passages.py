@@ -1,8 +1,8 @@
 """Passages that repeat across documents, verbatim or lightly edited, by collinear chaining of shared seeds.
 
 Each occurrence of a seed is joined to the first document that has it, and not to all the others. A passage in a million
-documents thus gives a million pairs, all with the copy that is to stay. The anchors of a pair are chained and aligned
-on the stretch of words that they span; whole texts are never shuffled.
+documents thus gives a million pairs, all with the copy that is to stay; salting spreads them over many tasks. The
+anchors of a pair are chained and aligned on the stretch of words that they span; whole texts are never shuffled.
 
 That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where
 seeds that were seen before lie densely but no passage was found, every run of a passage's length becomes a seed for a
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.chaining import Alignment, PassageRules, aligned_passages, unexplained_starts, winnow
 from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, texts, with_new_text, working_tables
+from epipanel.llm.salting import salted_join
 from epipanel.llm.words import WORD_PATTERN, bounds_of, owners, shingles, spaced_words, window_hashes
 from epipanel.llm.workers import Columns, binary_column, column_values, map_batches
 from epipanel.runtime import materialize
 
+# How many occurrences of one seed, and how many pairs with one source, stay together in a join.
+SEEDS_PER_SALT, PAIRS_PER_SALT = 5_000, 200
 # Alignment compares words by half of their hash, which halves what is shuffled.
 _WORD = np.dtype("<u4")
 _SEEDS = "doc_id long, seed long, at int, first_at int"
@@ -88,11 +91,11 @@ def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
         F.min("doc_id").alias("source_doc_id"),
         F.min_by("first_at", "doc_id").alias("source_at"),
         F.max("doc_id").alias("last_doc_id"),
+        F.count("*").alias("count"),
     )
     shared = store(holders.filter("source_doc_id != last_doc_id").drop("last_doc_id"))
     return store(
-        seeds.hint("merge")
-        .join(shared, "seed")
+        salted_join(seeds, shared.drop("count"), "seed", shared, SEEDS_PER_SALT)
         .filter("doc_id != source_doc_id OR at != source_at")
         .groupBy("doc_id", "source_doc_id")
         .agg(F.collect_set(F.struct("at", "source_at")).alias("anchors"))
@@ -104,12 +107,9 @@ def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFr
     pairs = pairs.filter("doc_id != source_doc_id")
     copies, sources = (split_by_id(words, pairs.selectExpr(f"{side}doc_id AS doc_id"))[0] for side in ("", "source_"))
     sources = sources.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
-    stretches = (
-        pairs.join(copies, "doc_id")
-        .withColumns(_stretch("", rules))
-        .join(sources, "source_doc_id")
-        .withColumns(_stretch("source_", rules))
-    )
+    copied, per_source = pairs.join(copies, "doc_id"), pairs.groupBy("source_doc_id").count()
+    both = salted_join(copied.withColumns(_stretch("", rules)), sources, "source_doc_id", per_source, PAIRS_PER_SALT)
+    stretches = both.withColumns(_stretch("source_", rules))
     return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
 
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from epipanel.llm import queries
+from epipanel.llm import queries, repeated_passages
 from epipanel.llm.chaining import Match, PassageRules, collinear_chains, edit_distance, winnow
 from epipanel.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from tests.helpers import assert_rows, assert_same
@@ -129,3 +129,12 @@ def test_the_query_covers_every_verbatim_repeat_and_no_other_document(spark, sma
 def test_odd_rows_pass_unchanged(odd_documents, documents):
     assert_same(remove_repeated_passages(odd_documents), odd_documents)
     assert remove_repeated_passages(documents([])).collect() == []
+
+
+def test_every_holder_of_a_common_passage_finds_its_source_under_any_salt(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SEEDS_PER_SALT", 20)
+    monkeypatch.setattr(repeated_passages, "PAIRS_PER_SALT", 7)
+    passage = prose("common", 60)
+    found = find_repeated_passages(documents(prose(at, at % 9) + passage + prose(("end", at), 20) for at in range(150)))
+    expected = [(at, at % 9, at % 9 + 60, 0) for at in range(1, 150)]
+    assert_rows(found.select("doc_id", "start_word", "end_word", "source_doc_id"), expected)
