@@ -1,38 +1,43 @@
 """Seeds, collinear chains and alignments between two sequences of word hashes."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise, product
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# An alignment is carried past a difference of up to so many words, if at least so many agree right after it.
-_MAX_SKIP, _RESYNC_WORDS = 4, 3
-_SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=max)[1:]
+from epipanel.llm.words import ranges
+
+# Bounds are widened by this much, so that rounding never excludes a passage that just meets the rules.
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
 class PassageRules:
     """A passage has at least ``min_words`` words, and ``min_identity`` of them agree with its source.
 
-    A seed is ``seed_words`` words, and one is taken from every ``window`` consecutive ones, so two texts with
-    ``seed_words + window - 1`` words in common share a seed. In a chain each word between two matches costs
-    ``gap_cost``, on either side, and each matched word earns 1. A passage ends where more than ``max_gap_edits`` words
-    would have to change at once, so that original text between two copied passages is not taken for copied.
+    It begins and ends with a word that agrees. In a chain each word between two matches costs ``gap_cost``, on either
+    side, and each matched word earns 1. A passage ends where more than ``max_gap_edits`` words would have to change at
+    once, so that original text between two copied passages is not taken for copied.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    window: int = 16
     gap_cost: float = 0.05
     max_gap_edits: int = 12
 
     def __post_init__(self):
-        if self.min_words < self.seed_words + self.window - 1:
+        if self.seed_words < 1:
             raise ValueError("a passage must be long enough to be sure of a seed")
 
+    @cached_property
+    def seed_words(self) -> int:
+        """So many consecutive words are intact in every passage, wherever its edits lie: 4 by default."""
+        return math.floor((self.min_words + 1 - _ROUNDING) / (self.min_words * (1 - self.min_identity) + 1))
+
 
 class Match(NamedTuple):
     """Words of the text and of the source that correspond one to one. They run from one seed's start past another's."""
@@ -71,30 +76,51 @@ def winnow(hashes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
 
 def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> list[Alignment]:
     """The passages of ``text`` that the rows of ``anchors``, places of a seed in both sequences, show to be copied."""
+    if not _shares_enough_words(text, source, rules):
+        return []
     passages, seen = [], np.zeros(len(text), bool)
+
+    def settled(start: int, end: int) -> bool:
+        return seen[max(start - rules.min_words, 0) : end + rules.min_words].all()
+
     for chain in collinear_chains(_matches(text, source, anchors, rules), rules):
-        around = (slice(max(at - rules.min_words, 0), at + length + rules.min_words) for at, _, length in chain)
-        if all(seen[words].all() for words in around):
+        if all(settled(at, at + length) for at, _, length in chain):
             continue
         for core in _align_chain(text, source, chain, rules):
-            found = _extend(text, source, core, rules)
-            is_new = not seen[found.start : found.end].all()
-            if is_new and found.end - found.start >= rules.min_words and found.identity >= rules.min_identity:
+            found = None if settled(core.start, core.end) else _extend(text, source, core, rules)
+            if found and not seen[found.start : found.end].all():
                 passages.append(found)
                 seen[found.start : found.end] = True
     return _fewest_covering(passages)
 
 
-def unexplained_starts(seeds: np.ndarray, passages: list[list[int]], rules: PassageRules) -> np.ndarray:
-    """Where the runs of ``min_words`` start that have one of the ``seeds`` in each window and touch no passage."""
-    has_seed, explained = np.zeros((2, seeds.max() + 2 * rules.min_words), bool)
-    has_seed[seeds] = True
+def dense_enough(places: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Which of the ascending ``places`` of seeds that were seen before have enough others around them for a passage.
+
+    An edit spoils at most ``seed_words`` seeds, so a passage keeps a known share of them (Ukkonen, 1992).
+    """
+    size = rules.seed_words
+    share, numbers = 1 - size * (1 - rules.min_identity), np.arange(len(places))
+    surplus = numbers - share * places
+    firsts = np.searchsorted(np.maximum.accumulate(-surplus), -surplus - size * (1 - share) - _ROUNDING)
+    firsts[numbers - firsts + size + _ROUNDING < share * rules.min_words] = len(places)
+    return np.minimum.accumulate(firsts[::-1])[::-1] <= numbers
+
+
+def pieced_starts(starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Where ``width`` consecutive seeds all lie in the given matches, and in more than one of them."""
+    seen = np.unique(ranges(starts, lengths))
+    lasts = seen[width - 1 :]
+    full = lasts[lasts - seen[: len(lasts)] < width] - width + 1
+    begun, ended = np.sort(starts).searchsorted(full + width), np.sort(starts + lengths).searchsorted(full, "right")
+    return full[begun - ended > 1]
+
+
+def unexplained_starts(starts: np.ndarray, size: int, passages: list[list[int]]) -> np.ndarray:
+    """Those of the ``starts`` whose run of ``size`` words touches no passage."""
     for start, end in passages:
-        explained[start:end] = True
-    bare_windows = ~_any_ahead(has_seed, rules.window)
-    seeded = ~_any_ahead(bare_windows, rules.min_words - rules.seed_words - rules.window + 2)
-    untouched = ~_any_ahead(explained, rules.min_words)
-    return np.flatnonzero(seeded[: len(untouched)] & untouched)
+        starts = starts[(starts + size <= start) | (starts >= end)]
+    return starts
 
 
 def collinear_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[Match]]:
@@ -185,15 +211,23 @@ def _fewest_covering(passages: list[Alignment]) -> list[Alignment]:
     return kept
 
 
+def _shares_enough_words(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> bool:
+    """Whether any stretch of a passage's length or more has enough words that occur anywhere in the source."""
+    known = np.zeros(1 << 16, bool)
+    known[source.astype(np.uint16)] = True
+    surplus = np.append(0, np.cumsum(known[text.astype(np.uint16)] - rules.min_identity))
+    return (surplus[rules.min_words :] + _ROUNDING >= np.minimum.accumulate(surplus[: -rules.min_words])).any()
+
+
 def _matches(text: np.ndarray, source: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> list[Match]:
-    """Merge anchors that follow each other on one diagonal as closely as they do in identical text."""
+    """Merge anchors that follow each other on one diagonal with at most one word between their seeds."""
     anchors = anchors[(anchors[:, 0] < len(text)) & (anchors[:, 1] < len(source))]
     here, there = anchors[text[anchors[:, 0]] == source[anchors[:, 1]]].T
     if not len(here):
         return []
     ordered = np.lexsort((here, here - there))
     here, there = here[ordered], there[ordered]
-    breaks = 1 + np.flatnonzero((np.diff(here - there) != 0) | (np.diff(here) > rules.window))
+    breaks = 1 + np.flatnonzero((np.diff(here - there) != 0) | (np.diff(here) > rules.seed_words + 1))
     here, there = here.tolist(), there.tolist()
     runs = pairwise([0, *breaks.tolist(), len(here)])
     return sorted(Match(here[first], there[first], here[end - 1] - here[first] + 1) for first, end in runs)
@@ -218,41 +252,55 @@ def _align_chain(text: np.ndarray, source: np.ndarray, chain: list[Match], rules
     yield so_far
 
 
-def _extend(text: np.ndarray, source: np.ndarray, core: Alignment, rules: PassageRules) -> Alignment:
-    back, source_back, back_edits = _reach(text[: core.start][::-1], source[: core.source_start][::-1], rules)
-    ahead, source_ahead, ahead_edits = _reach(text[core.end :], source[core.source_end :], rules)
-    return Alignment(
-        core.start - back,
-        core.end + ahead,
-        core.source_start - source_back,
-        core.source_end + source_ahead,
-        core.edits + back_edits + ahead_edits,
-    )
-
-
-def _reach(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> tuple[int, int, int]:
-    """How far two sequences go on alike from their starts: the words of each, and the edits among them."""
-    here = there = _common_run(text, source)
-    best, edits = (here, there, 0), 0
-    while edits - best[2] <= rules.max_gap_edits:
-        span = _MAX_SKIP + _RESYNC_WORDS
-        ahead, source_ahead = text[here : here + span].tolist(), source[there : there + span].tolist()
-        for skip, source_skip in _SKIPS:
-            after = ahead[skip : skip + _RESYNC_WORDS]
-            if len(after) == _RESYNC_WORDS and after == source_ahead[source_skip : source_skip + _RESYNC_WORDS]:
+def _extend(text: np.ndarray, source: np.ndarray, core: Alignment, rules: PassageRules) -> Alignment | None:
+    """Of the passages around ``core``, the one in which the agreeing words outnumber the edits by most."""
+    backs = _reaches(text[: core.start][::-1], source[: core.source_start][::-1], rules)
+    aheads = _reaches(text[core.end :], source[core.source_end :], rules)
+    best, best_score = None, -math.inf
+    for back_score, back, source_back, back_edits in backs:
+        for ahead_score, ahead, source_ahead, ahead_edits in aheads:
+            if back_score + ahead_score <= best_score:
                 break
-        else:
-            break
-        run = _common_run(text[here + skip :], source[there + source_skip :])
-        here, there, edits = here + skip + run, there + source_skip + run, edits + max(skip, source_skip)
-        if 1 - (edits - best[2]) / max(here - best[0], there - best[1]) >= rules.min_identity:
-            best = here, there, edits
+            found = Alignment(
+                core.start - back,
+                core.end + ahead,
+                core.source_start - source_back,
+                core.source_end + source_ahead,
+                core.edits + back_edits + ahead_edits,
+            )
+            if found.end - found.start >= rules.min_words and found.identity >= rules.min_identity:
+                best, best_score = found, back_score + ahead_score
     return best
 
 
-def _any_ahead(flags: np.ndarray, width: int) -> np.ndarray:
-    running = np.append(0, np.cumsum(flags))
-    return running[width:] > running[:-width]
+def _reaches(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[tuple[int, int, int, int]]:
+    """Where an alignment from the starts of two sequences can end, best first: score, words of each, and edits.
+
+    As in ``edit_distance``, each edit carries every diagonal as far as it goes, until it falls too far behind the best.
+    """
+    one, other, run = memoryview(text), memoryview(source), _common_run(text, source)
+    ends, reach, edits = [(run, run, run, 0)], {0: run}, 0
+    allowance = 1 - rules.min_identity
+    best_score, best_spare = run, allowance * run
+    while reach:
+        edits, steps = edits + 1, {}
+        for diagonal, at in reach.items():
+            for to, start in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
+                if steps.get(to, -1) < start <= len(one) and start + to <= len(other):
+                    steps[to] = start
+        reach = {}
+        for diagonal, start in steps.items():
+            at = start
+            while at < len(one) and at + diagonal < len(other) and one[at] == other[at + diagonal]:
+                at += 1
+            words = at + max(diagonal, 0)
+            score, spare = words - 2 * edits, allowance * words - edits
+            if at > start:
+                ends.append((score, at, at + diagonal, edits))
+                best_score, best_spare = max(best_score, score), max(best_spare, spare)
+            if best_score - score < rules.max_gap_edits and best_spare - spare < rules.max_gap_edits:
+                reach[diagonal] = at
+    return sorted(ends, key=lambda end: -end[0])
 
 
 def _common_run(one: np.ndarray, other: np.ndarray) -> int:

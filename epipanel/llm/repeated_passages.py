@@ -1,12 +1,13 @@
 """Passages that repeat across documents, verbatim or lightly edited, by collinear chaining of shared seeds.
 
-Each occurrence of a seed is joined to the first document that has it, and not to all the others. A passage in a million
-documents thus gives a million pairs, all with the copy that is to stay; salting spreads them over many tasks. The
-anchors of a pair are chained and aligned on the stretch of words that they span; whole texts are never shuffled.
+A seed is a run of so few words that every passage has some intact, and every such run is one. Each occurrence of a seed
+is joined to the first document that has it, and not to all the others. A passage in a million documents thus gives a
+million pairs, all with the copy that is to stay; salting spreads them over many tasks. The anchors of a pair are
+chained and aligned on the stretch of words that they span; whole texts are never shuffled.
 
 That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where
-seeds that were seen before lie densely but no passage was found, every run of a passage's length becomes a seed for a
-second pass. Outside the passages that are reported, no two documents then have that many consecutive words in common.
+consecutive seeds were seen before in different places, every run of twice a seed's length, and of a passage's, becomes
+a seed for a second pass. Outside the reported passages, no two documents then have a passage's length in common.
 """
 
 import re
@@ -16,18 +17,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.chaining import Alignment, PassageRules, aligned_passages, unexplained_starts, winnow
+from epipanel.llm.chaining import (
+    Alignment,
+    PassageRules,
+    aligned_passages,
+    dense_enough,
+    pieced_starts,
+    unexplained_starts,
+)
 from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, texts, with_new_text, working_tables
-from epipanel.llm.salting import salted_join
-from epipanel.llm.words import WORD_PATTERN, bounds_of, owners, shingles, spaced_words, window_hashes
-from epipanel.llm.workers import Columns, binary_column, column_values, map_batches
+from epipanel.llm.packing import PACKED, packed, unpacked
+from epipanel.llm.salting import MAX_HOT_KEYS, salted_join
+from epipanel.llm.words import WORD_PATTERN, mix, owners, ranges, shingles, spaced_words, window_hashes
+from epipanel.llm.workers import Columns, binary_column, map_batches, map_groups
 from epipanel.runtime import materialize
 
 # How many occurrences of one seed, and how many pairs with one source, stay together in a join.
 SEEDS_PER_SALT, PAIRS_PER_SALT = 5_000, 200
+# Seeds meet in one bucket for so much text. One with more occurrences than a bucket should take is joined with salt.
+TEXT_BYTES_PER_BUCKET, MAX_OCCURRENCES_IN_BUCKET = 4 << 20, 250_000
+# The share of the documents from which such seeds are estimated. It decides their route, and never the result.
+SAMPLED_SHARE = 0.001
 # Alignment compares words by half of their hash, which halves what is shuffled.
 _WORD = np.dtype("<u4")
+# Within a bucket, 40 bits of their hashes tell seeds apart.
+_SPARE_BITS = np.uint64(24)
+_SEED = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("at", "<i4")])
+_ANCHOR = np.dtype([("doc_id", "<i8"), ("source_doc_id", "<i8"), ("at", "<i4"), ("source_at", "<i4")])
 _SEEDS = "doc_id long, seed long, at int, first_at int"
+_PAIRS = "doc_id long, source_doc_id long, dense boolean, at array<int>, source_at array<int>, lengths array<int>"
 _PASSAGES = (
     "doc_id long, text_hash long, start_word long, end_word long,"
     " source_doc_id long, source_start_word long, source_end_word long, edits long, identity double"
@@ -46,14 +64,14 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     docs = docs.filter(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession, "repeated-passages") as store:
-        pairs = _pairs(map_batches(texts(docs), lambda batch: _winnowed_seeds(batch, rules), _SEEDS), store)
-        paired = pairs.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
-        involved, _ = split_by_id(hashed_texts(docs), paired)
+        pairs = store(_short_seed_pairs(texts(docs), rules, store))
+        candidates, runs = pairs.filter("dense").drop("dense"), store(_pieced_runs(pairs, rules))
+        paired = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
+        involved, _ = split_by_id(hashed_texts(docs), paired.union(runs.select("doc_id")))
         words = store(map_batches(involved, _word_hashes, "doc_id long, text_hash long, words binary"))
-        found = store(_passages(pairs, words, rules))
-        suspects = store(_unexplained_runs(pairs, found, rules))
-        hidden = _passages(_pairs(store(_long_seeds(suspects, words, rules)), store), words, rules)
-        # A seed that the first copy happens not to select leads to the second. Only the first is named.
+        found = store(_passages(candidates, words, rules))
+        hidden = _passages(_pairs(store(_long_seeds(runs, found, words, rules)), store), words, rules)
+        # Different seeds of a passage can lead to different copies. Only the first is named.
         place, origin = found.columns[:4], found.columns[4:]
         firsts = found.union(hidden).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
         return materialize(firsts.select(*place, "origin.*"))
@@ -85,8 +103,89 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return others.union(changed).union(join_decisions(affected, cuts, "left_anti").select("row.*"))
 
 
-def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
-    """Per document and source, where shared seeds occur again (``at``) and where they occur first (``source_at``)."""
+def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> DataFrame:
+    """The pairs that all seeds give. There is a seed for each word, so all but the most frequent travel packed."""
+    buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET
+    frequent = _frequent_seeds(docs, rules)
+
+    def pack_seeds(batch: pa.RecordBatch) -> Columns:
+        rows, hashes, places = _short_seeds(batch, rules)
+        rare = ~np.isin(hashes, frequent)
+        seeds = {"seed": hashes[rare] >> _SPARE_BITS, "doc_id": batch["doc_id"].take(rows[rare]), "at": places[rare]}
+        return packed(seeds, _SEED, hashes[rare], buckets)
+
+    def frequent_rows(batch: pa.RecordBatch) -> Columns:
+        rows, hashes, places = _short_seeds(batch, rules)
+        chosen = np.isin(hashes, frequent)
+        return _seed_rows(batch["doc_id"], rows[chosen], hashes[chosen], places[chosen])
+
+    def pack_anchors(anchors: Columns) -> Columns:
+        return packed(anchors, _ANCHOR, mix(np.asarray(anchors["doc_id"]).view(np.uint64)), buckets)
+
+    seeds = map_batches(docs, pack_seeds, PACKED, batch_bytes=2 << 20)
+    anchors = map_groups(seeds, ["bucket"], lambda bucket: pack_anchors(_bucket_anchors(bucket)), PACKED)
+    if len(frequent):
+        salted = _anchors(store(map_batches(docs, frequent_rows, _SEEDS)), store)
+        anchors = anchors.union(map_batches(salted, pack_anchors, PACKED))
+    return map_groups(anchors, ["bucket"], lambda bucket: _bucket_pairs(bucket, rules), _PAIRS)
+
+
+def _frequent_seeds(docs: DataFrame, rules: PassageRules) -> np.ndarray:
+    sample = docs.sample(SAMPLED_SHARE, seed=0)
+    seeds = map_batches(sample, lambda batch: _seed_rows(batch["doc_id"], *_short_seeds(batch, rules)), _SEEDS)
+    counts = seeds.groupBy("seed").count().filter(F.col("count") > SAMPLED_SHARE * MAX_OCCURRENCES_IN_BUCKET)
+    hottest = counts.orderBy(F.desc("count"), "seed").limit(MAX_HOT_KEYS).collect()
+    return np.array([row.seed for row in hottest], np.int64).view(np.uint64)
+
+
+def _bucket_anchors(bucket: pa.Table) -> Columns:
+    """What ``_anchors`` gives, for one bucket of packed seeds."""
+    seeds, ids, places = unpacked(bucket, _SEED)
+    order = np.argsort(seeds)
+    firsts, counts = _equal_runs(seeds[order])
+    repeated = order[ranges(firsts[counts > 1], counts[counts > 1])]
+    ids, places = ids[repeated], places[repeated]
+    firsts, counts = _equal_runs(seeds[repeated])
+    sources, lasts = (extreme.reduceat(ids, firsts).repeat(counts) for extreme in (np.minimum, np.maximum))
+    in_source = np.where(ids == sources, places, np.iinfo(places.dtype).max)
+    source_places = np.minimum.reduceat(in_source, firsts).repeat(counts)
+    kept = (sources != lasts) & (in_source != source_places)
+    return {"doc_id": ids[kept], "source_doc_id": sources[kept], "at": places[kept], "source_at": source_places[kept]}
+
+
+def _bucket_pairs(bucket: pa.Table, rules: PassageRules) -> Columns:
+    """The packed anchors of some documents as pairs. Only the anchors in ``dense`` pairs can lie in a passage."""
+    ids, sources, places, source_places = unpacked(bucket, _ANCHOR)
+    by_id = np.argsort(ids)
+    dense = np.empty(len(ids), bool)
+    for own in np.split(by_id, _equal_runs(ids[by_id])[0][1:]):
+        seen, which = np.unique(places[own], return_inverse=True)
+        dense[own] = dense_enough(seen, rules)[which]
+    keys = ids, sources, dense, source_places - places, places
+    order = np.lexsort(keys[::-1])
+    distinct = order[_equal_runs(*(key[order] for key in keys))[0]]
+    ids, sources, dense, shifts, places = (key[distinct] for key in keys)
+    firsts, lengths = _equal_runs(ids, sources, dense, shifts, places - np.arange(len(places)))
+    pairs = {"doc_id": ids[firsts], "source_doc_id": sources[firsts], "dense": dense[firsts]}
+    matches = {"at": places[firsts], "source_at": (places + shifts)[firsts], "lengths": lengths.astype(np.int32)}
+    starts, _ = _equal_runs(*pairs.values())
+    offsets = pa.array(np.append(starts, len(firsts)), pa.int32())
+    return {
+        **{name: values[starts] for name, values in pairs.items()},
+        **{name: pa.ListArray.from_arrays(offsets, values) for name, values in matches.items()},
+    }
+
+
+def _equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of rows that are equal in all columns."""
+    is_first = np.ones(len(columns[0]), bool)
+    is_first[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    starts = np.flatnonzero(is_first)
+    return starts, np.diff(starts, append=len(is_first))
+
+
+def _anchors(seeds: DataFrame, store: Store) -> DataFrame:
+    """Where seeds that documents share occur again (``at``), and where they occur first (``source_at``)."""
     holders = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_doc_id"),
         F.min_by("first_at", "doc_id").alias("source_at"),
@@ -94,12 +193,18 @@ def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
         F.count("*").alias("count"),
     )
     shared = store(holders.filter("source_doc_id != last_doc_id").drop("last_doc_id"))
+    anchors = salted_join(seeds, shared.drop("count"), "seed", shared, SEEDS_PER_SALT)
+    return anchors.filter("doc_id != source_doc_id OR at != source_at").select(*_ANCHOR.names)
+
+
+def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
+    """Per document and source, their matches: ``lengths`` consecutive seeds from ``at`` and from ``source_at``."""
     return store(
-        salted_join(seeds, shared.drop("count"), "seed", shared, SEEDS_PER_SALT)
-        .filter("doc_id != source_doc_id OR at != source_at")
+        _anchors(seeds, store)
         .groupBy("doc_id", "source_doc_id")
         .agg(F.collect_set(F.struct("at", "source_at")).alias("anchors"))
         .select("doc_id", "source_doc_id", "anchors.at", "anchors.source_at")
+        .withColumn("lengths", F.array_repeat(F.lit(1), F.size("at")))
     )
 
 
@@ -113,36 +218,45 @@ def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFr
     return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
 
 
-def _unexplained_runs(pairs: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``starts`` of the runs of a passage's length that could repeat, to judge by their seeds, but touch none."""
+def _long_sizes(rules: PassageRules) -> tuple[int, int]:
+    return 2 * rules.seed_words, rules.min_words
+
+
+def _pieced_runs(pairs: DataFrame, rules: PassageRules) -> DataFrame:
+    """For each long size, the ``starts`` of the runs that could repeat a text to which none of their seeds leads."""
+    widths = [size - rules.seed_words + 1 for size in _long_sizes(rules)]
 
     def locate(batch: pa.RecordBatch) -> Columns:
-        starts = [unexplained_starts(np.array(row["at"]), row["spans"] or [], rules) for row in batch.to_pylist()]
+        matches = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("at", "lengths")), strict=True)
+        starts = [[pieced_starts(at, lengths, width) for width in widths] for at, lengths in matches]
         return {"doc_id": batch["doc_id"], "starts": starts}
 
-    seen_before = pairs.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"))
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.array("start_word", "end_word")).alias("spans"))
-    runs = map_batches(seen_before.join(spans, "doc_id", "left"), locate, "doc_id long, starts array<long>")
-    return runs.filter(F.size("starts") > 0)
+    seen = pairs.groupBy("doc_id").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("at", "lengths")))
+    runs = map_batches(seen.filter(F.size("at") > 1), locate, "doc_id long, starts array<array<long>>")
+    return runs.filter(F.size(F.flatten("starts")) > 0)
 
 
-def _long_seeds(runs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+def _long_seeds(runs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
     def seed(batch: pa.RecordBatch) -> Columns:
-        hashes, bounds = column_values(batch["words"], _WORD)
-        rows = owners(bounds_of(batch["starts"].value_lengths().to_numpy()))
-        starts = batch["starts"].flatten().to_numpy()
-        fits = bounds[rows] + starts + rules.min_words <= bounds[rows + 1]
-        seeds = window_hashes(hashes.astype(np.uint64), rules.min_words)[(bounds[rows] + starts)[fits]]
-        return _seed_rows(batch["doc_id"], rows[fits], seeds, starts[fits])
-
-    return map_batches(runs.join(split_by_id(words, runs)[0], "doc_id"), seed, _SEEDS)
-
-
-def _winnowed_seeds(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
+        parts = []
+        for number, row in enumerate(batch.drop_columns("starts").to_pylist()):
+            hashes = np.frombuffer(row["words"], _WORD).astype(np.uint64)
+            spans = [span for text_hash, *span in row["spans"] or [] if text_hash == row["text_hash"]]
+            for size, own in zip(_long_sizes(rules), batch["starts"][number], strict=True):
+                starts = unexplained_starts(own.values.to_numpy(), size, spans)
+                starts = starts[starts + size <= len(hashes)]
+                seeds = window_hashes(hashes, size)[starts] if len(starts) else hashes[:0]
+                parts.append((np.full(len(starts), number), seeds, starts))
+        return _seed_rows(batch["doc_id"], *map(np.concatenate, zip(*parts, strict=True)))
+
+    known = found.groupBy("doc_id").agg(F.collect_list(F.array("text_hash", "start_word", "end_word")).alias("spans"))
+    return map_batches(runs.join(known, "doc_id", "left").join(split_by_id(words, runs)[0], "doc_id"), seed, _SEEDS)
+
+
+def _short_seeds(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the hash and the place of every seed."""
     hashes, bounds = shingles(spaced_words(batch["text"]), rules.seed_words)
-    chosen = winnow(hashes, bounds, rules.window)
-    rows = owners(np.searchsorted(chosen, bounds))
-    return _seed_rows(batch["doc_id"], rows, hashes[chosen], chosen - bounds[rows])
+    return owners(bounds), hashes, ranges(0, np.diff(bounds))
 
 
 def _seed_rows(doc_ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> Columns:
@@ -160,9 +274,9 @@ def _word_hashes(batch: pa.RecordBatch) -> Columns:
 
 def _stretch(side: str, rules: PassageRules) -> dict[str, Column]:
     """Cut one side's words down to its anchors and enough around them to extend any one to a whole passage."""
-    margin = 2 * rules.min_words + rules.seed_words + rules.window
+    margin = 2 * (rules.min_words + rules.max_gap_edits)
     first = F.greatest(F.array_min(f"{side}at") - margin, F.lit(0))
-    length = F.array_max(f"{side}at") + margin - first
+    length = F.array_max(F.zip_with(f"{side}at", "lengths", lambda at, seeds: at + seeds)) + margin - first
     words = F.col(f"{side}words").substr(first * _WORD.itemsize + 1, length * _WORD.itemsize)
     return {f"{side}first": first, f"{side}words": words}
 
@@ -171,7 +285,8 @@ def _align(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
     found: list[tuple[dict, Alignment]] = []
     for pair in batch.to_pylist():
         text, source = np.frombuffer(pair["words"], _WORD), np.frombuffer(pair["source_words"], _WORD)
-        anchors = np.column_stack((pair["at"], pair["source_at"])) - (pair["first"], pair["source_first"])
+        starts = np.column_stack((pair["at"], pair["source_at"])) - (pair["first"], pair["source_first"])
+        anchors = starts.repeat(pair["lengths"], axis=0) + ranges(0, np.array(pair["lengths"]))[:, None]
         found += [(pair, passage) for passage in aligned_passages(text, source, anchors, rules)]
     return {
         **{name: [pair[name] for pair, _ in found] for name in ("doc_id", "text_hash", "source_doc_id")},

@@ -3,7 +3,7 @@
 import functools
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -82,6 +82,51 @@ def test_most_passages_with_an_edit_in_every_twenty_words_are_found(documents):
     assert len({row.doc_id for row in found}) >= 97 and all(row.doc_id == row.source_doc_id + 100 for row in found)
 
 
+def test_every_passage_down_to_the_least_identity_is_found(documents):
+    texts = []
+    for length, percent, trial in product((50, 60, 75, 100), (10, 15, 20), range(10)):
+        edits, chance = length * percent // 100, random.Random(trial)
+        for kind in ("even", "replaced", "mixed"):
+            copy = prose((length, percent, trial, kind), length)
+            even = [(at + 1) * length // (edits + 1) for at in range(edits)]
+            source = list(copy)
+            for at in sorted(even if kind == "even" else chance.sample(range(1, length - 1), edits), reverse=True):
+                source[at : at + 1] = chance.choice([[], ["x"], ["x", copy[at]]]) if kind == "mixed" else ["x"]
+            for words in (source, copy):
+                texts.append(prose(len(texts), 20) + words + prose(("end", len(texts)), 20))
+    found = find_repeated_passages(documents(texts)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(at + 1, at) for at in range(0, len(texts), 2)}
+    for row in found:
+        copy = texts[row.doc_id][row.start_word : row.end_word]
+        source = texts[row.source_doc_id][row.source_start_word : row.source_end_word]
+        assert len(copy) >= 50 and edit_distance(copy, source, row.edits) <= row.edits and row.identity >= 0.8
+
+
+def test_a_passage_with_one_edit_too_many_is_left(documents):
+    passage = prose("passage", 50)
+    copy = ["x" if at in range(6, 50, 4) else word for at, word in enumerate(passage)]
+    assert find_repeated_passages(documents([passage, copy])).collect() == []
+
+
+def test_an_edited_passage_is_found_although_each_of_its_seeds_is_a_known_phrase(documents):
+    passage = prose("passage", 59)
+    phrases = [passage[at : at + 7] for at in range(53)]
+    copy = ["x" if at % 10 == 9 else word for at, word in enumerate(passage)]
+    found = find_repeated_passages(documents([*phrases, passage, copy]))
+    assert_rows(found.select(PLACES), [(54, 0, 59, 53, 0, 59, 5)])
+
+
+def test_seeds_give_the_same_passages_in_any_bucket_and_through_the_salted_join(documents, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TEXT_BYTES_PER_BUCKET", 2000)
+    monkeypatch.setattr(repeated_passages, "MAX_OCCURRENCES_IN_BUCKET", 10)
+    monkeypatch.setattr(repeated_passages, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(repeated_passages, "SEEDS_PER_SALT", 7)
+    common, rare = prose("common", 60), prose("rare", 50)
+    found = find_repeated_passages(documents([*(prose(at, at) + common for at in range(30)), rare, rare]))
+    expected = [(at, at, at + 60, 0, 0, 60, 0) for at in range(1, 30)]
+    assert_rows(found.select(PLACES), [*expected, (31, 0, 50, 30, 0, 50, 0)])
+
+
 def test_a_passage_is_found_although_earlier_documents_hold_each_of_its_parts(documents):
     passage = prose("passage", 70)
     parts = [prose(at, 20) + passage[start : start + 45] + prose(-at - 1, 20) for at, start in enumerate((0, 12, 25))]
