@@ -117,9 +117,9 @@ def pieced_starts(starts: np.ndarray, lengths: np.ndarray, width: int) -> np.nda
 
 
 def unexplained_starts(starts: np.ndarray, size: int, passages: list[list[int]]) -> np.ndarray:
-    """Those of the ``starts`` whose run of ``size`` words touches no passage."""
+    """Those of the ``starts`` whose run of ``size`` words does not lie wholly within one passage."""
     for start, end in passages:
-        starts = starts[(starts + size <= start) | (starts >= end)]
+        starts = starts[(starts < start) | (starts + size > end)]
     return starts
 
 

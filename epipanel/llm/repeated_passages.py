@@ -73,7 +73,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         hidden = _passages(_pairs(store(_long_seeds(runs, found, words, rules)), store), words, rules)
         # Different seeds of a passage can lead to different copies. Only the first is named.
         place, origin = found.columns[:4], found.columns[4:]
-        firsts = found.union(hidden).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
+        firsts = found.union(_additional(hidden, found)).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
         return materialize(firsts.select(*place, "origin.*"))
 
 
@@ -125,8 +125,8 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
     seeds = map_batches(docs, pack_seeds, PACKED, batch_bytes=2 << 20)
     anchors = map_groups(seeds, ["bucket"], lambda bucket: pack_anchors(_bucket_anchors(bucket)), PACKED)
     if len(frequent):
-        salted = _anchors(store(map_batches(docs, frequent_rows, _SEEDS)), store)
-        anchors = anchors.union(map_batches(salted, pack_anchors, PACKED))
+        hot = store(map_batches(docs, frequent_rows, _SEEDS))
+        anchors = anchors.union(map_batches(_anchors(hot, hot, store), pack_anchors, PACKED))
     return map_groups(anchors, ["bucket"], lambda bucket: _bucket_pairs(bucket, rules), _PAIRS)
 
 
@@ -184,8 +184,8 @@ def _equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(is_first))
 
 
-def _anchors(seeds: DataFrame, store: Store) -> DataFrame:
-    """Where seeds that documents share occur again (``at``), and where they occur first (``source_at``)."""
+def _anchors(wanted: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
+    """Where ``wanted`` seeds that documents share occur again (``at``), and first among all (``source_at``)."""
     holders = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_doc_id"),
         F.min_by("first_at", "doc_id").alias("source_at"),
@@ -193,14 +193,14 @@ def _anchors(seeds: DataFrame, store: Store) -> DataFrame:
         F.count("*").alias("count"),
     )
     shared = store(holders.filter("source_doc_id != last_doc_id").drop("last_doc_id"))
-    anchors = salted_join(seeds, shared.drop("count"), "seed", shared, SEEDS_PER_SALT)
+    anchors = salted_join(wanted, shared.drop("count"), "seed", shared, SEEDS_PER_SALT)
     return anchors.filter("doc_id != source_doc_id OR at != source_at").select(*_ANCHOR.names)
 
 
 def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
     """Per document and source, their matches: ``lengths`` consecutive seeds from ``at`` and from ``source_at``."""
     return store(
-        _anchors(seeds, store)
+        _anchors(seeds.filter("NOT explained"), seeds, store)
         .groupBy("doc_id", "source_doc_id")
         .agg(F.collect_set(F.struct("at", "source_at")).alias("anchors"))
         .select("doc_id", "source_doc_id", "anchors.at", "anchors.source_at")
@@ -218,6 +218,17 @@ def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFr
     return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
 
 
+def _additional(hidden: DataFrame, found: DataFrame) -> DataFrame:
+    """Drop the passages that those ``found`` with the same source cover. Periodic text aligns at every shift."""
+    pair = ["doc_id", "text_hash", "source_doc_id"]
+    known = found.groupBy(pair).agg(F.sort_array(F.collect_list(F.struct("start_word", "end_word"))).alias("spans"))
+    covered_to = F.aggregate(
+        "spans", "start_word", lambda to, span: F.greatest(to, F.when(span.start_word <= to, span.end_word))
+    )
+    is_new = F.coalesce(covered_to, "start_word") < F.col("end_word")
+    return hidden.join(known, pair, "left").filter(is_new).select(found.columns)
+
+
 def _long_sizes(rules: PassageRules) -> tuple[int, int]:
     return 2 * rules.seed_words, rules.min_words
 
@@ -237,20 +248,28 @@ def _pieced_runs(pairs: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _long_seeds(runs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+    """The seeds of the ``runs``. One within an edited passage is ``explained``, but can be the source of others."""
+
     def seed(batch: pa.RecordBatch) -> Columns:
         parts = []
         for number, row in enumerate(batch.drop_columns("starts").to_pylist()):
             hashes = np.frombuffer(row["words"], _WORD).astype(np.uint64)
-            spans = [span for text_hash, *span in row["spans"] or [] if text_hash == row["text_hash"]]
+            passages = [rest for text_hash, *rest in row["passages"] or [] if text_hash == row["text_hash"]]
+            verbatim = [span for edits, *span in passages if not edits]
+            edited = [span for edits, *span in passages if edits]
             for size, own in zip(_long_sizes(rules), batch["starts"][number], strict=True):
-                starts = unexplained_starts(own.values.to_numpy(), size, spans)
+                starts = unexplained_starts(own.values.to_numpy(), size, verbatim)
                 starts = starts[starts + size <= len(hashes)]
                 seeds = window_hashes(hashes, size)[starts] if len(starts) else hashes[:0]
-                parts.append((np.full(len(starts), number), seeds, starts))
-        return _seed_rows(batch["doc_id"], *map(np.concatenate, zip(*parts, strict=True)))
-
-    known = found.groupBy("doc_id").agg(F.collect_list(F.array("text_hash", "start_word", "end_word")).alias("spans"))
-    return map_batches(runs.join(known, "doc_id", "left").join(split_by_id(words, runs)[0], "doc_id"), seed, _SEEDS)
+                explained = ~np.isin(starts, unexplained_starts(starts, size, edited))
+                parts.append((explained, np.full(len(starts), number), seeds, starts))
+        explained, *seeds = map(np.concatenate, zip(*parts, strict=True))
+        return {**_seed_rows(batch["doc_id"], *seeds), "explained": explained}
+
+    passage = F.array("text_hash", "edits", "start_word", "end_word")
+    known = found.groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
+    rows = runs.join(known, "doc_id", "left").join(split_by_id(words, runs)[0], "doc_id")
+    return map_batches(rows, seed, f"{_SEEDS}, explained boolean")
 
 
 def _short_seeds(batch: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -183,3 +183,21 @@ def test_every_holder_of_a_common_passage_finds_its_source_under_any_salt(docume
     found = find_repeated_passages(documents(prose(at, at % 9) + passage + prose(("end", at), 20) for at in range(150)))
     expected = [(at, at % 9, at % 9 + 60, 0) for at in range(1, 150)]
     assert_rows(found.select("doc_id", "start_word", "end_word", "source_doc_id"), expected)
+
+
+def test_a_verbatim_passage_is_found_although_it_overlaps_a_reported_one(documents):
+    texts, expected = [], []
+    for trial, known_joint in product(range(20), (False, True)):
+        passage, footer = prose(("passage", trial, known_joint), 60), prose(("footer", trial, known_joint), 40)
+        texts += [passage[-10:] + footer[:10]] * known_joint
+        texts += [passage, footer, passage[30:] + footer, passage + footer]
+        last = len(texts) - 1
+        expected += [(last, 0, 60, last - 3, 0, 60, 0), (last, 30, 100, last - 1, 0, 70, 0)]
+    assert_rows(find_repeated_passages(documents(texts)).select(PLACES), expected)
+
+
+def test_a_verbatim_passage_is_found_although_its_source_lies_in_an_edited_one(documents):
+    passage = prose("passage", 200)
+    changed = passage[:94] + prose("change", 11) + passage[105:]
+    found = find_repeated_passages(documents([passage, changed[85:115], changed, changed[75:125]]))
+    assert_rows(found.select(PLACES), [(2, 0, 200, 0, 0, 200, 11), (3, 0, 50, 2, 75, 125, 0)])
