@@ -3,12 +3,14 @@
 Such a forest is larger than its training set, and MLlib, which gathers every node on one machine, cannot hold it. So
 trees are grown in *layers* of subtrees, which stay in a table. The rows of a node go to one task. If they are few
 enough, it finishes that branch. Otherwise it gets a sample and chooses only the next levels of splits; all of the
-node's rows then descend through these, and each leaf is a node of the next layer.
+node's rows then descend through these, and each leaf is a node of the next layer. A small layer, such as the first of a
+large forest, is sent to the rows. To a large one, the rows are sent.
 
 Every draw is a hash of the seed and a row's keys or a node's place, so the forest is the same on any cluster.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, count
 from typing import Any
@@ -16,16 +18,16 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.numeric import exact_mean
+from epipanel.functions.numeric import exact_mean, root_mean_square
 from epipanel.models.training import TrainingSet, feature_array
 from epipanel.operators import cell_search, tree_growth
 from epipanel.operators.cell_search import vectors
 from epipanel.operators.keys import require_columns
 from epipanel.operators.reshape import stack
-from epipanel.operators.tree_growth import Limits, Subtree, grow
+from epipanel.operators.tree_growth import Limits, Subtree, grow, side_by_side
 from epipanel.runtime import materialize
 
 cloudpickle.register_pickle_by_value(cell_search)
@@ -35,12 +37,15 @@ TREES = 50
 NODE_ROWS = 5
 # A task grows a subtree from about this many rows, and sends at most about so many down one.
 GROWING_ROWS, DESCENDING_ROWS = 50_000, 200_000
+# A layer of at most so many nodes, of 32 bytes each, is broadcast.
+BROADCAST_NODES = 1 << 20
 # Within a sample, no split is chosen on less than this share of it.
 _SAMPLED_NODE_SHARE = 1 / 64
 
 _SUBTREES = (
     "node bigint, final boolean, feature array<bigint>, threshold array<double>, left array<bigint>, mean array<double>"
 )
+_ARRIVAL = "leaf bigint, levels bigint, predicted double, final boolean"
 
 
 @dataclass(frozen=True)
@@ -55,23 +60,49 @@ class ForestModel:
 
     def tree_values(self, positions: DataFrame) -> DataFrame:
         """What each tree has ``predicted`` for each ``position``, an array of the features."""
-        moving, arrived = _at_roots(positions, self.trees), []
-        for layer in range(self.layers):
-            moved = _descend(moving, self.subtrees.where(F.col("layer") == layer).drop("layer"))
-            moved = materialize(moved) if layer + 1 < self.layers else moved
-            arrived.append(moved.where("final").select("position", "predicted"))
-            moving = moved.where("NOT final").select(moving.columns)
-        return stack(arrived)
+        return self._at_leaves(_at_roots(positions, self.trees).drop("tree")).select("position", "predicted")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.features)
-        placed = rows.withColumn("position", feature_array(self.features).cast("array<double>"))
+        placed = rows.withColumn("position", _position(self.features))
         values = self.tree_values(materialize(placed.select("position").distinct()))
         means = materialize(values.groupBy("position").agg(exact_mean("predicted")))
         # With very few rows, every bootstrap sample can be empty.
         predicted = F.coalesce("predicted", F.lit(self.target_mean)).alias("predicted")
         return placed.join(means, "position", "left").select(*rows.columns, predicted)
 
+    def leaves(self, training: TrainingSet) -> DataFrame:
+        """Each leaf's ``tree`` and ``depth``, found by sending down again the ``training`` set that it was grown on.
+
+        ``rows`` counts the leaf's part of the bootstrap sample, and ``divisible`` says whether both the targets and the
+        positions there differ, so that a further split would have been possible.
+        """
+        placed = self._at_leaves(_bootstrap(training, training.rows, self.trees).where("weight > 0"))
+        divisible = "min(target) < max(target) AND min(xxhash64(position)) < max(xxhash64(position)) AS divisible"
+        return placed.groupBy("tree", "node", "depth").agg(F.sum("weight").alias("rows"), F.expr(divisible))
+
+    def errors_by_size(self, training: TrainingSet, test: DataFrame) -> DataFrame:
+        """For each number of ``trees``, the errors of the forest cut down to its first so many.
+
+        ``out_of_bag_rmse`` scores each ``training`` row by the trees whose sample lacks it, which needs no held-out
+        data. It covers the ``n_out_of_bag`` rows that have such a tree. ``test_rmse`` scores the ``test`` rows.
+        """
+        trained = _bootstrap(training, training.rows, self.trees).withColumn("tested", F.lit(False))
+        tested = _bootstrap(training, test, self.trees).withColumn("tested", F.lit(True))
+        so_far = Window.partitionBy("tested", "draw").orderBy("tree")
+        residual = F.avg(F.expr("if(tested OR weight = 0, predicted, NULL)")).over(so_far) - F.col("target")
+        out_of_bag, in_test = (F.when(F.col("tested") == side, F.col("residual")) for side in (False, True))
+        return (
+            self._at_leaves(trained.unionByName(tested))
+            .select((F.col("tree") + 1).cast("int").alias("trees"), "tested", residual.alias("residual"))
+            .groupBy("trees")
+            .agg(
+                F.count(out_of_bag).alias("n_out_of_bag"),
+                root_mean_square(out_of_bag).alias("out_of_bag_rmse"),
+                root_mean_square(in_test).alias("test_rmse"),
+            )
+        )
+
     def save(self, path: str) -> dict[str, Any]:
         self.subtrees.write.parquet(path)
         return {name: value for name, value in vars(self).items() if name != "subtrees"}
@@ -80,29 +111,56 @@ class ForestModel:
     def load(cls, spark: SparkSession, path: str, document: dict[str, Any]) -> "ForestModel":
         return cls(subtrees=spark.read.schema(f"{_SUBTREES}, layer int").parquet(path), **document)
 
+    def _at_leaves(self, rows: DataFrame) -> DataFrame:
+        """Rows at the roots moved down to their leaves, with the leaf's mean as ``predicted``."""
+        moving, arrived = rows, []
+        for layer in range(self.layers):
+            moved = _descend(moving, self.subtrees.where(F.col("layer") == layer).drop("layer"))
+            moved = materialize(moved) if 0 < layer < self.layers - 1 else moved
+            arrived.append(moved.where("final").select(*rows.columns, "predicted"))
+            moving = moved.where("NOT final").select(rows.columns)
+        return stack(arrived)
+
 
 def fit_forest(
-    training: TrainingSet, trees: int = TREES, node_rows: int = NODE_ROWS, max_depth: float = math.inf
+    training: TrainingSet,
+    trees: int = TREES,
+    node_rows: int = NODE_ROWS,
+    max_depth: float = math.inf,
+    growing_rows: int = GROWING_ROWS,
 ) -> ForestModel:
-    """Grow each tree on a bootstrap sample, each split choosing among a third of the features.
+    """Grow each tree on a bootstrap sample. A split chooses among a third of the features, drawn from those that vary.
 
-    A node is split until it has ``node_rows`` rows or fewer. By default there is no ``max_depth`` to end that earlier.
+    A node is split until it has ``node_rows`` rows or fewer, or its rows agree in their target or in all features. By
+    default there is no ``max_depth`` to end that earlier. ``growing_rows`` bounds a task's memory: the splits of a node
+    with more rows are chosen on a sample of about that size. All rows count for the leaves, whatever it is.
     """
-    position = feature_array(training.features).cast("array<double>").alias("position")
-    drawn = F.xxhash64(F.lit(training.seed), *training.keys).alias("draw")
-    rows = _at_roots(training.rows.select(position, F.col(training.target).alias("target"), drawn), trees)
-    rows = rows.withColumn("weight", _poisson(_uniform("draw", "node"))).where("weight > 0")
+    rows = _bootstrap(training, training.rows, trees).where("weight > 0").drop("tree")
     limits, layers = Limits(max(len(training.features) // 3, 1), node_rows, max_depth), []
     for layer in count():
-        subtrees = materialize(_grow_layer(rows, limits, training.seed))
+        subtrees = materialize(_grow_layer(rows, limits, growing_rows, training.seed))
         layers.append(subtrees.withColumn("layer", F.lit(layer)))
         if (unfinished := subtrees.where("NOT final")).isEmpty():
             return ForestModel(training.features, stack(layers), trees, len(layers), training.target_mean)
-        rows = materialize(_descend(rows, unfinished).select(rows.columns))
+        # Drawing the samples again and sending them down the first layer costs less than storing them.
+        moved = _descend(rows, unfinished).select(rows.columns)
+        rows = materialize(moved) if layer else moved
+
+
+def _position(features: list[str]) -> Column:
+    return feature_array(features).cast("array<double>").alias("position")
 
 
 def _at_roots(rows: DataFrame, trees: int) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0L, {trees - 1}L)) AS node", "0L AS depth")
+    copies = rows.selectExpr("*", f"explode(sequence(0L, {trees - 1}L)) AS tree")
+    return copies.selectExpr("*", "tree AS node", "0L AS depth")
+
+
+def _bootstrap(training: TrainingSet, rows: DataFrame, trees: int) -> DataFrame:
+    """The rows at the root of each tree, with how often its sample has them as their ``weight``."""
+    drawn = F.xxhash64(F.lit(training.seed), *training.keys).alias("draw")
+    copies = _at_roots(rows.select(_position(training.features), F.col(training.target).alias("target"), drawn), trees)
+    return copies.withColumn("weight", _poisson(_uniform("draw", "node")))
 
 
 def _uniform(*columns: Column | str) -> Column:
@@ -115,14 +173,14 @@ def _poisson(uniform: Column) -> Column:
     return sum((uniform >= chance).cast("int") for chance in at_most)
 
 
-def _grow_layer(rows: DataFrame, limits: Limits, seed: int) -> DataFrame:
+def _grow_layer(rows: DataFrame, limits: Limits, growing_rows: int, seed: int) -> DataFrame:
     """One subtree for each node of the rows. It is ``final`` if its leaves are those of the tree."""
-    growing_rows = GROWING_ROWS
 
     def grow_one(sample: pa.Table) -> pa.Table:
         sample, about = sample.sort_by("draw"), sample.slice(0, 1).to_pylist()[0]
-        weights, whole = sample["weight"].to_numpy(), about["size"] <= growing_rows
-        smallest = limits.smallest if whole else max(limits.smallest, weights.sum() * _SAMPLED_NODE_SHARE)
+        weights, whole, smallest = sample["weight"].to_numpy(), about["size"] <= growing_rows, limits.smallest
+        if not whole:
+            smallest = weights.sum() * max(smallest / about["node_weight"], _SAMPLED_NODE_SHARE)
         own = Limits(limits.tries, smallest, limits.deepest - about["depth"])
         random = np.random.default_rng([seed % 2**64, about["node"] % 2**64])
         subtree = grow(vectors(sample["position"]), sample["target"].to_numpy(), weights, own, random)
@@ -131,17 +189,48 @@ def _grow_layer(rows: DataFrame, limits: Limits, seed: int) -> DataFrame:
         arrays = {name: [values] for name, values in subtree._asdict().items()}
         return pa.table({"node": [about["node"]], "final": [whole or len(subtree.mean) == 1], **arrays})
 
-    totals = F.count("*").alias("size"), F.expr("sum(weight * target) / sum(weight) AS node_mean")
-    sized = rows.join(materialize(rows.groupBy("node").agg(*totals)), "node")
-    sampled = sized.where(_uniform("node", "draw", "depth") * F.col("size") < growing_rows)
-    return sampled.groupBy("node").applyInArrow(grow_one, _SUBTREES)
+    # With its extreme rows in it, a sample varies in target and in position if the whole node does.
+    extremes = (f"{end}_by(draw, {by})" for end in ("min", "max") for by in ("target", "xxhash64(position)"))
+    totals = rows.groupBy("node").agg(
+        F.count("*").alias("size"),
+        F.sum("weight").alias("node_weight"),
+        F.expr("sum(weight * target) / sum(weight) AS node_mean"),
+        F.array(*map(F.expr, extremes)).alias("extremes"),
+    )
+    drawn = _uniform("node", "draw", "depth") * F.col("size") < growing_rows
+    sampled = rows.join(materialize(totals), "node").where(drawn | F.array_contains("extremes", F.col("draw")))
+    return sampled.drop("extremes").groupBy("node").applyInArrow(grow_one, _SUBTREES)
 
 
 def _descend(rows: DataFrame, subtrees: DataFrame) -> DataFrame:
-    """Move the rows whose node has a subtree to its leaves, adding the leaf's mean as ``predicted``, and ``final``.
+    """Move the rows whose node has a subtree to its leaves, adding the leaf's mean as ``predicted``, and ``final``."""
+    nodes = subtrees.selectExpr("sum(size(mean))").first()[0] or 0
+    moved = (_descend_in_place if 0 < nodes <= BROADCAST_NODES else _descend_at_subtrees)(rows, subtrees)
+    return moved.withColumns({"node": F.xxhash64("node", "leaf"), "depth": F.col("depth") + F.col("levels")})
 
-    A subtree that many rows go down is copied to as many tasks as they need.
-    """
+
+def _descend_in_place(rows: DataFrame, subtrees: DataFrame) -> DataFrame:
+    held = subtrees.toArrow().sort_by("node")
+    parts = zip(*(held[name].to_numpy() for name in Subtree._fields), strict=True)
+    layer = held["node"].to_numpy(), held["final"].to_numpy(), *side_by_side([Subtree(*part) for part in parts])
+    sent = rows.sparkSession.sparkContext.broadcast(layer)
+
+    def descend_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, final, joint, roots = sent.value
+        for batch in batches:
+            moving = pa.Table.from_batches([batch]).filter(np.isin(batch["node"], nodes))
+            if len(moving):
+                own = np.searchsorted(nodes, moving["node"])
+                leaves, depths = joint.descend(vectors(moving["position"]), roots[own])
+                added = {"leaf": leaves - roots[own], "levels": depths, "predicted": joint.mean[leaves]}
+                columns = dict(zip(moving.column_names, moving.columns, strict=True))
+                yield from pa.table(columns | added | {"final": final[own]}).to_batches()
+
+    return rows.mapInArrow(descend_all, f"{rows.schema.toNullable().toDDL()}, {_ARRIVAL}")
+
+
+def _descend_at_subtrees(rows: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """A subtree that many rows go down is copied to as many tasks as they need."""
 
     def descend_one(moving: pa.Table, held: pa.Table) -> pa.Table:
         leaves, depths, means = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0)
@@ -160,6 +249,5 @@ def _descend(rows: DataFrame, subtrees: DataFrame) -> DataFrame:
     held = subtrees.join(demand, "node").selectExpr(
         "node AS node", "explode(sequence(0, copies - 1)) AS copy", "final", *Subtree._fields
     )
-    schema = f"{moving.schema.toNullable().toDDL()}, leaf bigint, levels bigint, predicted double, final boolean"
-    moved = moving.groupBy("node", "copy").cogroup(held.groupBy("node", "copy")).applyInArrow(descend_one, schema)
-    return moved.withColumns({"node": F.xxhash64("node", "leaf"), "depth": F.col("depth") + F.col("levels")})
+    schema = f"{moving.schema.toNullable().toDDL()}, {_ARRIVAL}"
+    return moving.groupBy("node", "copy").cogroup(held.groupBy("node", "copy")).applyInArrow(descend_one, schema)

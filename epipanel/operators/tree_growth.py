@@ -3,11 +3,13 @@
 This module is sent to the workers by value, so it imports nothing else from the package.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
+_NO_CUT = -1.0
 
 
 class Subtree(NamedTuple):
@@ -18,9 +20,10 @@ class Subtree(NamedTuple):
     left: np.ndarray
     mean: np.ndarray
 
-    def descend(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The leaf of each row, and how many levels down it lies."""
+    def descend(self, positions: np.ndarray, starts: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf of each row, and how many levels it lies below the node that the row ``starts`` at."""
         node, depth = np.zeros((2, len(positions)), dtype=np.int64)
+        node += starts
         moving = np.arange(len(positions))
         while len(moving := moving[self.feature[node[moving]] != LEAF]):
             at = node[moving]
@@ -29,6 +32,13 @@ class Subtree(NamedTuple):
         return node, depth
 
 
+def side_by_side(subtrees: Sequence[Subtree]) -> tuple[Subtree, np.ndarray]:
+    """Several subtrees in one set of arrays, so that rows descend them all at once, and the root of each."""
+    roots = np.cumsum([0, *(len(subtree.mean) for subtree in subtrees)])[:-1]
+    shifted = (subtree._replace(left=subtree.left + root) for subtree, root in zip(subtrees, roots, strict=True))
+    return Subtree(*map(np.concatenate, zip(*shifted, strict=True))), roots
+
+
 class Limits(NamedTuple):
     """A split chooses among ``tries`` features. A leaf weighs ``smallest`` or less, or lies ``deepest``."""
 
@@ -38,17 +48,23 @@ class Limits(NamedTuple):
 
 
 def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, limits: Limits, random: np.random.Generator) -> Subtree:
-    """Split by least squares, all nodes of a level at once."""
+    """Split by least squares, all nodes of a level at once.
+
+    A node draws its features from those that vary in it, and takes the best cut even if that gains nothing by itself.
+    So short of the limits, it stays whole only if all its targets, or all its positions, are equal.
+    """
     levels, node, width, nodes = [], np.zeros(len(y), dtype=np.int64), 1, 0
     while width:
         nodes += width
         weight = np.bincount(node, weights)
         mean = np.bincount(node, weights * y) / weight
-        feature, threshold, gain = np.full(width, LEAF), np.zeros(width), np.zeros(width)
-        shuffled = random.permuted(np.tile(np.arange(x.shape[1]), (width, 1)), axis=1)
-        for tried in shuffled.T[: limits.tries if len(levels) < limits.deepest else 0]:
+        feature, threshold, gain = np.full(width, LEAF), np.zeros(width), np.full(width, _NO_CUT)
+        wanted = (weight > limits.smallest) & _varies(y, node, width)
+        constant = ~np.column_stack([_varies(values, node, width) for values in x.T])
+        drawn = np.argsort(random.random(constant.shape) + constant, axis=1)
+        for tried in drawn.T[: limits.tries if len(levels) < limits.deepest else 0]:
             cuts, gains = _best_cuts(x[np.arange(len(y)), tried[node]], y - mean[node], weights, node)
-            better = (gains > gain) & (weight > limits.smallest)
+            better = (gains > gain) & wanted
             feature[better], threshold[better], gain[better] = tried[better], cuts[better], gains[better]
 
         split = feature != LEAF
@@ -59,6 +75,13 @@ def grow(x: np.ndarray, y: np.ndarray, weights: np.ndarray, limits: Limits, rand
     return Subtree(*map(np.concatenate, zip(*levels, strict=True)))
 
 
+def _varies(values: np.ndarray, node: np.ndarray, width: int) -> np.ndarray:
+    """For each of ``width`` nodes, whether its rows have more than one value."""
+    some = np.empty(width)
+    some[node] = values
+    return np.bincount(node, values != some[node]) > 0
+
+
 def _best_cuts(
     values: np.ndarray, residuals: np.ndarray, weights: np.ndarray, node: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +96,8 @@ def _best_cuts(
 
     left, total, following = running(weights), np.bincount(node, weights)[node], np.roll(values, -1)
     possible = (left < total) & (values < following)
-    gains = np.divide(running(terms) ** 2 * total, left * (total - left), out=np.zeros(len(node)), where=possible)
+    gains = np.full(len(node), _NO_CUT)
+    np.divide(running(terms) ** 2 * total, left * (total - left), out=gains, where=possible)
     best = np.maximum.reduceat(gains, starts)
     winners = np.flatnonzero(gains == best[node])
     at = winners[np.searchsorted(winners, starts)]
