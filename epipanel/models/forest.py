@@ -189,16 +189,16 @@ def _grow_layer(rows: DataFrame, limits: Limits, growing_rows: int, seed: int) -
         arrays = {name: [values] for name, values in subtree._asdict().items()}
         return pa.table({"node": [about["node"]], "final": [whole or len(subtree.mean) == 1], **arrays})
 
-    # With its extreme rows in it, a sample varies in target and in position if the whole node does.
-    extremes = (f"{end}_by(draw, {by})" for end in ("min", "max") for by in ("target", "xxhash64(position)"))
+    # Ordered by target or by position, the first and the last row differ if any do. So they are always in the sample.
+    ranks = [F.expr(f"shiftleft(xxhash64({by}), 32) | shiftrightunsigned(draw, 32)") for by in ("target", "position")]
     totals = rows.groupBy("node").agg(
         F.count("*").alias("size"),
         F.sum("weight").alias("node_weight"),
         F.expr("sum(weight * target) / sum(weight) AS node_mean"),
-        F.array(*map(F.expr, extremes)).alias("extremes"),
+        F.array(*(end(rank) for end in (F.min, F.max) for rank in ranks)).alias("extremes"),
     )
     drawn = _uniform("node", "draw", "depth") * F.col("size") < growing_rows
-    sampled = rows.join(materialize(totals), "node").where(drawn | F.array_contains("extremes", F.col("draw")))
+    sampled = rows.join(materialize(totals), "node").where(drawn | F.arrays_overlap("extremes", F.array(*ranks)))
     return sampled.drop("extremes").groupBy("node").applyInArrow(grow_one, _SUBTREES)
 
 

@@ -14,7 +14,7 @@ from epipanel.models.robust import fit_huber
 from epipanel.models.training import training_sets
 from epipanel.operators import neighbours
 from epipanel.operators.tree_growth import Limits, grow
-from tests.helpers import assert_rows, assert_same
+from tests.helpers import assert_rows, assert_same, executed_plan
 
 
 @pytest.fixture
@@ -166,13 +166,12 @@ def test_a_subtree_equals_splitting_each_node_at_its_best_place():
 
 @pytest.mark.parametrize("task_rows", [forest.GROWING_ROWS, 1500], ids=["one layer", "several layers"])
 def test_a_forest_grows_down_to_small_leaves_and_predicts_the_mean_of_its_trees(training, monkeypatch, task_rows):
-    monkeypatch.setattr(forest, "GROWING_ROWS", task_rows)
     monkeypatch.setattr(forest, "DESCENDING_ROWS", task_rows)
     random = np.random.default_rng(12)
     a, b, c = random.normal(size=(3, 20_000))
     x, y = np.column_stack([a, b, c]), a * b + c
     rows, new = (training(y[part], a=a[part], b=b[part], c=c[part]) for part in np.s_[:-500, -500:])
-    model = forest.fit_forest(rows, trees=6)
+    model = forest.fit_forest(rows, trees=6, growing_rows=task_rows)
     [(leaves,)] = model.subtrees.where("final").selectExpr("sum(size(mean) DIV 2 + 1)").collect()
     assert (model.layers > 1) == (task_rows < rows.size) and 2 < 6 * rows.size / leaves <= 5
 
@@ -185,15 +184,67 @@ def test_a_forest_grows_down_to_small_leaves_and_predicts_the_mean_of_its_trees(
     in_one_piece = np.mean([tree.mean[tree.descend(x[-500:])[0]] for tree in whole_trees], axis=0)
     assert (predicted.predicted - predicted.y).std() < 1.25 * (in_one_piece - y[-500:]).std()
 
-    shallow = forest.fit_forest(rows, trees=1, max_depth=3)
+    shallow = forest.fit_forest(rows, trees=1, max_depth=3, growing_rows=task_rows)
     assert 2**2 < shallow.predict(rows.rows).select("predicted").distinct().count() <= 2**3
 
 
+def test_a_node_is_split_even_if_no_single_cut_gains_anything():
+    x = np.array([[0.0, 0], [0, 1], [1, 0], [1, 1]]).repeat(10, axis=0)
+    y = x.sum(axis=1) % 2
+    subtree = grow(x, y, np.ones(len(y)), Limits(1, 5, np.inf), np.random.default_rng(15))
+    assert subtree.mean[subtree.descend(x)[0]].tolist() == y.tolist()
+
+
+def test_equal_targets_are_never_split_for_their_rounding():
+    random = np.random.default_rng(16)
+    x, weights = random.normal(size=(99, 2)), random.integers(1, 4, 99)
+    assert len(grow(x, np.full(99, 0.1), weights, Limits(1, 5, np.inf), random).mean) == 1
+
+
+@pytest.mark.parametrize("task_rows", [forest.GROWING_ROWS, 400], ids=["one layer", "several layers"])
+def test_mostly_zero_features_and_targets_leave_no_large_leaf_that_could_be_split(training, task_rows):
+    random = np.random.default_rng(17)
+    a, b, c = random.normal(size=(3, 6000)) * (random.random((3, 6000)) < [[0.7], [0.3], [0.15]])
+    y = np.where(a > 1, a + b, random.random(6000) < 0.002)
+    rows = training(y, a=a, b=b, c=c)
+    model = forest.fit_forest(rows, trees=4, growing_rows=task_rows)
+    leaves = model.leaves(rows).toPandas()
+    assert model.features == ["a", "b", "c"] and (model.layers > 1) == (task_rows < rows.size)
+    assert leaves.rows[leaves.divisible].max() <= forest.NODE_ROWS < 500 < leaves.rows.max()
+    assert leaves.rows.sum() == pytest.approx(4 * rows.size, rel=0.03)
+
+
+def test_rows_reach_the_same_leaves_whether_or_not_a_layer_is_broadcast(training, monkeypatch):
+    a, b = np.random.default_rng(18).integers(0, 40, (2, 900))
+    rows, predictions = training(a * b, a=a, b=b), []
+    monkeypatch.setattr(forest, "DESCENDING_ROWS", 200)
+    for nodes in (forest.BROADCAST_NODES, 0):
+        monkeypatch.setattr(forest, "BROADCAST_NODES", nodes)
+        model = forest.fit_forest(rows, trees=3, growing_rows=200)
+        values = model.tree_values(rows.rows.selectExpr("array(a, b) AS position"))
+        assert ("Exchange" in executed_plan(values)) == (nodes == 0)
+        predictions.append(values.selectExpr("string(position)", "predicted").toArrow())
+    assert_same(*predictions)
+
+
+def test_the_out_of_bag_error_uses_only_trees_that_never_saw_the_row(training):
+    random = np.random.default_rng(19)
+    rows, new = (training(random.normal(size=size), a=random.normal(size=size)) for size in (3000, 1000))
+    model = forest.fit_forest(rows, trees=12)
+    curve = model.errors_by_size(rows, new.rows).sort("trees").toPandas()
+    refitted, tested = (model.predict(part.rows).toPandas().eval("predicted - y") for part in (rows, new))
+    np.testing.assert_allclose(curve.n_out_of_bag / 3000, 1 - (1 - np.exp(-1)) ** np.arange(1, 13), atol=0.03)
+    assert curve.test_rmse.iloc[-1] == pytest.approx(np.sqrt(np.mean(tested**2)))
+    # The target is noise of deviation 1, which only a tree that has seen a row can predict.
+    assert refitted.std() < 0.8 and (curve.out_of_bag_rmse > 1).all()
+
+
 @pytest.mark.usefixtures("few_trees")
-@pytest.mark.parametrize("fit", [partial(forest.fit_forest, trees=3), trees.fit_boosted], ids=["forest", "boosting"])
+@pytest.mark.parametrize(
+    "fit", [partial(forest.fit_forest, trees=3, growing_rows=100), trees.fit_boosted], ids=["forest", "boosting"]
+)
 def test_a_fit_over_several_tasks_is_the_same_on_any_cluster(training, monkeypatch, fit):
     monkeypatch.setattr(trees, "MIN_PART_ROWS", 100)
-    monkeypatch.setattr(forest, "GROWING_ROWS", 100)
     a, b = np.random.default_rng(13).integers(0, 50, (2, 400))
     rows, predictions = training(a * b, a=a, b=b), []
     for cores in (2, 7):
