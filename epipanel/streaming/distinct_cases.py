@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.functions.calendar import week_ending
 from epipanel.functions.parsing import parse_day, parse_number
+from epipanel.operators.keys import join_matching_nulls
+from epipanel.runtime import materialize
 from epipanel.sources.feeds import CASES
 from epipanel.sources.stored_table import StoredTable
 from epipanel.streaming.inbox import Inbox, keep_current
@@ -14,20 +16,28 @@ _UNDATED = 0
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    schema = f"{CASES.text_schema}, week_end date, cases double, year int"
-    return StoredTable(spark, path, schema, "year", lambda records: records.distinct())
+    return StoredTable(spark, path, f"{CASES.text_schema}, week_end date, cases double, year int", "year")
 
 
 def start_distinct_cases(spark: SparkSession, inbox: Inbox, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append the case records to a table that holds each once, however often its raw text arrives.
+    """Append each case record to a table once, however often its raw text arrives.
 
-    The stored table is the memory of what was seen. A streaming ``dropDuplicates`` would hold it all a
-    second time, and would send every copy of a much repeated record to the same task.
+    The stored table is the memory of what was seen, and a batch is compared with just the weeks that it touches. A
+    streaming ``dropDuplicates`` would hold it all a second time, and would send every copy of a much repeated record
+    to the same task.
     """
+    table = _table(spark, output)
     typed = {"week_end": week_ending(parse_day("start_date")), "cases": parse_number("new_cases")}
     year = F.coalesce(F.year("week_end"), F.lit(_UNDATED))
-    records = inbox.stream(spark, CASES.name).select(CASES.text_fields)
-    return keep_current(_table(spark, output), records.withColumns(typed).withColumn("year", year), interval)
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        records = materialize(batch.distinct().withColumns(typed).withColumn("year", year))
+        # The calendar bounds the number of weeks.
+        years, weeks = records.select(F.collect_set("year"), F.collect_set("week_end")).first()
+        touched = F.col("year").isin(years) & (F.col("week_end").isin(weeks) | F.isnull("week_end"))
+        return join_matching_nulls(records, table.read().where(touched), CASES.text_fields, "left_anti")
+
+    return keep_current(table, inbox.stream(spark, CASES.name).select(CASES.text_fields), interval, unseen)
 
 
 def read_distinct_cases(spark: SparkSession, output: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_a_restarted_stream_neither_loses_nor_doubles(
     assert_same(read(spark, output), run_sql(awkward, statement))
 
 
+def test_the_files_of_the_distinct_cases_hold_each_record_once_across_a_restart(spark, awkward, tmp_path):
+    output = tmp_path / "table"
+    for parts in ([0], [1, 2]):
+        start_distinct_cases(spark, deliver(awkward, "case_feed", tmp_path, *parts), str(output)).awaitTermination()
+    written = spark.read.parquet(str(output / "data")).drop("write", "year")
+    assert_same(written, run_sql(awkward, streams_sql.STREAM_DISTINCT_CASES))
+
+
 def test_the_live_panel_starts_at_zero_and_lets_any_feed_run_ahead(spark, awkward, tmp_path, monkeypatch):
     output, expected = str(tmp_path / "panel"), run_sql(awkward, streams_sql.STREAM_PANEL_UPSERT)
     inboxes = {feed.name: deliver(awkward, feed.name, tmp_path) for feed in FEEDS}
