@@ -18,6 +18,7 @@ from epipanel.jobs.hospital_reports import upsert_hospital_reports
 from epipanel.jobs.ingest import ingest_feeds
 from epipanel.jobs.refresh import refresh_panel
 from epipanel.jobs.replay import WAIT_DAYS, replay_test_year
+from epipanel.jobs.responses import load_response
 from epipanel.jobs.scoring import score_year, train_models
 from epipanel.jobs.whole_study import run_stored_study, run_study
 from epipanel.plans.features import FEATURES, FREQUENCIES, MONTHLY, TARGET, VARIABLE_NAMES
@@ -47,6 +48,7 @@ def _feed_inboxes(folder: str) -> dict[str, Inbox]:
 
 COMMANDS: dict[str, Callable[..., Any]] = {
     "land-downloads": land_downloads,
+    "load-response": load_response,
     "build-panel": build_panel,
     "describe-panel": describe_panel,
     "compare-models": compare_models,
@@ -75,8 +77,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "tables": {"required": True, "help": "folder of <table>.parquet inputs"},
     "downloads": {"required": True, "help": "folder with the census CSV, the region JSON and the feed JSON"},
+    "response": {"required": True, "help": "a file that holds one JSON array of flat objects"},
+    "feed": {"required": True, "choices": [feed.name for feed in FEEDS], "help": "the feed that the response is of"},
     "lookups": {"required": True, "help": "folder with the code, label and exclusion tables"},
-    "panel": {"required": True, "help": "a panel export, a stored panel, or a folder with area_weeks.parquet"},
+    "panel": {"required": True, "help": "a CSV panel, a stored panel, or a folder with area_weeks.parquet"},
     "census_csv": {"required": True, "help": "a census file as published, or a folder of its parts"},
     "release": {"required": True, "type": int, "help": "its year; the estimates of a later release win"},
     "saved_models": {"required": True, "help": "the output of train-models"},
@@ -86,8 +90,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "until": {"required": True, "type": date.fromisoformat, "help": "take in what came before this day"},
     "epi_year": {"required": True, "type": int, "help": "the epi-year to score"},
     "frequency": {"choices": FREQUENCIES, "default": MONTHLY, "help": "whether the models work on months or on weeks"},
-    "target": {"choices": VARIABLE_NAMES, "default": TARGET, "metavar": "NAME", "help": "one of: %(choices)s"},
-    "features": {"choices": VARIABLE_NAMES, "default": FEATURES, "nargs": "+", "metavar": "NAME", "help": "likewise"},
+    "target": {"default": TARGET, "help": f"a numeric column of a CSV panel, or one of: {', '.join(VARIABLE_NAMES)}"},
+    "features": {"default": FEATURES, "nargs": "+", "metavar": "NAME", "help": "likewise"},
     "wait_days": {"type": int, "default": WAIT_DAYS, "nargs": "+", "help": "the days after a week to estimate it at"},
     "interval": {"help": "keep running and look for files this often, such as '10 minutes'"},
 }

@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numeric import root_mean_square
 from epipanel.models import knn
+from epipanel.models.forest import fit_forest
 from epipanel.models.linear import estimates, fit_linear
 from epipanel.models.registry import MODELS
 from epipanel.models.robust import fit_huber
 from epipanel.models.training import Fitter, random_piles
 from epipanel.models.trees import fit_boosted
 from epipanel.plans.experiments import KEYS, PREDICTION_SCHEMA, Experiment, Trial, for_each_model
-from epipanel.plans.features import FEATURES
+from epipanel.plans.features import DEATH_RATE, FEATURES, Variables
 from epipanel.runtime import concurrently, materialize
 
 _UNTOUCHED = "(none)"
 
 
-def screening_report(experiment: Experiment) -> DataFrame:
+def screening_report(experiment: Experiment, variables: Variables = DEATH_RATE) -> DataFrame:
     """Each feature's ``verdict``, and the ``position`` of the kept ones among a model's inputs."""
 
     def verdicts(trial: Trial) -> Iterable[tuple]:
         positions = {name: at for at, name in enumerate(trial.training.features, start=1)}
-        return [(name, verdict, positions.get(name)) for name, verdict in trial.training.verdicts.items()]
+        judged = trial.training.verdicts.items()
+        return [(variables.label(name), verdict, positions.get(name)) for name, verdict in judged]
 
     return experiment.summary(verdicts, "feature string, verdict string, position int")
 
@@ -128,6 +130,35 @@ def boosting_curve(experiment: Experiment) -> DataFrame:
     return experiment.summary(rounds, schema)
 
 
+def forest_curve(experiment: Experiment) -> DataFrame:
+    """Out-of-bag and test error of the forest's first ``trees``, for each number of them."""
+
+    def errors(trial: Trial) -> DataFrame:
+        return fit_forest(trial.training).errors_by_size(trial.training, trial.test)
+
+    return experiment.table(errors, "trees int, n_out_of_bag bigint, out_of_bag_rmse double, test_rmse double")
+
+
+def forest_shape(experiment: Experiment) -> DataFrame:
+    """Each tree's sample ``rows``, ``leaves`` and ``depth``, and the rows of its largest leaf.
+
+    ``largest_divisible_leaf`` leaves out those of equal targets or equal features, and is null if all are such.
+    """
+
+    def shape(trial: Trial) -> DataFrame:
+        leaves = fit_forest(trial.training).leaves(trial.training)
+        return leaves.groupBy((F.col("tree") + 1).cast("int").alias("tree")).agg(
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("leaves"),
+            F.max("depth").alias("depth"),
+            F.max("rows").alias("largest_leaf"),
+            F.expr("max(if(divisible, rows, NULL)) AS largest_divisible_leaf"),
+        )
+
+    schema = "tree int, rows bigint, leaves bigint, depth bigint, largest_leaf bigint, largest_divisible_leaf bigint"
+    return experiment.table(shape, schema)
+
+
 def permutation_importance(experiment: Experiment, models: Mapping[str, Fitter] = MODELS) -> DataFrame:
     """Per model and kept feature, the test error before and after that feature is shuffled among the rows.
 

@@ -1,7 +1,8 @@
 """From a panel to model tables: per-capita features, monthly and weekly means, and the split by year."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,13 +46,17 @@ _ROW_KEYS = ("state", "week_end", "epi_year", "epi_week", "month")
 
 @dataclass(frozen=True)
 class Variables:
-    """What is predicted, and from what. Of features that depend on each other, screening keeps the earlier."""
+    """What is predicted, and from what. Of features that depend on each other, screening keeps the earlier.
+
+    ``own`` admits further numeric columns of the panel as they are, each with the label that reports give it.
+    """
 
     target: str = TARGET
     features: Sequence[str] = FEATURES
+    own: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := [name for name in self.names if name not in VARIABLE_NAMES]:
+        if unknown := [name for name in self.names if name not in (*VARIABLE_NAMES, *self.own)]:
             raise ValueError(f"unknown variable(s) {', '.join(unknown)}; choose from {', '.join(VARIABLE_NAMES)}")
         if not self.features or len(set(self.names)) < len(self.names):
             raise ValueError("there must be at least one feature, each named once and none of them the target")
@@ -60,6 +65,9 @@ class Variables:
     def names(self) -> tuple[str, ...]:
         return (*self.features, self.target)
 
+    def label(self, name: str) -> str:
+        return self.own.get(name, name)
+
     def with_sources(self, panel: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
         """The whole panel with its excess deaths if they are needed. They depend on weeks long before any model's."""
         return with_excess_deaths(panel, study=study) if "excess100k" in self.names else panel
@@ -68,6 +76,13 @@ class Variables:
 DEATH_RATE = Variables()
 
 
+def source_columns(name: str) -> list[str]:
+    """The numbers of a panel that a variable is made from."""
+    if name in RATES:
+        return [*re.findall(r"\w+", RATES[name].replace("excess_deaths", "total_deaths")), "population"]
+    return [COVERAGES.get(name, name)]
+
+
 def _variable(name: str) -> Column:
     if name in RATES:
         return per_100k(F.expr(RATES[name])).alias(name)

@@ -77,3 +77,25 @@ averaged AS (
 SELECT model, count(*) AS n, sqrt(avg(e * e)) AS monthly_fit_rmse,
        sqrt(avg(pow(from_weeks - actual, 2))) AS weekly_fit_rmse
 FROM errors JOIN averaged USING (model, state, period) WHERE frequency = 'Monthly' GROUP BY model"""
+
+# For a table of predictions in long form, since SQL cannot state those of the tree models.
+PAIRED_ERROR_GAPS = """
+WITH ordered AS (
+    SELECT *, pow(predicted - actual, 2) AS square, list_position(['LM', 'KNN', 'RF', 'GBT'], model) AS place
+    FROM predictions),
+paired AS (
+    SELECT frequency, a.model AS model_a, b.model AS model_b, state, a.square AS square_a, b.square AS square_b,
+           avg(a.square - b.square) OVER (PARTITION BY frequency, a.model, b.model) AS gap
+    FROM ordered a JOIN ordered b USING (frequency, state, period) WHERE a.place < b.place),
+by_area AS (
+    SELECT frequency, model_a, model_b, state, sum(square_a - square_b - gap) AS surplus FROM paired GROUP BY ALL),
+spreads AS (
+    SELECT frequency, model_a, model_b, count(*) AS areas, sum(surplus * surplus) AS spread FROM by_area GROUP BY ALL),
+means AS (
+    SELECT frequency, model_a, model_b, count(*) AS n, sqrt(avg(square_a)) AS rmse_a, sqrt(avg(square_b)) AS rmse_b,
+           avg(square_a - square_b) AS mse_gap
+    FROM paired GROUP BY ALL)
+SELECT frequency, model_a, model_b, n, areas, rmse_a, rmse_b, mse_gap,
+       sqrt(areas / nullif(areas - 1, 0) * spread) / n AS std_error,
+       if(abs(mse_gap) > 1.96 * std_error, if(mse_gap < 0, model_a, model_b), NULL) AS winner
+FROM means JOIN spreads USING (frequency, model_a, model_b)"""

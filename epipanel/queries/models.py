@@ -120,6 +120,16 @@ def random_forest(spark: SparkSession, tables: str) -> DataFrame:
     return main_experiment(spark, tables).predictions(fit_forest)
 
 
+def forest_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """The forest's out-of-bag and test error after each tree, to see whether 50 trees are enough."""
+    return diagnostics.forest_curve(main_experiment(spark, tables))
+
+
+def forest_shape(spark: SparkSession, tables: str) -> DataFrame:
+    """How deep each tree of the forest is and how large its leaves are, to see that none has stopped early."""
+    return diagnostics.forest_shape(main_experiment(spark, tables))
+
+
 def boosted_trees(spark: SparkSession, tables: str) -> DataFrame:
     """The test year as predicted by 50 rounds of gradient boosting."""
     return main_experiment(spark, tables).predictions(fit_boosted)

@@ -1,8 +1,10 @@
-"""Headed CSV: the census download, and the panel hand-off between jobs."""
+"""Headed CSV: the census download, the panel hand-off between jobs, and panels that users have made."""
 
+import math
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.sources import schemas
@@ -66,7 +68,47 @@ def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_panel_header(spark: SparkSession, path: str) -> None:
-    """Fail before any long job starts if the export at ``path`` does not have the panel's columns."""
-    found = _header(spark, path)
-    if found != schemas.PANEL_COLUMNS:
-        raise ValueError(f"{path} is not a panel export: expected columns {schemas.PANEL_COLUMNS}, found {found}")
+    """Fail before any long job starts if the file at ``path`` lacks a column of the panel that cannot be derived."""
+    found = HeadedCsv(spark, path).names
+    if missing := [name for name in schemas.column_names(schemas.AREA_WEEKS) if name not in found]:
+        raise ValueError(f"{path} is not a panel export: it lacks the column(s) {', '.join(missing)}")
+
+
+class HeadedCsv:
+    """A file, or a folder of files, whose columns are found by the ``names`` in its header.
+
+    Columns that are not asked for do not matter: they may come in any order, lack a name or share one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        options = _DIALECT | {"header": False, "multiLine": True, "mode": "FAILFAST"}
+        self._lines = spark.read.options(**options).csv(path)
+        self._header = self._lines.first() or ()
+        # A spreadsheet's byte order mark ends up in the first name, and keeps its quotes from being removed.
+        self.names = [re.sub('^\ufeff"?(.*?)"?$', r"\1", name or "") for name in self._header]
+
+    def read(self, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+        """A table of ``columns``, each given by its name in the file and its type: string, date or double.
+
+        ``NA`` and blank numbers are null, as are numbers that are not finite. Any other value that is not of its type
+        fails the read. So does a file that has these columns in other places than the first, since its header is one.
+        """
+        wanted = dict.fromkeys(name for name, _ in columns.values())
+        if missing := [name for name in wanted if name not in self.names]:
+            raise ValueError(f"{self._path} lacks the column(s) {', '.join(missing)}")
+        if repeated := [name for name in wanted if self.names.count(name) > 1]:
+            raise ValueError(f"{self._path} has several columns named {', '.join(repeated)}")
+        places = {name: self.names.index(name) for name in wanted}
+        found = F.array(*(self._lines[place] for place in places.values()))
+        is_record = ~found.eqNullSafe(F.lit([self._header[place] for place in places.values()]))
+
+        def typed(name: str, kind: str) -> Column:
+            text = self._lines[places[name]]
+            if kind == "string":
+                return F.nullif(text, F.lit(""))
+            complaint = F.concat(F.lit(f"the column {name} of {self._path} has a value that is no {kind}: "), text)
+            value = F.when(is_record & (F.trim(text) != ""), F.coalesce(text.try_cast(kind), F.raise_error(complaint)))
+            return F.when(F.abs(value) < math.inf, value) if kind == "double" else value
+
+        return self._lines.where(is_record).select(*(typed(*source).alias(name) for name, source in columns.items()))

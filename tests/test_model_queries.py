@@ -3,8 +3,10 @@
 import math
 from datetime import date, timedelta
 
+import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from epipanel.models.knn import CANDIDATE_KS
 from epipanel.models.registry import DETERMINISTIC_MODELS
 from epipanel.operators import neighbours
 from epipanel.plans.diagnostics import permutation_importance
-from epipanel.plans.experiments import Experiment
+from epipanel.plans.evaluation import ranking_confidence
+from epipanel.plans.experiments import PREDICTION_SCHEMA, Experiment
 from epipanel.plans.panel import read_area_weeks
 from epipanel.queries import (
     descriptive,
@@ -66,6 +69,59 @@ def test_all_models_beat_the_training_mean_on_the_next_year(spark, small, target
             assert rms(rows.residual) == pytest.approx(chosen.test_rmse)
 
 
+@BOTH_FOLDERS
+def test_no_tree_of_the_panel_stops_at_a_large_leaf_that_could_be_split(spark, tables):
+    shapes = models.forest_shape(spark, tables).toPandas()
+    train = sql_frame(tables, features_sql.TEMPORAL_SPLIT).query("split == 'train'")
+    assert shapes.largest_divisible_leaf.max() == 5
+    for frequency, rows in train.groupby("frequency"):
+        own = shapes[shapes.frequency == frequency]
+        assert sorted(own.tree) == list(range(1, 51)) and own.rows.mean() == pytest.approx(len(rows), rel=0.05)
+
+
+def test_the_forest_improves_with_its_trees_up_to_the_error_of_its_predictions(spark, small):
+    curves = models.forest_curve(spark, small).toPandas().set_index(["frequency", "trees"]).sort_index()
+    for frequency, rows in models.random_forest(spark, small).toPandas().groupby("frequency"):
+        curve = curves.loc[frequency]
+        assert list(curve.index) == list(range(1, 51)) and curve.n_out_of_bag.is_monotonic_increasing
+        assert curve.test_rmse[50] == pytest.approx(rms(rows.predicted - rows.actual))
+        assert curve.test_rmse[50] < curve.test_rmse[1] and curve.out_of_bag_rmse[50] < curve.out_of_bag_rmse[1]
+
+
+def paired_error_gaps(predictions: pa.Table) -> pa.Table:
+    with duckdb.connect() as connection:
+        connection.register("predictions", predictions)
+        return connection.sql(evaluation_sql.PAIRED_ERROR_GAPS).to_arrow_table()
+
+
+@pytest.mark.parametrize("tables", ["awkward", "empty"], indirect=True)
+def test_the_gaps_between_models_are_those_of_their_predictions(spark, tables, monkeypatch):
+    monkeypatch.setattr(trees, "TREES", 3)
+    expected = paired_error_gaps(evaluation.prediction_errors(spark, tables).toArrow())
+    assert_same(evaluation.model_ranking_confidence(spark, tables), expected)
+
+
+def test_a_model_wins_only_if_its_lead_holds_across_areas(table):
+    residuals = {
+        "steady lead": [(0.0, 1.0), (0.0, 1.1), (0.1, 0.9)],
+        "one bad area": [(0.0, 9.0), (1.0, 0.9), (1.0, 0.9)],
+        "one area": [(0.0, 5.0)],
+        "equal": [(1.0, -1.0), (2.0, 2.0)],
+    }
+    rows = [
+        (case, model, str(area), period, 3.0, 3.0 + residual)
+        for case, areas in residuals.items()
+        for area, pair in enumerate(areas)
+        for model, residual in zip(("LM", "RF"), pair, strict=True)
+        for period in range(40 + area)
+    ]
+    predictions = table(f"frequency string, model string, {PREDICTION_SCHEMA}", rows)
+    gaps = ranking_confidence(predictions, ["LM", "RF"])
+    assert_same(gaps, paired_error_gaps(predictions.toArrow()))
+    assert_rows(gaps.dropna(subset="winner").select("frequency", "winner"), [("steady lead", "LM")])
+    assert ranking_confidence(predictions, ["LM"]).collect() == []
+
+
 def test_each_candidate_k_reports_its_exact_test_error(spark, awkward):
     tuning = models.knn_cross_validation(spark, awkward).toPandas().set_index(["frequency", "k"]).test_rmse
     for k in CANDIDATE_KS[::3]:
