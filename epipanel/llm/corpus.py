@@ -1,5 +1,6 @@
 """DataFrame helpers that let decisions travel between tasks while the texts stay where they are."""
 
+import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -20,6 +21,12 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """A to Z in lower case, and every other letter as it is."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))

@@ -2,7 +2,8 @@
 
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _TEXT = "coalesce(text, '')"
-_LOWER_WORDS = _WORDS.format(f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWER_WORDS = _WORDS.format(ASCII_LOWER.format(_TEXT))
 
 # For a table of documents that has the column held_out.
 WORD_FREQUENCY_SCORES = f"""
@@ -54,3 +55,39 @@ reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT other, origin FROM reached JOIN links ON one = doc_id)
 SELECT doc_id, size AS n_shingles, min(origin) AS component_id, min(origin) = doc_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size"""
+
+URL_VERDICTS = f"""
+WITH rules(rule_host, rule_path, ruling) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow')),
+parsed AS (
+    SELECT page_id, {ASCII_LOWER.format("split_part(rest, '/', 1)")} AS host, rest[length(host) + 1:] AS path
+    FROM (
+        SELECT page_id, if(contains(url, '://'), regexp_split_to_array(url[instr(url, '://') + 3:], '[?#]')[1], '') rest
+        FROM pages))
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(ruling, 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+# For a table of occurrences that has the column word.
+SPELLING_VARIANTS = """
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences GROUP BY ALL HAVING length(word) >= 6 AND n >= 5),
+holes AS MATERIALIZED (
+    SELECT word, n, place, word[:place] || word[place + 2:] AS rest
+    FROM (SELECT *, unnest(range(length(word))) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other, b.n FROM holes a JOIN holes b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT a.word, b.word, b.n FROM holes a JOIN words b ON b.word = a.rest
+    UNION SELECT b.word, a.word, a.n FROM holes a JOIN words b ON b.word = a.rest),
+best AS (
+    SELECT word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS most
+    FROM near GROUP BY ALL),
+forms AS MATERIALIZED (
+    SELECT word, if(most >= 5 * n, other, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(most >= 5 * n, most, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+roots(word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON roots.word = form)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""

@@ -17,6 +17,7 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "Éé ÉÉ 😀 x \x00 A\x1cb
 CLASHING = (
     "row slot text_hash row_hash host host_text_hash lines removed_lines kept node label score features letters cuts"
     " words block path number start end part content token_ids decoded n_tokens"
+    " word run digest leaf serial entry copies key point value range rule verdict"
 ).split()
 
 _A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -53,8 +54,8 @@ def stored_texts(tables: str, name: str = "documents") -> dict[int, str]:
     return dict(zip(table[0].to_pylist(), table["text"].to_pylist(), strict=True))
 
 
-def run_on_documents(documents: pa.Table, statement: str) -> pa.Table:
+def run_on_documents(documents: pa.Table, statement: str, name: str = "documents") -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET enable_progress_bar = false")
-        connection.register("documents", documents)
+        connection.register(name, documents)
         return connection.sql(statement).to_arrow_table()
