@@ -10,14 +10,18 @@ from epipanel.llm.byte_bpe import ByteVocabulary, encode_documents
 from epipanel.llm.chat_format import format_conversations
 from epipanel.llm.decontamination import MatchRules, drop_contaminated
 from epipanel.llm.language_model import score_documents, train_ngram_model
+from epipanel.llm.manifest import read_manifest, write_manifest
+from epipanel.llm.manifest_proofs import missing_documents, verify_documents
 from epipanel.llm.minhash import Similarity
 from epipanel.llm.near_duplicates import drop_near_duplicates
 from epipanel.llm.quality_rules import apply_quality_rules
 from epipanel.llm.repeated_passages import remove_repeated_passages
 from epipanel.llm.secret_examples import starter_model
 from epipanel.llm.secret_scan import redact_secrets
+from epipanel.llm.spelling_variants import VariantRules, group_spelling_variants, word_occurrences
 from epipanel.llm.token_files import JsonTokenizer, write_token_files
 from epipanel.llm.toxicity import score_toxicity, train_toxicity_model
+from epipanel.llm.url_filter import UrlPolicy, drop_blocked_pages
 from epipanel.session import build_session
 
 
@@ -71,8 +75,35 @@ def write_tokens(docs: DataFrame, output: str, tokenizer: str, end_id: int) -> N
     write_token_files(docs, output, JsonTokenizer.from_file(tokenizer), end_id)
 
 
-_REPORTS, _FILTERS = (score, rate_toxicity), (clean, decontaminate, deduplicate, cut_passages, redact)
-COMMANDS = {job.__name__.replace("_", "-"): job for job in (*_REPORTS, *_FILTERS, encode, format_chats, write_tokens)}
+def group_spellings(docs: DataFrame, min_count: int = VariantRules.min_count) -> DataFrame:
+    """List the words of the documents, each with the frequent spelling that it is a variant of."""
+    return group_spelling_variants(word_occurrences(docs), VariantRules(min_count=min_count))
+
+
+def filter_urls(pages: DataFrame, rules: str, unmatched: str = UrlPolicy.unmatched) -> DataFrame:
+    """Drop the pages whose URL is blocked by the table RULES of host, path and verdict."""
+    return drop_blocked_pages(pages, pages.sparkSession.read.parquet(rules), UrlPolicy(unmatched, bare_hosts=True))
+
+
+def seal(docs: DataFrame, output: str) -> None:
+    """Write a Merkle manifest of the documents, and print its root."""
+    print(write_manifest(docs, output).root)
+
+
+def verify(docs: DataFrame, manifest: str) -> DataFrame:
+    """Check each document against the folder MANIFEST, and give it a proof."""
+    return verify_documents(docs, read_manifest(docs.sparkSession, manifest))
+
+
+def list_missing(docs: DataFrame, manifest: str) -> DataFrame:
+    """List the documents of the folder MANIFEST that are missing or altered."""
+    return missing_documents(docs, read_manifest(docs.sparkSession, manifest))
+
+
+_REPORTS = (score, rate_toxicity, group_spellings, verify, list_missing)
+_FILTERS = (filter_urls, clean, decontaminate, deduplicate, cut_passages, redact)
+_OUTPUTS = (encode, format_chats, write_tokens, seal)
+COMMANDS = {job.__name__.replace("_", "-"): job for job in (*_REPORTS, *_FILTERS, *_OUTPUTS)}
 
 
 def build_parser() -> argparse.ArgumentParser:

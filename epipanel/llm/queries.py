@@ -7,6 +7,8 @@ from epipanel.llm.byte_bpe import ByteVocabulary, encode_documents
 from epipanel.llm.chat_format import format_conversations, loss_text, parse_turns
 from epipanel.llm.decontamination import find_benchmark_matches
 from epipanel.llm.language_model import score_documents, train_ngram_model
+from epipanel.llm.manifest import write_manifest
+from epipanel.llm.manifest_proofs import verify_documents
 from epipanel.llm.minhash import Similarity
 from epipanel.llm.near_duplicates import near_duplicate_groups
 from epipanel.llm.quality_rules import judge_documents
@@ -15,11 +17,18 @@ from epipanel.llm.secret_examples import starter_model
 from epipanel.llm.secret_scan import find_secrets
 from epipanel.llm.token_files import JsonTokenizer, read_token_files, write_token_files
 from epipanel.llm.toxicity import score_toxicity, train_toxicity_model
-from epipanel.runtime import scratch_folder
+from epipanel.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
+from epipanel.runtime import scratch_folder, summary_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY, END_ID = "word_bpe_49k.json", 2
 TOXIC_FROM = 0.3
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,6 +129,19 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return find_secrets(docs, starter_model(docs)).select("doc_id", "start", "end", "probability")
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. What no rule fits is allowed."""
+    return judge_urls(read_table(spark, folder, "pages"), summary_table(spark, URL_RULES, RULES)).drop("url")
+
+
+def manifest_digests(released: DataFrame, received: DataFrame) -> DataFrame:
+    """Each ``received`` document checked against a manifest of the ``released`` ones, with a digest of its proof."""
+    checked = verify_documents(received, write_manifest(released, scratch_folder(released.sparkSession, "manifest")))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a row is in the fold that is not learnt from. One without an id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

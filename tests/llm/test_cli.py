@@ -4,6 +4,7 @@ import pytest
 
 from epipanel.llm import cli, queries
 from epipanel.llm.token_files import read_token_files
+from epipanel.llm.url_filter import RULES
 from tests.helpers import assert_rows
 from tests.llm.texts import prose
 
@@ -43,3 +44,27 @@ def test_token_files_are_written_to_the_output(spark, folder, tmp_path):
     options = ["--tokenizer", queries.WORD_VOCABULARY, "--end-id", "5"]
     cli.main(["write-tokens", "--input", f"{folder}/docs", "--output", f"{tmp_path}/tokens", *options])
     assert [row.token_ids[-1] for row in read_token_files(spark, f"{tmp_path}/tokens").collect()] == [5, 5, 5]
+
+
+def run(spark, command: str, output):
+    cli.main([*command.split(), "--output", str(output)])
+    return spark.read.parquet(str(output))
+
+
+def test_sealed_documents_are_verified_and_missed(spark, folder, tmp_path, capsys):
+    cli.main(["seal", "--input", f"{folder}/docs", "--output", f"{tmp_path}/manifest"])
+    root, options = capsys.readouterr().out.strip(), f"--input {folder}/docs --manifest {tmp_path}/manifest"
+    assert_rows(run(spark, f"verify {options}", tmp_path / "proofs").select("folded_root"), [(root,)] * 3)
+    assert run(spark, f"list-missing {options}", tmp_path / "missing").isEmpty()
+
+
+def test_spellings_are_listed_from_a_chosen_count(spark, folder, tmp_path):
+    words = run(spark, f"group-spellings --input {folder}/docs --min-count 2", tmp_path / "words")
+    assert_rows(words.select("word"), [(word,) for word in prose(0, 60) if len(word) >= 6])
+
+
+def test_a_port_does_not_get_a_page_past_the_url_filter(spark, table, tmp_path):
+    table("url string", [("http://spam.test:8080/",), ("http://fine.test/",)]).write.parquet(f"{tmp_path}/pages")
+    table(RULES, [("spam.test", "", "block")]).write.parquet(f"{tmp_path}/rules")
+    kept = run(spark, f"filter-urls --input {tmp_path}/pages --rules {tmp_path}/rules", tmp_path / "kept")
+    assert_rows(kept, [("http://fine.test/",)])
