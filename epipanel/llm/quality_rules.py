@@ -45,9 +45,11 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     * ``removed_lines`` (numbered from 0) and ``removed_words``: the boilerplate;
     * ``base_failed``, ``depleted``, and ``kept`` if neither holds.
 
-    Lines are compared without regard to case, spacing and the value of numbers. Copies of one text count as one
-    document, which leaves them to deduplication, and repeated rows each get the same result. All rows without a host
-    form one host. A null ``doc_id`` changes nothing. A null or empty text has no words and fails.
+    Lines are compared without regard to case and spacing. The value of numbers is disregarded too, but only in a line
+    with more letters than digits, so that rows of figures stay apart. Copies of one text count as one document, which
+    leaves them to deduplication, and repeated rows each get the same result. All rows without a host form one host. A
+    null ``doc_id`` changes nothing. A null or empty text has no words and fails, and a long one is measured whole.
+    Other columns are ignored, and an empty table gives no rows.
     """
     profiles = materialize(_profiles(docs, host))
     identity = ["doc_id", "host_text_hash"]
@@ -79,7 +81,10 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, without their boilerplate lines and with ``n_chars`` counted anew."""
+    """The rows that ``judge_documents`` keeps, without their boilerplate lines and with ``n_chars`` counted anew.
+
+    Repeated rows stay or go together, and all other columns stay as they are.
+    """
     verdicts = judge_documents(docs, host, rules).filter("kept").select("doc_id", "host_text_hash", "removed_lines")
     rows = docs.select(F.struct("*").alias("row"), _host_text_hash(host).alias("row_hash"))
     same_id = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc_id"))
@@ -123,7 +128,7 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
         return F.struct(number.alias("number"), line.alias("text"), words.alias("words"))
 
     def line_profile(line: Column) -> Column:
-        normalised = F.regexp_replace(F.lower(F.array_join(line["words"], " ")), "[0-9]+", "0")
+        normalised = let(F.lower(F.array_join(line["words"], " ")), _without_incidental_numbers)
         return F.struct(
             line["number"].alias("line_number"),
             F.xxhash64(normalised).alias("line_hash"),
@@ -146,6 +151,12 @@ def _profiles(docs: DataFrame, host: str) -> DataFrame:
     return rows.select("doc_id", "host_text_hash", "host", F.inline(F.array(profile)))
 
 
+def _without_incidental_numbers(line: Column) -> Column:
+    """Among more letters, a number is a date or a page's. Otherwise the numbers are what the line says."""
+    digits, letters = (F.length(F.regexp_replace(line, others, "")) for others in ("[^0-9]+", r"\P{L}+"))
+    return F.when(line.rlike("[0-9]") & (letters > digits), F.regexp_replace(line, "[0-9]+", "0")).otherwise(line)
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 

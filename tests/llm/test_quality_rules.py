@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from epipanel.llm import quality_rules, queries
 from epipanel.llm.quality_rules import QualityRules, apply_quality_rules, judge_documents
 from epipanel.llm.queries_sql import QUALITY_MEASURES
 from tests.helpers import assert_rows, assert_same, executed_plan
-from tests.llm.texts import CLASHING, DOCUMENTS, prose, run_on_documents
+from tests.llm.texts import CLASHING, DOCUMENTS, prose, run_on_documents, words_of
 
 FOOTER = " ".join(prose("footer", 70))
 
@@ -35,6 +36,52 @@ def test_the_query_measures_every_document_exactly(spark, small):
     assert verdicts.filter("kept").count() > 0.97 * verdicts.filter("NOT base_failed").count()
 
 
+def plain_verdicts(rows: list[tuple[int, str, str]], rules: QualityRules) -> list[tuple]:
+    """The removed lines and the verdict for rows of an id, a host and a text, by counting in dictionaries."""
+
+    def normalised(line):
+        line = " ".join(words_of(line)).lower()
+        return re.sub("[0-9]+", "0", line) if sum(map(str.isalpha, line)) > len(re.findall("[0-9]", line)) else line
+
+    distinct = {(host, text): list(map(normalised, text.split("\n"))) for _, host, text in rows}
+    sizes = Counter(host for host, _ in distinct)
+    holders = Counter((host, line) for (host, _), lines in distinct.items() for line in set(lines) if line)
+    verdicts = []
+    for doc_id, host, text in rows:
+        limit, words = max(rules.max_line_documents, rules.max_line_percent * sizes[host] / 100), text.encode().split()
+        removed = [number for number, line in enumerate(distinct[host, text]) if holders[host, line] > limit]
+        lost = sum(len(words_of(distinct[host, text][number])) for number in removed)
+        windows = list(zip(words, words[1:], words[2:]))
+        counts = Counter(windows)
+        repeats = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+        enough = len(words) - lost >= rules.min_words and 100 * lost <= rules.max_removed_percent * len(words)
+        verdicts.append((doc_id, len(removed), lost, enough and 100 * repeats <= rules.max_repeat_percent * len(words)))
+    return verdicts
+
+
+def test_the_verdicts_equal_counting_lines_in_plain_python(spark, small, table):
+    stored = pq.read_table(f"{small}/documents.parquet", columns=["doc_id", "source", "text"]).to_pydict().values()
+    verdicts = queries.quality_verdicts(spark, small).select("doc_id", "n_removed_lines", "removed_words", "kept")
+    assert_rows(verdicts, plain_verdicts(list(zip(*stored)), QualityRules()))
+
+    chance, rows = random.Random(8), []
+    for at in range(300):
+        stock = [f"{body(chance.randrange(70), 20)} {at}" for _ in range(chance.randrange(6))]
+        rows.append((at, chance.choice("aabc"), "\n".join([*stock, body(("own", at), chance.randrange(90))])))
+    verdicts = judge_documents(table("doc_id long, source string, text string", rows))
+    assert verdicts.filter("depleted AND NOT base_failed").count() > 30
+    expected = plain_verdicts(rows, QualityRules())
+    assert_rows(verdicts.selectExpr("doc_id", "size(removed_lines)", "removed_words", "kept"), expected)
+
+
+def test_different_tables_of_figures_are_not_one_repeated_line(documents):
+    chance = random.Random(6)
+    figures = (" ".join(str(chance.randrange(10**4)) for _ in range(6)) for _ in range(125))
+    tables = [[label + next(figures) for label in ("", "Total ") * 12] for _ in range(5)]
+    docs = documents("\n".join([body(at), *rows]) for at, rows in enumerate(tables))
+    assert_same(apply_quality_rules(docs), docs)
+
+
 def test_measures_of_odd_rows_and_of_texts_full_of_repeats(documents, odd_documents):
     chance = random.Random(4)
     repetitive = documents("".join(chance.choices("aab#  \n", k=chance.randint(0, 80))) for _ in range(300))
