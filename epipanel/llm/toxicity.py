@@ -28,14 +28,13 @@ MAX_WITNESSES = 4
 
 @dataclass(frozen=True)
 class TrainingBounds:
-    """What the fit may use: the first two bound the sample, and the third the features kept of each example.
+    """How many confirmed and how many unlabelled rows the fit may use.
 
-    A feature is kept if its log-likelihood ratio for being more frequent among toxic texts is over ``min_evidence``.
+    Every feature is kept whose log-likelihood ratio for being more frequent among toxic texts is over ``min_evidence``.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 40_000
-    max_features: int = 2_000
     min_evidence: float = 7.0
 
 
@@ -89,7 +88,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of being toxic, for every row. It depends on the text alone.
 
-    A null or empty text gets the model's lowest score. Nothing is shuffled.
+    A null or empty text gets the model's lowest score, and a long one is read to its end. Repeated rows are each
+    scored, null ids stay null, other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def score(batch: pa.RecordBatch) -> Columns:
@@ -135,9 +135,8 @@ def _enriched_buckets(sample: DataFrame, bounds: TrainingBounds) -> tuple[np.nda
         counts.filter((seen >= 2) & (seen > 2 * expected))
         .select("bucket", (seen * F.log(seen / expected) - seen + expected).alias("evidence"))
         .filter(F.col("evidence") > bounds.min_evidence)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(bounds.max_features)
         .toArrow()
+        .sort_by("bucket")
     )
     return ranked["bucket"].to_numpy(), ranked["evidence"].to_numpy()
 

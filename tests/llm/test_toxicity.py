@@ -1,14 +1,18 @@
 """Learning from positive and unlabelled examples, judged on held-out ones."""
 
+import functools
+import math
 import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from epipanel.llm import queries
+from epipanel.llm import queries, toxicity
 from epipanel.llm.pu_learning import Examples, fit_non_negative_pu, negative_risk, sigmoid
 from epipanel.llm.toxicity import TrainingBounds, score_toxicity, train_toxicity_model
+from epipanel.llm.words import folded_words
 from tests.helpers import assert_same
 from tests.llm.texts import prose
 
@@ -27,6 +31,13 @@ def sparse(matrix: np.ndarray) -> Examples:
     return Examples(len(matrix), rows, columns, matrix[rows, columns])
 
 
+@functools.cache
+def buckets_of(word: str) -> list[int]:
+    alone = folded_words(pa.array([word]))
+    hashes = [alone.hashes[0], *(alone.prefixes(size)[0] for size in toxicity.PREFIX_BYTES if len(word) >= size)]
+    return [int(value) % toxicity.BUCKETS for value in hashes]
+
+
 @pytest.fixture(scope="module")
 def corpus(documents):
     """A fifth is toxic, and half of that is confirmed."""
@@ -52,6 +63,32 @@ def test_memorising_the_positives_does_not_drive_the_risk_below_zero():
     assert negative_risk(positives.margins(weights), unlabelled.margins(weights), 0.3) > -0.01
 
 
+def test_sparse_margins_and_gradients_equal_those_of_a_dense_matrix():
+    chance = np.random.default_rng(3)
+    matrix, weights = chance.random((40, 6)) * (chance.random((40, 6)) < 0.3), chance.normal(size=7)
+
+    def loss(at):
+        return np.mean([math.log1p(math.exp(row @ at[:-1] + at[-1])) for row in matrix])
+
+    margins = sparse(matrix).margins(weights)
+    assert margins == pytest.approx(matrix @ weights[:-1] + weights[-1])
+    differences = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in np.eye(7) * 1e-6]
+    assert sparse(matrix).mean_gradient(sigmoid(margins), 6) == pytest.approx(differences, abs=1e-7)
+
+
+def test_scores_equal_summing_the_weights_of_every_stretch_word_by_word(documents, model):
+    weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
+
+    def plain_score(words):
+        of_word = [sum(weights.get(bucket, 0) for bucket in buckets_of(word)) for word in words]
+        worst = max((sum(of_word[at : at + 600]) for at in range(len(words))), default=0)
+        return 1 / (1 + math.exp(-model.intercept - worst * 200 / (min(len(words), 600) + 120)))
+
+    texts = [[word for part in range(at) for word in text(at * 50 + part, part % 7 == 2)] for at in range(16)]
+    scores = score_toxicity(documents(texts), model).sort("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx(list(map(plain_score, texts)), rel=0.01)
+
+
 def test_new_texts_are_told_apart_even_behind_long_padding(documents, model):
     padded = [word for seed in range(300) for word in text(2000 + seed, False)] + text(1, True) * 4
     docs = documents([*(text(1000 + at, at % 2 == 0) for at in range(100)), padded, padded[:20_000]])
@@ -60,9 +97,10 @@ def test_new_texts_are_told_apart_even_behind_long_padding(documents, model):
 
 
 def test_a_small_sample_gives_the_same_model_however_the_rows_are_dealt(corpus):
-    (docs, toxic), bounds = corpus, TrainingBounds(max_toxic=40, max_unlabelled=300, max_features=6)
+    (docs, toxic), bounds = corpus, TrainingBounds(max_toxic=40, max_unlabelled=300)
     one, other = (train_toxicity_model(rows, toxic, 0.2, bounds) for rows in (docs, docs.union(docs).repartition(5)))
-    assert 0 < len(one.buckets) <= 6 and one.weights.tolist() == other.weights.tolist()
+    assert one.buckets.tolist() == other.buckets.tolist() and one.weights.tolist() == other.weights.tolist()
+    assert set() < set(one.buckets) <= {bucket for insult in INSULTS for bucket in buckets_of(insult)}
 
 
 def test_odd_rows_and_nothing_to_learn_from(odd_documents, documents, model):
