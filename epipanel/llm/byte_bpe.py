@@ -8,6 +8,7 @@ position is entered twice, which makes the time linear in the length of the text
 
 import base64
 import functools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -26,6 +27,14 @@ from epipanel.llm.workers import BATCH_BYTES, Columns, binary_column, column_val
 
 # The split pattern of the GPT-2 family of vocabularies. Each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that Unicode gained after version 16.0. To tiktoken they are neither, and so they are here.
+_NEWER_CODE_POINTS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF"
+    " 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686"
+    " 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2"
+    " 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5"
+    " 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
 # Together these take some tens of MB in each worker.
 REMEMBERED_PAIRS, REMEMBERED_WORDS = 1 << 16, 1 << 20
 
@@ -60,11 +69,10 @@ class ByteVocabulary:
 
     @functools.cached_property
     def _cache(self) -> WordCache:
-        encode_piece, split = BacktrackingEncoder(self.tokens).encode, regex.compile(SPLIT_PATTERN).findall
+        encode_piece = BacktrackingEncoder(self.tokens).encode
 
         def encode_words(words: pa.Array) -> Encoded:
-            split_words = map(split, words.to_pylist())
-            return flatten_ids([[rank for piece in pieces for rank in encode_piece(piece)] for pieces in split_words])
+            return flatten_ids([[rank for piece in pieces for rank in encode_piece(piece)] for pieces in _split(words)])
 
         return WordCache(encode_words, REMEMBERED_WORDS)
 
@@ -150,6 +158,7 @@ def encode_documents(
     The ids are those that merging by rank gives. There are no special tokens, so their names are ordinary text. A null
     or empty text has no ids. ``packed`` gives the ids as little-endian unsigned 32-bit integers instead of an array.
     ``round_trip`` adds ``decoded`` as ``decode_documents`` would, but without a second worker for every task.
+    A text of any length is encoded whole, null ids stay null, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -180,3 +189,12 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFram
         return dict(zip(batch.schema.names, batch.columns, strict=True), decoded=shared.value.decode(ids, bounds))
 
     return map_batches(rows, decode, StructType([*rows.schema, StructField("decoded", BinaryType())]))
+
+
+def _split(batch: pa.Array) -> Iterator[list[str]]:
+    """The matches of the split pattern in each text. Leaving out newer letters is slow, and done only if some occur."""
+    newer = "[" + regex.sub(r" ?(\w+)", lambda digits: chr(int(digits[1], 16)), _NEWER_CODE_POINTS) + "]"
+    pattern = SPLIT_PATTERN
+    if pc.any(pc.match_substring_regex(batch, newer)).as_py():
+        pattern = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{newer}]", pattern)
+    return map(regex.compile(pattern).findall, batch.to_pylist())

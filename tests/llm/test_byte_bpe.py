@@ -43,11 +43,25 @@ def assert_encoded_alike(encoders, texts):
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x24F)) | st.text(NEAR_CUTS), min_size=1))
+@given(st.lists(st.text(st.characters(max_codepoint=0x24F)) | st.text() | st.text(NEAR_CUTS), min_size=1))
 def test_any_text_gets_the_ids_of_merging_by_rank(encoders, texts):
     assert_encoded_alike(encoders, texts)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    """In this vocabulary any byte merges with an "a" or a "1" after it, unless the pattern parts them."""
+    singles = [bytes([byte]) for byte in range(256)]
+    telling = ByteVocabulary((*singles, *(single + after for after in (b"a", b"1") for single in singles)))
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    planes = (characters[start : start + 0x10000] for start in range(0, len(characters), 0x10000))
+    for plane in planes:
+        assert_encoded_alike((telling, by_merging(telling)), ["a".join(plane), "1".join(plane)])
+
+
+def test_a_letter_that_tiktoken_does_not_know_takes_the_apostrophe_after_it(encoders):
+    assert_encoded_alike(encoders, ["a\u0558's", "1\U00011de0's b\U000323b0'll"])
+
+
 def test_long_runs_and_joined_tokens_get_them_too(encoders):
     words = [token.decode(errors="ignore").strip() for token in encoders[0].tokens]
     runs = [unit * times for unit in ("a", "ab", " ", "=", "0", "\n", "the") for times in (*range(1, 70), 5000)]
