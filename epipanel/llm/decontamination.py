@@ -1,54 +1,32 @@
 """Finding benchmark items in training documents, by SimHash windows and an exact check of weighted shingles.
 
-Each item is matched with windows sized to it: the largest size of a fixed ladder that fits into the shortest copy that
-could pass the check. All its windows of that size are indexed. A document's windows of each size are looked up in the
-index, and around every one within the radius the item's shingles are compared with the document's. A verbatim copy has
-a window at distance 0 and is always found; an edited one is found unless every window moves beyond the radius.
+Words are runs of letters and digits in lower case, so reformatting hides nothing; in a script without spaces, they are
+characters. The documents are read once, whatever the size of the benchmark.
 
-Words are runs of letters and digits in lower case, so reformatting hides nothing. Documents are never shuffled.
+Items are indexed in blocks. A single block is sent to the documents. Of several, a document is sent to those in which
+it could have a match: each item has a few shingles, its *signposts*, of which every copy must hold one. A Bloom filter
+of bounded size lets all other documents stay where they are. Either way ``ItemMatcher`` finds the same matches.
 """
 
-import functools
 import math
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.llm.corpus import hashed_texts, join_decisions, split_by_id, text_of
-from epipanel.llm.simhash import MAX_WEIGHT, MAX_WINDOW, HammingIndex, WindowSums
-from epipanel.llm.words import Words, bounds_of, folded_words, owners, ranges, shingles, window_hashes
-from epipanel.llm.workers import Columns, map_batches
+from epipanel.llm.corpus import hashed_texts, join_decisions, split_by_id, text_of, working_tables
+from epipanel.llm.item_matcher import MATCH_COLUMNS, ItemMatcher, MatchRules, item_shingles
+from epipanel.llm.salting import salted_join
+from epipanel.llm.words import bounds_of, folded_units, owners, shingles
+from epipanel.llm.workers import Columns, map_batches, map_group_pairs
 from epipanel.runtime import materialize
 
-# Items are broadcast in blocks of about this much text, and the documents are read once for each block.
-BLOCK_BYTES = 1 << 20
-# Windows of at least twice this many words start only at every multiple of it.
-STRIDE = 4
-_LADDER = sorted({1, *(size << shift for size in (2, 3) for shift in range(12) if size << shift <= MAX_WINDOW)})
-_WORDS_AT_ONCE = 1 << 15
-_MATCH_COLUMNS = "doc_id long, text_hash long, item_id long, start_word long, end_word long, similarity double"
-
-
-@dataclass(frozen=True)
-class MatchRules:
-    """A match holds at least ``threshold`` of the weight of an item's distinct shingles of ``shingle_words`` words.
-
-    A shingle that ``n`` different items have weighs ``1 / n``, so that a stock instruction alone is no match. Items
-    shorter than a shingle are ignored, since documents have them by chance.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    radius: int = 11
-
-    def window_size(self, item_words: int) -> int:
-        shortest_copy = math.ceil(self.threshold * (item_words - self.shingle_words + 1)) + self.shingle_words - 1
-        return max(size for size in _LADDER if size + _stride(size) - 1 <= shortest_copy)
+# A block has about so much text of items, and meets about so much text of documents at once.
+BLOCK_BYTES, MEETING_BYTES = 1 << 17, 4 << 20
+# The filter has a 64-bit cell for each signpost, up to 32 MB. Beyond that it lets more documents through to the join.
+MAX_FILTER_CELLS = 1 << 22
+HITS_PER_SALT = 100_000
 
 
 def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -56,135 +34,94 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, rules: MatchRu
 
     The columns are ``doc_id``, ``text_hash``, ``item_id``, and the ``start_word``, ``end_word`` and ``similarity`` of
     the best match; of equal ones, the first. Repeated rows on either side repeat the match, and null ids stay null.
-    A null or empty text matches nothing.
+    Texts of any length are searched whole, and one that is null or has no words matches nothing. Other columns are
+    ignored, and either table may be empty.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_of().alias("text"))
+    items = materialize(_with_shared_shingles(benchmark, rules))
     n_blocks = math.ceil((items.select(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / BLOCK_BYTES)
-    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
-    shared = materialize(_shared_shingles(items, rules.shingle_words))
-
-    def search(block: int) -> DataFrame:
-        holders = dict(shared.filter(F.array_contains("blocks", block)).select("shingle", "n_items").collect())
-        matcher = _Matcher(items.filter(F.col("block") == block).toArrow(), holders, rules)
-        sent = docs.sparkSession.sparkContext.broadcast(matcher)
-        return map_batches(hashed_texts(docs), lambda batch: sent.value.matches(batch), _MATCH_COLUMNS)
-
-    return functools.reduce(DataFrame.union, map(search, range(n_blocks)))
+    if n_blocks > 1:
+        blocks = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks)))
+        return _matches_at_blocks(hashed_texts(docs), blocks, rules)
+    sent = docs.sparkSession.sparkContext.broadcast(ItemMatcher(items.toArrow(), rules))
+    return map_batches(hashed_texts(docs), lambda batch: sent.value.matches(batch), MATCH_COLUMNS)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item. Each row is judged by its own text, whatever its id."""
-    contaminated = materialize(find_benchmark_matches(docs, benchmark, rules).select("doc_id", "text_hash"))
+    matches = find_benchmark_matches(docs, benchmark, rules)
+    telling = matches.filter(F.col("end_word") - F.col("start_word") >= rules.min_drop_words)
+    contaminated = materialize(telling.select("doc_id", "text_hash"))
     suspects, others = split_by_id(docs, contaminated)
     return others.union(join_decisions(suspects, contaminated, "left_anti").select("row.*"))
 
 
-def _shared_shingles(items: DataFrame, size: int) -> DataFrame:
-    """The shingles that several different items have, with their number and the blocks that these are in."""
+def _with_shared_shingles(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The items, each with a number ``item`` and the list of its shingles that are ``shared`` by different texts."""
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        hashes, bounds = shingles(folded_words(batch["text"]), size)
-        of_item = batch.select(["item", "block"]).take(owners(bounds))
-        return {"shingle": hashes.view(np.int64), "item": of_item["item"], "block": of_item["block"]}
-
-    keyed = items.select(F.xxhash64("text").alias("item"), "block", "text")
-    return (
-        map_batches(keyed, cut, "shingle long, item long, block long")
-        .groupBy("shingle")
-        .agg(F.count_distinct("item").alias("n_items"), F.collect_set("block").alias("blocks"))
-        .filter("n_items > 1")
-    )
-
-
-def _stride(size: int) -> int:
-    return STRIDE if size >= 2 * STRIDE else 1
-
-
-def _word_weights(words: Words) -> np.ndarray:
-    """Short words are the frequent ones in any language, and would make all fingerprints alike."""
-    return np.minimum(words.lengths, MAX_WEIGHT)
-
-
-@dataclass(frozen=True)
-class _Matcher:
-    """One block of items. Each worker builds its index once."""
-
-    items: pa.Table
-    holders: dict[int, int]
-    rules: MatchRules
-
-    def matches(self, batch: pa.RecordBatch) -> Columns:
-        words = folded_words(batch["text"])
-        best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for row, item, start in sorted(set(self._candidates(words))):
-            so_far = best.get((row, item), (0.0,))[0]
-            if so_far < 1:
-                found = self._verify(words.hashes[words.bounds[row] : words.bounds[row + 1]], item, start)
-                if found[0] >= self.rules.threshold and found[0] > so_far:
-                    best[row, item] = found
-        rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "text_hash": batch["text_hash"].take(rows),
-            "item_id": self.items["item_id"].take(items),
-            "similarity": [found[0] for found in best.values()],
-            "start_word": [found[1] for found in best.values()],
-            "end_word": [found[2] for found in best.values()],
-        }
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """Triples of a row, an item, and the word at which a near window says that the item starts."""
-        # Each text starts at a multiple of the stride, so that its windows do not depend on the texts before it.
-        counts = np.diff(words.bounds)
-        bounds = bounds_of(-(-counts // STRIDE) * STRIDE)
-        hashes, weights = np.zeros(bounds[-1], np.uint64), np.zeros(bounds[-1], np.uint8)
-        places = ranges(bounds[:-1], counts)
-        hashes[places], weights[places] = words.hashes, _word_weights(words)
-
-        for first in range(0, len(hashes), _WORDS_AT_ONCE):
-            part = slice(first, first + _WORDS_AT_ONCE + max(self._indexes, default=0))
-            sums = {step: WindowSums(hashes[part], weights[part], step) for step in set(map(_stride, self._indexes))}
-            for size, (index, items, offsets) in self._indexes.items():
-                steps, entries = index.within_radius(sums[_stride(size)].fingerprints(size)).T
-                starts = first + steps * _stride(size)
-                rows = np.searchsorted(bounds, starts, "right") - 1
-                found = np.column_stack((rows, items[entries], starts - bounds[rows] - offsets[entries]))
-                yield from map(tuple, found[starts + size <= bounds[rows + 1]].tolist())
-
-    def _verify(self, hashes: np.ndarray, item: int, start: int) -> tuple[float, int, int]:
-        """The share of the item's weight that lies around ``start``, and the words that hold it."""
-        weights, size = self._weighted_shingles[item], self.rules.shingle_words
-        length = int(self._words.bounds[item + 1] - self._words.bounds[item])
-        slack = length // 4 + STRIDE
-        first = max(start - slack, 0)
-        nearby = window_hashes(hashes[first : start + length + slack], size).view(np.int64).tolist()
-        places = [place for place, shingle in enumerate(nearby) if shingle in weights]
-        if not places:
-            return 0.0, 0, 0
-        held = math.fsum(weights[shingle] for shingle in {nearby[place] for place in places})
-        return held / math.fsum(weights.values()), first + places[0], first + places[-1] + size
-
-    @functools.cached_property
-    def _words(self) -> Words:
-        return folded_words(self.items["text"])
-
-    @functools.cached_property
-    def _weighted_shingles(self) -> list[dict[int, float]]:
-        hashes, bounds = shingles(self._words, self.rules.shingle_words)
-        of_items = np.split(hashes.view(np.int64), bounds[1:-1])
-        return [{shingle: 1 / self.holders.get(shingle, 1) for shingle in own.tolist()} for own in of_items]
-
-    @functools.cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """For each window size its index, and each indexed window's item and offset in that item."""
-        counts = np.diff(self._words.bounds)
-        by_size = defaultdict(list)
-        for item in np.flatnonzero(counts >= self.rules.shingle_words):
-            by_size[self.rules.window_size(counts[item])].append(item)
-        sums = WindowSums(self._words.hashes, _word_weights(self._words), stride=1)
-        indexes = {}
-        for size, items in by_size.items():
-            windows = counts[items] - size + 1
-            fingerprints = sums.fingerprints(size)[ranges(self._words.bounds[items], windows)]
-            indexes[size] = HammingIndex(fingerprints, self.rules.radius), np.repeat(items, windows), ranges(0, windows)
-        return indexes
+        return {"text_hash": batch["text_hash"], "shingles": item_shingles(folded_units(batch["text"]), rules)}
+
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"))
+    items = items.withColumns({"text_hash": F.xxhash64("text"), "item": F.monotonically_increasing_id()})
+    held = map_batches(items.select("text_hash", "text").distinct(), cut, "text_hash long, shingles array<long>")
+    held = materialize(held).select("text_hash", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("n_items")).filter("n_items > 1")
+    listed = F.collect_list(F.struct("shingle", "n_items")).alias("shared")
+    # The planner underestimates generated rows, and must not think of broadcasting them.
+    shared = held.join(holders.hint("merge"), "shingle").groupBy("text_hash").agg(listed)
+    return items.join(shared.hint("merge"), "text_hash", "left").drop("text_hash")
+
+
+def _matches_at_blocks(docs: DataFrame, items: DataFrame, rules: MatchRules) -> DataFrame:
+    """A block that much text is sent to is copied to as many ``meeting`` places as that needs."""
+
+    def post(batch: pa.RecordBatch) -> Columns:
+        sizes, heaviest = zip(*ItemMatcher(batch, rules).signposts(), strict=True)
+        return {"block": batch["block"], "size": list(sizes), "shingles": list(heaviest)}
+
+    def search(visitors: pa.Table, block: pa.Table) -> Columns:
+        return ItemMatcher(block, rules).matches(visitors)
+
+    with working_tables(docs.sparkSession, "decontamination") as store:
+        posted = map_batches(items, post, "block long, size int, shingles array<long>")
+        signposts = store(posted.select("block", "size", F.explode("shingles").alias("shingle")).distinct())
+        suspects = store(_suspects(docs, signposts).withColumn("row", F.monotonically_increasing_id()))
+        hits = suspects.select(F.col("row").alias("doc_id"), "bytes", F.explode("hits").alias("shingle"))
+        pointed = salted_join(hits, signposts, "shingle", hits.groupBy("shingle").count(), HITS_PER_SALT)
+        routes = store(pointed.selectExpr("doc_id AS row", "bytes", "block").distinct())
+        demand = store(routes.groupBy("block").agg(F.ceil(F.sum("bytes") / MEETING_BYTES).alias("copies")))
+
+        meeting = F.shiftleft("block", 32) + F.col("copy")
+        dealt = routes.join(demand, "block").withColumn("copy", F.pmod(F.xxhash64("row"), "copies"))
+        visitors = dealt.join(suspects, "row").select("doc_id", "text_hash", "text", meeting.alias("meeting"))
+        copies = items.join(demand, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        blocks = copies.select("item_id", "text", "shared", meeting.alias("meeting"))
+        return materialize(map_group_pairs(visitors, blocks, "meeting", search, MATCH_COLUMNS))
+
+
+def _suspects(docs: DataFrame, signposts: DataFrame) -> DataFrame:
+    """The documents that may have a signpost, with the shingles that the filter took for one as their ``hits``."""
+    n_signposts, sizes = signposts.select(F.count("*"), F.collect_set("size")).first()
+    cells = np.zeros(min(n_signposts + 1, MAX_FILTER_CELLS), np.int64)
+    # A shingle sets four bits of one cell, which four parts of its hash choose.
+    shifts = (40, 46, 52, 58)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in shifts)
+    filled = signposts.groupBy(F.pmod("shingle", F.lit(len(cells)))).agg(F.bit_or(F.expr(bits))).toArrow()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(cells)
+
+    def screen(batch: pa.RecordBatch) -> Columns:
+        words, found = folded_units(batch["text"]), [np.empty((2, 0), np.int64)]
+        for size in sizes:
+            hashes, bounds = shingles(words, size)
+            hashes = hashes.view(np.int64)
+            own = sent.value[hashes % len(sent.value)]
+            passing = np.all([own >> (hashes >> shift & 63) & 1 for shift in shifts], axis=0)
+            found.append(np.stack((owners(bounds)[passing], hashes[passing])))
+        rows, hits = np.unique(np.hstack(found), axis=1)
+        rows, counts = np.unique(rows, return_counts=True)
+        kept = dict(zip(batch.schema.names, batch.take(rows).columns, strict=True))
+        return kept | {"hits": pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), hits)}
+
+    screened = map_batches(docs, screen, "doc_id long, text_hash long, text string, hits array<long>")
+    return screened.withColumn("bytes", F.octet_length("text"))

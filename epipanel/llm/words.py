@@ -18,6 +18,9 @@ _AT_SPACES = bytes(_SPACE if byte in b" \t\n\v\f\r" else byte for byte in _LOWER
 _AT_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in _LOWER_CASE)
 # Spaces and punctuation beyond ASCII: those of Latin-1, the general block, and the ideographic ones.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+# Scripts that are written without spaces, and the brackets and full-width punctuation that go with them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_UNSPACED_PUNCTUATION = r"[\x{3008}-\x{301F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF5B}-\x{FF65}]"
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -51,6 +54,12 @@ def folded_words(texts: pa.Array) -> Words:
     return _split(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), _AT_PUNCTUATION)
 
 
+def folded_units(texts: pa.Array) -> Words:
+    """Like ``folded_words``, but in a script that is written without spaces every character is a word."""
+    unpunctuated = pc.replace_substring_regex(texts, _UNSPACED_PUNCTUATION, " ")
+    return folded_words(pc.replace_substring_regex(unpunctuated, _UNSPACED, r" \0 "))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of the SplitMix64 generator."""
     values = values ^ (values >> np.uint64(30))

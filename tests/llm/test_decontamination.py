@@ -7,6 +7,7 @@ import pytest
 
 from epipanel.llm import decontamination, queries
 from epipanel.llm.decontamination import drop_contaminated, find_benchmark_matches
+from epipanel.llm.item_matcher import MatchRules
 from epipanel.llm.simhash import HammingIndex, WindowSums
 from tests.helpers import assert_rows, assert_same
 from tests.llm.texts import edited, prose, stored_texts
@@ -39,10 +40,13 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
     assert len(expected) and HammingIndex(stored, radius).within_radius(asked).tolist() == expected.tolist()
 
 
-@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 20_000], ids=["one block", "several blocks"])
-def test_a_verbatim_item_of_any_length_is_found_at_any_place(documents, items, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
-    wanted = [prose(("item", length), length) for length in (*range(5, 40), 300, 6000)]
+@pytest.fixture(params=[decontamination.BLOCK_BYTES, 2000], ids=["one block", "several blocks"])
+def either_route(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", request.param)
+
+
+def test_a_verbatim_item_of_any_length_is_found_at_any_place(documents, items, either_route):
+    wanted = [prose(("item", length), length) for length in (*range(1, 40), 300, 6000)]
     leads = [*(at % 9 for at in range(len(wanted) - 1)), 30_000]
     holders = [prose(at, leads[at]) + item + prose(-at, at % 3) for at, item in enumerate(wanted)]
     docs = documents([*holders, prose("clean", 900)])
@@ -57,13 +61,48 @@ def test_edited_items_are_found_unless_too_little_is_left(documents, items):
     assert len(found) >= 97 and all(row.doc_id == row.item_id and 0.8 <= row.similarity < 1 for row in found)
 
 
-def test_reformatting_hides_nothing_and_a_stock_instruction_is_no_match(documents, items):
+def test_reformatting_hides_nothing_and_a_stock_instruction_is_no_match(documents, items, either_route):
     instruction = prose("instruction", 50)
     wanted = [instruction + prose(at, 8) for at in range(20)]
     docs = documents(["!!\n".join(wanted[3]).upper(), instruction + prose("own", 40)])
     assert_rows(find_benchmark_matches(docs, items(wanted)).select("doc_id", "item_id"), [(0, 3)])
 
 
+def test_items_in_scripts_without_spaces_are_found(documents, items):
+    # Made up for the test: a sum about a train in Chinese, and a question about rivers in Thai.
+    wanted = ["一列火车每小时行驶八十公里，另一列火车每小时行驶六十公里，三小时后相距多少公里", "แม่น้ำสายใดยาวที่สุดในโลก"]
+    docs = documents([f"例题：{wanted[0].replace('，', ', ')}？答案略", f"คำถาม{wanted[1]}ครับ", wanted[0][:14] + "，很快"])
+    found = find_benchmark_matches(docs, items([text] for text in wanted))
+    assert_rows(found.select("doc_id", "item_id", "similarity"), [(0, 0, 1.0), (1, 1, 1.0)])
+
+
+def test_a_very_short_item_is_reported_and_drops_documents_only_on_request(documents, items):
+    docs, benchmark = documents(["So: who wrote Zorbia? Nobody.", "who wrote it"]), items([["Who", "wrote", "Zorbia"]])
+    assert_rows(find_benchmark_matches(docs, benchmark).drop("text_hash"), [(0, 0, 1, 4, 1.0)])
+    assert drop_contaminated(docs, benchmark).count() == 2
+    assert_rows(drop_contaminated(docs, benchmark, MatchRules(min_drop_words=3)).select("doc_id"), [(1,)])
+
+
+def test_many_blocks_take_one_scan_and_give_the_matches_of_one(spark, odd_documents, documents, table, monkeypatch):
+    wanted = [prose("stock", at % 25) + prose(("item", at), 5 + at) for at in range(80)]
+    texts = [*map(" ".join, wanted), " ".join(prose("twice", 80)[:30]), " ".join(wanted[7]), "one", "", None]
+    benchmark = table("item_id long, text string", [(at or None, text) for at, text in enumerate(texts)])
+    copies = [prose(at, at % 7) + edited(wanted[7 if at % 3 == 0 else at % 80], at % 4, at) for at in range(300)]
+    docs = documents([*copies, sum(wanted, [])]).unionByName(odd_documents, allowMissingColumns=True)
+    expected, read = find_benchmark_matches(docs, benchmark).collect(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    for name, value in {"BLOCK_BYTES": 3000, "MEETING_BYTES": 4000, "MAX_FILTER_CELLS": 40, "HITS_PER_SALT": 9}.items():
+        monkeypatch.setattr(decontamination, name, value)
+    assert_rows(find_benchmark_matches(docs.mapInArrow(counted, docs.schema), benchmark), expected)
+    assert len(expected) > 200 and read.value == docs.count()
+    assert find_benchmark_matches(documents([]), benchmark).collect() == []
+
+
 def test_the_query_agrees_with_comparing_all_shingles(spark, small):
     def shingles(text):
         words = re.findall(r"[^\W_]+", text.lower().replace("ß", "ss"))
