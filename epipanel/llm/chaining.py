@@ -59,21 +59,6 @@ class Alignment(NamedTuple):
         return 1 - self.edits / max(self.end - self.start, self.source_end - self.source_start)
 
 
-def winnow(hashes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """The positions of the smallest hash of every ``window`` consecutive ones within the same bounds.
-
-    This is the selection of Schleimer, Wilkerson and Aiken (2003): it depends only on the window's own content.
-    """
-    position_bits = np.uint64(0xFFFFFFFF)
-    least, width = hashes & ~position_bits | np.arange(len(hashes), dtype=np.uint64), 1
-    while width < window:
-        step = min(width, window - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    ends = np.repeat(bounds[1:], np.diff(bounds))[: len(least)]
-    chosen = (least[np.arange(len(least)) + window <= ends] & position_bits).view(np.int64)
-    return chosen[np.diff(chosen, prepend=-1) != 0]
-
-
 def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> list[Alignment]:
     """The passages of ``text`` that the rows of ``anchors``, places of a seed in both sequences, show to be copied."""
     if not _shares_enough_words(text, source, rules):
@@ -116,11 +101,21 @@ def pieced_starts(starts: np.ndarray, lengths: np.ndarray, width: int) -> np.nda
     return full[begun - ended > 1]
 
 
-def unexplained_starts(starts: np.ndarray, size: int, passages: list[list[int]]) -> np.ndarray:
-    """Those of the ``starts`` whose run of ``size`` words does not lie wholly within one passage."""
+def bridged_gaps(starts: np.ndarray, lengths: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds before and after each gap between the given matches that could be an edit within one passage."""
+    seen = np.unique(ranges(starts, lengths))
+    seen = seen[dense_enough(seen, rules)]
+    steps = np.diff(seen)
+    gaps = np.flatnonzero((steps > 1) & (steps <= rules.seed_words + rules.max_gap_edits))
+    return seen[gaps], seen[gaps + 1]
+
+
+def within_passages(starts: np.ndarray, ends: np.ndarray, passages: list[list[int]]) -> np.ndarray:
+    """For each run of words, whether it lies wholly within one of the passages."""
+    within = np.zeros(len(starts), bool)
     for start, end in passages:
-        starts = starts[(starts < start) | (starts + size > end)]
-    return starts
+        within |= (starts >= start) & (ends <= end)
+    return within
 
 
 def collinear_chains(matches: list[Match], rules: PassageRules) -> Iterator[list[Match]]:

@@ -8,9 +8,11 @@ chained and aligned on the stretch of words that they span; whole texts are neve
 That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where
 consecutive seeds were seen before in different places, every run of twice a seed's length, and of a passage's, becomes
 a seed for a second pass. Outside the reported passages, no two documents then have a passage's length in common.
+Likewise the two seeds around a short gap become one, by which form letters meet that differ only in what fills it.
 """
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,15 @@ from epipanel.llm.chaining import (
     Alignment,
     PassageRules,
     aligned_passages,
+    bridged_gaps,
     dense_enough,
     pieced_starts,
-    unexplained_starts,
+    within_passages,
 )
 from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, texts, with_new_text, working_tables
 from epipanel.llm.packing import PACKED, packed, unpacked
 from epipanel.llm.salting import MAX_HOT_KEYS, salted_join
-from epipanel.llm.words import WORD_PATTERN, mix, owners, ranges, shingles, spaced_words, window_hashes
+from epipanel.llm.words import ODD, WORD_PATTERN, mix, owners, ranges, shingles, spaced_words, window_hashes
 from epipanel.llm.workers import Columns, binary_column, map_batches, map_groups
 from epipanel.runtime import materialize
 
@@ -60,7 +63,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     ``source_doc_id``, which leaves the share ``identity``. Passages with different sources may overlap.
 
     Words are separated by ASCII white space, with A to Z in lower case. Repeats within a document, or between rows of
-    one id, are not reported, and repeated rows are reported once. Rows without an id or text have no passages.
+    one id, are not reported, and repeated rows are reported once. Rows without an id or text have no passages. Texts of
+    any length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.filter(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession, "repeated-passages") as store:
@@ -234,35 +238,46 @@ def _long_sizes(rules: PassageRules) -> tuple[int, int]:
 
 
 def _pieced_runs(pairs: DataFrame, rules: PassageRules) -> DataFrame:
-    """For each long size, the ``starts`` of the runs that could repeat a text to which none of their seeds leads."""
+    """Where a document could repeat a text to which none of its seeds leads.
+
+    Those are the ``starts`` of some runs of each long size, and the seeds ``before`` and ``after`` some gaps.
+    """
     widths = [size - rules.seed_words + 1 for size in _long_sizes(rules)]
 
     def locate(batch: pa.RecordBatch) -> Columns:
-        matches = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("at", "lengths")), strict=True)
+        matches = list(zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("at", "lengths")), strict=True))
         starts = [[pieced_starts(at, lengths, width) for width in widths] for at, lengths in matches]
-        return {"doc_id": batch["doc_id"], "starts": starts}
+        before, after = zip(*(bridged_gaps(at, lengths, rules) for at, lengths in matches), strict=True)
+        return {"doc_id": batch["doc_id"], "starts": starts, "before": list(before), "after": list(after)}
 
     seen = pairs.groupBy("doc_id").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("at", "lengths")))
-    runs = map_batches(seen.filter(F.size("at") > 1), locate, "doc_id long, starts array<array<long>>")
-    return runs.filter(F.size(F.flatten("starts")) > 0)
+    schema = "doc_id long, starts array<array<long>>, before array<long>, after array<long>"
+    runs = map_batches(seen.filter(F.size("at") > 1), locate, schema)
+    return runs.filter(F.size(F.flatten("starts")) + F.size("before") > 0)
 
 
 def _long_seeds(runs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
     """The seeds of the ``runs``. One within an edited passage is ``explained``, but can be the source of others."""
 
+    def seeds_of(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The hashes, starts and ends of each kind. Rows of one id share their runs, so some may lie past the text."""
+        hashes = np.frombuffer(row["words"], _WORD).astype(np.uint64)
+        for starts, size in zip(row["starts"], _long_sizes(rules), strict=True):
+            if len(starts := starts[starts + size <= len(hashes)]):
+                yield window_hashes(hashes, size)[starts], starts, starts + size
+        short = window_hashes(hashes, rules.seed_words)
+        before, after = (row[side][row["after"] < len(short)] for side in ("before", "after"))
+        yield short[before] * ODD + short[after], before, after + rules.seed_words
+
     def seed(batch: pa.RecordBatch) -> Columns:
-        parts = []
-        for number, row in enumerate(batch.drop_columns("starts").to_pylist()):
-            hashes = np.frombuffer(row["words"], _WORD).astype(np.uint64)
+        parts, lists = [], {name: batch[name].to_numpy(zero_copy_only=False) for name in ("starts", "before", "after")}
+        for number, row in enumerate(batch.drop_columns(list(lists)).to_pylist()):
+            kinds = seeds_of(row | {name: values[number] for name, values in lists.items()})
+            seeds, starts, ends = map(np.concatenate, zip(*kinds, strict=True))
             passages = [rest for text_hash, *rest in row["passages"] or [] if text_hash == row["text_hash"]]
-            verbatim = [span for edits, *span in passages if not edits]
-            edited = [span for edits, *span in passages if edits]
-            for size, own in zip(_long_sizes(rules), batch["starts"][number], strict=True):
-                starts = unexplained_starts(own.values.to_numpy(), size, verbatim)
-                starts = starts[starts + size <= len(hashes)]
-                seeds = window_hashes(hashes, size)[starts] if len(starts) else hashes[:0]
-                explained = ~np.isin(starts, unexplained_starts(starts, size, edited))
-                parts.append((explained, np.full(len(starts), number), seeds, starts))
+            new = ~within_passages(starts, ends, [span for edits, *span in passages if not edits])
+            explained = within_passages(starts[new], ends[new], [span for edits, *span in passages if edits])
+            parts.append((explained, np.full(len(explained), number), seeds[new], starts[new]))
         explained, *seeds = map(np.concatenate, zip(*parts, strict=True))
         return {**_seed_rows(batch["doc_id"], *seeds), "explained": explained}
 

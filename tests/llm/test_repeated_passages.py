@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epipanel.llm import queries, repeated_passages
-from epipanel.llm.chaining import Match, PassageRules, collinear_chains, edit_distance, winnow
+from epipanel.llm.chaining import Match, PassageRules, aligned_passages, collinear_chains, edit_distance
 from epipanel.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from tests.helpers import assert_rows, assert_same
 from tests.llm.texts import edited, prose, stored_texts, words_of
@@ -22,15 +22,6 @@ MATCHES = st.builds(Match, st.integers(0, 400), st.integers(0, 400), st.integers
 QUICK = settings(deadline=None, max_examples=200, database=None)
 
 
-@QUICK
-@given(st.lists(st.integers(0, 30), min_size=1, max_size=5), st.integers(1, 9))
-def test_winnowing_takes_the_first_least_of_every_window(lengths, window):
-    bounds = np.cumsum([0, *lengths])
-    hashes = np.random.default_rng(window).integers(0, 20, bounds[-1], np.uint64) << np.uint64(40)
-    starts = [start for first, end in pairwise(bounds) for start in range(first, end - window + 1)]
-    assert winnow(hashes, bounds, window).tolist() == sorted({at + hashes[at : at + window].argmin() for at in starts})
-
-
 @QUICK
 @given(st.lists(MATCHES, min_size=1, unique=True))
 def test_the_first_chain_is_the_best_of_all(matches):
@@ -116,6 +107,43 @@ def test_an_edited_passage_is_found_although_each_of_its_seeds_is_a_known_phrase
     assert_rows(found.select(PLACES), [(54, 0, 59, 53, 0, 59, 5)])
 
 
+def test_form_letters_are_found_although_earlier_documents_hold_each_half(documents):
+    opening, closing = prose("opening", 40), prose("closing", 40)
+    letters = [opening + prose(("name", at), 1) + closing for at in range(20)]
+    found = find_repeated_passages(documents([opening, closing, *letters]))
+    assert_rows(found.select(PLACES), [(at, 0, 81, 2, 0, 81, 1) for at in range(3, 22)])
+
+
+def test_recall_against_joining_every_seed_to_all_of_its_holders(documents):
+    chance, fragments, copies = random.Random(12), [], []
+    for passage in (prose(("template", at), chance.randint(55, 140)) for at in range(40)):
+        cuts = [0, *sorted(chance.sample(range(len(passage)), chance.randint(1, 6))), len(passage)]
+        fragments += [passage[start:end] for start, end in pairwise(cuts) if chance.random() < 0.8]
+        slots = chance.sample(range(len(passage)), chance.randint(0, 3))
+        for _ in range(4):
+            copy = edited(passage, chance.randint(0, len(passage) // 12), chance.random())
+            for at in sorted(slots, reverse=True):
+                copy[at : at + 1] = prose(chance.random(), chance.randint(0, 3))
+            copies.append(copy)
+    texts = [prose(at, 15) + words + prose(-at - 1, 15) for at, words in enumerate(fragments + copies)]
+
+    holders, expected, numbers = defaultdict(list), set(), {}
+    coded = [np.array([numbers.setdefault(word, len(numbers)) for word in words], np.uint32) for words in texts]
+    for doc_id, words in enumerate(texts):
+        anchors = defaultdict(list)
+        for at, seed in enumerate(zip(*(words[skipped:] for skipped in range(RULES.seed_words)))):
+            for source, source_at in holders[seed]:
+                anchors[source].append((at, source_at))
+            holders[seed].append((doc_id, at))
+        for source in anchors.keys() - {doc_id}:
+            for passage in aligned_passages(coded[doc_id], coded[source], np.array(anchors[source]), RULES):
+                expected.update((doc_id, word) for word in range(passage.start, passage.end))
+
+    found = find_repeated_passages(documents(texts)).collect()
+    covered = {(row.doc_id, word) for row in found for word in range(row.start_word, row.end_word)}
+    assert len(expected) > 10_000 and len(covered & expected) >= 0.98 * len(expected | covered)
+
+
 def test_seeds_give_the_same_passages_in_any_bucket_and_through_the_salted_join(documents, monkeypatch):
     monkeypatch.setattr(repeated_passages, "TEXT_BYTES_PER_BUCKET", 2000)
     monkeypatch.setattr(repeated_passages, "MAX_OCCURRENCES_IN_BUCKET", 10)
