@@ -4,15 +4,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from epipanel.llm.words import ranges
-
 # Bounds are widened by this much, so that rounding never excludes a passage that just meets the rules.
-_ROUNDING = 1e-3
+ROUNDING = 1e-3
+_ENDED = -(1 << 20)
 
 
 @dataclass(frozen=True)
@@ -36,7 +35,12 @@ class PassageRules:
     @cached_property
     def seed_words(self) -> int:
         """So many consecutive words are intact in every passage, wherever its edits lie: 4 by default."""
-        return math.floor((self.min_words + 1 - _ROUNDING) / (self.min_words * (1 - self.min_identity) + 1))
+        return math.floor((self.min_words + 1 - ROUNDING) / (self.min_words * (1 - self.min_identity) + 1))
+
+    @property
+    def seed_share(self) -> float:
+        """An edit spoils at most ``seed_words`` seeds, so a long passage keeps this share of them (Ukkonen, 1992)."""
+        return 1 - self.seed_words * (1 - self.min_identity)
 
 
 class Match(NamedTuple):
@@ -60,19 +64,23 @@ class Alignment(NamedTuple):
 
 
 def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> list[Alignment]:
-    """The passages of ``text`` that the rows of ``anchors``, places of a seed in both sequences, show to be copied."""
-    if not _shares_enough_words(text, source, rules):
-        return []
+    """The passages of ``text`` that the rows of ``anchors``, places of a seed in both sequences, show to be copied.
+
+    A match is not extended if all the equal words around it lie in passages that better chains have given.
+    """
     passages, seen = [], np.zeros(len(text), bool)
 
-    def settled(start: int, end: int) -> bool:
-        return seen[max(start - rules.min_words, 0) : end + rules.min_words].all()
+    def settled(core: Alignment) -> bool:
+        if not seen[core.start : core.end].all():
+            return False
+        back = _common_run(text[: core.start][::-1], source[: core.source_start][::-1])
+        return seen[core.start - back : core.end + _common_run(text[core.end :], source[core.source_end :])].all()
 
     for chain in collinear_chains(_matches(text, source, anchors, rules), rules):
-        if all(settled(at, at + length) for at, _, length in chain):
+        if all(seen[max(at - rules.min_words, 0) : at + length + rules.min_words].all() for at, _, length in chain):
             continue
         for core in _align_chain(text, source, chain, rules):
-            found = None if settled(core.start, core.end) else _extend(text, source, core, rules)
+            found = None if settled(core) else _extend(text, source, core, rules)
             if found and not seen[found.start : found.end].all():
                 passages.append(found)
                 seen[found.start : found.end] = True
@@ -80,30 +88,24 @@ def aligned_passages(text: np.ndarray, source: np.ndarray, anchors: np.ndarray,
 
 
 def dense_enough(places: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Which of the ascending ``places`` of seeds that were seen before have enough others around them for a passage.
-
-    An edit spoils at most ``seed_words`` seeds, so a passage keeps a known share of them (Ukkonen, 1992).
-    """
-    size = rules.seed_words
-    share, numbers = 1 - size * (1 - rules.min_identity), np.arange(len(places))
+    """Which of the ascending ``places`` of seeds seen before have enough others around them for a passage."""
+    size, share, numbers = rules.seed_words, rules.seed_share, np.arange(len(places))
     surplus = numbers - share * places
-    firsts = np.searchsorted(np.maximum.accumulate(-surplus), -surplus - size * (1 - share) - _ROUNDING)
-    firsts[numbers - firsts + size + _ROUNDING < share * rules.min_words] = len(places)
+    firsts = np.searchsorted(np.maximum.accumulate(-surplus), -surplus - size * (1 - share) - ROUNDING)
+    firsts[numbers - firsts + size + ROUNDING < share * rules.min_words] = len(places)
     return np.minimum.accumulate(firsts[::-1])[::-1] <= numbers
 
 
-def pieced_starts(starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """Where ``width`` consecutive seeds all lie in the given matches, and in more than one of them."""
-    seen = np.unique(ranges(starts, lengths))
+def pieced_starts(seen: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Where ``width`` consecutive seeds are all ``seen`` in the given matches, and in more than one of them."""
     lasts = seen[width - 1 :]
     full = lasts[lasts - seen[: len(lasts)] < width] - width + 1
     begun, ended = np.sort(starts).searchsorted(full + width), np.sort(starts + lengths).searchsorted(full, "right")
     return full[begun - ended > 1]
 
 
-def bridged_gaps(starts: np.ndarray, lengths: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
-    """The seeds before and after each gap between the given matches that could be an edit within one passage."""
-    seen = np.unique(ranges(starts, lengths))
+def bridged_gaps(seen: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds before and after each gap between those ``seen`` that could be an edit within one passage."""
     seen = seen[dense_enough(seen, rules)]
     steps = np.diff(seen)
     gaps = np.flatnonzero((steps > 1) & (steps <= rules.seed_words + rules.max_gap_edits))
@@ -206,14 +208,6 @@ def _fewest_covering(passages: list[Alignment]) -> list[Alignment]:
     return kept
 
 
-def _shares_enough_words(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> bool:
-    """Whether any stretch of a passage's length or more has enough words that occur anywhere in the source."""
-    known = np.zeros(1 << 16, bool)
-    known[source.astype(np.uint16)] = True
-    surplus = np.append(0, np.cumsum(known[text.astype(np.uint16)] - rules.min_identity))
-    return (surplus[rules.min_words :] + _ROUNDING >= np.minimum.accumulate(surplus[: -rules.min_words])).any()
-
-
 def _matches(text: np.ndarray, source: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> list[Match]:
     """Merge anchors that follow each other on one diagonal with at most one word between their seeds."""
     anchors = anchors[(anchors[:, 0] < len(text)) & (anchors[:, 1] < len(source))]
@@ -274,27 +268,32 @@ def _reaches(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[
     As in ``edit_distance``, each edit carries every diagonal as far as it goes, until it falls too far behind the best.
     """
     one, other, run = memoryview(text), memoryview(source), _common_run(text, source)
-    ends, reach, edits = [(run, run, run, 0)], {0: run}, 0
-    allowance = 1 - rules.min_identity
-    best_score, best_spare = run, allowance * run
+    size, source_size, drop, allowance = len(one), len(other), rules.max_gap_edits, 1 - rules.min_identity
+    ends, best_score, best_spare = [(run, run, run, 0)], run, allowance * run
+    # How far each diagonal from the lowest on has come.
+    reach, lowest, edits = [run], 0, 0
     while reach:
-        edits, steps = edits + 1, {}
-        for diagonal, at in reach.items():
-            for to, start in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
-                if steps.get(to, -1) < start <= len(one) and start + to <= len(other):
-                    steps[to] = start
-        reach = {}
-        for diagonal, start in steps.items():
-            at = start
-            while at < len(one) and at + diagonal < len(other) and one[at] == other[at + diagonal]:
+        before, reach, lowest, edits = [_ENDED, _ENDED, *reach, _ENDED, _ENDED], [], lowest - 1, edits + 1
+        for diagonal, added, replaced, dropped in zip(count(lowest), before, before[1:], before[2:]):
+            at = start = max(added, replaced + 1, dropped + 1)
+            limit = size if size + diagonal <= source_size else source_size - diagonal
+            if start > limit:
+                at = start = max((own for own in (added, replaced + 1, dropped + 1) if own <= limit), default=_ENDED)
+            while 0 <= at < limit and one[at] == other[at + diagonal]:
                 at += 1
-            words = at + max(diagonal, 0)
+            words = at + diagonal if diagonal > 0 else at
             score, spare = words - 2 * edits, allowance * words - edits
             if at > start:
                 ends.append((score, at, at + diagonal, edits))
                 best_score, best_spare = max(best_score, score), max(best_spare, spare)
-            if best_score - score < rules.max_gap_edits and best_spare - spare < rules.max_gap_edits:
-                reach[diagonal] = at
+            if best_score - score < drop and best_spare - spare < drop:
+                reach.append(at)
+            elif reach:
+                reach.append(_ENDED)
+            else:
+                lowest += 1
+        while reach and reach[-1] == _ENDED:
+            reach.pop()
     return sorted(ends, key=lambda end: -end[0])
 
 

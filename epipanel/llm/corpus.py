@@ -14,6 +14,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Ids are hashed to this many slots, which bounds what ``split_by_id`` broadcasts.
 ID_SLOTS = 1 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(column: str = "text") -> Column:
@@ -74,18 +75,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @contextmanager
-def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str, **options: str) -> Iterator[Store]:
     """Gives a function that writes a DataFrame to the shared folder and returns it as read from there.
 
     Such a table outlives lost executors, and Spark knows its true size when it plans a join. All are removed when
-    the block ends, so a result that is made from them must be materialized within it.
+    the block ends, so a result that is made from them must be materialized within it. ``options`` go to the writer.
     """
     numbers = count()
     with temporary_folder(spark, label) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            rows.write.option("parquet.block.size", 16 << 20).parquet(path)
+            rows.write.option("parquet.block.size", 16 << 20).options(**options).parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store

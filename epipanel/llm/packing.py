@@ -1,33 +1,79 @@
-"""Small records that cross a shuffle many to a row, where a row for each would cost several times their size."""
+"""Small records that cross a shuffle many to a row, where a row for each would cost several times their size.
 
+A batch that was dealt straight to a million buckets would leave one record in each row. So it is dealt to at most
+``FAN_OUT`` ranges of buckets. Each range is then dealt on in the same way, by as many tasks as it has buckets.
+"""
+
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epipanel.llm.words import bounds_of
-from epipanel.llm.workers import Columns
+from epipanel.llm.workers import Columns, map_groups
 
 PACKED = "bucket long, records binary"
+FAN_OUT = 1024
+
+
+@dataclass(frozen=True)
+class Dealer:
+    """Deals records of one layout to so many ``buckets``."""
+
+    record: np.dtype
+    buckets: int
+    fan_out: int = FAN_OUT
+
+    def packed(self, columns: Columns, hashes: np.ndarray) -> Columns:
+        """The records as rows, on their way to the buckets that their ``hashes`` choose."""
+        records = {name: columns[name] for name in self.record.names}
+        return self._rows(records | {"within": hashes % np.uint64(self.buckets)}, first=0, span=self._spans[0])
+
+    def delivered(self, rows: DataFrame) -> DataFrame:
+        """Packed ``rows`` dealt on until each holds the records of just its ``bucket``."""
+        for span, narrower in pairwise(self._spans):
+            in_lanes = rows.withColumn("lane", F.pmod(F.xxhash64("records"), F.lit(span)))
+            rows = map_groups(in_lanes, ["bucket", "lane"], partial(self._dealt_on, narrower), PACKED)
+        return rows
+
+    def unpacked(self, rows: pa.Table, span: int = 1) -> list[np.ndarray]:
+        """The columns of the records in packed ``rows``."""
+        layout, decompress = self._layout(span), zstandard.ZstdDecompressor().decompress
+        planes = [np.frombuffer(decompress(row), np.uint8) for row in rows["records"].to_pylist()]
+        records = np.concatenate([part.reshape(layout.itemsize, -1).T.ravel() for part in planes]).view(layout)
+        return [records[name].copy() for name in layout.names]
+
+    @property
+    def _spans(self) -> list[int]:
+        """How many buckets a row stands for after each dealing."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _layout(self, span: int) -> np.dtype:
+        """In a row for several buckets, a record says which one ``within`` them it is bound for."""
+        return np.dtype([*self.record.descr, ("within", "<u4")]) if span > 1 else self.record
 
+    def _dealt_on(self, span: int, rows: pa.Table) -> Columns:
+        wider = span * self.fan_out
+        columns = dict(zip(self._layout(wider).names, self.unpacked(rows, wider), strict=True))
+        return self._rows(columns, rows["bucket"][0].as_py(), span)
 
-def packed(columns: Columns, record: np.dtype, hashes: np.ndarray, buckets: int) -> Columns:
-    """The records dealt by their ``hashes``, one row for each bucket. Like bytes lie together, to compress well."""
-    bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order, counts = np.argsort(bucket, kind="stable"), np.bincount(bucket)
-    records = np.empty(len(order), record)
-    for name in record.names:
-        records[name] = np.asarray(columns[name])[order]
-    rows, used = records.view(np.uint8).reshape(-1, record.itemsize), np.flatnonzero(counts)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parts = pairwise(bounds_of(counts[used]))
-    return {"bucket": used, "records": [compress(rows[start:end].T.copy()) for start, end in parts]}
-
-
-def unpacked(rows: pa.Table, record: np.dtype) -> list[np.ndarray]:
-    """The columns of the records in packed ``rows``."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(row), np.uint8) for row in rows["records"].to_pylist()]
-    records = np.concatenate([part.reshape(record.itemsize, -1).T.ravel() for part in planes]).view(record)
-    return [records[name].copy() for name in record.names]
+    def _rows(self, columns: Columns, first: int, span: int) -> Columns:
+        """One row for each ``span`` buckets from the ``first``. Like bytes lie together, to compress well."""
+        which, within = np.divmod(columns["within"], span)
+        which, columns = which.astype(np.min_scalar_type(self.fan_out)), {**columns, "within": within}
+        order, counts = np.argsort(which, kind="stable"), np.bincount(which)
+        records = np.empty(len(order), self._layout(span))
+        for name in records.dtype.names:
+            records[name] = np.asarray(columns[name])[order]
+        rows, used = records.view(np.uint8).reshape(-1, records.itemsize), np.flatnonzero(counts)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parts = pairwise(bounds_of(counts[used]))
+        return {"bucket": first + span * used, "records": [compress(rows[start:end].T.copy()) for start, end in parts]}

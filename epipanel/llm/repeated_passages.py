@@ -3,7 +3,8 @@
 A seed is a run of so few words that every passage has some intact, and every such run is one. Each occurrence of a seed
 is joined to the first document that has it, and not to all the others. A passage in a million documents thus gives a
 million pairs, all with the copy that is to stay; salting spreads them over many tasks. The anchors of a pair are
-chained and aligned on the stretch of words that they span; whole texts are never shuffled.
+chained and aligned on the stretch of words that they span; whole texts are never shuffled. Pairs with a long match are
+aligned first. Most others are stray phrases within the passages that these give, and then need no alignment.
 
 That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where
 consecutive seeds were seen before in different places, every run of twice a seed's length, and of a passage's, becomes
@@ -11,6 +12,7 @@ a seed for a second pass. Outside the reported passages, no two documents then h
 Likewise the two seeds around a short gap become one, by which form letters meet that differ only in what fills it.
 """
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -28,11 +30,21 @@ from epipanel.llm.chaining import (
     pieced_starts,
     within_passages,
 )
-from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, texts, with_new_text, working_tables
-from epipanel.llm.packing import PACKED, packed, unpacked
+from epipanel.llm.corpus import (
+    Store,
+    brief_shuffles,
+    hashed_texts,
+    join_decisions,
+    split_by_id,
+    texts,
+    with_new_text,
+    working_tables,
+)
+from epipanel.llm.packing import FAN_OUT, PACKED, Dealer
 from epipanel.llm.salting import MAX_HOT_KEYS, salted_join
+from epipanel.llm.seed_extension import Runs, could_grow, share_enough_words
 from epipanel.llm.words import ODD, WORD_PATTERN, mix, owners, ranges, shingles, spaced_words, window_hashes
-from epipanel.llm.workers import Columns, binary_column, map_batches, map_groups
+from epipanel.llm.workers import Columns, binary_column, column_values, map_batches, map_groups
 from epipanel.runtime import materialize
 
 # How many occurrences of one seed, and how many pairs with one source, stay together in a join.
@@ -48,7 +60,8 @@ _SPARE_BITS = np.uint64(24)
 _SEED = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("at", "<i4")])
 _ANCHOR = np.dtype([("doc_id", "<i8"), ("source_doc_id", "<i8"), ("at", "<i4"), ("source_at", "<i4")])
 _SEEDS = "doc_id long, seed long, at int, first_at int"
-_PAIRS = "doc_id long, source_doc_id long, dense boolean, at array<int>, source_at array<int>, lengths array<int>"
+_PAIRS = "doc_id long, source_doc_id long, region int, at array<int>, source_at array<int>, lengths array<int>"
+_RUNS = ("double", "whole", "before", "after")
 _PASSAGES = (
     "doc_id long, text_hash long, start_word long, end_word long,"
     " source_doc_id long, source_start_word long, source_end_word long, edits long, identity double"
@@ -66,15 +79,18 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     one id, are not reported, and repeated rows are reported once. Rows without an id or text have no passages. Texts of
     any length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
-    docs = docs.filter(F.col("doc_id").isNotNull())
-    with working_tables(docs.sparkSession, "repeated-passages") as store:
+    spark, docs = docs.sparkSession, docs.filter(F.col("doc_id").isNotNull())
+    with brief_shuffles(spark), working_tables(spark, "repeated-passages", compression="zstd") as store:
         pairs = store(_short_seed_pairs(texts(docs), rules, store))
-        candidates, runs = pairs.filter("dense").drop("dense"), store(_pieced_runs(pairs, rules))
+        candidates, runs = pairs.filter("region > 0").drop("region"), store(_pieced_runs(pairs, rules))
         paired = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
         involved, _ = split_by_id(hashed_texts(docs), paired.union(runs.select("doc_id")))
         words = store(map_batches(involved, _word_hashes, "doc_id long, text_hash long, words binary"))
-        found = store(_passages(candidates, words, rules))
-        hidden = _passages(_pairs(store(_long_seeds(runs, found, words, rules)), store), words, rules)
+        strong = (F.array_max("lengths") > rules.seed_words) | (F.size("at") >= rules.min_words)
+        found = store(_passages(candidates.filter(strong), words, rules))
+        reseeded = _pairs(store(_long_seeds(runs, found, words, rules)), store)
+        remaining = store(reseeded.unionByName(_unsettled(candidates.filter(~strong), found, words, rules)))
+        hidden = _passages(remaining, words, rules)
         # Different seeds of a passage can lead to different copies. Only the first is named.
         place, origin = found.columns[:4], found.columns[4:]
         firsts = found.union(_additional(hidden, found)).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
@@ -111,12 +127,13 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
     """The pairs that all seeds give. There is a seed for each word, so all but the most frequent travel packed."""
     buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET
     frequent = _frequent_seeds(docs, rules)
+    by_seed, by_document = (Dealer(record, buckets, FAN_OUT) for record in (_SEED, _ANCHOR))
 
     def pack_seeds(batch: pa.RecordBatch) -> Columns:
         rows, hashes, places = _short_seeds(batch, rules)
         rare = ~np.isin(hashes, frequent)
         seeds = {"seed": hashes[rare] >> _SPARE_BITS, "doc_id": batch["doc_id"].take(rows[rare]), "at": places[rare]}
-        return packed(seeds, _SEED, hashes[rare], buckets)
+        return by_seed.packed(seeds, hashes[rare])
 
     def frequent_rows(batch: pa.RecordBatch) -> Columns:
         rows, hashes, places = _short_seeds(batch, rules)
@@ -124,14 +141,15 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
         return _seed_rows(batch["doc_id"], rows[chosen], hashes[chosen], places[chosen])
 
     def pack_anchors(anchors: Columns) -> Columns:
-        return packed(anchors, _ANCHOR, mix(np.asarray(anchors["doc_id"]).view(np.uint64)), buckets)
+        return by_document.packed(anchors, mix(np.asarray(anchors["doc_id"]).view(np.uint64)))
 
-    seeds = map_batches(docs, pack_seeds, PACKED, batch_bytes=2 << 20)
-    anchors = map_groups(seeds, ["bucket"], lambda bucket: pack_anchors(_bucket_anchors(bucket)), PACKED)
+    seeds = by_seed.delivered(map_batches(docs, pack_seeds, PACKED, batch_bytes=2 << 20))
+    anchors = map_groups(seeds, ["bucket"], lambda own: pack_anchors(_bucket_anchors(*by_seed.unpacked(own))), PACKED)
     if len(frequent):
         hot = store(map_batches(docs, frequent_rows, _SEEDS))
         anchors = anchors.union(map_batches(_anchors(hot, hot, store), pack_anchors, PACKED))
-    return map_groups(anchors, ["bucket"], lambda bucket: _bucket_pairs(bucket, rules), _PAIRS)
+    anchors = by_document.delivered(anchors)
+    return map_groups(anchors, ["bucket"], lambda own: _bucket_pairs(by_document.unpacked(own), rules), _PAIRS)
 
 
 def _frequent_seeds(docs: DataFrame, rules: PassageRules) -> np.ndarray:
@@ -142,9 +160,8 @@ def _frequent_seeds(docs: DataFrame, rules: PassageRules) -> np.ndarray:
     return np.array([row.seed for row in hottest], np.int64).view(np.uint64)
 
 
-def _bucket_anchors(bucket: pa.Table) -> Columns:
-    """What ``_anchors`` gives, for one bucket of packed seeds."""
-    seeds, ids, places = unpacked(bucket, _SEED)
+def _bucket_anchors(seeds: np.ndarray, ids: np.ndarray, places: np.ndarray) -> Columns:
+    """What ``_anchors`` gives, for the seeds of one bucket."""
     order = np.argsort(seeds)
     firsts, counts = _equal_runs(seeds[order])
     repeated = order[ranges(firsts[counts > 1], counts[counts > 1])]
@@ -157,20 +174,19 @@ def _bucket_anchors(bucket: pa.Table) -> Columns:
     return {"doc_id": ids[kept], "source_doc_id": sources[kept], "at": places[kept], "source_at": source_places[kept]}
 
 
-def _bucket_pairs(bucket: pa.Table, rules: PassageRules) -> Columns:
-    """The packed anchors of some documents as pairs. Only the anchors in ``dense`` pairs can lie in a passage."""
-    ids, sources, places, source_places = unpacked(bucket, _ANCHOR)
-    by_id = np.argsort(ids)
-    dense = np.empty(len(ids), bool)
-    for own in np.split(by_id, _equal_runs(ids[by_id])[0][1:]):
-        seen, which = np.unique(places[own], return_inverse=True)
-        dense[own] = dense_enough(seen, rules)[which]
-    keys = ids, sources, dense, source_places - places, places
+def _bucket_pairs(anchors: list[np.ndarray], rules: PassageRules) -> Columns:
+    """The anchors of some documents as pairs, one for each source and ``region``. Region 0 holds no passage."""
+    ids, sources, places, source_places = anchors
+    rows = np.unique(ids, return_inverse=True)[1]
+    seen, which = np.unique(rows * _spacing(places, rules) + places, return_inverse=True)
+    far = np.diff(seen, prepend=-np.inf) > _margin(rules)
+    regions = (np.cumsum(far, dtype=np.int32) * dense_enough(seen, rules))[which]
+    keys = ids, sources, regions, source_places - places, places
     order = np.lexsort(keys[::-1])
     distinct = order[_equal_runs(*(key[order] for key in keys))[0]]
-    ids, sources, dense, shifts, places = (key[distinct] for key in keys)
-    firsts, lengths = _equal_runs(ids, sources, dense, shifts, places - np.arange(len(places)))
-    pairs = {"doc_id": ids[firsts], "source_doc_id": sources[firsts], "dense": dense[firsts]}
+    ids, sources, regions, shifts, places = (key[distinct] for key in keys)
+    firsts, lengths = _equal_runs(ids, sources, regions, shifts, places - np.arange(len(places)))
+    pairs = {"doc_id": ids[firsts], "source_doc_id": sources[firsts], "region": regions[firsts]}
     matches = {"at": places[firsts], "source_at": (places + shifts)[firsts], "lengths": lengths.astype(np.int32)}
     starts, _ = _equal_runs(*pairs.values())
     offsets = pa.array(np.append(starts, len(firsts)), pa.int32())
@@ -180,6 +196,11 @@ def _bucket_pairs(bucket: pa.Table, rules: PassageRules) -> Columns:
     }
 
 
+def _spacing(places: np.ndarray, rules: PassageRules) -> int:
+    """Documents with seeds at these ``places`` can be laid this far apart and be treated as one, without mingling."""
+    return math.ceil(2 * (int(places.max(initial=0)) + _margin(rules)) / rules.seed_share)
+
+
 def _equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of rows that are equal in all columns."""
     is_first = np.ones(len(columns[0]), bool)
@@ -203,10 +224,10 @@ def _anchors(wanted: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
 
 def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
     """Per document and source, their matches: ``lengths`` consecutive seeds from ``at`` and from ``source_at``."""
-    return store(
+    return (
         _anchors(seeds.filter("NOT explained"), seeds, store)
         .groupBy("doc_id", "source_doc_id")
-        .agg(F.collect_set(F.struct("at", "source_at")).alias("anchors"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "source_at"))).alias("anchors"))
         .select("doc_id", "source_doc_id", "anchors.at", "anchors.source_at")
         .withColumn("lengths", F.array_repeat(F.lit(1), F.size("at")))
     )
@@ -222,6 +243,20 @@ def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFr
     return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
 
 
+def _unsettled(pairs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+    """The pairs with a match outside the passages ``found``. Of an id with several texts, that is all of them."""
+    several = words.groupBy("doc_id").agg(F.expr("min(text_hash) < max(text_hash) AS several")).filter("several")
+    spans = F.collect_list(F.struct("start_word", "end_word")).alias("spans")
+    known = found.join(several, "doc_id", "left_anti").groupBy("doc_id").agg(spans)
+
+    def settled(at: Column, seeds: Column) -> Column:
+        end = at + seeds + rules.seed_words - 1
+        return F.exists("spans", lambda span: (span.start_word <= at) & (end <= span.end_word))
+
+    all_settled = F.array_min(F.zip_with("at", "lengths", settled)).eqNullSafe(True)
+    return pairs.join(known, "doc_id", "left").filter(~all_settled).drop("spans")
+
+
 def _additional(hidden: DataFrame, found: DataFrame) -> DataFrame:
     """Drop the passages that those ``found`` with the same source cover. Periodic text aligns at every shift."""
     pair = ["doc_id", "text_hash", "source_doc_id"]
@@ -240,20 +275,24 @@ def _long_sizes(rules: PassageRules) -> tuple[int, int]:
 def _pieced_runs(pairs: DataFrame, rules: PassageRules) -> DataFrame:
     """Where a document could repeat a text to which none of its seeds leads.
 
-    Those are the ``starts`` of some runs of each long size, and the seeds ``before`` and ``after`` some gaps.
+    Those are the starts of some runs of each long size, and the seeds ``before`` and ``after`` some gaps.
     """
     widths = [size - rules.seed_words + 1 for size in _long_sizes(rules)]
 
     def locate(batch: pa.RecordBatch) -> Columns:
-        matches = list(zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("at", "lengths")), strict=True))
-        starts = [[pieced_starts(at, lengths, width) for width in widths] for at, lengths in matches]
-        before, after = zip(*(bridged_gaps(at, lengths, rules) for at, lengths in matches), strict=True)
-        return {"doc_id": batch["doc_id"], "starts": starts, "before": list(before), "after": list(after)}
+        at, lengths = (batch[name].flatten().to_numpy() for name in ("at", "lengths"))
+        spacing = _spacing(at + lengths, rules)
+        at = at + spacing * batch["at"].value_parent_indices().to_numpy()
+        seen = np.sort(ranges(at, lengths))
+        seen = seen[_equal_runs(seen)[0]]
+        found = *(pieced_starts(seen, at, lengths, width) for width in widths), *bridged_gaps(seen, rules)
+        bounds = (pa.array(own.searchsorted(np.arange(len(batch) + 1) * spacing), pa.int32()) for own in found)
+        lists = map(pa.ListArray.from_arrays, bounds, (own % spacing for own in found))
+        return {"doc_id": batch["doc_id"], **dict(zip(_RUNS, lists, strict=True))}
 
     seen = pairs.groupBy("doc_id").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("at", "lengths")))
-    schema = "doc_id long, starts array<array<long>>, before array<long>, after array<long>"
-    runs = map_batches(seen.filter(F.size("at") > 1), locate, schema)
-    return runs.filter(F.size(F.flatten("starts")) + F.size("before") > 0)
+    schema = "doc_id long, " + ", ".join(f"{name} array<long>" for name in _RUNS)
+    return map_batches(seen.filter(F.size("at") > 1), locate, schema).filter(F.size(F.concat(*_RUNS)) > 0)
 
 
 def _long_seeds(runs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
@@ -262,7 +301,7 @@ def _long_seeds(runs: DataFrame, found: DataFrame, words: DataFrame, rules: Pass
     def seeds_of(row: dict) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The hashes, starts and ends of each kind. Rows of one id share their runs, so some may lie past the text."""
         hashes = np.frombuffer(row["words"], _WORD).astype(np.uint64)
-        for starts, size in zip(row["starts"], _long_sizes(rules), strict=True):
+        for starts, size in zip((row["double"], row["whole"]), _long_sizes(rules), strict=True):
             if len(starts := starts[starts + size <= len(hashes)]):
                 yield window_hashes(hashes, size)[starts], starts, starts + size
         short = window_hashes(hashes, rules.seed_words)
@@ -270,7 +309,7 @@ def _long_seeds(runs: DataFrame, found: DataFrame, words: DataFrame, rules: Pass
         yield short[before] * ODD + short[after], before, after + rules.seed_words
 
     def seed(batch: pa.RecordBatch) -> Columns:
-        parts, lists = [], {name: batch[name].to_numpy(zero_copy_only=False) for name in ("starts", "before", "after")}
+        parts, lists = [], {name: batch[name].to_numpy(zero_copy_only=False) for name in _RUNS}
         for number, row in enumerate(batch.drop_columns(list(lists)).to_pylist()):
             kinds = seeds_of(row | {name: values[number] for name, values in lists.items()})
             seeds, starts, ends = map(np.concatenate, zip(*kinds, strict=True))
@@ -306,22 +345,46 @@ def _word_hashes(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "words": hashes}
 
 
+def _margin(rules: PassageRules) -> int:
+    """Enough words on either side of an anchor to extend it to a whole passage."""
+    return 2 * (rules.min_words + rules.max_gap_edits)
+
+
 def _stretch(side: str, rules: PassageRules) -> dict[str, Column]:
-    """Cut one side's words down to its anchors and enough around them to extend any one to a whole passage."""
-    margin = 2 * (rules.min_words + rules.max_gap_edits)
+    """Cut one side's words down to its anchors and their margin."""
+    margin = _margin(rules)
     first = F.greatest(F.array_min(f"{side}at") - margin, F.lit(0))
     length = F.array_max(F.zip_with(f"{side}at", "lengths", lambda at, seeds: at + seeds)) + margin - first
     words = F.col(f"{side}words").substr(first * _WORD.itemsize + 1, length * _WORD.itemsize)
     return {f"{side}first": first, f"{side}words": words}
 
 
+def _hopeful_matches(pairs: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each match that could lie in a passage: its pair, its start within both stretches, and its length."""
+    rows, lengths = pairs["at"].value_parent_indices().to_numpy(), pairs["lengths"].flatten().to_numpy()
+    sides = ("", "source_")
+    starts = [pairs[f"{side}at"].flatten().to_numpy() - pairs[f"{side}first"].to_numpy()[rows] for side in sides]
+    firsts, counts = _equal_runs(rows, *(own - np.cumsum(lengths) + lengths for own in starts))
+    runs = []
+    for side, own in zip(sides, starts, strict=True):
+        words, bounds = column_values(pairs[f"{side}words"], _WORD)
+        first, last, end = bounds[rows[firsts]], bounds[rows[firsts] + 1], (own + lengths)[firsts + counts - 1]
+        runs.append(Runs(words, first, first + own[firsts], first + end, last))
+    kept = could_grow(*runs, rules).repeat(counts)
+    return rows[kept], np.column_stack(starts)[kept], lengths[kept]
+
+
 def _align(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
     found: list[tuple[dict, Alignment]] = []
-    for pair in batch.to_pylist():
+    sides = (column_values(batch[name], _WORD) for name in ("words", "source_words"))
+    batch = batch.filter(share_enough_words(*sides, rules))
+    rows, starts, lengths = _hopeful_matches(batch, rules)
+    anchors = starts.repeat(lengths, axis=0) + ranges(0, lengths)[:, None]
+    hopeful, firsts = np.unique(rows.repeat(lengths), return_index=True)
+    pairs = batch.drop_columns(["at", "source_at", "lengths"]).take(hopeful).to_pylist()
+    for pair, own in zip(pairs, np.split(anchors, firsts)[1:], strict=True):
         text, source = np.frombuffer(pair["words"], _WORD), np.frombuffer(pair["source_words"], _WORD)
-        starts = np.column_stack((pair["at"], pair["source_at"])) - (pair["first"], pair["source_first"])
-        anchors = starts.repeat(pair["lengths"], axis=0) + ranges(0, np.array(pair["lengths"]))[:, None]
-        found += [(pair, passage) for passage in aligned_passages(text, source, anchors, rules)]
+        found += [(pair, passage) for passage in aligned_passages(text, source, own, rules)]
     return {
         **{name: [pair[name] for pair, _ in found] for name in ("doc_id", "text_hash", "source_doc_id")},
         "start_word": [pair["first"] + passage.start for pair, passage in found],

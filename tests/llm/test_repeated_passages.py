@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from epipanel.llm import queries, repeated_passages
 from epipanel.llm.chaining import Match, PassageRules, aligned_passages, collinear_chains, edit_distance
+from epipanel.llm.packing import FAN_OUT, Dealer
 from epipanel.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
+from epipanel.llm.seed_extension import Runs, could_grow
 from tests.helpers import assert_rows, assert_same
 from tests.llm.texts import edited, prose, stored_texts, words_of
 
@@ -52,6 +54,36 @@ def test_the_edit_distance_equals_the_full_table(one, other, limit):
     assert edit_distance(one, other, limit) == min(row[-1], limit + 1)
 
 
+def test_extending_side_by_side_keeps_every_seed_that_aligns_and_few_others():
+    chance, sides = np.random.default_rng(11), []
+    for distinct, rate in product((3, 6, 5000), np.linspace(0.02, 0.6, 120)):
+        before, after = (chance.integers(0, distinct, chance.integers(90)).tolist() for _ in range(2))
+
+        def changed(words, rate=rate):
+            choices = ([[word], [], [9999], [9999, word]] for word in words)
+            return [word for own in choices for word in own[chance.choice(4, p=[1 - rate, *[rate / 3] * 3])]]
+
+        sides.append([(before, after), (changed(before), changed(after))])
+    runs, texts = [], []
+    for side in zip(*sides):
+        texts.append([np.array([*before, 1, 2, 0, 1, *after], np.uint32) for before, after in side])
+        bounds = np.cumsum([0, *map(len, texts[-1])])
+        starts = bounds[:-1] + [len(before) for before, _ in side]
+        runs.append(Runs(np.concatenate(texts[-1]), bounds[:-1], starts, starts + 1, bounds[1:]))
+
+    anchors = np.column_stack([side.starts - side.firsts for side in runs])[:, None]
+    aligns = np.array([bool(aligned_passages(*pair, RULES)) for pair in zip(*texts, anchors)])
+    kept = could_grow(*runs, RULES)
+    assert aligns.sum() > 100 and kept[aligns].all() and kept[~aligns].mean() < 0.25
+
+
+def test_a_batch_bound_for_the_buckets_of_a_terabyte_still_travels_many_records_to_a_row():
+    hashes = np.random.default_rng(12).integers(0, 2**64, 330_000, np.uint64)
+    dealer = Dealer(np.dtype([("seed", "<u8")]), 10**12 // repeated_passages.TEXT_BYTES_PER_BUCKET)
+    rows = dealer.packed({"seed": hashes}, hashes)["records"]
+    assert len(rows) <= FAN_OUT and sum(map(len, rows)) < 11 * len(hashes)
+
+
 def test_verbatim_passages_are_found_to_the_word_and_shorter_ones_are_left(documents):
     long, short = prose("long", 50), prose("short", 49)
     docs = documents(prose(at, 3 * at) + long + prose(-at - 1, 40) + short for at in range(30))
@@ -146,6 +178,7 @@ def test_recall_against_joining_every_seed_to_all_of_its_holders(documents):
 
 def test_seeds_give_the_same_passages_in_any_bucket_and_through_the_salted_join(documents, monkeypatch):
     monkeypatch.setattr(repeated_passages, "TEXT_BYTES_PER_BUCKET", 2000)
+    monkeypatch.setattr(repeated_passages, "FAN_OUT", 2)
     monkeypatch.setattr(repeated_passages, "MAX_OCCURRENCES_IN_BUCKET", 10)
     monkeypatch.setattr(repeated_passages, "SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(repeated_passages, "SEEDS_PER_SALT", 7)
