@@ -11,7 +11,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.llm.secret_scan import CONTEXT_CHARS, SecretModel, corpus_dictionary, train_secret_model
+from epipanel.llm.secret_scan import CONTEXT_CHARS, DICTIONARY_WORDS, SecretModel, corpus_dictionary, train_secret_model
+from epipanel.runtime import materialize
 
 # Words that names in programs and settings are made of, whatever the language of the corpus.
 PROGRAM_WORDS = (
@@ -21,22 +22,33 @@ PROGRAM_WORDS = (
     " response result secret server service session set settings static string system test text token type update"
     " user util value view write your"
 ).split()
-_PATHS = ("", "web", "page.html", "src/app/main.py", ".env", "deploy/settings.yml", "tests/test_api.py", "docs/a.md")
-_SECRET_NAMES = ("password", "PASSWORD", "db_passwd", "secret", "client_secret", "token", "TOKEN", "api_key", "apiKey")
+_PLAIN_PATHS = ("", "web", "page.html", "src/app/main.py")
+_SETTINGS_PATHS, _TEST_PATHS = (".env", "deploy/settings.yml"), ("tests/test_api.py", "docs/a.md")
+_SECRET_NAMES = (
+    "password PASSWORD db_passwd secret client_secret aws_secret_access_key token TOKEN api_key apiKey private_key"
+).split()
 _HARMLESS_NAMES = ("commit", "revision", "sha256", "md5", "checksum", "digest", "ETag", "request_id", "uuid", "order")
-_ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " = '")
+_ASSIGNMENTS = ("=", " = ", ": ", '="', ' = "', '": "', " = '", " => '", " := ")
 _HEX, _CAPITALS = "0123456789abcdef", string.ascii_uppercase + string.digits
 _ALPHANUMERIC = string.ascii_letters + string.digits
 
 
-def starter_model(docs: DataFrame) -> SecretModel:
-    """A model for a corpus without reviewed findings: its own dictionary, and generated examples."""
-    words = corpus_dictionary(docs)
-    return train_secret_model(generated_findings(docs.sparkSession, words), [*words, *PROGRAM_WORDS])
+def starter_model(docs: DataFrame, dictionary_words: int = DICTIONARY_WORDS) -> SecretModel:
+    """A model for a corpus without reviewed findings, learnt from generated examples.
+
+    Its dictionary has the ``dictionary_words`` commonest words of all ``docs``. They become part of the query plan and
+    only measure how much a candidate looks like language; no candidate is passed over for want of them.
+    """
+    words = corpus_dictionary(docs, dictionary_words)
+    return train_secret_model(materialize(generated_findings(docs.sparkSession, words)), [*words, *PROGRAM_WORDS])
 
 
 def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 6000, seed: int = 0) -> DataFrame:
-    """``size`` rows of ``path``, ``before``, ``candidate``, ``after`` and ``is_secret``, set among ``words``."""
+    """``size`` rows of ``path``, ``before``, ``candidate``, ``after`` and ``is_secret``, set among ``words``.
+
+    Two kinds depend on their path. A random value that nothing announces is a secret only in a file of settings, and a
+    password made of words is one anywhere but in tests and documentation.
+    """
     draw = _Draws(seed)
     prose, code = F.col("prose"), _list(PROGRAM_WORDS)
     secret_name = F.concat(draw.one(_list(_SECRET_NAMES)), draw.one(_list(_ASSIGNMENTS)))
@@ -56,7 +68,16 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         return F.array_join(draw.several(choices, least, most), between)
 
     web_token = F.concat_ws(".", *(prefixed([start], draw.text(_ALPHANUMERIC, 20, 60)) for start in ("eyJ", "eyJ", "")))
-    pem = "-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----"
+    marks = draw.one(_list(("PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK")))
+    headers = draw.one(_list(("", "", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0F1E\n", "Version: 2\n")))
+    key_lines = F.format_string("-----BEGIN %s-----", marks), headers, draw.text(_ALPHANUMERIC + "+/", 32, 900)
+    private_key = F.concat_ws("\n", *key_lines, maybe(F.format_string("-----END %s-----", marks)))
+    private_key = F.replace(private_key, F.lit("\n"), draw.one(_list(("\n", "\\n"))))
+    user = F.format_string("%s://%s:", draw.one(_list(("postgres", "redis", "https"))), maybe(draw.one(code)))
+    option = draw.one(_list(("--password ", "--token ", "--api-key ", '--client-secret "')))
+    announced = draw.one(F.array(secret_name, secret_name, option, user))
+    worded = F.concat(F.initcap(draw.one(prose)), maybe(draw.one(prose)), draw.text(string.digits + "!", 1, 5))
+    worded, unannounced = draw.one(F.array(worded, F.lower(worded))), draw.text(_ALPHANUMERIC, 24, 48)
     uuid = F.concat_ws("-", *(draw.text(_HEX, length, length) for length in (8, 4, 4, 4, 12)))
     service_prefixes = ("ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza")
     secrets = (
@@ -64,14 +85,16 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         (nothing, prefixed(["AKIA", "ASIA"], draw.text(string.ascii_uppercase + "234567", 16, 16))),
         (maybe(secret_name), prefixed(service_prefixes, draw.text(_ALPHANUMERIC, 20, 48))),
         (maybe(F.lit("Bearer ")), web_token),
-        (nothing, F.format_string(pem, draw.text(_ALPHANUMERIC, 64, 400))),
+        (maybe(secret_name), private_key),
+        (F.lit("Authorization: Basic "), F.base64(F.concat_ws(":", draw.one(code), worded).cast("binary"))),
         (secret_name, any_case(draw.text(_HEX, 12, 31))),
         (secret_name, any_case(draw.text(_HEX, 32, 64))),
         (secret_name, draw.text(_ALPHANUMERIC + "+/", 16, 64)),
-        (secret_name, draw.text(_ALPHANUMERIC + "!#%&*@", 8, 20)),
-        (secret_name, F.concat(F.initcap(draw.one(prose)), draw.one(prose), draw.text(string.digits + "!", 2, 5))),
+        (announced, draw.text(_ALPHANUMERIC + "!#%&*@", 8, 20)),
+        (announced, worded, *_PLAIN_PATHS, *_SETTINGS_PATHS),
         (secret_name, uuid),
-        (F.format_string("postgres://%s:", draw.one(code)), draw.text(_ALPHANUMERIC, 8, 24)),
+        (announced, draw.one(F.array(draw.text(_ALPHANUMERIC, 8, 24), draw.text(_ALPHANUMERIC, 8, 200)))),
+        (nothing, unannounced, *_SETTINGS_PATHS),
     )
     stand_ins = ("your_%s_here", "${%S}", "<%S>", "{{%s}}", "example-%s", "changeme", "xxxxxxxxxxxxxxxx", "********")
     false_alarms = (
@@ -85,20 +108,23 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         (maybe(secret_name), any_case(joined(code, 3, 5, "_"))),
         (maybe(secret_name), F.replace(F.initcap(joined(code, 3, 5, " ")), F.lit(" "))),
         (secret_name, F.concat(joined(code, 2, 3, "."), draw.one(_list(("", "()", "("))))),
-        (secret_name, F.printf(draw.one(_list(stand_ins)), draw.one(code))),
+        (announced, F.printf(draw.one(_list(stand_ins)), draw.one(code))),
+        (announced, worded, *_TEST_PATHS),
+        (announced, draw.one(_list(("password", "secret", "string", "required", "option", "argument", "followed")))),
+        (nothing, unannounced, *_PLAIN_PATHS, *_TEST_PATHS),
         (maybe(F.lit("https://host.")), F.concat_ws("/", joined(code, 2, 5, "/"), draw.text(_ALPHANUMERIC, 0, 12))),
     )
 
-    kinds = [
-        F.struct(lead.alias("lead"), value.alias("candidate"), F.lit(is_secret).alias("is_secret"))
-        for is_secret, listed in ((True, secrets), (False, false_alarms))
-        for lead, value in listed
-    ]
+    def kind_of(is_secret: bool, lead: Column, value: Column, *paths: str) -> Column:
+        path = draw.one(_list(paths or (*_PLAIN_PATHS, *_SETTINGS_PATHS, *_TEST_PATHS))).alias("path")
+        return F.struct(path, lead.alias("lead"), value.alias("candidate"), F.lit(is_secret).alias("is_secret"))
+
+    kinds = [kind_of(True, *kind) for kind in secrets] + [kind_of(False, *kind) for kind in false_alarms]
     example = F.coalesce(*(F.when(F.col("id") % len(kinds) == number, kind) for number, kind in enumerate(kinds)))
     rows = spark.range(size, numPartitions=1).withColumn("prose", _list(words or PROGRAM_WORDS))
     closing = F.when(F.col("lead").contains("://"), "@db/").otherwise(F.regexp_extract("lead", "[\"']$", 0))
     return rows.select("*", F.inline(F.array(example))).select(
-        draw.one(_list(_PATHS)).alias("path"),
+        "path",
         F.right(F.concat_ws(" ", joined(prose, 0, 8, " "), "lead"), F.lit(CONTEXT_CHARS)).alias("before"),
         "candidate",
         F.left(F.concat_ws(" ", closing, joined(prose, 0, 8, " ")), F.lit(CONTEXT_CHARS)).alias("after"),

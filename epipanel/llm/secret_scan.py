@@ -8,7 +8,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from epipanel.llm.corpus import bounded_sample, let, text_of, with_new_text
 from epipanel.runtime import materialize
 
 CONTEXT_CHARS = 48
+DICTIONARY_WORDS = 3000
 # Words that announce a credential, that announce a harmless identifier, and that mark a made-up value.
-_SECRET_WORDS = "passw(?:or)?d|pwd|passphrase|secret|token|key|credentials?|auth|bearer"
+_SECRET_WORDS = "passw(?:or)?d|pwd|passphrase|secret|token|key|credentials?|auth|authorization|bearer"
 _HARMLESS_WORDS = "commit|revision|sha-?[0-9]*(?:sum)?|md5|checksum|digest|hash|etag|integrity|[gu]?u?id|order|serial"
 _STAND_IN_WORDS = "example|sample|dummy|placeholder|your|changeme|redacted|xxxx"
 # How the access keys of widely used services begin.
@@ -26,18 +27,32 @@ _KEY_PREFIXES = r"A[KS]IA[A-Z0-9]{16}|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|
 # Parts of a path that suggest made-up values, and real ones.
 _TEST_PATHS, _SETTINGS_PATHS = "test|example|sample|fixture|mock|docs?/", r"\.env|conf|setting|secret|credential|deploy"
 
-# A candidate is a private key in PEM form, any long run of the characters of keys, the value that is assigned to a
-# name like "password", or the password in a URL.
-_CANDIDATE_FORMS = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}+-----END [A-Z ]{0,20}PRIVATE KEY-----",
-        rf"""(?<=[=:]|[=:][ "']|[=:] ["'])(?<=(?i:{_SECRET_WORDS})["']? ?[=:] ?["']?)[!#-&(-+\--:<-~]{{6,}}+""",
-        r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s@/]{6,128}+(?=@)",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}+(?:={1,2}(?![!-~])|(?!=)|={1,2}(?=[\"',;]))",
-    )
+# A private key runs from mark to mark, whatever headers, quotes or escaped line breaks lie between. If its end was cut
+# off, it runs over its headers and as far as there are lines of Base64.
+_BEGIN, _END = (f"-----{word} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----" for word in ("BEGIN", "END"))
+_BASE64, _LINE_BREAK = "[A-Za-z0-9+/=]", r"""(?:[\s"',]|\\++[rn]?|\+\s)"""
+_WHOLE_KEY = rf"(?s:(?!{_BASE64}{{16}}|-----).)*+{_BASE64}(?:[^-]++|-(?!----))*+{_END}"
+_CUT_KEY = (
+    rf"(?:{_LINE_BREAK}*+[\w-]++: [^\n\\]*+)*+(?:{_LINE_BREAK}*+{_BASE64}{{16,}}+)++"
+    rf"""(?:{_LINE_BREAK}++{_BASE64}++(?![^\r\n\\"']))?"""
+)
+# What leads up to a value: the user name in a URL, an option of a command, or an assignment with any HTTP scheme.
+_USER, _OPTION = r"://[^\s:@/]*+:", rf"""--\w[\w-]*+(?<=(?i:{_SECRET_WORDS}))[ \t]++["']?+"""
+_ASSIGNED = r"""(?:\\?["'])?+[ \t]*+(?:=>|:=|[=:])[ \t]*+(?:\\?["'])?+(?:(?i:basic|bearer|token)[ \t]++)?+"""
+_LEAD = f"^(?:{_USER}|{_OPTION}|{_ASSIGNED})"
+_VALUE = r"""(?:(?<=")[^\s"\\]{4,}+(?=\\?")|(?<=')[^\s'\\]{4,}+(?=\\?')|[^\s"',;]{6,}+)"""
+_LONG_RUN = (
+    r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+)*+"
+    rf"""(?:(?!=)|(?<!(?i:{_SECRET_WORDS}))={{1,2}}(?![^\s"',;]))"""
+)
+# A candidate is a private key, the password in a URL, the value of a name like "password", or any long run of the
+# characters of keys. A match is a candidate with its lead, and neither has a greatest length. Few characters can start
+# one, and saying so first spares the others all further tests.
+_MATCH = (
+    rf"""(?![A-Za-z0-9])(?:{_BEGIN}(?:{_WHOLE_KEY}|{_CUT_KEY})|{_USER}[^\s/"'<>]+(?=@)"""
+    rf"|(?<![\w-]){_OPTION}(?!-){_VALUE}|(?<=[A-Za-z])(?={_ASSIGNED})(?<=(?i:{_SECRET_WORDS})){_ASSIGNED}"
+    rf"(?!-----BEGIN){_VALUE})|{_LONG_RUN}"
 )
-# No candidate starts within a word. Saying so first spares most characters all the other tests.
-_CANDIDATE = f"(?<![A-Za-z0-9])(?:{_CANDIDATE_FORMS})"
 
 
 @dataclass(frozen=True)
@@ -48,8 +63,19 @@ class SecretModel:
     trees: tuple[str, ...]
     min_probability: float = 0.5
 
+    @classmethod
+    def of_forest(cls, forest: RandomForestClassificationModel, dictionary: Sequence[str]) -> "SecretModel":
+        descriptions = (tree.toDebugString.splitlines()[1:] for tree in forest.trees)
+        return cls(tuple(dictionary), tuple(_as_sql(iter(lines)) for lines in descriptions))
+
+    def probability(self, features: Column) -> Column:
+        """The share of the trees that take a finding with these ``features`` for a secret."""
+        # The trees have thousands of nodes and are parsed as one string, in which the argument needs a known name.
+        votes = F.expr(f"features -> ({' + '.join(self.trees)}) / {len(self.trees)}")
+        return F.call_function("transform", F.array(features), votes)[0]
+
 
-def corpus_dictionary(docs: DataFrame, size: int = 3000) -> list[str]:
+def corpus_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     """The ``size`` words of three to eight ASCII letters in lower case that most rows of ``docs`` have."""
     words = F.array_distinct(F.regexp_extract_all(text_of(), F.lit(r"(?<![^ \n])[a-z]{3,8}+(?![^ \n.,])"), 0))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
@@ -69,12 +95,12 @@ def train_secret_model(
     labelled = findings.select(*parts, F.col("is_secret").cast("int").alias("label")).dropna()
     # The sample is one ordered partition, so the seed fixes the forest on any cluster.
     sample = bounded_sample(labelled, max_findings, seed)
-    features = _features(*map(F.col, ("path", "before", "candidate", "after")), words)
+    features = finding_features(*map(F.col, ("path", "before", "candidate", "after")), words)
     examples = materialize(sample.select(array_to_vector(features).alias("features"), "label"))
     if tuple(examples.select(F.min("label"), F.max("label")).first()) != (0, 1):
         raise ValueError("the findings must include both secrets and false alarms")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=10, minInstancesPerNode=2, seed=seed).fit(examples)
-    return SecretModel(words, tuple(_as_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=14, minInstancesPerNode=2, seed=seed).fit(examples)
+    return SecretModel.of_forest(forest, words)
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source", all_candidates: bool = False) -> DataFrame:
@@ -83,7 +109,8 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source", all_
     It has the characters from ``start`` up to ``end``, counted from 0, of the row with that ``doc_id`` and
     ``text_hash``. ``candidate`` is its text, so the result is itself sensitive; ``before`` and ``after`` are its
     surroundings. The column ``path`` says where a document came from, and null counts as empty there and in the text.
-    Null ids stay null, and rows with the same id, path and text are reported once.
+    Null ids stay null, and rows with the same id, path and text are reported once. Texts are scanned whole, however
+    long; other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long"), text_of(path).alias("path"), text_of().alias("text"))
     row_key = ["doc_id", "path", "text_hash"]
@@ -101,12 +128,15 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source", all_
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", mark: str = "<SECRET>") -> DataFrame:
-    """Every row with each secret replaced by ``mark`` and with ``n_chars`` counted anew. A null text stays null."""
+    """Every row, repeated or not, with each secret replaced by ``mark`` and with ``n_chars`` counted anew.
+
+    A null text stays null, and all other columns stay as they are.
+    """
 
     def redacted(scan: Column) -> Column:
         def with_candidate(gap: Column, found: Column) -> Column:
             replaced = F.when(found["probability"] >= model.min_probability, mark).otherwise(found["candidate"])
-            return F.concat_ws("", gap, replaced)
+            return F.concat_ws("", gap, found["lead"], replaced)
 
         return F.array_join(F.zip_with(scan["gaps"], scan["candidates"], with_candidate), "")
 
@@ -116,32 +146,39 @@ def redact_secrets(docs: DataFrame, model: SecretModel, path: str = "source", ma
 
 
 def _scan(path: Column, text: Column, model: SecretModel) -> Column:
-    """The ``candidates`` of a text with their probabilities, and the ``gaps`` before, between and after them."""
-    # The trees have thousands of nodes and are parsed as one string, in which the lambda's argument needs a known name.
-    votes = F.expr(f"features -> ({' + '.join(model.trees)}) / {len(model.trees)}")
+    """The ``candidates`` of a text with their leads and probabilities, and the ``gaps`` around them."""
 
     def judged(found: Column) -> Column:
-        features = _features(path, found["before"], found["candidate"], found["after"], model.dictionary)
-        return found.withField("probability", F.call_function("transform", F.array(features), votes)[0])
-
-    def with_candidates(gaps: Column) -> Column:
-        def in_context(candidate: Column, number: Column) -> Column:
+        features = finding_features(path, found["before"], found["candidate"], found["after"], model.dictionary)
+        return found.withField("probability", model.probability(features))
+
+    def with_candidates(gaps: Column, matches: Column) -> Column:
+        def in_context(match: Column, number: Column) -> Column:
+            lead = F.regexp_extract(match, _LEAD, 0)
+            # A long name is a candidate itself, so the context reaches back into the match before.
+            before = F.concat_ws("", F.get(matches, number - 1), gaps[number], F.regexp_replace(lead, r"\s+", " "))
             return F.struct(
                 number.alias("number"),
-                F.length(gaps[number]).alias("gap"),
-                F.right(gaps[number], F.lit(CONTEXT_CHARS)).alias("before"),
-                candidate.alias("candidate"),
+                lead.alias("lead"),
+                (F.length(gaps[number]) + F.length(lead)).alias("gap"),
+                F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+                F.substr(match, F.length(lead) + 1).alias("candidate"),
                 F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             )
 
-        candidates = F.regexp_extract_all(F.when(F.size(gaps) > 1, text).otherwise(""), F.lit(_CANDIDATE), 0)
-        verdicts = F.transform(F.transform(candidates, in_context), judged)
-        return F.struct(gaps.alias("gaps"), verdicts.alias("candidates"))
+        return F.struct(gaps.alias("gaps"), F.transform(F.transform(matches, in_context), judged).alias("candidates"))
+
+    def with_gaps(gaps: Column) -> Column:
+        matches = F.regexp_extract_all(F.when(F.size(gaps) > 1, text).otherwise(""), F.lit(_MATCH), 0)
+        return let(matches, lambda matches: with_candidates(gaps, matches))
 
-    return let(F.split(text, _CANDIDATE), with_candidates)
+    return let(F.split(text, _MATCH), with_gaps)
 
 
-def _features(path: Column, before: Column, candidate: Column, after: Column, dictionary: Sequence[str]) -> Column:
+def finding_features(
+    path: Column, before: Column, candidate: Column, after: Column, dictionary: Sequence[str]
+) -> Column:
+    """What the forest knows of a finding, as an array of numbers."""
     length = F.greatest(F.length(candidate), F.lit(1))
 
     def share(pattern: str) -> Column:
@@ -156,7 +193,7 @@ def _features(path: Column, before: Column, candidate: Column, after: Column, di
         share("[g-zG-Z]"),
         share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
         share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
-        share(r"(.)(?=\1)"),
+        share(r"(?s)(.)(?=\1)"),
         _covered_by_words(candidate, dictionary) / length,
         candidate.rlike(f"^(?:{_KEY_PREFIXES})"),
         candidate.rlike(f"(?i){_STAND_IN_WORDS}|^[$<{{%]"),
@@ -165,9 +202,10 @@ def _features(path: Column, before: Column, candidate: Column, after: Column, di
         path.rlike(f"(?i){_SETTINGS_PATHS}"),
         before.rlike(r"[/.]\z") | after.rlike(r"^\.\w") | candidate.startswith("/"),
         # The neighbouring words.
-        before.rlike(rf"(?i)(?:{_SECRET_WORDS})\W{{1,6}}(?:is )?\z|://[\w.-]+:\z"),
+        before.rlike(rf"(?i)(?:{_SECRET_WORDS})\W{{1,6}}(?:is |basic )?\z"),
+        before.endswith(":") & after.startswith("@"),
         before.rlike(rf"(?i)(?<![a-z])(?:{_HARMLESS_WORDS})\W{{1,6}}\z"),
-        before.rlike(r"""[=:] ?["']?\z"""),
+        before.rlike(r"""[=:>]\s*["']?\z"""),
         F.concat_ws(" ", before, after).rlike(f"(?i)(?:{_STAND_IN_WORDS})(?!\\.)"),
     )
     return F.array(*(feature.cast("double") for feature in features))
