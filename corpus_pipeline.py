@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns of ``documents``; any other column is dropped. An empty table passes through all of them.
+last return the columns of ``documents``; any other column is dropped. An empty table passes through all of them, and
+every text is read to its end, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats. Short, repetitive and depleted documents go, null and empty ones too."""
+    """Remove the lines that a source repeats. Short, repetitive and depleted documents go, null and empty ones too.
+
+    Repeated rows count as one document, and stay or go together.
+    """
     return apply_quality_rules(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -30,17 +34,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row whose text holds an item of the table ``benchmark``. A null or empty text holds none."""
+    """Drop each row, repeated or not, whose text holds an item of five words or more of the table ``benchmark``.
+
+    A null or empty text holds none.
+    """
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mark. Every row stays, and a null text stays null."""
+    """Replace credentials by a mark. Every row stays, repeated or not, and a null text stays null."""
     return redact_secrets(docs.select(*DOCUMENT_COLUMNS), starter_model(docs))
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, none for a null or empty text, and a digest of the bytes that they decode to."""
+    """Each row's ``token_ids``, none for a null or empty text, and a digest of the bytes that they decode to.
+
+    Repeated rows are each encoded.
+    """
     encoded = encode_documents(docs, ByteVocabulary.from_file(BYTE_VOCABULARY), round_trip=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

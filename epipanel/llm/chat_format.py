@@ -65,7 +65,7 @@ def format_conversations(
     part ``t div turns_per_part``, and each part is a well-formed text that is put together by a task of its own.
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows all count. A null role or text is
-    empty. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
+    empty. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
     part = F.lit(0) if turns_per_part is None else F.expr(f"turn div {int(turns_per_part)}")
     rows = turns.select("conv_id", part.alias("part"), "turn", text_of("role").alias("role"), text_of().alias("text"))

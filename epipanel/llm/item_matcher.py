@@ -66,7 +66,7 @@ def _word_weights(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ItemMatcher:
-    """A block of ``items``: each one's ``item_id``, its ``text``, and the shingles that are ``shared`` by ``n_items``."""
+    """A block of ``items``: each one's ``item_id``, its ``text``, and its shingles ``shared`` by ``n_items``."""
 
     items: pa.Table | pa.RecordBatch
     rules: MatchRules

@@ -97,7 +97,8 @@ def score_documents(
     ``score`` is the model's log10 probability of the text. Where a history is known, the estimate from it gets
     ``history_weight`` and that from the next shorter one the rest. As a yardstick free of quantisation, ``base_score``
     is the same by exact add-one word frequencies, and ``n_known`` of the ``n_tokens`` tokens occur among the
-    ``train_tokens``. ``perplexity`` is per token. A null or empty text is just the end mark.
+    ``train_tokens``. ``perplexity`` is per token. A null or empty text is just the end mark, and a long one is scored
+    whole. Other columns are ignored, and an empty table gives no rows.
 
     A filter of up to ``broadcast_bytes`` is broadcast and the texts stay where they are. For a larger one the probes
     are sent to its shards instead, with the same results.

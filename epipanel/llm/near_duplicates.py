@@ -44,7 +44,8 @@ def near_duplicate_groups(
     ``kept`` marks that document. Words are separated by ASCII white space, with A to Z in lower case, and shingles are
     compared by 64-bit hashes. A text with fewer words than a shingle is one shingle; a text without words, or null, is
     linked with nothing. Of ``n_rows`` rows with the same id, the one with the smallest ``text_hash`` stands for all.
-    Rows without an id are left out.
+    Rows without an id are left out. Texts of any length are compared whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     corpus = hashed_texts(docs).filter(F.col("doc_id").isNotNull())
     with working_tables(docs.sparkSession, "near-duplicates") as store:

@@ -120,7 +120,8 @@ def write_token_files(
     """Encode every row, append ``end_id``, and write the ids in ascending ``doc_id`` order to the new folder ``path``.
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id all count, ordered by text.
-    Texts are shuffled once, by ranges of ids, and then encoded and compressed in the task that writes them.
+    Texts are shuffled once, by ranges of ids, and then encoded and compressed in the task that writes them. Each is
+    encoded whole, however long. Other columns are ignored, and an empty table gives a folder that reads as no rows.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer)
