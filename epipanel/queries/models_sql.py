@@ -133,3 +133,18 @@ SELECT state, period AS month, (row_number() OVER nearest)::INT AS position, nei
 FROM ({ALL_DISTANCES}) WHERE frequency = 'Monthly'
 WINDOW nearest AS (PARTITION BY state, period ORDER BY round(squared, 9), neighbour_state, neighbour_period)
 QUALIFY row_number() OVER nearest <= 5"""
+
+# What a saved forest of one layer predicts for a table of positions: each walks down every tree.
+FOREST_WALK = """
+WITH RECURSIVE nodes AS (
+    SELECT node AS tree, generate_subscripts(mean, 1) - 1 AS place, unnest(feature) AS feature,
+           unnest(threshold) AS threshold, unnest("left") AS lower_child, unnest(mean) AS mean
+    FROM subtrees),
+walk AS (
+    SELECT id, position, nodes.* FROM positions JOIN nodes ON place = 0
+    UNION ALL
+    SELECT id, position, nodes.*
+    FROM walk JOIN nodes
+      ON nodes.tree = walk.tree AND nodes.place = walk.lower_child + (position[walk.feature + 1] > walk.threshold)::INT
+    WHERE walk.feature >= 0)
+SELECT id, avg(mean) AS predicted FROM walk WHERE feature < 0 GROUP BY id"""

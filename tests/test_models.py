@@ -3,6 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -14,6 +15,7 @@ from epipanel.models.robust import fit_huber
 from epipanel.models.training import training_sets
 from epipanel.operators import neighbours
 from epipanel.operators.tree_growth import Limits, grow
+from epipanel.queries.models_sql import FOREST_WALK
 from tests.helpers import assert_rows, assert_same, executed_plan
 
 
@@ -188,6 +190,17 @@ def test_a_forest_grows_down_to_small_leaves_and_predicts_the_mean_of_its_trees(
     assert 2**2 < shallow.predict(rows.rows).select("predicted").distinct().count() <= 2**3
 
 
+def test_predictions_equal_walking_the_saved_trees_in_sql(training, tmp_path):
+    a, b, c = np.random.default_rng(20).integers(0, 30, (3, 700))
+    rows, new = (training((a * b + c)[part], a=a[part], b=b[part], c=c[part]) for part in np.s_[:500, 500:])
+    model = forest.fit_forest(rows, trees=7)
+    model.save(f"{tmp_path}/forest")
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW subtrees AS FROM '{tmp_path}/forest/*.parquet'")
+        connection.register("positions", new.rows.selectExpr("id", "array(a, b, c) AS position").toArrow())
+        assert_same(model.predict(new.rows).select("id", "predicted"), connection.sql(FOREST_WALK).to_arrow_table())
+
+
 def test_a_node_is_split_even_if_no_single_cut_gains_anything():
     x = np.array([[0.0, 0], [0, 1], [1, 0], [1, 1]]).repeat(10, axis=0)
     y = x.sum(axis=1) % 2
