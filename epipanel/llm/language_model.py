@@ -6,8 +6,10 @@ is pruned. Probabilities are smoothed by interpolation (Jelinek and Mercer, 1980
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.bloom_filter import LEVEL_COUNTS, LogFrequencyFilter, build_shard, shard_of
-from epipanel.llm.corpus import texts
+from epipanel.llm.corpus import brief_shuffles, texts
+from epipanel.llm.packing import FAN_OUT, PACKED, Dealer
 from epipanel.llm.words import bounds_of, owners, ranges, spaced_words, window_hashes
 from epipanel.llm.workers import (
     BATCH_BYTES,
     Columns,
     binary_column,
     column_values,
-    map_batch_stream,
     map_batches,
     map_group_pairs,
     map_groups,
@@ -37,14 +39,25 @@ BROADCAST_BYTES = 256 << 20
 # The exact count of a word is broadcast if at least one token in so many is that word, and no more words can be that
 # frequent. Rarer ones, which cannot be hot keys, get theirs by a join.
 BROADCAST_WORDS = 1 << 23
-_COUNTED = "shard int, is_word boolean, keys binary, counts binary"
-_SHARDS = "shard long, bits binary, words array<long>, counts array<long>"
+# Where the filter is too large to broadcast, the levels of at most so many of the most frequent n-grams still are.
+BROADCAST_NGRAMS = 1 << 24
+# Text whose n-grams are counted or looked up together, so that each distinct one travels once.
+BLOCK_BYTES = 4 * BATCH_BYTES
+
+_COUNT = np.dtype([("key", "<u8"), ("count", "<u4"), ("is_word", "?")])
+# A key is known to its block by its place among the block's sorted keys, so it need not travel back.
+_QUESTION = np.dtype([("block", "<i8"), ("place", "<u4"), ("key", "<u8")])
+_ANSWER = np.dtype([("block", "<i8"), ("place", "<u4"), ("level", "u1")])
+_SHARDS = "shard long, bits binary, words array<long>, counts array<long>, frequent binary, levels binary"
 _SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double, rare_words array<long>"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``shards`` has a row per ``shard``: its ``bits``, and its distinct ``words`` with their exact ``counts``."""
+    """``shards`` has a row per ``shard``: its ``bits``, and its distinct ``words`` with their exact ``counts``.
+
+    It also lists its ``frequent`` n-grams, with the ``levels`` that its bits give for them.
+    """
 
     shards: DataFrame
     n_shards: int
@@ -57,33 +70,34 @@ class NgramModel:
 def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -> NgramModel:
     """Count all n-grams up to ``order`` in every row of ``docs``, repeated rows included, and build the filter.
 
-    Each task adds up its own counts before the one shuffle, so a frequent n-gram weighs no more than a rare one there.
+    Each task adds up its own counts before they are shuffled, so a frequent n-gram weighs no more than a rare one.
     Ten bits per entry make about one probe in sixty a false positive. Without rows, the model knows no token.
     """
     corpus = texts(docs).select("text")
-    n_shards = math.ceil(order * _text_bytes(corpus) / SHARD_TEXT_BYTES)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            grams = _Ngrams.of(batch["text"], order)
-            for history, keys in enumerate(grams.keys):
-                keys, counts = np.unique(keys[grams.positions >= max(history, 1)], return_counts=True)
-                shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
-                yield {
-                    "shard": shards,
-                    "is_word": np.full(len(shards), history == 0),
-                    "keys": binary_column(keys, bounds_of(sizes)),
-                    "counts": binary_column(counts.astype(np.uint32), bounds_of(sizes)),
-                }
+    text_bytes = _text_bytes(corpus)
+    n_shards = math.ceil(order * text_bytes / SHARD_TEXT_BYTES)
+    # A token takes two bytes at least, which bounds the number of n-grams that reach this count.
+    dealer, frequent_from = Dealer(_COUNT, n_shards, FAN_OUT), max(order * text_bytes / 2 / BROADCAST_NGRAMS, 2)
 
     def build(parts: pa.Table) -> Columns:
-        bits = build_shard(*_totals(parts), bits_per_entry).tobytes()
-        words, counts = _totals(parts.filter(parts["is_word"]))
-        return {"shard": parts["shard"][:1], "bits": [bits], "words": [words.view(np.int64)], "counts": [counts]}
+        entries, entry_counts, of_word = dealer.unpacked(parts)
+        keys, which = np.unique(entries, return_inverse=True)
+        counts, is_word = np.bincount(which, entry_counts).astype(np.int64), np.bincount(which, of_word) > 0
+        bits, frequent = build_shard(keys, counts, bits_per_entry), keys[counts >= frequent_from]
+        return {
+            "shard": parts["shard"][:1],
+            "bits": [bits.tobytes()],
+            "words": [keys[is_word].view(np.int64)],
+            "counts": [counts[is_word]],
+            "frequent": [frequent.tobytes()],
+            "levels": [LogFrequencyFilter.of_shard(bits).levels(frequent).tobytes()],
+        }
 
-    counted = map_batch_stream(corpus, count, _COUNTED, 4 * BATCH_BYTES)
-    dealt = counted.repartitionById(math.ceil(n_shards / SHARDS_PER_TASK), "shard")
-    shards = materialize(map_groups(dealt, ["shard"], build, _SHARDS))
+    counted = map_batches(corpus, lambda block: _packed_counts(block["text"], order, dealer), PACKED, BLOCK_BYTES)
+    delivered = dealer.delivered(counted).select(F.col("bucket").cast("int").alias("shard"), "records")
+    dealt = delivered.repartitionById(math.ceil(n_shards / SHARDS_PER_TASK), "shard")
+    with brief_shuffles(docs.sparkSession):
+        shards = materialize(map_groups(dealt, ["shard"], build, _SHARDS))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, more: total + more)
     size, total, distinct = shards.select(F.sum(F.length("bits")), F.sum(tokens), F.sum(F.size("words"))).first()
     return NgramModel(shards, n_shards, size or 0, order, total or 0, distinct or 0)
@@ -100,20 +114,21 @@ def score_documents(
     ``train_tokens``. ``perplexity`` is per token. A null or empty text is just the end mark, and a long one is scored
     whole. Other columns are ignored, and an empty table gives no rows.
 
-    A filter of up to ``broadcast_bytes`` is broadcast and the texts stay where they are. For a larger one the probes
-    are sent to its shards instead, with the same results.
+    A filter of up to ``broadcast_bytes`` is broadcast and the texts stay where they are. Of a larger one only the levels
+    of the frequent n-grams are, and the other probes are sent to its shards, with the same results.
     """
     context, corpus = docs.sparkSession.sparkContext, texts(docs)
     vocabulary = model.shards.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
     total = model.train_tokens + model.distinct_tokens + 1
     scorer = context.broadcast(_Scorer(model.order, history_weight, total, *_frequent_words(vocabulary, total)))
-    if model.filter_bytes <= broadcast_bytes:
-        bloom = context.broadcast(_whole_filter(model))
-        scored = map_batches(corpus, lambda batch: scorer.value.score(batch, bloom.value.levels), _SCORED)
-    else:
-        scored = _score_at_shards(corpus, model, lambda block, levels: scorer.value.score(block, levels))
+    with brief_shuffles(docs.sparkSession):
+        if model.filter_bytes <= broadcast_bytes:
+            bloom = context.broadcast(_whole_filter(model))
+            scored = map_batches(corpus, lambda batch: scorer.value.score(batch, bloom.value.levels), _SCORED)
+        else:
+            scored = _score_at_shards(corpus, model, lambda block, levels: scorer.value.score(block, levels))
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     # A sum of decimals is the same in any order, which a sum of doubles is not.
     log_count = F.log10(F.col("count") + 1).cast("decimal(16, 14)")
     rare = (
@@ -155,6 +170,10 @@ class _Ngrams:
         keys = [window_hashes(padded[order - size :], size) for size in range(1, order + 1)]
         return cls(keys, ranges(0, counts + 2), bounds)
 
+    def distinct_keys(self) -> np.ndarray:
+        """The keys of all sizes, sorted."""
+        return np.unique_counts(np.concatenate(self.keys)).values
+
 
 @dataclass(frozen=True)
 class _Scorer:
@@ -164,7 +183,7 @@ class _Scorer:
     frequent_words: np.ndarray
     frequent_counts: np.ndarray
 
-    def score(self, rows: pa.RecordBatch | pa.Table, probe: Callable[[np.ndarray], np.ndarray]) -> Columns:
+    def score(self, rows: pa.RecordBatch, probe: Callable[[np.ndarray], np.ndarray]) -> Columns:
         grams = _Ngrams.of(rows["text"], self.order)
         words, word_of_token = np.unique(grams.keys[0], return_inverse=True)
         levels = probe(words)[word_of_token]
@@ -191,40 +210,80 @@ class _Scorer:
         }
 
 
-def _score_at_shards(corpus: DataFrame, model: NgramModel, score: Callable[[pa.Table, Callable], Columns]) -> DataFrame:
-    """Deal the texts into blocks, send each block's distinct keys to their shards, and score it with the answers."""
+def _packed_counts(block: pa.Array, order: int, dealer: Dealer) -> Columns:
+    """The count of each n-gram of some texts, on its way to its shard."""
+    grams = _Ngrams.of(block, order)
+    found = [np.unique_counts(keys[grams.positions >= max(history, 1)]) for history, keys in enumerate(grams.keys)]
+    keys, counts = map(np.concatenate, zip(*found, strict=True))
+    records = {"key": keys, "count": counts, "is_word": np.arange(len(keys)) < len(found[0].values)}
+    return dealer.packed(records, shard_of(keys, dealer.buckets).view(np.uint64))
+
+
+def _score_at_shards(
+    corpus: DataFrame, model: NgramModel, score: Callable[[pa.RecordBatch, Callable], Columns]
+) -> DataFrame:
+    """Send the distinct rare keys of each block of texts to their shards, and score the block with the answers.
+
+    Blocks are cut where the texts lie, so copies of one row fill many. They cross one shuffle, compressed.
+    """
     order, n_shards = model.order, model.n_shards
-    n_blocks = math.ceil(_text_bytes(corpus) / BATCH_BYTES)
+    frequent = corpus.sparkSession.sparkContext.broadcast(_frequent_levels(model))
+    packed = map_batches(corpus, lambda block: {"rows": [_compressed(block)]}, "rows binary", BLOCK_BYTES)
+    blocks = materialize(packed.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    n_blocks = max(blocks.count(), 1)
     # Against a corpus many times the training texts, each shard is copied so that no task gets too many probes.
-    copies = math.ceil(order * n_blocks * BATCH_BYTES / (n_shards * SHARD_TEXT_BYTES * 4))
-    blocks = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    copies = math.ceil(order * n_blocks * BLOCK_BYTES / (n_shards * SHARD_TEXT_BYTES * 2))
+    questions, answers = Dealer(_QUESTION, n_shards * copies, FAN_OUT), Dealer(_ANSWER, n_blocks, FAN_OUT)
 
-    def ask(block: pa.Table) -> Columns:
-        keys = np.unique_counts(np.concatenate(_Ngrams.of(block["text"], order).keys)).values
-        shards, sizes = np.unique(shard_of(keys, n_shards), return_counts=True)
-        number = block["block"][0].as_py()
-        return {
-            "copy": shards * copies + number % copies,
-            "block": np.full(len(shards), number),
-            "keys": binary_column(keys, bounds_of(sizes)),
-        }
+    def ask(row: pa.RecordBatch) -> Columns:
+        block, keys = row["block"][0].as_py(), _Ngrams.of(_expanded(row["rows"][0])["text"], order).distinct_keys()
+        places = np.flatnonzero(_look_up(*frequent.value, keys) == 0)
+        asked = {"block": np.full(len(places), block), "place": places, "key": keys[places]}
+        return questions.packed(asked, (shard_of(asked["key"], n_shards) * copies + block % copies).view(np.uint64))
 
     def answer(asked: pa.Table, shard: pa.Table) -> Columns:
-        keys, bounds = column_values(asked["keys"], np.uint64)
-        bits = column_values(shard["bits"], np.uint64)[0] if len(shard) else np.zeros(1, np.uint64)
-        levels = LogFrequencyFilter.of_shard(bits).levels(keys)
-        return {"block": asked["block"], "keys": asked["keys"], "levels": binary_column(levels, bounds)}
+        if not len(asked) or not len(shard):
+            return {"bucket": [], "records": []}
+        block, place, keys = questions.unpacked(asked)
+        levels = LogFrequencyFilter.of_shard(column_values(shard["bits"], np.uint64)[0]).levels(keys)
+        return answers.packed({"block": block, "place": place, "level": levels}, (block % n_blocks).view(np.uint64))
+
+    def score_blocks(waiting: pa.Table, answered: pa.Table) -> Iterator[Columns]:
+        askers, places, found = answers.unpacked(answered) if len(answered) else np.empty((3, 0), np.int64)
+        for block, rows in zip(waiting["block"].to_pylist(), map(_expanded, waiting["rows"]), strict=True):
+            keys = _Ngrams.of(rows["text"], order).distinct_keys()
+            levels = _look_up(*frequent.value, keys)
+            levels[places[askers == block]] = found[askers == block]
+            yield score(rows, partial(_look_up, keys, levels))
+
+    def score_bucket(waiting: pa.Table, answered: pa.Table) -> Columns:
+        parts = [pa.table(part) for part in score_blocks(waiting, answered)]
+        return pa.concat_tables(parts) if parts else defaultdict(list)
+
+    asked = questions.delivered(map_batches(blocks, ask, PACKED, batch_bytes=1))
+    numbers = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
+    shards = model.shards.select(F.explode(numbers).alias("bucket"), "bits")
+    answered = answers.delivered(materialize(map_group_pairs(asked, shards, "bucket", answer, PACKED)))
+    waiting = blocks.withColumn("bucket", F.pmod("block", F.lit(n_blocks)))
+    return map_group_pairs(waiting, answered, "bucket", score_bucket, _SCORED)
 
-    def score_block(block: pa.Table, answers: pa.Table) -> Columns:
-        keys, levels = column_values(answers["keys"], np.uint64)[0], column_values(answers["levels"], np.uint8)[0]
-        by_key = np.argsort(keys)
-        return score(block, lambda wanted: _look_up(keys[by_key], levels[by_key], wanted))
 
-    questions = map_groups(blocks, ["block"], ask, "copy long, block long, keys binary")
-    numbers = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
-    shards = model.shards.select(F.explode(numbers).alias("copy"), "bits")
-    answers = map_group_pairs(questions, shards, "copy", answer, "block long, keys binary, levels binary")
-    return map_group_pairs(blocks, answers, "block", score_block, _SCORED)
+def _compressed(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _expanded(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+
+
+def _frequent_levels(model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of the n-grams to broadcast, and their levels."""
+    listed = model.shards.filter(F.length("levels") > 0).select("shard", "frequent", "levels").toArrow()
+    in_order = listed.sort_by("shard")
+    return column_values(in_order["frequent"], np.uint64)[0], column_values(in_order["levels"], np.uint8)[0]
 
 
 def _whole_filter(model: NgramModel) -> LogFrequencyFilter:
@@ -253,11 +312,6 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return values[places] * (keys[places] == wanted)
 
 
-def _totals(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, of_entry = np.unique(column_values(parts["keys"], np.uint64)[0], return_inverse=True)
-    return keys, np.bincount(of_entry, column_values(parts["counts"], np.uint32)[0]).astype(np.int64)
-
-
 def _text_bytes(corpus: DataFrame) -> int:
     """The size of the texts, with room for each one's end mark; at least 1."""
     return corpus.select(F.sum(F.octet_length("text") + 8)).first()[0] or 1

@@ -13,6 +13,7 @@ import pytest
 from epipanel.llm import language_model, queries
 from epipanel.llm.bloom_filter import LEVEL_COUNTS, LogFrequencyFilter, build_shard
 from epipanel.llm.language_model import score_documents, train_ngram_model
+from epipanel.llm.packing import Dealer
 from epipanel.llm.queries_sql import WORD_FREQUENCY_SCORES
 from tests.helpers import assert_rows, assert_same
 from tests.llm.texts import prose, run_on_documents, words_of
@@ -65,17 +66,34 @@ def test_a_roomy_filter_scores_like_exact_quantised_counts(documents, corpus, or
     assert_rows(score_documents(documents(texts), model).select("doc_id", "score"), expected)
 
 
-def test_probes_sent_to_shards_and_joined_word_counts_change_nothing(documents, corpus, monkeypatch):
+@pytest.mark.parametrize(("fan_out", "ngrams"), [(1024, 1 << 24), (4, 1)], ids=["dealt once", "dealt in levels"])
+def test_probes_sent_to_shards_and_joined_word_counts_change_nothing(documents, corpus, monkeypatch, fan_out, ngrams):
     monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 500)
-    monkeypatch.setattr(language_model, "BATCH_BYTES", 3000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 3000)
     docs = documents([*corpus, "never seen before", None])
-    model = train_ngram_model(docs.filter("doc_id < 5"))
-    broadcast = score_documents(docs, model).toArrow()
+    broadcast = score_documents(docs, train_ngram_model(docs.filter("doc_id < 5"))).toArrow()
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", 10)
+    monkeypatch.setattr(language_model, "BROADCAST_NGRAMS", ngrams)
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
+    model = train_ngram_model(docs.filter("doc_id < 5"))
     assert model.n_shards > 3
     assert_same(score_documents(docs, model, broadcast_bytes=0), broadcast, tolerance=1e-12)
 
 
+def test_odd_rows_and_empty_tables_score_alike_at_the_shards(documents, odd_documents):
+    nothing, twice = documents([]), documents(["", ""])
+    for training, docs in [(odd_documents, odd_documents), (nothing, twice), (twice, nothing), (twice, twice)]:
+        model = train_ngram_model(training)
+        assert_same(score_documents(docs, model, broadcast_bytes=0), score_documents(docs, model).toArrow())
+
+
+def test_a_block_bound_for_the_shards_of_a_terabyte_has_many_counts_in_each_row():
+    dealer = Dealer(language_model._COUNT, 2 * 10**12 // language_model.SHARD_TEXT_BYTES)
+    words = prose("block", 100_000)
+    rows = language_model._packed_counts(pa.array([" ".join(words)]), 2, dealer)["records"]
+    assert len(rows) < len(words) / 100 and sum(map(len, rows)) < 11 * 2 * len(words)
+
+
 def test_word_order_that_was_learnt_scores_higher(documents):
     sentences = [prose(number, 8) for number in range(20)]
     model = train_ngram_model(documents(sum(random.Random(number).sample(sentences, 5), []) for number in range(30)))
