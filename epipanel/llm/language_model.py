@@ -6,8 +6,7 @@ is pruned. Probabilities are smoothed by interpolation (Jelinek and Mercer, 1980
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -248,24 +247,22 @@ def _score_at_shards(
         levels = LogFrequencyFilter.of_shard(column_values(shard["bits"], np.uint64)[0]).levels(keys)
         return answers.packed({"block": block, "place": place, "level": levels}, (block % n_blocks).view(np.uint64))
 
-    def score_blocks(waiting: pa.Table, answered: pa.Table) -> Iterator[Columns]:
+    def score_blocks(waiting: pa.Table, answered: pa.Table) -> Columns:
         askers, places, found = answers.unpacked(answered) if len(answered) else np.empty((3, 0), np.int64)
+        scored = []
         for block, rows in zip(waiting["block"].to_pylist(), map(_expanded, waiting["rows"]), strict=True):
             keys = _Ngrams.of(rows["text"], order).distinct_keys()
             levels = _look_up(*frequent.value, keys)
             levels[places[askers == block]] = found[askers == block]
-            yield score(rows, partial(_look_up, keys, levels))
-
-    def score_bucket(waiting: pa.Table, answered: pa.Table) -> Columns:
-        parts = [pa.table(part) for part in score_blocks(waiting, answered)]
-        return pa.concat_tables(parts) if parts else defaultdict(list)
+            scored.append(pa.table(score(rows, partial(_look_up, keys, levels))))
+        return pa.concat_tables(scored)
 
     asked = questions.delivered(map_batches(blocks, ask, PACKED, batch_bytes=1))
     numbers = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
     shards = model.shards.select(F.explode(numbers).alias("bucket"), "bits")
     answered = answers.delivered(materialize(map_group_pairs(asked, shards, "bucket", answer, PACKED)))
     waiting = blocks.withColumn("bucket", F.pmod("block", F.lit(n_blocks)))
-    return map_group_pairs(waiting, answered, "bucket", score_bucket, _SCORED)
+    return map_group_pairs(waiting, answered, "bucket", score_blocks, _SCORED)
 
 
 def _compressed(rows: pa.RecordBatch) -> bytes:
