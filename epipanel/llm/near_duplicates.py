@@ -8,7 +8,8 @@
 4. A home is cut into *tiles* of bounded size, in which links are confirmed on the full sets.
 5. In a home of several tiles, nodes outside its largest component are compared with all that they could be linked
    with, so no link that matters is lost. A group of mutually similar copies needs none of this and takes linear time.
-   So do documents that share a passage or a template and differ in words of their own.
+   So do documents that share a passage or a template and differ in words of their own. Where many must still meet,
+   ``crowds`` splits the home by its rare shingles. They meet as bitmaps, and only those left over as full sets.
 """
 
 import math
@@ -16,11 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.llm.bitmap_filter import bitmaps, may_be_linked
 from epipanel.llm.components import component_labels, relabel
 from epipanel.llm.corpus import Store, hashed_texts, join_decisions, split_by_id, working_tables
+from epipanel.llm.crowds import Crowds
 from epipanel.llm.minhash import CHUNK_SYMBOLS, Similarity, chunk_keys, shingle_sets, signatures, spanning_links
 from epipanel.llm.words import bounds_of, mix, owners
 from epipanel.llm.workers import Columns, binary_column, column_values, map_batches, map_groups
@@ -31,9 +34,8 @@ BLOCK_SHINGLES = 1 << 19
 TASK_KEYS = 1 << 20
 _SIGNED = "doc_id long, text_hash long, n_shingles long, digest_low long, digest_high long, signature array<long>"
 _DIGEST = ["digest_low", "digest_high"]
-# A node's kind has a bit for being in its home's largest component, and one for being distinctive. Two nodes with a
-# common bit need no comparison: they are connected already, or they cannot be linked.
-_IN_LARGEST, _DISTINCTIVE, _KINDS = 1, 2, 4
+_TILES = "home long, tile long, node long, label long, leads boolean"
+_LEADERS_FIRST = [("leads", "descending"), ("node", "ascending")]
 
 
 def near_duplicate_groups(
@@ -119,7 +121,7 @@ def _homes(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
 
 
 def _shingle_sets(corpus: DataFrame, nodes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full set and the signature of each node that has a home."""
+    """The full set, the bitmap and the signature of each node that has a home."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         shingles, bounds = shingle_sets(batch["text"], similarity.shingle_words)
@@ -127,13 +129,14 @@ def _shingle_sets(corpus: DataFrame, nodes: DataFrame, members: DataFrame, simil
             "node": batch["doc_id"],
             "n_shingles": np.diff(bounds),
             "shingles": binary_column(shingles, bounds),
+            "bitmap": binary_column(*bitmaps(shingles, bounds)),
             "symbols": [row.tobytes() for row in signatures(shingles, bounds, similarity.chunks)],
         }
 
     wanted = nodes.join(members, "node", "left_semi").select(F.col("node").alias("doc_id"), "text_hash")
     likely, _ = split_by_id(corpus, members.select(F.col("node").alias("doc_id")))
     rows = likely.join(wanted, ["doc_id", "text_hash"]).distinct()
-    return map_batches(rows, shingle, "node long, n_shingles long, shingles binary, symbols binary")
+    return map_batches(rows, shingle, "node long, n_shingles long, shingles binary, bitmap binary, symbols binary")
 
 
 @dataclass(frozen=True)
@@ -146,8 +149,9 @@ class _Linker:
     store: Store
 
     def labels(self, members: DataFrame) -> DataFrame:
+        crowds = Crowds(self.sets, self.similarity.exact_threshold, self.block_shingles, self.store)
         members = self.store(members.join(self.sets.select("node", "n_shingles"), "node"))
-        sizes = self.store(members.groupBy("home").agg(self._blocks().alias("blocks")))
+        sizes = self.store(members.groupBy("home").agg(crowds.blocks().alias("blocks")))
         # A large home is dealt into blocks twice, so that the links of one dealing tie those of the other together.
         dealings = F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int")))
         tiles = (
@@ -161,45 +165,28 @@ class _Linker:
         if large.isEmpty():
             return labels
 
-        crowded = members.join(large, "home").withColumn("label", F.col("node"))
-        late_links = self._links(self._remaining_tiles(self.store(relabel(crowded, "label", labels))))
+        crowded = members.join(large.select("home"), "home").withColumn("label", F.col("node"))
+        crowded = self.store(relabel(crowded, "label", labels))
+        shared = F.col("n_shingles") - F.zeroifnull("own")
+        crowded = crowded.join(self._own_shingles(crowded), "node", "left").withColumn("shared", shared)
+        late_links = self._links(self._sieved(crowds.tiles(crowded.drop("own"))))
         if late_links.isEmpty():
             return labels
         return component_labels(late_links.union(labels.select("node", "label")), self.store)
 
-    def _remaining_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which every two nodes of a home meet, unless their kinds show that there is no need."""
-        members, kind = self.store(self._with_kinds(members)), F.col("kind")
-        counts = F.array(*(self._blocks(among=kind == one) for one in range(_KINDS)))
-        layout = self.store(members.groupBy("home").agg(counts.alias("counts")))
-        # The blocks of all kinds share one numbering, in which the remainder is the kind.
-        block = F.pmod(F.xxhash64("node"), F.col("counts")[kind]) * _KINDS + kind
-        other, partners = F.col("other_kind"), F.col("partners")
-        return (
-            members.join(layout, "home")
-            .select("*", block.alias("block"), F.posexplode("counts").alias("other_kind", "partners"))
-            .filter((kind.bitwiseAND(other) == 0) & (partners > 0))
-            .withColumn("partner", F.explode(F.sequence(other, partners * _KINDS - 1, F.lit(_KINDS))))
-            .withColumn("tile", F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")))
-            .select("home", "tile", "node", "label", (F.col("block") <= F.col("partner")).alias("leads"))
-        )
+    def _sieved(self, tiles: DataFrame) -> DataFrame:
+        """The tiles without the nodes whose bitmaps show that they have no new link there."""
+        threshold, columns = self.similarity.exact_threshold, tiles.columns
+
+        def sieve(tile: pa.Table) -> Columns:
+            tile = tile.sort_by(_LEADERS_FIRST)
+            sizes, labels, leads = (tile[name].to_numpy() for name in ("n_shingles", "label", "leads"))
+            staying = may_be_linked(column_values(tile["bitmap"], np.uint64), sizes, labels, leads.sum(), threshold)
+            return {name: tile[name].filter(staying) for name in columns}
 
-    def _with_kinds(self, members: DataFrame) -> DataFrame:
-        """The members that share enough shingles to have a link at all, each with its ``kind``.
-
-        At a threshold ``t``, linked sets have ``2t / (1 + t)`` of their mean size in common. A node is *distinctive*
-        if less than that share of its shingles occurs in any other member, so no two such nodes are linked.
-        """
-        part, whole = self.similarity.exact_threshold.as_integer_ratio()
-        size = F.col("n_shingles")
-        shared = size - F.coalesce("own", F.lit(0))
-        members = members.join(self._own_shingles(members), "node", "left")
-        members = self.store(members.filter(whole * shared >= part * size))
-        components = members.groupBy("home", "label").agg(F.sum(self._weight()).alias("weight"))
-        largest = components.groupBy("home").agg(F.max(F.struct("weight", "label"))["label"].alias("largest"))
-        in_largest, distinctive = F.col("label") == F.col("largest"), (whole + part) * shared < 2 * part * size
-        kind = _IN_LARGEST * in_largest.cast("int") + _DISTINCTIVE * distinctive.cast("int")
-        return members.join(self.store(largest), "home").select("home", "node", "label", size, kind.alias("kind"))
+        # The planner underestimates generated rows, and must not think of broadcasting them.
+        mapped = tiles.hint("merge").join(self.sets.select("node", "n_shingles", "bitmap"), "node")
+        return self.store(map_groups(mapped, ["home", "tile"], sieve, _TILES))
 
     def _own_shingles(self, members: DataFrame) -> DataFrame:
         """For each member that has any, the number of its shingles that are its ``own``: no other member has them."""
@@ -232,18 +219,12 @@ class _Linker:
         similarity = self.similarity
 
         def link(tile: pa.Table) -> Columns:
-            tile = tile.sort_by([("leads", "descending"), ("node", "ascending")])
+            tile = tile.sort_by(_LEADERS_FIRST)
             symbols = column_values(tile["symbols"], np.uint8)[0].reshape(len(tile), -1)
             sets, leading = column_values(tile["shingles"], np.uint64), int(tile["leads"].to_numpy().sum())
             links = spanning_links(symbols, sets, tile["label"].to_numpy(), leading, similarity)
             one, other = tile["node"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
             return {"one": one, "other": other}
 
-        return self.store(map_groups(tiles.join(self.sets, "node"), ["home", "tile"], link, "one long, other long"))
-
-    def _weight(self) -> Column:
-        return F.greatest("n_shingles", F.lit(self.block_shingles // 1000))
-
-    def _blocks(self, among: Column | bool = True) -> Column:
-        """Aggregate: how many blocks the members fill, or those ``among`` them that meet a condition."""
-        return F.ceil(F.sum(self._weight() * F.lit(among).cast("int")) / self.block_shingles)
+        filled = tiles.join(self.sets.select("node", "shingles", "symbols"), "node")
+        return self.store(map_groups(filled, ["home", "tile"], link, "one long, other long"))

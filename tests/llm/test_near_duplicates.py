@@ -9,11 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.llm import near_duplicates, queries
+from epipanel.llm import crowds, near_duplicates, queries
+from epipanel.llm.bitmap_filter import bitmaps, may_be_linked
 from epipanel.llm.components import component_labels
 from epipanel.llm.minhash import Similarity, chunk_keys, signatures
 from epipanel.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from epipanel.llm.queries_sql import NEAR_DUPLICATES
+from epipanel.llm.words import bounds_of
 from epipanel.runtime import materialize
 from tests.helpers import assert_rows, assert_same
 from tests.llm.texts import edited, prose, run_on_documents
@@ -75,6 +77,56 @@ def test_pages_of_one_template_are_not_compared_with_each_other(documents, monke
     assert 0 < max(tiles_per_node for _, tiles_per_node in placed[1]) < 2
 
 
+def filled_forms(count: int, values: int) -> list[list[str]]:
+    """Pages of one template of 200 words, with ten slots that each take one of so many ``values``."""
+    template, chance = prose("form", 200), random.Random(10)
+    return [
+        [f"{word}{chance.randrange(values)}" if at % 20 == 10 else word for at, word in enumerate(template)]
+        for _ in range(count)
+    ]
+
+
+def test_forms_whose_values_recur_are_linked_exactly_from_few_full_sets(documents, monkeypatch):
+    placed, find_links = [], near_duplicates._Linker._links
+
+    def counting(linker, tiles):
+        placed.append(tiles.count())
+        return find_links(linker, tiles)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_links", counting)
+    texts, similarity = filled_forms(500, values=12), Similarity(0.85, 3)
+    groups, expected = near_duplicate_groups(documents(texts), similarity, 4000), all_pairs_groups(texts, similarity)
+    assert_rows(groups.select("doc_id", "n_shingles", "component_id", "kept"), expected)
+    assert sum(not kept for *_, kept in expected) > 30
+    assert 0 < placed[1] and sum(placed) < 4 * len(texts)
+
+
+@pytest.mark.parametrize("sizes", [[0], [0, 0, 0, 3, 9]], ids=["one size", "several sizes"])
+def test_a_crowd_that_is_split_again_and_again_lets_every_linked_pair_meet(table, sizes):
+    chance, threshold, count, per_block = random.Random(11), Fraction(4, 5), 600, 2
+    slots = ({1000 * slot + chance.randrange(9) for slot in range(1, 8)} for _ in range(count))
+    sets = [values | set(range(22 + chance.choice(sizes))) for values in slots]
+    rows = [(0, node, node, len(one), len(one), np.int64(list(one)).tobytes()) for node, one in enumerate(sets)]
+    nodes = materialize(table("home long, node long, label long, n_shingles long, shared long, shingles binary", rows))
+    tiles = crowds.Crowds(nodes, threshold, 30 * per_block, materialize).tiles(nodes.drop("shingles"))
+    met = [set(row[2]) for row in tiles.groupBy("home", "tile").agg(F.collect_list("node")).collect()]
+    pairs = combinations(enumerate(sets), 2)
+    linked = {(i, j) for (i, one), (j, other) in pairs if len(one & other) >= threshold * len(one | other)}
+    assert len(linked) > 100 and linked <= {pair for tile in met for pair in combinations(sorted(tile), 2)}
+    assert sum(map(len, met)) < count**2 / per_block / 4
+
+
+def test_bitmaps_of_any_two_widths_keep_a_pair_at_the_threshold_and_drop_a_distant_one():
+    chance = np.random.default_rng(12)
+    for size in range(5, 1200, 5):
+        members = chance.integers(0, 2**64, 2 * size, np.uint64)
+        sets = [members[:size], members[: size * 4 // 5], members[size:]]
+        sizes = np.array([len(one) for one in sets])
+        maps = bitmaps(np.concatenate(sets), bounds_of(sizes))
+        assert may_be_linked(maps, sizes, np.arange(3), 3, Fraction(4, 5)).tolist() == [True, True, False]
+        assert not may_be_linked(maps, sizes, np.array([0, 0, 1]), 3, Fraction(4, 5)).any()
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(documents):
     texts = [words[:length] for at in range(200) for words in [prose(at, 102)] for length in (102, 87 - at % 2)]
     groups = near_duplicate_groups(documents(texts), Similarity(0.85, 3))
