@@ -83,6 +83,8 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
     secrets = (
         (maybe(secret_name), prefixed(["AKIA", "ASIA"], draw.text(_CAPITALS, 16, 16))),
         (nothing, prefixed(["AKIA", "ASIA"], draw.text(string.ascii_uppercase + "234567", 16, 16))),
+        # One such key in 28 has no digit, which is too few for the forest to tell it from a word in capitals.
+        (nothing, prefixed(["AKIA", "ASIA"], draw.text(string.ascii_uppercase, 16, 16))),
         (maybe(secret_name), prefixed(service_prefixes, draw.text(_ALPHANUMERIC, 20, 48))),
         (maybe(F.lit("Bearer ")), web_token),
         (maybe(secret_name), private_key),
@@ -101,6 +103,8 @@ def generated_findings(spark: SparkSession, words: Sequence[str], size: int = 60
         (nothing, any_case(joined(prose, 4, 7, ""))),
         (nothing, F.initcap(F.concat(joined(prose, 2, 4, ""), draw.text(string.ascii_lowercase, 2, 10)))),
         (nothing, any_case(F.concat(draw.text("aeinorsthdl", 10, 16), joined(prose, 2, 3, "")))),
+        # Capitals that no dictionary knows differ from a key without digits in nothing but how they begin.
+        (nothing, draw.text(string.ascii_uppercase, 20, 20)),
         (maybe(harmless_name), draw.text(string.digits, 16, 24)),
         (maybe(harmless_name), any_case(draw.text(_HEX, 16, 64))),
         (harmless_name, draw.text(_ALPHANUMERIC + "+/", 16, 64)),
