@@ -40,6 +40,7 @@ from epipanel.llm.corpus import (
     with_new_text,
     working_tables,
 )
+from epipanel.llm.frequent_seeds import HOLDINGS, FirstHolders, holdings
 from epipanel.llm.packing import FAN_OUT, PACKED, Dealer
 from epipanel.llm.salting import MAX_HOT_KEYS, salted_join
 from epipanel.llm.seed_extension import Runs, could_grow, share_enough_words
@@ -49,7 +50,7 @@ from epipanel.runtime import materialize
 
 # How many occurrences of one seed, and how many pairs with one source, stay together in a join.
 SEEDS_PER_SALT, PAIRS_PER_SALT = 5_000, 200
-# Seeds meet in one bucket for so much text. One with more occurrences than a bucket should take is joined with salt.
+# Seeds meet in one bucket for so much text. One with more occurrences than a bucket should take is looked up instead.
 TEXT_BYTES_PER_BUCKET, MAX_OCCURRENCES_IN_BUCKET = 4 << 20, 250_000
 # The share of the documents from which such seeds are estimated. It decides their route, and never the result.
 SAMPLED_SHARE = 0.001
@@ -135,10 +136,10 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
         seeds = {"seed": hashes[rare] >> _SPARE_BITS, "doc_id": batch["doc_id"].take(rows[rare]), "at": places[rare]}
         return by_seed.packed(seeds, hashes[rare])
 
-    def frequent_rows(batch: pa.RecordBatch) -> Columns:
+    def list_frequent(batch: pa.RecordBatch) -> Columns:
         rows, hashes, places = _short_seeds(batch, rules)
         chosen = np.isin(hashes, frequent)
-        return _seed_rows(batch["doc_id"], rows[chosen], hashes[chosen], places[chosen])
+        return holdings(batch["doc_id"], rows[chosen], hashes[chosen], places[chosen])
 
     def pack_anchors(anchors: Columns) -> Columns:
         return by_document.packed(anchors, mix(np.asarray(anchors["doc_id"]).view(np.uint64)))
@@ -146,8 +147,9 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
     seeds = by_seed.delivered(map_batches(docs, pack_seeds, PACKED, batch_bytes=2 << 20))
     anchors = map_groups(seeds, ["bucket"], lambda own: pack_anchors(_bucket_anchors(*by_seed.unpacked(own))), PACKED)
     if len(frequent):
-        hot = store(map_batches(docs, frequent_rows, _SEEDS))
-        anchors = anchors.union(map_batches(_anchors(hot, hot, store), pack_anchors, PACKED))
+        held = store(map_batches(docs, list_frequent, HOLDINGS))
+        firsts = FirstHolders.among(held)
+        anchors = anchors.union(map_batches(held, lambda batch: pack_anchors(firsts.anchors(batch)), PACKED))
     anchors = by_document.delivered(anchors)
     return map_groups(anchors, ["bucket"], lambda own: _bucket_pairs(by_document.unpacked(own), rules), _PAIRS)
 

@@ -6,12 +6,14 @@ from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epipanel.llm import queries, repeated_passages
 from epipanel.llm.chaining import Match, PassageRules, aligned_passages, collinear_chains, edit_distance
+from epipanel.llm.frequent_seeds import HOLDINGS, FirstHolders, holdings
 from epipanel.llm.packing import FAN_OUT, Dealer
 from epipanel.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 from epipanel.llm.seed_extension import Runs, could_grow
@@ -176,7 +178,24 @@ def test_recall_against_joining_every_seed_to_all_of_its_holders(documents):
     assert len(expected) > 10_000 and len(covered & expected) >= 0.98 * len(expected | covered)
 
 
-def test_seeds_give_the_same_passages_in_any_bucket_and_through_the_salted_join(documents, monkeypatch):
+def test_frequent_seeds_lead_to_their_first_occurrence_if_another_id_has_them(table):
+    chance, ids = random.Random(13), [7, -3, 9, 7, 2**40, 4, 11]
+    texts = [[2**64 - 1, 2**64 - 1] if doc_id == 7 else [] for doc_id in ids]
+    for text in texts[:-1]:
+        text += [chance.randrange(16) << 60 for _ in range(20)]
+    found = [(row, seed, at) for row, text in enumerate(texts) for at, seed in enumerate(text)]
+    expected = []
+    for row, seed, at in found:
+        places = sorted((ids[other], place) for other, same, place in found if same == seed)
+        if places[0][0] != places[-1][0] and (ids[row], at) != places[0]:
+            expected.append((ids[row], places[0][0], at, places[0][1]))
+
+    held = pa.record_batch(holdings(pa.array(ids), *np.array(found, np.uint64).T))
+    firsts = FirstHolders.among(table(HOLDINGS, zip(*held.to_pydict().values())).repartition(3))
+    assert len(held) == 6 and sorted(zip(*firsts.anchors(held).values())) == sorted(expected)
+
+
+def test_seeds_give_the_same_passages_in_any_bucket_and_when_they_are_looked_up(documents, monkeypatch):
     monkeypatch.setattr(repeated_passages, "TEXT_BYTES_PER_BUCKET", 2000)
     monkeypatch.setattr(repeated_passages, "FAN_OUT", 2)
     monkeypatch.setattr(repeated_passages, "MAX_OCCURRENCES_IN_BUCKET", 10)
