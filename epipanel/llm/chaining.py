@@ -270,6 +270,9 @@ def _reaches(text: np.ndarray, source: np.ndarray, rules: PassageRules) -> list[
     one, other, run = memoryview(text), memoryview(source), _common_run(text, source)
     size, source_size, drop, allowance = len(one), len(other), rules.max_gap_edits, 1 - rules.min_identity
     ends, best_score, best_spare = [(run, run, run, 0)], run, allowance * run
+    # Each edit passes one word at most, so without a common word among the next few, every diagonal falls behind.
+    if set(one[run : run + drop + 2]).isdisjoint(other[run : run + drop + 2]):
+        return ends
     # How far each diagonal from the lowest on has come.
     reach, lowest, edits = [run], 0, 0
     while reach:
