@@ -6,6 +6,9 @@ million pairs, all with the copy that is to stay; salting spreads them over many
 chained and aligned on the stretch of words that they span; whole texts are never shuffled. Pairs with a long match are
 aligned first. Most others are stray phrases within the passages that these give, and then need no alignment.
 
+The larger the corpus, the more pairs share just one phrase, by chance. Such a pair first meets as two sketches, of one
+byte for each word near the phrase. Equal words have equal bytes, so a pair that fails there would fail on its words.
+
 That alone would miss a passage whose every seed occurs first in some document with just a fragment of it. So where
 consecutive seeds were seen before in different places, every run of twice a seed's length, and of a passage's, becomes
 a seed for a second pass. Outside the reported passages, no two documents then have a passage's length in common.
@@ -55,7 +58,7 @@ TEXT_BYTES_PER_BUCKET, MAX_OCCURRENCES_IN_BUCKET = 4 << 20, 250_000
 # The share of the documents from which such seeds are estimated. It decides their route, and never the result.
 SAMPLED_SHARE = 0.001
 # Alignment compares words by half of their hash, which halves what is shuffled.
-_WORD = np.dtype("<u4")
+_WORD, _SKETCH = np.dtype("<u4"), np.dtype("u1")
 # Within a bucket, 40 bits of their hashes tell seeds apart.
 _SPARE_BITS = np.uint64(24)
 _SEED = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("at", "<i4")])
@@ -86,12 +89,12 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         candidates, runs = pairs.filter("region > 0").drop("region"), store(_pieced_runs(pairs, rules))
         paired = candidates.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id"))
         involved, _ = split_by_id(hashed_texts(docs), paired.union(runs.select("doc_id")))
-        words = store(map_batches(involved, _word_hashes, "doc_id long, text_hash long, words binary"))
+        words = store(map_batches(involved, _word_hashes, "doc_id long, text_hash long, words binary, sketch binary"))
         strong = (F.array_max("lengths") > rules.seed_words) | (F.size("at") >= rules.min_words)
-        found = store(_passages(candidates.filter(strong), words, rules))
-        reseeded = _pairs(store(_long_seeds(runs, found, words, rules)), store)
+        found = store(_passages(candidates.filter(strong), words, rules, store))
+        reseeded = _pairs(store(_long_seeds(runs, found, words.drop("sketch"), rules)), store)
         remaining = store(reseeded.unionByName(_unsettled(candidates.filter(~strong), found, words, rules)))
-        hidden = _passages(remaining, words, rules)
+        hidden = _passages(remaining, words, rules, store)
         # Different seeds of a passage can lead to different copies. Only the first is named.
         place, origin = found.columns[:4], found.columns[4:]
         firsts = found.union(_additional(hidden, found)).groupBy(place).agg(F.min(F.struct(*origin)).alias("origin"))
@@ -235,14 +238,25 @@ def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
+def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules, store: Store) -> DataFrame:
+    def promising(batch: pa.RecordBatch) -> Columns:
+        return batch.take(_hopeful_matches(batch, rules, _SKETCH, _sight(rules))[0])
+
     pairs = pairs.filter("doc_id != source_doc_id")
+    lone = (F.size("at") == 1) & (F.array_max("lengths") + rules.seed_words <= rules.min_words)
+    sketches = _stretches(pairs.filter(lone), words.selectExpr("doc_id", "sketch AS words"), _SKETCH, _sight(rules))
+    pairs = pairs.filter(~lone).union(store(map_batches(sketches, promising, pairs.schema).distinct()))
+    stretches = _stretches(pairs, words.drop("sketch"), _WORD, _margin(rules))
+    return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
+
+
+def _stretches(pairs: DataFrame, words: DataFrame, unit: np.dtype, margin: int) -> DataFrame:
+    """Each pair with the ``words`` of both sides, one ``unit`` each, over its anchors and a ``margin`` around them."""
     copies, sources = (split_by_id(words, pairs.selectExpr(f"{side}doc_id AS doc_id"))[0] for side in ("", "source_"))
     sources = sources.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
-    copied, per_source = pairs.join(copies, "doc_id"), pairs.groupBy("source_doc_id").count()
-    both = salted_join(copied.withColumns(_stretch("", rules)), sources, "source_doc_id", per_source, PAIRS_PER_SALT)
-    stretches = both.withColumns(_stretch("source_", rules))
-    return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
+    copied = pairs.join(copies, "doc_id").withColumns(_stretch("", unit, margin))
+    both = salted_join(copied, sources, "source_doc_id", pairs.groupBy("source_doc_id").count(), PAIRS_PER_SALT)
+    return both.withColumns(_stretch("source_", unit, margin))
 
 
 def _unsettled(pairs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
@@ -343,8 +357,8 @@ def _seed_rows(doc_ids: pa.Array, rows: np.ndarray, hashes: np.ndarray, places:
 
 def _word_hashes(batch: pa.RecordBatch) -> Columns:
     words = spaced_words(batch["text"])
-    hashes = binary_column(words.hashes.astype(_WORD), words.bounds)
-    return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "words": hashes}
+    hashes, sketch = (binary_column(words.hashes.astype(unit), words.bounds) for unit in (_WORD, _SKETCH))
+    return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "words": hashes, "sketch": sketch}
 
 
 def _margin(rules: PassageRules) -> int:
@@ -352,16 +366,22 @@ def _margin(rules: PassageRules) -> int:
     return 2 * (rules.min_words + rules.max_gap_edits)
 
 
-def _stretch(side: str, rules: PassageRules) -> dict[str, Column]:
+def _sight(rules: PassageRules) -> int:
+    """Enough words on either side of a chance match to see its extension end. It decides cost, and never the result."""
+    return 3 * rules.max_gap_edits
+
+
+def _stretch(side: str, unit: np.dtype, margin: int) -> dict[str, Column]:
     """Cut one side's words down to its anchors and their margin."""
-    margin = _margin(rules)
     first = F.greatest(F.array_min(f"{side}at") - margin, F.lit(0))
     length = F.array_max(F.zip_with(f"{side}at", "lengths", lambda at, seeds: at + seeds)) + margin - first
-    words = F.col(f"{side}words").substr(first * _WORD.itemsize + 1, length * _WORD.itemsize)
+    words = F.col(f"{side}words").substr(first * unit.itemsize + 1, length * unit.itemsize)
     return {f"{side}first": first, f"{side}words": words}
 
 
-def _hopeful_matches(pairs: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hopeful_matches(
+    pairs: pa.RecordBatch, rules: PassageRules, unit: np.dtype = _WORD, sight: float = math.inf
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each match that could lie in a passage: its pair, its start within both stretches, and its length."""
     rows, lengths = pairs["at"].value_parent_indices().to_numpy(), pairs["lengths"].flatten().to_numpy()
     sides = ("", "source_")
@@ -369,10 +389,10 @@ def _hopeful_matches(pairs: pa.RecordBatch, rules: PassageRules) -> tuple[np.nda
     firsts, counts = _equal_runs(rows, *(own - np.cumsum(lengths) + lengths for own in starts))
     runs = []
     for side, own in zip(sides, starts, strict=True):
-        words, bounds = column_values(pairs[f"{side}words"], _WORD)
+        words, bounds = column_values(pairs[f"{side}words"], unit)
         first, last, end = bounds[rows[firsts]], bounds[rows[firsts] + 1], (own + lengths)[firsts + counts - 1]
         runs.append(Runs(words, first, first + own[firsts], first + end, last))
-    kept = could_grow(*runs, rules).repeat(counts)
+    kept = could_grow(*runs, rules, sight).repeat(counts)
     return rows[kept], np.column_stack(starts)[kept], lengths[kept]
 
 

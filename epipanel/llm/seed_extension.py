@@ -55,8 +55,11 @@ def share_enough_words(texts: Stretches, sources: Stretches, rules: PassageRules
     return passing.all(axis=0)
 
 
-def could_grow(text: Runs, source: Runs, rules: PassageRules) -> np.ndarray:
-    """For each run that a text shares with its source, whether extending it both ways could give a passage."""
+def could_grow(text: Runs, source: Runs, rules: PassageRules, sight: float = math.inf) -> np.ndarray:
+    """For each run that a text shares with its source, whether extending it both ways could give a passage.
+
+    An extension that gets ``sight`` words away from its run is taken to give one, so the texts may be cut off there.
+    """
     lengths = text.ends - text.starts
     inside = (text.ends <= text.lasts) & (source.ends <= source.lasts)
     hopeful = ~inside | (lengths + rules.seed_words > rules.min_words)
@@ -64,10 +67,10 @@ def could_grow(text: Runs, source: Runs, rules: PassageRules) -> np.ndarray:
     for first in range(0, len(doubtful), _SEEDS_AT_ONCE):
         rows = doubtful[first : first + _SEEDS_AT_ONCE]
         # An extension that has not ended after the last edit tried is left to the alignment.
-        back = _furthest(text, source, rows, -1, rules)
+        back = _furthest(text, source, rows, -1, rules, sight)
         hopeful[rows] = back[:, -1] >= 0
         rows, back = rows[~hopeful[rows]], back[~hopeful[rows]]
-        ahead = _furthest(text, source, rows, 1, rules)
+        ahead = _furthest(text, source, rows, 1, rules, sight)
         hopeful[rows] = ahead[:, -1] >= 0
         # The most words that each number of edits gives, however they are shared out between the two ways.
         tried = back.shape[1]
@@ -82,7 +85,7 @@ def _is_passage(words: np.ndarray, edits: np.ndarray | int, rules: PassageRules)
     return (words >= rules.min_words) & (edits <= (1 - rules.min_identity) * words + ROUNDING)
 
 
-def _furthest(text: Runs, source: Runs, rows: np.ndarray, step: int, rules: PassageRules) -> np.ndarray:
+def _furthest(text: Runs, source: Runs, rows: np.ndarray, step: int, rules: PassageRules, sight: float) -> np.ndarray:
     """For each run and each number of edits, the most words that they carry it one way (Ukkonen, 1985)."""
     furthest = np.full((len(rows), 3 * rules.max_gap_edits + 2), _UNREACHED, np.int32)
     here, room, there, source_room = np.int32((*text.onward(rows, step), *source.onward(rows, step)))
@@ -102,7 +105,8 @@ def _furthest(text: Runs, source: Runs, rows: np.ndarray, step: int, rules: Pass
 
         furthest[going, edits] = words = (reach + np.maximum(diagonals, 0)).max(axis=1)
         # Once this way alone holds a passage, there is no need to go on.
-        furthest[going[cells // len(diagonals)], -1] = furthest[going[_is_passage(words, edits, rules)], -1] = 0
+        enough = _is_passage(words, edits, rules) | (words >= sight)
+        furthest[going[cells // len(diagonals)], -1] = furthest[going[enough], -1] = 0
         behind = np.maximum(2 * edits - words, edits - (1 - rules.min_identity) * words)
         kept = np.flatnonzero((behind <= rules.max_gap_edits) & (furthest[going, -1] < 0))
         if not len(kept):

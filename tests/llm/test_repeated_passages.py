@@ -79,6 +79,33 @@ def test_extending_side_by_side_keeps_every_seed_that_aligns_and_few_others():
     assert aligns.sum() > 100 and kept[aligns].all() and kept[~aligns].mean() < 0.25
 
 
+@pytest.mark.parametrize("rules", [RULES, PassageRules(20, 0.9, max_gap_edits=3), PassageRules(120, 0.7)])
+def test_a_cut_sketch_keeps_every_seed_that_the_whole_words_keep_and_few_chance_ones(rules):
+    chance, rates, sides = np.random.default_rng(14), np.linspace(0.02, 1, 3000), []
+    for rate in rates:
+        flanks = [chance.integers(0, 5000, chance.integers(150)).tolist() for _ in range(2)]
+
+        def changed(words, rate=rate):
+            kinds = chance.choice(4, len(words), p=[1 - rate, 0.8 * rate, 0.1 * rate, 0.1 * rate])
+            choices = zip(words, chance.integers(0, 5000, len(words)), kinds)
+            return [own for word, new, kind in choices for own in ([word], [new], [], [new, word])[kind]]
+
+        sides.append([flanks, list(map(changed, flanks))])
+
+    def kept(unit, sight):
+        runs = []
+        for side in zip(*sides):
+            texts = [[*before[-sight:], 1, *after[:sight]] for before, after in side]
+            bounds = np.cumsum([0, *map(len, texts)])
+            starts = bounds[:-1] + [min(len(before), sight) for before, _ in side]
+            runs.append(Runs(np.concatenate(texts).astype(unit), bounds[:-1], starts, starts + 1, bounds[1:]))
+        return could_grow(*runs, rules, sight)
+
+    whole, sketched = kept(np.uint32, 1000), kept(np.uint8, 3 * rules.max_gap_edits)
+    assert whole.sum() > 300 and sketched[whole].all() and kept(np.uint8, 8)[whole].all()
+    assert sketched[rates > 0.9].mean() < 0.05
+
+
 def test_a_batch_bound_for_the_buckets_of_a_terabyte_still_travels_many_records_to_a_row():
     hashes = np.random.default_rng(12).integers(0, 2**64, 330_000, np.uint64)
     dealer = Dealer(np.dtype([("seed", "<u8")]), 10**12 // repeated_passages.TEXT_BYTES_PER_BUCKET)
