@@ -62,9 +62,10 @@ _WORD, _SKETCH = np.dtype("<u4"), np.dtype("u1")
 # Within a bucket, 40 bits of their hashes tell seeds apart.
 _SPARE_BITS = np.uint64(24)
 _SEED = np.dtype([("seed", "<u8"), ("doc_id", "<i8"), ("at", "<i4")])
-_ANCHOR = np.dtype([("doc_id", "<i8"), ("source_doc_id", "<i8"), ("at", "<i4"), ("source_at", "<i4")])
+_ANCHOR = np.dtype([("doc_id", "<i8"), ("source_doc_id", "<i8"), ("at", "<i4"), ("shift", "<i4")])
 _SEEDS = "doc_id long, seed long, at int, first_at int"
 _PAIRS = "doc_id long, source_doc_id long, region int, at array<int>, source_at array<int>, lengths array<int>"
+_IDS, _MATCHES = ("doc_id", "source_doc_id"), ("at", "source_at", "lengths")
 _RUNS = ("double", "whole", "before", "after")
 _PASSAGES = (
     "doc_id long, text_hash long, start_word long, end_word long,"
@@ -145,7 +146,10 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
         return holdings(batch["doc_id"], rows[chosen], hashes[chosen], places[chosen])
 
     def pack_anchors(anchors: Columns) -> Columns:
-        return by_document.packed(anchors, mix(np.asarray(anchors["doc_id"]).view(np.uint64)))
+        # The anchors of a copied passage then lie together and differ only in their place, so they compress well.
+        order, shifted = np.argsort(anchors["doc_id"]), {**anchors, "shift": anchors["source_at"] - anchors["at"]}
+        ordered = {name: shifted[name][order] for name in _ANCHOR.names}
+        return by_document.packed(ordered, mix(ordered["doc_id"].view(np.uint64)))
 
     seeds = by_seed.delivered(map_batches(docs, pack_seeds, PACKED, batch_bytes=2 << 20))
     anchors = map_groups(seeds, ["bucket"], lambda own: pack_anchors(_bucket_anchors(*by_seed.unpacked(own))), PACKED)
@@ -181,12 +185,12 @@ def _bucket_anchors(seeds: np.ndarray, ids: np.ndarray, places: np.ndarray) -> C
 
 def _bucket_pairs(anchors: list[np.ndarray], rules: PassageRules) -> Columns:
     """The anchors of some documents as pairs, one for each source and ``region``. Region 0 holds no passage."""
-    ids, sources, places, source_places = anchors
+    ids, sources, places, shifts = anchors
     rows = np.unique(ids, return_inverse=True)[1]
     seen, which = np.unique(rows * _spacing(places, rules) + places, return_inverse=True)
     far = np.diff(seen, prepend=-np.inf) > _margin(rules)
     regions = (np.cumsum(far, dtype=np.int32) * dense_enough(seen, rules))[which]
-    keys = ids, sources, regions, source_places - places, places
+    keys = ids, sources, regions, shifts, places
     order = np.lexsort(keys[::-1])
     distinct = order[_equal_runs(*(key[order] for key in keys))[0]]
     ids, sources, regions, shifts, places = (key[distinct] for key in keys)
@@ -224,7 +228,7 @@ def _anchors(wanted: DataFrame, seeds: DataFrame, store: Store) -> DataFrame:
     )
     shared = store(holders.filter("source_doc_id != last_doc_id").drop("last_doc_id"))
     anchors = salted_join(wanted, shared.drop("count"), "seed", shared, SEEDS_PER_SALT)
-    return anchors.filter("doc_id != source_doc_id OR at != source_at").select(*_ANCHOR.names)
+    return anchors.filter("doc_id != source_doc_id OR at != source_at").select(*_IDS, "at", "source_at")
 
 
 def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
