@@ -17,7 +17,7 @@ Likewise the two seeds around a short gap become one, by which form letters meet
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -248,19 +248,33 @@ def _passages(pairs: DataFrame, words: DataFrame, rules: PassageRules, store: St
 
     pairs = pairs.filter("doc_id != source_doc_id")
     lone = (F.size("at") == 1) & (F.array_max("lengths") + rules.seed_words <= rules.min_words)
-    sketches = _stretches(pairs.filter(lone), words.selectExpr("doc_id", "sketch AS words"), _SKETCH, _sight(rules))
+    unlisted = pairs.filter(lone).withColumns({name: F.array_min(name) for name in _MATCHES})
+    sketches = _stretches(unlisted, words.selectExpr("doc_id", "sketch AS words"), _SKETCH, _sight(rules), F.array)
     pairs = pairs.filter(~lone).union(store(map_batches(sketches, promising, pairs.schema).distinct()))
     stretches = _stretches(pairs, words.drop("sketch"), _WORD, _margin(rules))
     return map_batches(stretches, lambda batch: _align(batch, rules), _PASSAGES)
 
 
-def _stretches(pairs: DataFrame, words: DataFrame, unit: np.dtype, margin: int) -> DataFrame:
-    """Each pair with the ``words`` of both sides, one ``unit`` each, over its anchors and a ``margin`` around them."""
+def _stretches(
+    pairs: DataFrame, words: DataFrame, unit: np.dtype, margin: int, listed: Callable[[str], Column] = F.col
+) -> DataFrame:
+    """Each pair with the ``words`` of both sides, one ``unit`` each, over its anchors and a ``margin`` around them.
+
+    ``listed`` gives a column of the matches as an array. A lone match travels without, in a quarter of the bytes.
+    """
+
+    def cut(side: str) -> dict[str, Column]:
+        starts = listed(f"{side}at")
+        first = F.greatest(F.array_min(starts) - margin, F.lit(0))
+        length = F.array_max(F.zip_with(starts, listed("lengths"), lambda at, seeds: at + seeds)) + margin - first
+        stretch = F.col(f"{side}words").substr(first * unit.itemsize + 1, length * unit.itemsize)
+        return {f"{side}first": first, f"{side}words": stretch}
+
     copies, sources = (split_by_id(words, pairs.selectExpr(f"{side}doc_id AS doc_id"))[0] for side in ("", "source_"))
     sources = sources.select(F.col("doc_id").alias("source_doc_id"), F.col("words").alias("source_words"))
-    copied = pairs.join(copies, "doc_id").withColumns(_stretch("", unit, margin))
+    copied = pairs.join(copies, "doc_id").withColumns(cut(""))
     both = salted_join(copied, sources, "source_doc_id", pairs.groupBy("source_doc_id").count(), PAIRS_PER_SALT)
-    return both.withColumns(_stretch("source_", unit, margin))
+    return both.withColumns(cut("source_") | {name: listed(name) for name in _MATCHES})
 
 
 def _unsettled(pairs: DataFrame, found: DataFrame, words: DataFrame, rules: PassageRules) -> DataFrame:
@@ -375,14 +389,6 @@ def _sight(rules: PassageRules) -> int:
     return 3 * rules.max_gap_edits
 
 
-def _stretch(side: str, unit: np.dtype, margin: int) -> dict[str, Column]:
-    """Cut one side's words down to its anchors and their margin."""
-    first = F.greatest(F.array_min(f"{side}at") - margin, F.lit(0))
-    length = F.array_max(F.zip_with(f"{side}at", "lengths", lambda at, seeds: at + seeds)) + margin - first
-    words = F.col(f"{side}words").substr(first * unit.itemsize + 1, length * unit.itemsize)
-    return {f"{side}first": first, f"{side}words": words}
-
-
 def _hopeful_matches(
     pairs: pa.RecordBatch, rules: PassageRules, unit: np.dtype = _WORD, sight: float = math.inf
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
