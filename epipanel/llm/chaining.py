@@ -304,7 +304,8 @@ def _common_run(one: np.ndarray, other: np.ndarray) -> int:
     length, done = min(len(one), len(other)), 0
     while done < length:
         end = min(length, 2 * done + 64)
-        if (differs := one[done:end] != other[done:end]).any():
-            return done + int(differs.argmax())
+        differs = one[done:end] != other[done:end]
+        if differs[first := int(differs.argmax())]:
+            return done + first
         done = end
     return length

@@ -85,6 +85,10 @@ def _is_passage(words: np.ndarray, edits: np.ndarray | int, rules: PassageRules)
     return (words >= rules.min_words) & (edits <= (1 - rules.min_identity) * words + ROUNDING)
 
 
+def _keeps_up(words: np.ndarray, edits: np.ndarray | int, rules: PassageRules) -> np.ndarray:
+    return np.maximum(2 * edits - words, edits - (1 - rules.min_identity) * words) <= rules.max_gap_edits
+
+
 def _furthest(text: Runs, source: Runs, rows: np.ndarray, step: int, rules: PassageRules, sight: float) -> np.ndarray:
     """For each run and each number of edits, the most words that they carry it one way (Ukkonen, 1985)."""
     furthest = np.full((len(rows), 3 * rules.max_gap_edits + 2), _UNREACHED, np.int32)
@@ -107,12 +111,35 @@ def _furthest(text: Runs, source: Runs, rows: np.ndarray, step: int, rules: Pass
         # Once this way alone holds a passage, there is no need to go on.
         enough = _is_passage(words, edits, rules) | (words >= sight)
         furthest[going[cells // len(diagonals)], -1] = furthest[going[enough], -1] = 0
-        behind = np.maximum(2 * edits - words, edits - (1 - rules.min_identity) * words)
-        kept = np.flatnonzero((behind <= rules.max_gap_edits) & (furthest[going, -1] < 0))
-        if not len(kept):
+        unfinished = _keeps_up(words, edits, rules) & (furthest[going, -1] < 0)
+        if not edits:
+            barren, passed = _barren(text, source, rows, step, words, rules)
+            barren &= unfinished & (passed.max(axis=1) < sight)
+            furthest[barren, : passed.shape[1]] = passed[barren]
+            unfinished &= ~barren
+        if not len(kept := np.flatnonzero(unfinished)):
             break
         going, here, room, there, source_room = (part[kept] for part in (going, here, room, there, source_room))
         before = np.full((len(kept), len(diagonals) + 4), _UNREACHED, np.int32)
         before[:, 2:-2] = reach[kept]
         reach = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
     return furthest
+
+
+def _barren(
+    text: Runs, source: Runs, rows: np.ndarray, step: int, equal: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which extensions, after so many ``equal`` words, fall behind before the sides have another word in common.
+
+    Most do. Each edit then passes just one word, which gives the second result: their first columns of ``_furthest``.
+    """
+    edits = np.arange(2 * rules.max_gap_edits + min(rules.seed_words, rules.max_gap_edits + 1), dtype=np.int32)
+    passed = equal[:, None] + edits
+    keeping_up = _keeps_up(passed, edits, rules)
+    tried = np.column_stack((np.ones(len(rows), bool), keeping_up[:, :-1]))
+    (here, room), (there, source_room) = text.onward(rows, step), source.onward(rows, step)
+    # The two sides are padded differently. A word that equals the padding only forgoes this shortcut.
+    own = np.where(tried & (passed < room), text.words.take(here + step * passed, mode="clip"), 0)
+    theirs = np.where(tried & (passed < source_room), source.words.take(there + step * passed, mode="clip"), 1)
+    barren = ~keeping_up[:, -1] & ~(own[:, :, None] == theirs[:, None]).any(axis=(1, 2))
+    return barren, np.where(tried & (passed <= np.maximum(room, source_room)), passed, _UNREACHED)
