@@ -66,6 +66,7 @@ def test_no_join_gets_a_row_for_every_tree(training, stored_plans):
     [
         models.configured_model_study,
         models.forest_curve,
+        models.forest_shape,
     ],
 )
 def test_no_query_offers_its_bootstrap_samples_for_a_broadcast(spark, weeks, stored_plans, monkeypatch, query):
