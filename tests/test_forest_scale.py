@@ -10,7 +10,7 @@ from epipanel.models import forest, trees
 from epipanel.models.training import training_sets
 from epipanel.operators import tree_routing
 from epipanel.operators.tree_pieces import hashed
-from epipanel.queries import models
+from epipanel.queries import evaluation, models
 from epipanel.sources.feeds import MEASURE_NAMES
 from tests.awkward_tables import write_tables
 from tests.helpers import assert_same
@@ -67,6 +67,7 @@ def test_no_join_gets_a_row_for_every_tree(training, stored_plans):
         models.configured_model_study,
         models.forest_curve,
         models.forest_shape,
+        evaluation.model_ranking_confidence,
     ],
 )
 def test_no_query_offers_its_bootstrap_samples_for_a_broadcast(spark, weeks, stored_plans, monkeypatch, query):
