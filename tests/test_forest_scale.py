@@ -69,6 +69,7 @@ def test_no_join_gets_a_row_for_every_tree(training, stored_plans):
         models.forest_shape,
         evaluation.model_ranking_confidence,
         models.yearly_backtest,
+        evaluation.prediction_errors,
     ],
 )
 def test_no_query_offers_its_bootstrap_samples_for_a_broadcast(spark, weeks, stored_plans, monkeypatch, query):
