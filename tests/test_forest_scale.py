@@ -70,6 +70,7 @@ def test_no_join_gets_a_row_for_every_tree(training, stored_plans):
         evaluation.model_ranking_confidence,
         models.yearly_backtest,
         evaluation.prediction_errors,
+        models.random_forest,
     ],
 )
 def test_no_query_offers_its_bootstrap_samples_for_a_broadcast(spark, weeks, stored_plans, monkeypatch, query):
