@@ -14,7 +14,6 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Ids are hashed to this many slots, which bounds what ``split_by_id`` broadcasts.
 ID_SLOTS = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(column: str = "text") -> Column:
@@ -74,17 +73,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-@contextmanager
-def brief_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees each action's shuffle files as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 @contextmanager
 def working_tables(spark: SparkSession, label: str, **options: str) -> Iterator[Store]:
     """Gives a function that writes a DataFrame to the shared folder and returns it as read from there.

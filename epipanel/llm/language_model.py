@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.bloom_filter import LEVEL_COUNTS, LogFrequencyFilter, build_shard, shard_of
-from epipanel.llm.corpus import brief_shuffles, texts
+from epipanel.llm.corpus import texts
 from epipanel.llm.packing import FAN_OUT, PACKED, Dealer
 from epipanel.llm.words import bounds_of, owners, ranges, spaced_words, window_hashes
 from epipanel.llm.workers import (
@@ -28,7 +28,7 @@ from epipanel.llm.workers import (
     map_group_pairs,
     map_groups,
 )
-from epipanel.runtime import materialize
+from epipanel.runtime import brief_shuffles, materialize
 
 END_MARK = np.uint64(1)
 # Text per shard and n-gram order. It makes for about a million keys in the task that builds a shard.

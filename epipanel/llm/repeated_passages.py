@@ -35,7 +35,6 @@ from epipanel.llm.chaining import (
 )
 from epipanel.llm.corpus import (
     Store,
-    brief_shuffles,
     hashed_texts,
     join_decisions,
     split_by_id,
@@ -49,7 +48,7 @@ from epipanel.llm.salting import MAX_HOT_KEYS, salted_join
 from epipanel.llm.seed_extension import Runs, could_grow, share_enough_words
 from epipanel.llm.words import ODD, WORD_PATTERN, mix, owners, ranges, shingles, spaced_words, window_hashes
 from epipanel.llm.workers import Columns, binary_column, column_values, map_batches, map_groups
-from epipanel.runtime import materialize
+from epipanel.runtime import brief_shuffles, materialize
 
 # How many occurrences of one seed, and how many pairs with one source, stay together in a join.
 SEEDS_PER_SALT, PAIRS_PER_SALT = 5_000, 200

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from epipanel.jobs.compare import compare_models
 from epipanel.sources.downloads import landed, read_feed
 from epipanel.sources.feeds import CASES
 from tests.awkward_tables import write_tables
-from tests.helpers import assert_rows
+from tests.helpers import Stopped, assert_rows, stop
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 RECORDS = [{"state": "ALD", "start_date": "2021-03-04", "new_cases": str(count)} for count in range(900)]
 
 
@@ -29,3 +31,11 @@ def test_temporary_downloads_are_small_and_still_json_arrays(spark, cases):
         assert len(pages) > 1 and sum(map(len, pages)) == len(RECORDS)
         assert stored_bytes(folder) < len(json.dumps(RECORDS)) / 5
         assert_rows(read_feed(spark, folder, CASES), [tuple(record.values()) for record in RECORDS])
+
+
+def test_a_comparison_frees_shuffles_while_it_fits_and_leaves_the_session_as_it_was(spark, tiny, tmp_path):
+    before, seen = spark.conf.get(SHUFFLE_CLEANUP), set()
+    probe = {"probe": lambda _: stop(seen.add(spark.conf.get(SHUFFLE_CLEANUP)))}
+    with pytest.raises(Stopped):
+        compare_models(spark, tiny, str(tmp_path), models=probe)
+    assert seen == {"true"} and spark.conf.get(SHUFFLE_CLEANUP) == before
