@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from epipanel.jobs import whole_study
 from epipanel.jobs.compare import compare_models
+from epipanel.queries import models
 from epipanel.sources.downloads import landed, read_feed
 from epipanel.sources.feeds import CASES
 from tests.awkward_tables import write_tables
@@ -39,3 +41,13 @@ def test_a_comparison_frees_shuffles_while_it_fits_and_leaves_the_session_as_it_
     with pytest.raises(Stopped):
         compare_models(spark, tiny, str(tmp_path), models=probe)
     assert seen == {"true"} and spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_the_study_of_the_feeds_starts_from_small_downloads_and_frees_its_shuffles(spark, cases, monkeypatch):
+    def build(spark, folder, *_):
+        assert 0 < stored_bytes(folder) < len(json.dumps(RECORDS)) / 5 and spark.conf.get(SHUFFLE_CLEANUP) == "true"
+        stop()
+
+    monkeypatch.setattr(whole_study, "build_panel", build)
+    with pytest.raises(Stopped):
+        models.feeds_to_model_scores(spark, cases)
