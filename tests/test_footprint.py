@@ -51,3 +51,13 @@ def test_the_study_of_the_feeds_starts_from_small_downloads_and_frees_its_shuffl
     monkeypatch.setattr(whole_study, "build_panel", build)
     with pytest.raises(Stopped):
         models.feeds_to_model_scores(spark, cases)
+
+
+def test_the_study_of_a_stored_panel_frees_its_shuffles(spark, cases, monkeypatch):
+    seen = []
+    monkeypatch.setattr(whole_study, "store_whole_week_panel", lambda *_: seen.append(spark.conf.get(SHUFFLE_CLEANUP)))
+    for step in ("describe_panel", "train_models"):
+        monkeypatch.setattr(whole_study, step, lambda *_: stop(seen.append(spark.conf.get(SHUFFLE_CLEANUP))))
+    with pytest.raises(Stopped):
+        models.stored_panel_study(spark, cases)
+    assert seen == ["true"] * 4
