@@ -8,7 +8,8 @@ import pytest
 
 from epipanel.jobs import whole_study
 from epipanel.jobs.compare import compare_models
-from epipanel.queries import models
+from epipanel.queries import models, quality
+from epipanel.sources import downloads
 from epipanel.sources.downloads import landed, read_feed
 from epipanel.sources.feeds import CASES
 from tests.awkward_tables import write_tables
@@ -61,3 +62,11 @@ def test_the_study_of_a_stored_panel_frees_its_shuffles(spark, cases, monkeypatc
     with pytest.raises(Stopped):
         models.stored_panel_study(spark, cases)
     assert seen == ["true"] * 4
+
+
+def test_the_scan_of_the_feeds_reads_small_pages(spark, cases, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(downloads, "read_downloads", lambda _, folder, __: stop(sizes.append(stored_bytes(folder))))
+    with pytest.raises(Stopped):
+        quality.feed_json_scan(spark, cases)
+    assert 0 < sizes[0] < len(json.dumps(RECORDS)) / 5
