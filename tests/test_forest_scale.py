@@ -98,3 +98,13 @@ def test_cells_shards_and_copies_give_the_results_of_a_broadcast_forest(training
         results.append(values.union(predicted).selectExpr("string(position)", "predicted").toArrow())
     assert model.layers > 1 and len(results[0]) == 3 * 1402
     assert_same(*results, tolerance=1e-13)
+
+
+def test_rows_cross_the_shuffle_to_a_large_forest_once_and_not_once_for_each_tree(training, monkeypatch):
+    model, frame, shuffled = forest.fit_forest(training, trees=20), type(training.rows), []
+    deal = frame.repartitionById
+    monkeypatch.setattr(frame, "repartitionById", lambda rows, *how: shuffled.append(rows.count()) or deal(rows, *how))
+    monkeypatch.setattr(forest, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(tree_routing, "cores", lambda _: 4)
+    model.predict(training.rows)
+    assert shuffled == [training.size + 4 * 20]
