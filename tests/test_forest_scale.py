@@ -8,7 +8,7 @@ import pytest
 
 from epipanel.models import forest, trees
 from epipanel.models.training import training_sets
-from epipanel.operators import tree_routing
+from epipanel.operators import tree_growth, tree_routing
 from epipanel.operators.tree_pieces import hashed
 from epipanel.queries import evaluation, models
 from epipanel.sources.feeds import MEASURE_NAMES
@@ -108,3 +108,13 @@ def test_rows_cross_the_shuffle_to_a_large_forest_once_and_not_once_for_each_tre
     monkeypatch.setattr(tree_routing, "cores", lambda _: 4)
     model.predict(training.rows)
     assert shuffled == [training.size + 4 * 20]
+
+
+def test_ranks_that_are_found_once_order_and_compare_rows_as_their_values_do():
+    random = np.random.default_rng(23)
+    values, node = random.choice([-0.0, 0.0, 0.1, 7.0], (3, 120)), random.permutation(120) % 50
+    ranks, kinds = tree_growth._ranked(values)
+    for line, rank in zip(values, ranks, strict=True):
+        assert np.argsort(node * 120 + rank).tolist() == np.lexsort((line, node)).tolist()
+    expected = [[len(set(line[node == at])) > 1 for line in values] for at in range(50)]
+    assert tree_growth._varies(kinds, node, 50, 3).tolist() == expected
