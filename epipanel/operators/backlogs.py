@@ -16,14 +16,14 @@ def spread_backlogs(weekly: DataFrame, by: Sequence[str], value: str, min_level:
     ``min_level``, and the closing week more than ``1 + k / 2`` times that. A missing or null week rules it out. Totals
     are conserved. ``weekly`` has one row per entity and ``week_end``, so a window holds a calendar's worth at most.
     """
-    series = Window.partitionBy(*by)
-    forwards, backwards = series.orderBy("week_end"), series.orderBy(F.desc("week_end"))
-    placed = weekly.withColumn("_row", F.row_number().over(forwards))
+    in_order = Window.partitionBy(*by).orderBy("week_end")
+    placed = weekly.withColumn("_row", F.row_number().over(in_order))
     not_zero = F.when(~F.col(value).eqNullSafe(0), F.struct("_row", "week_end", F.col(value).alias("count")))
-    bordered = placed.withColumns(
+    # Looking ahead in the same order spares a second sort, which would hold all of a task's rows once more.
+    bordered = placed.withColumn("_own", not_zero).withColumns(
         {
-            "_before": F.last(not_zero, True).over(forwards.rowsBetween(Window.unboundedPreceding, -1)),
-            "_closing": F.last(not_zero, True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)),
+            "_before": F.last("_own", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+            "_closing": F.coalesce("_own", F.expr("lead(_own) IGNORE NULLS").over(in_order)),
         }
     )
     before, closing = F.col("_before"), F.col("_closing")

@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from epipanel import runtime
 from epipanel.jobs import whole_study
 from epipanel.jobs.compare import compare_models
-from epipanel.queries import models, quality
+from epipanel.queries import descriptive, models, quality
 from epipanel.sources import downloads
 from epipanel.sources.downloads import landed, read_feed
 from epipanel.sources.feeds import CASES
 from tests.awkward_tables import write_tables
-from tests.helpers import Stopped, assert_rows, stop
+from tests.helpers import Stopped, assert_rows, executed_plan, stop
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 RECORDS = [{"state": "ALD", "start_date": "2021-03-04", "new_cases": str(count)} for count in range(900)]
@@ -70,3 +71,10 @@ def test_the_scan_of_the_feeds_reads_small_pages(spark, cases, monkeypatch):
     with pytest.raises(Stopped):
         quality.feed_json_scan(spark, cases)
     assert 0 < sizes[0] < len(json.dumps(RECORDS)) / 5
+
+
+def test_backlogs_are_found_by_one_sort_in_tasks_of_bounded_size(spark, tiny, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 500)
+    repaired = descriptive.backlog_repair(spark, tiny)
+    assert executed_plan(repaired).count(" Sort [") == 1
+    assert repaired.rdd.getNumPartitions() >= repaired.count() / 500 > 1
