@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epipanel.plans.areas import whole_week_grid, whole_week_years
 from epipanel.plans.panel import (
+    AREA_YEAR,
     TALLY_SCHEMA,
     combine_tallies,
     contributions,
@@ -23,7 +24,7 @@ from epipanel.study import DEFAULT_STUDY, Study
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, TALLY_SCHEMA, "epi_year", combine_tallies)
+    return StoredTable(spark, path, TALLY_SCHEMA, "epi_year", combine_tallies, AREA_YEAR)
 
 
 def start_live_panel(

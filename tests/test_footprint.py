@@ -9,12 +9,14 @@ import pytest
 from epipanel import runtime
 from epipanel.jobs import whole_study
 from epipanel.jobs.compare import compare_models
+from epipanel.plans import panel
 from epipanel.queries import descriptive, models, quality
 from epipanel.sources import downloads
 from epipanel.sources.downloads import landed, read_feed
 from epipanel.sources.feeds import CASES
+from epipanel.sources.tables import Inputs
 from tests.awkward_tables import write_tables
-from tests.helpers import Stopped, assert_rows, executed_plan, stop
+from tests.helpers import Stopped, assert_rows, executed_plan, settings, stop
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 RECORDS = [{"state": "ALD", "start_date": "2021-03-04", "new_cases": str(count)} for count in range(900)]
@@ -78,3 +80,12 @@ def test_backlogs_are_found_by_one_sort_in_tasks_of_bounded_size(spark, tiny, mo
     repaired = descriptive.backlog_repair(spark, tiny)
     assert executed_plan(repaired).count(" Sort [") == 1
     assert repaired.rdd.getNumPartitions() >= repaired.count() / 500 > 1
+
+
+def test_a_batch_of_records_becomes_panel_rows_without_a_sort(spark, table, cases):
+    years = table("state_full string, state string, epi_year int", [("Alder", "ALD", 2021)])
+    records = panel.contributions(Inputs.from_parquet(spark, cases).feeds())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = panel.combine_tallies(panel.panel_changes(records, years))
+        assert "Sort" not in executed_plan(changes)
+    assert_rows(changes.select("state_full", "region", "cases"), [("Alder", None, float(sum(range(900))))])
