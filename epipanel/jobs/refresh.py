@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.reshape import stack
 from epipanel.plans.areas import whole_week_grid, whole_week_years
-from epipanel.plans.panel import TALLY_SCHEMA, combine_tallies, contributions, panel_changes, panel_from_tallies
+from epipanel.plans.panel import (
+    AREA_YEAR,
+    TALLY_SCHEMA,
+    combine_tallies,
+    contributions,
+    panel_changes,
+    panel_from_tallies,
+)
+from epipanel.runtime import bounded_parts, materialize_counted
 from epipanel.sources.stored_table import Load, StoredTable
 from epipanel.sources.tables import Inputs
 from epipanel.study import DEFAULT_STUDY, Study
@@ -16,11 +24,13 @@ REFRESHED_SCHEMA = f"{TALLY_SCHEMA}, inserted_by int, updated_by int"
 
 _SOURCE = "received_before"
 _LOAD_FORMAT = "%Y%m%d"
+# A load has up to three rows for each week of a year: one of the grid, one by the area's code and one by its name.
+_ROWS_PER_AREA_YEAR = 3 * 53
 
 
 def refreshed_table(spark: SparkSession, path: str) -> StoredTable:
     """The panel's tallies, each row with the loads that inserted it and that last brought it records."""
-    return StoredTable(spark, path, REFRESHED_SCHEMA, "epi_year", combine_tallies)
+    return StoredTable(spark, path, REFRESHED_SCHEMA, "epi_year", combine_tallies, AREA_YEAR)
 
 
 def _landed_before(day: date) -> Column:
@@ -47,9 +57,10 @@ def refresh_panel(
     if previous:
         since = datetime.strptime(str(previous), _LOAD_FORMAT).date()
         records, new_rows = records.where(~_landed_before(since)), new_rows.where(week_end >= since)
-    changes = panel_changes(records, whole_week_years(inputs, study), study)
-    mark = F.lit(load.mark)
-    table.merge(load, stack([new_rows.withColumn("inserted_by", mark), changes.withColumn("updated_by", mark)]))
+    years, area_years = materialize_counted(whole_week_years(inputs, study))
+    changes, mark = panel_changes(records, years, study), F.lit(load.mark)
+    rows = stack([new_rows.withColumn("inserted_by", mark), changes.withColumn("updated_by", mark)])
+    table.merge(load, rows.repartition(bounded_parts(spark, area_years * _ROWS_PER_AREA_YEAR), *AREA_YEAR))
     return read_refreshed_panel(spark, output)
 
 

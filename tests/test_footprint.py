@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,11 +10,13 @@ import pytest
 from epipanel import runtime
 from epipanel.jobs import whole_study
 from epipanel.jobs.compare import compare_models
+from epipanel.jobs.refresh import refresh_panel
 from epipanel.plans import panel
 from epipanel.queries import descriptive, models, quality
 from epipanel.sources import downloads
 from epipanel.sources.downloads import landed, read_feed
 from epipanel.sources.feeds import CASES
+from epipanel.sources.stored_table import StoredTable
 from epipanel.sources.tables import Inputs
 from tests.awkward_tables import write_tables
 from tests.helpers import Stopped, assert_rows, executed_plan, settings, stop
@@ -89,3 +92,13 @@ def test_a_batch_of_records_becomes_panel_rows_without_a_sort(spark, table, case
         changes = panel.combine_tallies(panel.panel_changes(records, years))
         assert "Sort" not in executed_plan(changes)
     assert_rows(changes.select("state_full", "region", "cases"), [("Alder", None, float(sum(range(900))))])
+
+
+def test_a_refresh_combines_its_rows_in_tasks_of_bounded_size(spark, tiny, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 1000)
+    monkeypatch.setattr(StoredTable, "_write", lambda _, rows: stop(written.append(rows)))
+    with pytest.raises(Stopped):
+        refresh_panel(spark, tiny, str(tmp_path), date.max)
+    tasks = written[0].selectExpr("spark_partition_id() AS task").toPandas().task
+    assert tasks.value_counts().max() < 1000 < len(tasks)
