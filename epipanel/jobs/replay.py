@@ -23,7 +23,7 @@ WAIT_DAYS = (7, 14, 28)
 FIT_DELAY_DAYS = 14
 
 # In place of a wait, these mark the training year as it was when the model was fitted and the test year as it is now.
-_AT_FITTING, _COMPLETE = -1, -2
+_AT_FITTING, _COMPLETE = -1, 2**31 - 1
 _SCHEMA = (
     "state_full string, week_end date, wait_days int, "
     "cases100k double, hosp100k double, predicted double, actual double"
@@ -46,7 +46,8 @@ def replay_test_year(
     if trial:
         final_rate = F.max(F.when(F.col("wait_days") == _COMPLETE, F.col("covid_death_rate")))
         known = views.where(f"wait_days != {_AT_FITTING} AND state IS NOT NULL AND population != 0")
-        replayed = known.withColumn("actual", final_rate.over(Window.partitionBy(PANEL_KEY))).where("wait_days >= 0")
+        compared = known.withColumn("actual", final_rate.over(Window.partitionBy(PANEL_KEY)))
+        replayed = compared.where(F.col("wait_days") != _COMPLETE)
         features = per_capita_features(replayed, extra=["state_full", "wait_days", "actual"])
         predicted = fit_linear(trial.training).predict(features)
         predictions = predicted.select(*PANEL_KEY, "wait_days", *SIGNALS, "predicted", "actual")
@@ -58,14 +59,18 @@ def replay_test_year(
 
 
 def _panel_views(inputs: Inputs, wait_days: list[int], study: Study) -> DataFrame:
-    """The whole-week panel as of each of the days that the replay needs, all from one pass over the feeds."""
+    """The whole-week panel as of each of the days that the replay needs, all from one pass over the feeds.
+
+    A record is tallied once, under the shortest of the ascending ``wait_days`` that sees it.
+    """
     in_train, in_test = (in_epi_years("week_end", year, year) for year in (study.train_year, study.test_year))
-    views = F.explode(F.when(in_train, F.lit([_AT_FITTING])).when(in_test, F.lit([_COMPLETE, *wait_days])))
+    views = F.when(in_train, F.lit([_AT_FITTING])).otherwise(F.lit([*wait_days, _COMPLETE]))
     fitted_on = epi_year_start(study.train_year + 1) + timedelta(FIT_DELAY_DAYS - 1)
-    wait = F.col("wait_days")
-    as_of = F.when(wait == _AT_FITTING, F.lit(fitted_on)).otherwise(F.date_add("week_end", wait))
+    received = F.col("received_at").cast("date")
+    waits = (F.when(F.datediff(received, "week_end") <= wait, wait) for wait in wait_days)
+    first_view = F.when(in_train, F.when(received <= F.lit(fitted_on), _AT_FITTING))
+    first_view = first_view.when(in_test, F.coalesce(*waits, F.lit(_COMPLETE)))
 
-    records = contributions(inputs.feeds(), study).withColumn("wait_days", views)
-    landed = records.where((wait == _COMPLETE) | (F.col("received_at").cast("date") <= as_of))
-    grid = with_empty_tallies(whole_week_grid(inputs, study).withColumn("wait_days", views))
+    landed = contributions(inputs.feeds(), study).withColumn("wait_days", first_view).dropna(subset="wait_days")
+    grid = with_empty_tallies(whole_week_grid(inputs, study).where(in_train | in_test).withColumn("wait_days", views))
     return panel_from_tallies(add_tallies(grid, tally(landed, "wait_days"), "wait_days"), "wait_days")

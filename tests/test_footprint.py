@@ -102,3 +102,14 @@ def test_a_refresh_combines_its_rows_in_tasks_of_bounded_size(spark, tiny, tmp_p
         refresh_panel(spark, tiny, str(tmp_path), date.max)
     tasks = written[0].selectExpr("spark_partition_id() AS task").toPandas().task
     assert tasks.value_counts().max() < 1000 < len(tasks)
+
+
+def test_a_tally_is_joined_once_and_counts_at_every_stage_from_its_own(table):
+    week = date(2022, 1, 8)
+    schema = "state_full string, state string, week_end date, stage array<int>"
+    rows = panel.with_empty_tallies(table(schema, [("Alder", "ALD", week, [1, 2, 3]), ("Birch", None, week, [3])]))
+    keys = [(key, area, week, stage) for key, area in (("state", "ALD"), ("state_full", "Alder")) for stage in (2, 3)]
+    tallies = table("area_key string, area string, week_end date, stage int", keys)
+    tallies = tallies.selectExpr("*", *(f"double(stage) AS {name}" for name in panel.TALLIES))
+    found = panel.add_tallies(rows, tallies, "stage").select("state", "stage", "cases", "covid_deaths")
+    assert_rows(found, [("ALD", 1, None, None), ("ALD", 2, 2.0, 2.0), ("ALD", 3, 5.0, 3.0), (None, 3, None, None)])
