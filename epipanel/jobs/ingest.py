@@ -14,7 +14,7 @@ from epipanel.functions.calendar import month_start
 from epipanel.functions.parsing import is_blank
 from epipanel.operators.reshape import stack_labelled
 from epipanel.plans.records import typed_records
-from epipanel.runtime import concurrently, in_several_parts
+from epipanel.runtime import concurrently, in_several_parts, unsorted_writes
 from epipanel.sources.feeds import FEEDS, Feed
 from epipanel.sources.reports import write_report
 from epipanel.sources.tables import read_table
@@ -54,7 +54,8 @@ def ingest_feeds(spark: SparkSession, tables: str, output: str) -> DataFrame:
         stored = write_report(records, f"{output}/{feed.name}", partition_by=["status"])
         return feed.name, stored.select(month_start("received_at").alias("received_month"), "verdict")
 
-    verdicts = stack_labelled(dict(concurrently(spark, [partial(ingest, feed) for feed in FEEDS])), "feed")
+    with unsorted_writes(spark):
+        verdicts = stack_labelled(dict(concurrently(spark, [partial(ingest, feed) for feed in FEEDS])), "feed")
     return verdicts.groupBy("feed", "received_month", "verdict").agg(F.count("*").alias("records"))
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from epipanel import runtime
-from epipanel.jobs import whole_study
+from epipanel.jobs import ingest, whole_study
 from epipanel.jobs.compare import compare_models
 from epipanel.jobs.refresh import refresh_panel
 from epipanel.plans import panel
@@ -113,3 +113,11 @@ def test_a_tally_is_joined_once_and_counts_at_every_stage_from_its_own(table):
     tallies = tallies.selectExpr("*", *(f"double(stage) AS {name}" for name in panel.TALLIES))
     found = panel.add_tallies(rows, tallies, "stage").select("state", "stage", "cases", "covid_deaths")
     assert_rows(found, [("ALD", 1, None, None), ("ALD", 2, 2.0, 2.0), ("ALD", 3, 5.0, 3.0), (None, 3, None, None)])
+
+
+def test_an_ingest_keeps_a_file_open_for_each_status_and_so_needs_no_sort(spark, cases, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    monkeypatch.setattr(ingest, "write_report", lambda *_, **__: stop(seen.append(int(spark.conf.get(key)))))
+    with pytest.raises(Stopped):
+        ingest.ingest_feeds(spark, cases, str(tmp_path))
+    assert len(seen) == 4 and min(seen) > 2 and spark.conf.get(key) == "0"
