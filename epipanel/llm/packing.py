@@ -19,15 +19,21 @@ from epipanel.llm.workers import Columns, map_groups
 
 PACKED = "bucket long, records binary"
 FAN_OUT = 1024
+# From so many records on, a code of its own for each of their bytes saves more than its table costs.
+_MANY_RECORDS = 512
 
 
 @dataclass(frozen=True)
 class Dealer:
-    """Deals records of one layout to so many ``buckets``."""
+    """Deals records of one layout to so many ``buckets``.
+
+    The integer fields in ``gradual`` change little from one record to the next, and travel as these differences.
+    """
 
     record: np.dtype
     buckets: int
     fan_out: int = FAN_OUT
+    gradual: tuple[str, ...] = ()
 
     def packed(self, columns: Columns, hashes: np.ndarray) -> Columns:
         """The records as rows, on their way to the buckets that their ``hashes`` choose."""
@@ -45,7 +51,10 @@ class Dealer:
         """The columns of the records in packed ``rows``."""
         layout, decompress = self._layout(span), zstandard.ZstdDecompressor().decompress
         planes = [np.frombuffer(decompress(row), np.uint8) for row in rows["records"].to_pylist()]
-        records = np.concatenate([part.reshape(layout.itemsize, -1).T.ravel() for part in planes]).view(layout)
+        parts = [part.reshape(layout.itemsize, -1).T.flatten() for part in planes]
+        for steps in (part.view(layout)[name] for name in self.gradual for part in parts):
+            steps[:] = steps.cumsum(dtype=steps.dtype)
+        records = np.concatenate(parts).view(layout)
         return [records[name].copy() for name in layout.names]
 
     @property
@@ -74,6 +83,19 @@ class Dealer:
         for name in records.dtype.names:
             records[name] = np.asarray(columns[name])[order]
         rows, used = records.view(np.uint8).reshape(-1, records.itemsize), np.flatnonzero(counts)
-        compress = zstandard.ZstdCompressor(level=1).compress
+        for name in self.gradual:
+            before = np.roll(records[name], 1)
+            before[bounds_of(counts[used])[:-1]] = 0
+            records[name] -= before
+        compress = partial(_compressed, zstandard.ZstdCompressor(level=1))
         parts = pairwise(bounds_of(counts[used]))
         return {"bucket": first + span * used, "records": [compress(rows[start:end].T.copy()) for start, end in parts]}
+
+
+def _compressed(compressor: zstandard.ZstdCompressor, planes: np.ndarray) -> bytes:
+    """One frame. Long planes get a block each, so that the random bytes of a hash do not spoil the others' code."""
+    if planes.shape[1] < _MANY_RECORDS:
+        return compressor.compress(planes)
+    frame = compressor.compressobj(planes.size)
+    blocks = [frame.compress(plane) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, frame.flush()])

@@ -131,7 +131,7 @@ def _short_seed_pairs(docs: DataFrame, rules: PassageRules, store: Store) -> Dat
     """The pairs that all seeds give. There is a seed for each word, so all but the most frequent travel packed."""
     buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET
     frequent = _frequent_seeds(docs, rules)
-    by_seed, by_document = (Dealer(record, buckets, FAN_OUT) for record in (_SEED, _ANCHOR))
+    by_seed, by_document = (Dealer(record, buckets, FAN_OUT, ("doc_id",)) for record in (_SEED, _ANCHOR))
 
     def pack_seeds(batch: pa.RecordBatch) -> Columns:
         rows, hashes, places = _short_seeds(batch, rules)

@@ -113,6 +113,15 @@ def test_a_batch_bound_for_the_buckets_of_a_terabyte_still_travels_many_records_
     assert len(rows) <= FAN_OUT and sum(map(len, rows)) < 11 * len(hashes)
 
 
+def test_ids_that_travel_as_differences_take_fewer_bytes_and_come_back_whole():
+    ids = np.append(np.arange(1000).repeat(100) * 37, [-(2**63), 2**63 - 1, 0])
+    hashes, record = np.random.default_rng(13).integers(0, 2**64, len(ids), np.uint64), np.dtype([("doc_id", "<i8")])
+    dealers = Dealer(record, 70), Dealer(record, 70, gradual=("doc_id",))
+    plain, stepped = (dealer.packed({"doc_id": ids}, hashes) for dealer in dealers)
+    assert sum(map(len, stepped["records"])) < sum(map(len, plain["records"])) / 2
+    assert sorted(dealers[1].unpacked(pa.table(stepped))[0]) == sorted(ids)
+
+
 def test_verbatim_passages_are_found_to_the_word_and_shorter_ones_are_left(documents):
     long, short = prose("long", 50), prose("short", 49)
     docs = documents(prose(at, 3 * at) + long + prose(-at - 1, 40) + short for at in range(30))
