@@ -14,7 +14,7 @@ from epipanel.functions.calendar import month_start
 from epipanel.functions.parsing import is_blank
 from epipanel.operators.reshape import stack_labelled
 from epipanel.plans.records import typed_records
-from epipanel.runtime import concurrently, in_several_parts, unsorted_writes
+from epipanel.runtime import concurrently, in_several_parts, unsorted_writer
 from epipanel.sources.feeds import FEEDS, Feed
 from epipanel.sources.reports import write_report
 from epipanel.sources.tables import read_table
@@ -48,14 +48,15 @@ def ingest_feeds(spark: SparkSession, tables: str, output: str) -> DataFrame:
 
     A run replaces each feed's table whole, so neither a rerun nor a restart stores a record twice.
     """
+    writer = unsorted_writer(spark)
 
     def ingest(feed: Feed) -> tuple[str, DataFrame]:
-        records = validate(in_several_parts(read_table(spark, tables, feed.name)), feed)
-        stored = write_report(records, f"{output}/{feed.name}", partition_by=["status"])
+        records = validate(in_several_parts(read_table(writer, tables, feed.name)), feed)
+        write_report(records, f"{output}/{feed.name}", partition_by=["status"])
+        stored = spark.read.schema(records.schema).parquet(f"{output}/{feed.name}")
         return feed.name, stored.select(month_start("received_at").alias("received_month"), "verdict")
 
-    with unsorted_writes(spark):
-        verdicts = stack_labelled(dict(concurrently(spark, [partial(ingest, feed) for feed in FEEDS])), "feed")
+    verdicts = stack_labelled(dict(concurrently(spark, [partial(ingest, feed) for feed in FEEDS])), "feed")
     return verdicts.groupBy("feed", "received_month", "verdict").agg(F.count("*").alias("records"))
 
 

@@ -117,7 +117,12 @@ def test_a_tally_is_joined_once_and_counts_at_every_stage_from_its_own(table):
 
 def test_an_ingest_keeps_a_file_open_for_each_status_and_so_needs_no_sort(spark, cases, tmp_path, monkeypatch):
     key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
-    monkeypatch.setattr(ingest, "write_report", lambda *_, **__: stop(seen.append(int(spark.conf.get(key)))))
+
+    def write(rows, *_, **__):
+        assert spark.conf.get(key) == "0"
+        stop(seen.append(int(rows.sparkSession.conf.get(key))))
+
+    monkeypatch.setattr(ingest, "write_report", write)
     with pytest.raises(Stopped):
         ingest.ingest_feeds(spark, cases, str(tmp_path))
     assert len(seen) == 4 and min(seen) > 2 and spark.conf.get(key) == "0"
