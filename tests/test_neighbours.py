@@ -103,6 +103,18 @@ def test_cells_smaller_than_k_are_no_obstacle(table, points, queries, monkeypatc
     assert [len(row.neighbours) for row in found] == [9] * 5
 
 
+def test_few_queries_leave_their_cell_when_features_have_long_tails(table, monkeypatch):
+    random, visit, visits = np.random.default_rng(8), neighbours._Search._visit, []
+    skewed = np.column_stack([random.lognormal(0, 3, (2000, 2)), random.uniform(size=2000)])
+    rows = as_rows(table, skewed / skewed.std(axis=0) * [1, 1, 0.1]).drop("fold")
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 1000)
+    monkeypatch.setattr(neighbours._Search, "_visit", lambda *given: visits.append(given[1]) or visit(*given))
+    found = nearest_neighbours(rows, PointSet(rows, 3, 2000), 5).selectExpr("id", "neighbours[0].id").collect()
+    assert sorted(found) == [(at, at) for at in range(2000)]
+    at_home, onward = visits
+    assert 0 < onward.count() < at_home.count() / 10 and "row" not in onward.columns
+
+
 @pytest.mark.usefixtures("layout")
 def test_either_side_may_be_empty(table, points):
     rows = as_rows(table, points).drop("fold")
