@@ -115,6 +115,17 @@ def test_cross_validation_equals_refitting_for_every_fold(training, monkeypatch,
     assert knn.cross_validate(rows) == pytest.approx(expected)
 
 
+def test_one_pass_over_the_neighbours_gives_the_vote_of_every_k(table):
+    lists = [[(0.0, 2, 2.0), (1.0, 1, 4.0), (1.0, 1, 6.0), (2.0, 4, 4.0)], [], [(2.0, 1, 5.0), (3.0, 1, 7.0)]]
+    found = table("id int, neighbours array<struct<level double, weight bigint, total double>>", enumerate(lists))
+    votes = found.select("id", knn._votes([1, 3, 5])).orderBy("id").collect()
+    assert [row[1] for row in votes] == [
+        [(1.0, 2), (3.0, 4), (2.0, 8)],
+        [(None, 0)] * 3,
+        [(5.0, 1), (6.0, 2), (6.0, 2)],
+    ]
+
+
 def test_the_larger_k_wins_a_tie_and_too_few_rows_are_not_tuned(training):
     assert knn.fit_tuned_knn(training([1, 2, 3, 4, 9], x=[0, 0, 0, 0, 1])).k == 17
     assert knn.fit_tuned_knn(training([1, 2, 3, 4], x=[1, 2, 3, 4])).k == knn.DEFAULT_K

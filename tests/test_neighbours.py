@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from epipanel.operators import neighbours
+from epipanel.operators import cell_search, neighbours
 from epipanel.operators.cell_search import Cell
 from epipanel.operators.neighbours import PointSet, nearest_neighbours
 
@@ -134,6 +134,25 @@ def test_the_approximate_search_has_its_certain_neighbours_and_misses_few_others
     assert np.mean(hits) > 0.98
 
 
+def test_a_cell_search_skips_most_leaves_within_a_loose_first_bound(monkeypatch):
+    random, distances, compared = np.random.default_rng(9), cell_search._Leaves._distances, []
+    # The features of a point go together and those of a query do not, so its own leaf is a poor first guess.
+    points = random.lognormal(size=(20_000, 1)) * random.lognormal(0, 0.3, (20_000, 5))
+    queries = random.lognormal(size=(200, 5))
+
+    def counted(*given):
+        compared.append((squared := distances(*given)).size)
+        return squared
+
+    monkeypatch.setattr(cell_search._Leaves, "_distances", counted)
+    held = pa.table({"position": list(points), "fold": [0] * len(points), "id": range(len(points))})
+    asked = pa.table({"position": list(queries), "fold": [-1] * len(queries), "reach": [np.inf] * len(queries)})
+    found = Cell(held, False).search(asked, 17, np.ones((1, 5)))["neighbours"].to_pylist()
+    for query, listed in zip(queries, found, strict=True):
+        assert [entry["id"] for entry in listed] == np.argsort(true_levels(query, points), kind="stable")[:17].tolist()
+    assert sum(compared) < len(queries) * len(points) / 20
+
+
 @settings(deadline=None, max_examples=150, database=None)
 @given(st.data(), st.integers(1, 4), st.integers(1, 300), st.integers(1, 20))
 def test_a_cell_search_is_exact_on_any_small_lattice(data, dimensions, count, k):
