@@ -1,11 +1,16 @@
 """What the many short stages of boosting cost Spark's driver."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from epipanel import runtime
 from epipanel.models import trees
 from epipanel.models.training import training_sets
+from epipanel.queries import models
+from epipanel.sources.feeds import MEASURE_NAMES
+from tests.awkward_tables import write_tables
 
 PIECE_SIZE = "spark.broadcast.blockSize"
 
@@ -17,11 +22,25 @@ def training(table):
     return training_sets(rows, "trial", ["id"], ["a", "b"], "y", seed=1)[0]
 
 
+@pytest.fixture(scope="module")
+def weeks(tmp_path_factory) -> str:
+    """A folder whose panel has a week of each of two years for some areas."""
+    random = np.random.default_rng(32)
+    rows = [
+        {"week_end": day, "state_full": f"Area {area}", "state": f"A{area}", "region": "1", "population": 1e5}
+        | {name: float(random.integers(1, 99)) for name in MEASURE_NAMES}
+        for area in range(20)
+        for day in (date(2021, 6, 5), date(2022, 6, 4))
+    ]
+    return write_tables(tmp_path_factory.mktemp("weeks"), area_weeks=rows)
+
+
 def bytes_per_broadcast(spark, times: int = 10) -> float:
     """What the JVM allocates to broadcast one number."""
     context, java = spark.sparkContext._jsc, spark._jvm.java
     threads = java.lang.management.ManagementFactory.getThreadMXBean()
-    counter = java.lang.Class.forName("com.sun.management.ThreadMXBean").getMethod("getCurrentThreadAllocatedBytes", None)
+    kind = java.lang.Class.forName("com.sun.management.ThreadMXBean")
+    counter = kind.getMethod("getCurrentThreadAllocatedBytes", None)
     context.broadcast(0)
     before = counter.invoke(threads, None)
     for number in range(times):
@@ -61,3 +80,8 @@ def test_pieces_stay_small_until_the_last_of_overlapping_fits_ends_or_fails(spar
         between = size()
         raise ZeroDivisionError
     assert (between, size()) == (runtime.SMALL_BROADCAST_PIECE, before)
+
+
+def test_every_year_of_a_backtest_boosts_with_small_broadcasts(spark, weeks, broadcast_costs):
+    assert models.yearly_backtest(spark, weeks).collect()
+    assert len(broadcast_costs) == 2 and max(broadcast_costs) < 1 << 20
