@@ -8,7 +8,7 @@ import pytest
 from epipanel import runtime
 from epipanel.models import trees
 from epipanel.models.training import training_sets
-from epipanel.queries import models
+from epipanel.queries import evaluation, models
 from epipanel.sources.feeds import MEASURE_NAMES
 from tests.awkward_tables import write_tables
 
@@ -85,3 +85,8 @@ def test_pieces_stay_small_until_the_last_of_overlapping_fits_ends_or_fails(spar
 def test_every_year_of_a_backtest_boosts_with_small_broadcasts(spark, weeks, broadcast_costs):
     assert models.yearly_backtest(spark, weeks).collect()
     assert len(broadcast_costs) == 2 and max(broadcast_costs) < 1 << 20
+
+
+def test_both_frequencies_boost_with_small_broadcasts(spark, weeks, broadcast_costs):
+    assert evaluation.prediction_errors(spark, weeks).collect()
+    assert len(broadcast_costs) == 2 and max(broadcast_costs) < 1 << 20
