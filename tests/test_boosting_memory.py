@@ -1,5 +1,7 @@
 """What the many short stages of boosting cost Spark's driver."""
 
+import threading
+import time
 from datetime import date
 
 import numpy as np
@@ -7,7 +9,9 @@ import pytest
 
 from epipanel import runtime
 from epipanel.models import trees
+from epipanel.models.linear import fit_linear
 from epipanel.models.training import training_sets
+from epipanel.plans import variations
 from epipanel.queries import evaluation, models
 from epipanel.sources.feeds import MEASURE_NAMES
 from tests.awkward_tables import write_tables
@@ -90,3 +94,29 @@ def test_every_year_of_a_backtest_boosts_with_small_broadcasts(spark, weeks, bro
 def test_both_frequencies_boost_with_small_broadcasts(spark, weeks, broadcast_costs):
     assert evaluation.prediction_errors(spark, weeks).collect()
     assert len(broadcast_costs) == 2 and max(broadcast_costs) < 1 << 20
+
+
+def test_a_backtest_gives_back_the_heap_that_its_garbage_has_grown(spark, weeks):
+    heap, sizes = spark._jvm.java.lang.Runtime.getRuntime(), []
+    garbage = int(0.55 * heap.maxMemory())
+
+    def wasteful(training):
+        buffer = spark._jvm.java.util.ArrayList()
+        buffer.ensureCapacity(garbage // 4)
+        buffer.trimToSize()
+        deadline = time.monotonic() + 90
+        while heap.totalMemory() > garbage and time.monotonic() < deadline:
+            time.sleep(0.1)
+        sizes.append(heap.totalMemory())
+        return fit_linear(training)
+
+    assert variations.yearly_backtest(models.read_area_weeks(spark, weeks), [2022], {"LM": wasteful}).collect()
+    [size] = sizes
+    assert size < garbage
+
+
+def test_a_block_that_fails_leaves_no_watch_on_the_heap(spark):
+    threads, size = set(threading.enumerate()), spark.sparkContext.getConf().get(PIECE_SIZE, "4m")
+    with pytest.raises(ZeroDivisionError), runtime.lean_driver(spark):
+        raise ZeroDivisionError
+    assert set(threading.enumerate()) <= threads and spark.sparkContext.getConf().get(PIECE_SIZE, "4m") == size
