@@ -1,5 +1,6 @@
 """What the many short stages of boosting cost Spark's driver."""
 
+import re
 import threading
 import time
 from datetime import date
@@ -120,3 +121,11 @@ def test_a_block_that_fails_leaves_no_watch_on_the_heap(spark):
     with pytest.raises(ZeroDivisionError), runtime.lean_driver(spark):
         raise ZeroDivisionError
     assert set(threading.enumerate()) <= threads and spark.sparkContext.getConf().get(PIECE_SIZE, "4m") == size
+
+
+def test_no_model_is_left_in_the_plan_of_the_prediction_errors(spark, weeks, monkeypatch):
+    monkeypatch.setattr(trees, "TREES", 1)
+    errors = evaluation.prediction_errors(spark, weeks)
+    plan = errors._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 8 and not re.search("Arrow|Exchange|Join|UDF", plan)
+    assert errors.count() == 8 * 20
