@@ -1,8 +1,12 @@
 """What the many short stages of boosting cost Spark's driver."""
 
+import mmap
+import os
 import re
+import sys
 import threading
 import time
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -68,6 +72,34 @@ def broadcast_costs(spark, monkeypatch):
     return costs
 
 
+@pytest.fixture
+def native_garbage(spark):
+    """Uses and frees 40 MB outside the JVM's heap, and gives a measure of the share that the process still holds."""
+    memory, size, kept = spark._jvm.org.apache.spark.unsafe.Platform, 100_000, []
+    pid = spark._jvm.java.io.File("/proc/self").getCanonicalFile().getName()
+
+    def make() -> Callable[[], float]:
+        pieces = [memory.allocateMemory(size) for _ in range(450)]
+        for piece in pieces:
+            memory.setMemory(piece, 1, size)
+        # The allocator does not give back by itself what lies between pieces in use.
+        kept.extend(pieces[::-9])
+        freed = sorted(set(pieces) - set(kept))
+        for piece in freed:
+            memory.freeMemory(piece)
+
+        def held() -> float:
+            with open(f"/proc/{pid}/pagemap", "rb", buffering=0) as pages:
+                entries = [os.pread(pages.fileno(), 8, (piece + size // 2) // mmap.PAGESIZE * 8) for piece in freed]
+            return np.mean([int.from_bytes(entry, sys.byteorder) >> 63 for entry in entries])
+
+        return held
+
+    yield make
+    for piece in kept:
+        memory.freeMemory(piece)
+
+
 def test_a_stage_of_boosting_allocates_no_megabytes_for_its_broadcast(spark, training, broadcast_costs):
     trees.fit_boosted(training)
     [cost] = broadcast_costs
@@ -129,3 +161,24 @@ def test_no_model_is_left_in_the_plan_of_the_prediction_errors(spark, weeks, mon
     plan = errors._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Scan ExistingRDD") == 8 and not re.search("Arrow|Exchange|Join|UDF", plan)
     assert errors.count() == 8 * 20
+
+
+def test_a_backtest_gives_back_what_was_freed_outside_the_heap_while_it_fits(spark, weeks, native_garbage):
+    shares = []
+
+    def wasteful(training):
+        held, deadline = native_garbage(), time.monotonic() + 10
+        while held() > 0.25 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        shares.append(held())
+        return fit_linear(training)
+
+    assert variations.yearly_backtest(models.read_area_weeks(spark, weeks), [2022], {"LM": wasteful}).collect()
+    [share] = shares
+    assert share <= 0.25
+
+
+def test_a_jvm_that_cannot_trim_its_memory_still_runs_the_block(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TRIM_COMMAND", "noSuchCommand")
+    with runtime.lean_driver(spark):
+        assert spark.range(3).count() == 3
