@@ -182,3 +182,18 @@ def test_a_jvm_that_cannot_trim_its_memory_still_runs_the_block(spark, monkeypat
     monkeypatch.setattr(runtime, "TRIM_COMMAND", "noSuchCommand")
     with runtime.lean_driver(spark):
         assert spark.range(3).count() == 3
+
+
+def test_the_prediction_errors_are_read_without_what_their_fits_have_freed(spark, weeks, native_garbage, monkeypatch):
+    measures, fit = [], trees.GBTRegressor.fit
+
+    def wasteful(booster, rows):
+        measures.append(native_garbage())
+        return fit(booster, rows)
+
+    monkeypatch.setattr(trees, "TREES", 1)
+    monkeypatch.setattr(trees.GBTRegressor, "fit", wasteful)
+    monkeypatch.setattr(runtime, "TRIM_SECONDS", float("inf"), raising=False)
+    errors = evaluation.prediction_errors(spark, weeks)
+    assert len(measures) == 2 and max(held() for held in measures) <= 0.25
+    assert errors.count() == 8 * 20
